@@ -1 +1,4 @@
-"""Column expressions that state the business rules once. All are built from Spark's own functions."""
+"""The business rules, each stated once as a Spark SQL expression.
+
+They are plain text, so they fit `selectExpr`, `where` and `spark.sql` alike and need no session.
+"""

@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from orderloom.schemas import DAYS
 
-PERIOD_FORMAT = "yyyy-MM"
+# Group by this and format afterwards: dates are cheaper keys than text.
+ORDER_MONTH = "trunc(order_created_date, 'month')"
+COMPLETION_DAYS = "datediff(order_completion_date, order_created_date)"
+# What sources deliver for a birthday that they don't know.
+UNKNOWN_BIRTHDAY = "DATE '1900-01-01'"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _SECONDS_PER_DAY = 86_400
 
 
-def month_of(day: Column | str = "order_created_date") -> Column:
-    """First day of the month. Group by this and format afterwards: dates are cheaper keys than text."""
-    return F.trunc(day, "month")
-
-
-def report_period(day: Column | str = "order_created_date") -> Column:
-    return F.date_format(day, PERIOD_FORMAT)
+def period_of(day: str) -> str:
+    return f"date_format({day}, 'yyyy-MM')"
 
 
 def period_start(period: str) -> date:
@@ -28,21 +25,17 @@ def period_start(period: str) -> date:
     return datetime.strptime(period, "%Y-%m").date()
 
 
-def completion_days() -> Column:
-    return F.datediff("order_completion_date", "order_created_date")
-
-
-def median_days(days: Column | str) -> Column:
+def median_days(days: str) -> str:
     """Aggregate: the exact, interpolated median of whole days, skipping nulls.
 
     Spark keeps one counter per distinct value and merges them map-side, so the state of a group
     is bounded by the calendar however many orders it has.
     """
-    return F.percentile(days, 0.5).cast(DAYS)
+    return f"CAST(percentile({days}, 0.5) AS {DAYS.simpleString()})"
 
 
-def utc_date(moment: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+def utc_date(moment: str) -> str:
+    return f"date_from_unix_date(CAST(floor(unix_seconds({moment}) / {_SECONDS_PER_DAY}) AS int))"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -50,11 +43,15 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def instant(moment: datetime) -> Column:
+def instant(moment: datetime) -> str:
     """A timestamp literal, exact to the microsecond."""
-    return F.timestamp_micros(F.lit((as_utc(moment) - _EPOCH) // timedelta(microseconds=1)))
+    return f"TIMESTAMP '{as_utc(moment).isoformat(sep=' ')}'"
+
+
+def day_literal(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"
 
 
-def from_micros(micros: int | None) -> datetime | None:
-    """Turn a collected `unix_micros` back into a time. Collecting timestamps would give local time."""
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+def from_micros(micros: int) -> datetime:
+    """Turn a collected `unix_micros` back into a time. Collecting a timestamp would give local time."""
+    return _EPOCH + timedelta(microseconds=micros)

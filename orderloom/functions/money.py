@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from orderloom.schemas import PRICE, TOTAL
@@ -13,19 +11,14 @@ from orderloom.schemas import PRICE, TOTAL
 # The share of every order's price that the marketplace keeps.
 PLATFORM_SHARE = Decimal("0.1")
 
-
-def total_or_zero(amount: Column | str = "product_price", data_type: DecimalType = TOTAL) -> Column:
-    """Aggregate: the sum of the known amounts, 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(data_type)
+# Aggregate. `avg` would first cut to six places, which can move the mean of a large group across half a cent.
+MEAN_PRICE = f"CAST(try_divide(sum(product_price), count(product_price)) AS {PRICE.simpleString()})"
 
 
-def platform_earnings(total: str, data_type: DecimalType = TOTAL) -> Column:
-    return (F.col(total) * F.lit(PLATFORM_SHARE)).cast(data_type)
-
+def total_or_zero(amount: str = "product_price", data_type: DecimalType = TOTAL) -> str:
+    """Aggregate: the sum of the known amounts, 0 if there are none."""
+    return f"CAST(coalesce(sum({amount}), 0) AS {data_type.simpleString()})"
 
-def mean_price(price: str = "product_price") -> Column:
-    """Aggregate: the mean in whole cents.
 
-    `avg` would round to six places first, which moves the mean of a large group across half a cent.
-    """
-    return F.try_divide(F.sum(price), F.count(price)).cast(PRICE)
+def platform_earnings(total: str, data_type: DecimalType = TOTAL) -> str:
+    return f"CAST({total} * {PLATFORM_SHARE}BD AS {data_type.simpleString()})"

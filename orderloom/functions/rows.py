@@ -2,41 +2,54 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+def exprs(*expressions: str) -> list[Column]:
+    """SQL expressions as columns, for `agg` and `groupBy`, which take no text."""
+    return [F.expr(expression) for expression in expressions]
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+def listed(expressions: Iterable[str]) -> str:
+    return ", ".join(expressions)
 
 
-def any_null(columns: Iterable[str]) -> Column:
+def any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions)})"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    return f"({' AND '.join(conditions)})"
+
+
+def any_null(columns: Iterable[str]) -> str:
     """Spelt out as IS NULL tests, which Parquet answers from its null counts."""
-    return any_of(F.col(column).isNull() for column in columns)
+    return any_of(f"{column} IS NULL" for column in columns)
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, in the given order, joined by commas; empty text if none does."""
-    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
+def none_null(columns: Iterable[str]) -> str:
+    return all_of(f"{column} IS NOT NULL" for column in columns)
 
 
-def null_names(columns: Iterable[str]) -> Column:
-    return names_where({column: F.col(column).isNull() for column in columns})
+def names_where(conditions: Mapping[str, str]) -> str:
+    """The names whose condition holds, in the given order, joined by commas; empty text if none does."""
+    names = listed(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in conditions.items())
+    return f"concat_ws(',', {names})"
 
 
-def is_blank(text: Column | str) -> Column:
-    """Empty or nothing but spaces; null for a null."""
-    return F.trim(text) == ""
+def null_names(columns: Iterable[str]) -> str:
+    return names_where({column: f"{column} IS NULL" for column in columns})
 
 
-def row_digest(columns: Iterable[str]) -> Column:
+def row_digest(columns: Iterable[str]) -> str:
     """32 bytes that stand for a row's values, telling null from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    return f"unhex(sha2(to_json(struct({listed(columns)})), 256))"
+
+
+def stacked(rows: Iterable[Iterable[str]], names: Iterable[str]) -> str:
+    """Generator that turns one row into several. Each entry of `rows` holds one expression per name."""
+    values = [listed(row) for row in rows]
+    return f"stack({len(values)}, {listed(values)}) AS ({listed(names)})"

@@ -1,32 +1,21 @@
 """Order statuses."""
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The stages of an order, and the two other ways in which sources spell the second.
-CREATED, IN_PROGRESS, DELIVERY, DONE = STATUSES = ("created", "in_progress", "delivery", "done")
-OPEN_STATUSES = (CREATED, IN_PROGRESS, DELIVERY)
+STATUSES = ("created", "in_progress", "delivery", "done")
 OLD_SPELLINGS = ("in-progress", "in progress")
 
-
-def has_old_spelling(status: str = "order_status") -> Column:
-    return F.coalesce(F.col(status).isin(*OLD_SPELLINGS), F.lit(False))
-
-
-def clean_status(status: str = "order_status") -> Column:
-    """Only the two old spellings change; other case, padding and null stay for the checks to report."""
-    return F.when(F.col(status).isin(*OLD_SPELLINGS), IN_PROGRESS).otherwise(F.col(status))
-
-
-def is_standard(status: Column) -> Column:
-    """Null for a null status."""
-    return status.isin(*STATUSES)
-
-
-def status_counts() -> list[Column]:
-    """Aggregates: orders per stage, and orders not done. An order without a status counts in none."""
-    status = clean_status()
-    per_stage = [F.count_if(status == stage).alias(f"count_order_{stage}") for stage in STATUSES]
-    return [*per_stage, F.count_if(status != DONE).alias("count_order_not_done")]
+OPEN_STATUSES = STATUSES[:-1]
+
+HAS_OLD_SPELLING = f"coalesce(order_status IN {OLD_SPELLINGS}, false)"
+# Only the two old spellings change; other case, padding and null stay for the checks to report.
+CLEAN_STATUS = f"if(order_status IN {OLD_SPELLINGS}, 'in_progress', order_status)"
+IS_NONSTANDARD = f"order_status NOT IN {STATUSES}"
+IS_KNOWN = f"coalesce({CLEAN_STATUS} IN {STATUSES}, false)"
+IS_OPEN = f"order_status IN {OPEN_STATUSES + OLD_SPELLINGS}"
+
+# Aggregates: orders per stage, and orders not done. An order without a status counts in none.
+STATUS_COUNTS = (
+    *(f"count_if({CLEAN_STATUS} = '{status}') AS count_order_{status}" for status in STATUSES),
+    "count_if(order_status <> 'done') AS count_order_not_done",
+)
+STATUS_COUNT_COLUMNS = (*(f"count_order_{status}" for status in STATUSES), "count_order_not_done")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import Lookup, join, look_up
+from orderloom.functions.rows import exprs
+from orderloom.operators.joins import Lookup, look_up
 from orderloom.operators.skew import reusable
 from orderloom.storage.scratch import materialize
 
@@ -20,10 +20,10 @@ def links_by_key(members: DataFrame, key: Sequence[str]) -> DataFrame:
     edge per member.
     """
     members = reusable(members)
-    hubs = members.groupBy(*key).agg(F.min("node").alias("neighbour"), F.count("*").alias("members"))
-    shared = hubs.where(F.col("members") > 1).drop("members")
+    hubs = members.groupBy(*key).agg(*exprs("min(node) AS neighbour", "count(*) AS members"))
+    shared = hubs.where("members > 1").drop("members")
     linked = look_up(members, Lookup(shared, key, null_safe=key), spread_by=["node"])
-    return linked.where(F.col("node") != F.col("neighbour")).select("node", "neighbour")
+    return linked.where("node <> neighbour").select("node", "neighbour")
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -35,21 +35,25 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     contractions = []
     edges = materialize(edges)
-    for step in count():
-        if edges.isEmpty():
-            break
-        labels = materialize(_choose_labels(edges, step))
+    while not edges.isEmpty():
+        labels = materialize(_choose_labels(edges, step=len(contractions)))
         contractions.append(labels)
         edges = materialize(_contract(edges, labels))
+    if not contractions:
+        return nodes.selectExpr("*", "node AS component")
 
     # Composing from the last, smallest contraction backwards joins the large tables only once.
-    final = None
+    final = contractions.pop()
     for labels in reversed(contractions):
-        final = labels if final is None else materialize(_follow(labels, final))
-    if final is None:
-        return nodes.withColumn("component", F.col("node"))
-    labelled = join(nodes, Lookup(final, ["node"], "left"))
-    return labelled.withColumn("component", F.coalesce("label", "node")).drop("label")
+        final = reusable(_follow(labels, final))
+    return nodes.join(final, "node", "left").selectExpr(*nodes.columns, "coalesce(label, node) AS component")
+
+
+def with_component_totals(labelled: DataFrame, *aggregates: str) -> DataFrame:
+    """Add aggregates over each component to its rows. A window would put a giant component into one task."""
+    labelled = reusable(labelled)
+    totals = labelled.groupBy("component").agg(*exprs(*aggregates))
+    return look_up(labelled, Lookup(totals, ["component"]), spread_by=["node"])
 
 
 def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
@@ -58,26 +62,29 @@ def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
     The first pass goes by value, which folds the stars of `links_by_key` at once. Later passes
     shuffle the order, because by value a sorted chain would lose only one node per pass.
     """
-    def rank(column: str):
-        return F.xxhash64(column, F.lit(step)) if step else F.col(column)
 
-    first = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-    offers = edges.select(first.alias("label"), F.explode(F.array("node", "neighbour")).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
+    def rank(column: str) -> str:
+        return f"xxhash64({column}, {step})" if step else column
+
+    offers = edges.selectExpr(
+        f"if({rank('node')} < {rank('neighbour')}, node, neighbour) AS label",
+        "explode(array(node, neighbour)) AS member",
+    )
+    return offers.groupBy(F.expr("member AS node")).agg(F.expr(f"min_by(label, {rank('label')}) AS label"))
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     relabelled = look_up(
         edges,
-        Lookup(labels.select("node", F.col("label").alias("one")), ["node"]),
-        Lookup(labels.select(F.col("node").alias("neighbour"), F.col("label").alias("other")), ["neighbour"]),
+        Lookup(labels.selectExpr("node", "label AS one"), ["node"]),
+        Lookup(labels.selectExpr("node AS neighbour", "label AS other"), ["neighbour"]),
         spread_by=["node", "neighbour"],
     )
-    ends = [F.greatest("one", "other").alias("node"), F.least("one", "other").alias("neighbour")]
-    return relabelled.where(F.col("one") != F.col("other")).select(*ends).distinct()
+    between_labels = relabelled.where("one <> other")
+    return between_labels.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour").distinct()
 
 
 def _follow(labels: DataFrame, later: DataFrame) -> DataFrame:
-    onward = later.select(F.col("node").alias("label"), F.col("label").alias("final"))
+    onward = later.selectExpr("node AS label", "label AS final")
     followed = look_up(labels, Lookup(onward, ["label"], "left"), spread_by=["node"])
-    return followed.select("node", F.coalesce("final", "label").alias("label"))
+    return followed.selectExpr("node", "coalesce(final, label) AS label")

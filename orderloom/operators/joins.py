@@ -1,17 +1,20 @@
-"""Joins of many rows to lookup tables, safe against hot keys among the rows."""
+"""Joins of many rows to lookup tables, salted where a key is hot among the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.rows import all_of
+from orderloom.functions.rows import all_of, listed
 from orderloom.operators.skew import fingerprint, hot_keys, is_small
-from orderloom.session import local_frame
+from orderloom.session import number_table
+
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 @dataclass(frozen=True)
@@ -20,7 +23,7 @@ class Lookup:
 
     table: DataFrame
     on: Sequence[str]
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner"
+    how: JoinType = "inner"
     null_safe: Collection[str] = ()
 
 
@@ -30,43 +33,43 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) ->
     Where either side is small, the join is left to Spark, which broadcasts after its own size check.
     Otherwise the rows of each hot key are dealt out over several shards and only that key's lookup
     rows are copied to them. Adaptive execution alone would not do: it splits no join whose lookup
-    side was just aggregated on the key, and it is switched off inside stateful streams.
+    side was just aggregated on the key.
 
     Hot rows are dealt out by the task that read them, and within a task by `spread_by`. Unlike a
-    random salt, that comes out the same when a lost task is run again.
+    random salt, that comes out the same when a lost task is run again. Looking for hot keys reads
+    the key columns of `rows` once more, so pass a table or a `reusable` frame.
     """
     large = [] if is_small(rows) else [index for index, each in enumerate(lookups) if not is_small(each.table)]
     shards = dict(zip(large, hot_keys(rows, *(lookups[index].on for index in large)))) if large else {}
     for index, lookup in enumerate(lookups):
-        if shards.get(index):
-            rows = _sharded_join(rows, lookup, shards[index], spread_by)
-        else:
-            rows = join(rows, lookup)
+        rows = _salted_join(rows, lookup, shards[index], spread_by) if shards.get(index) else join(rows, lookup)
     return rows
 
 
 def join(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    """The plain join, for keys that cannot be hot. The rows' columns come first and keep their order."""
+    """The plain join, for keys that cannot be hot."""
+    if not lookup.null_safe:
+        return rows.join(lookup.table, list(lookup.on), lookup.how)
     renamed = {column: f"_lookup_{column}" for column in lookup.on}
-    matches = all_of(
-        F.col(own).eqNullSafe(F.col(other)) if own in lookup.null_safe else F.col(own) == F.col(other)
-        for own, other in renamed.items()
-    )
-    return rows.join(lookup.table.withColumnsRenamed(renamed), matches, lookup.how).drop(*renamed.values())
+    matches = all_of(f"{own} {'<=>' if own in lookup.null_safe else '='} {other}" for own, other in renamed.items())
+    return rows.join(lookup.table.withColumnsRenamed(renamed), F.expr(matches), lookup.how).drop(*renamed.values())
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
-def _sharded_join(rows: DataFrame, lookup: Lookup, shards: dict[int, int], spread_by: Sequence[str]) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, shards: dict[int, int], spread_by: Sequence[str]) -> DataFrame:
     for column in lookup.on:
         if rows.schema[column].dataType.simpleString() != lookup.table.schema[column].dataType.simpleString():
             raise TypeError(f"{column} must have one type on both sides, or equal keys would hash apart.")
-    hot = F.broadcast(local_frame(rows.sparkSession, _fingerprint=list(shards), _shards=list(shards.values())))
-    shard_count = F.coalesce("_shards", F.lit(1))
+    # At most two rows per shuffle partition; see `hot_keys`.
+    hot = F.broadcast(number_table(rows.sparkSession, ["_fingerprint", "_shards"], shards.items()))
 
-    def with_shard_count(side: DataFrame) -> DataFrame:
-        return side.join(hot, fingerprint(lookup.on) == F.col("_fingerprint"), "left")
+    def with_shard(side: DataFrame, shard: str) -> DataFrame:
+        marked = side.join(hot, F.expr(f"{fingerprint(lookup.on)} = _fingerprint"), "left")
+        return marked.selectExpr(*side.columns, f"{shard} AS _shard")
 
-    shard = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), shard_count)
-    dealt = with_shard_count(rows).withColumn("_shard", shard).drop(*hot.columns)
-    every_shard = F.explode(F.sequence(F.lit(0), shard_count - 1))
-    copied = with_shard_count(lookup.table).withColumn("_shard", every_shard).drop(*hot.columns)
+    dealt = with_shard(rows, f"pmod(xxhash64({listed(['spark_partition_id()', *spread_by])}), coalesce(_shards, 1))")
+    copied = with_shard(lookup.table, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
     return join(dealt, Lookup(copied, [*lookup.on, "_shard"], lookup.how, lookup.null_safe)).drop("_shard")

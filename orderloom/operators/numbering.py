@@ -5,41 +5,51 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import Lookup, join
+from orderloom.functions.rows import listed
+from orderloom.operators.joins import Lookup, join, union_all
 from orderloom.operators.skew import fingerprint, hot_keys, is_small
-from orderloom.session import local_frame, shuffle_partitions
+from orderloom.session import number_table
 from orderloom.storage.scratch import materialize
 
 # monotonically_increasing_id() holds a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
-_ID_LANES_PER_PARTITION = 32
+_POSITION_MASK = 2**_POSITION_BITS - 1
+# Tasks that hand out new ids take turns in this many lanes.
+_ID_LANES = 2**20
 
 
-def largest_id(column: str, *frames: DataFrame) -> int:
-    """The largest value of an id column in any of the frames, 0 if they are all empty."""
-    ids = frames[0].select(column)
-    for frame in frames[1:]:
-        ids = ids.union(frame.select(column))
-    return ids.agg(F.max(column)).first()[0] or 0
+def largest_id(column: str, *frames: DataFrame) -> Column:
+    """Scalar subquery: the largest value of an id column in any of the frames, 0 if they are all empty."""
+    return union_all([frame.select(column) for frame in frames]).selectExpr(f"coalesce(max({column}), 0)").scalar()
 
 
-def number_in_order(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number all rows without gaps from `after + 1`, ascending with nulls first.
+def with_new_ids(rows: DataFrame, column: str, after: Column) -> DataFrame:
+    """Give each row whose id is null a distinct, positive id above `after`. Needs no shuffle, but leaves gaps.
+
+    Each task counts in a lane of its own, so ids stay distinct when a lost task is run again. They
+    are fixed only once they are stored: write the result before anything refers to them.
+    """
+    lane = f"if(spark_partition_id() < {_ID_LANES}, spark_partition_id(), raise_error('Too many partitions for ids'))"
+    offset = F.expr(f"(monotonically_increasing_id() & {_POSITION_MASK}) * {_ID_LANES} + {lane} + 1")
+    return rows.withColumn(column, F.coalesce(column, F.greatest(after, F.lit(0)) + offset))
+
+
+def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 without gaps, ascending with nulls first.
 
     The rows are range-sorted and written once, which fixes the range bounds. Each partition then
-    counts on from the sizes of those before it; only these sizes are collected.
+    counts on from the sizes of those before it; only these sizes are collected and broadcast.
     """
-    ranged = materialize(rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()))
-    partition = F.shiftright("_position", _POSITION_BITS)
-    sizes = sorted(ranged.groupBy(partition).count().collect()) or [(0, 0)]
-    starts = accumulate((size for _, size in sizes[:-1]), initial=after + 1)
-    offsets = local_frame(rows.sparkSession, _partition=[index for index, _ in sizes], _start=list(starts))
-    number = F.col("_start") + F.col("_position").bitwiseAND(2**_POSITION_BITS - 1)
-    numbered = ranged.join(F.broadcast(offsets), partition == F.col("_partition"))
-    return numbered.select(*rows.columns, number.alias(name))
+    ranged = materialize(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _position"))
+    partition = f"shiftright(_position, {_POSITION_BITS})"
+    sizes = dict(sorted(ranged.groupBy(F.expr(partition)).count().collect())) or {0: 0}
+    starts = zip(sizes, accumulate(sizes.values(), initial=1))
+    offsets = F.broadcast(number_table(rows.sparkSession, ["_partition", "_start"], starts))
+    numbered = ranged.join(offsets, F.expr(f"{partition} = _partition"))
+    return numbered.selectExpr(*rows.columns, f"_start + (_position & {_POSITION_MASK}) AS {name}")
 
 
 def number_within(
@@ -53,34 +63,19 @@ def number_within(
     group = [*key, *apart]
 
     def by_window(part: DataFrame) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return part.repartition(*key).withColumn(name, number.cast("bigint"))
+        number = f"row_number() OVER (PARTITION BY {listed(group)} ORDER BY {listed(order)})"
+        return part.repartition(*key).selectExpr("*", f"CAST({number} AS bigint) AS {name}")
 
-    hot = [] if is_small(rows) else list(hot_keys(rows, key)[0])
+    hot = {} if is_small(rows) else hot_keys(rows, key)[0]
     if not hot:
         return by_window(rows)
-    is_hot = fingerprint(key).isin(hot)
+    is_hot = f"{fingerprint(key)} IN ({listed(f'{value}L' for value in hot)})"
     # The reading task is the last sort column, so that even equal rows fall into several ranges.
-    hot_rows = rows.where(is_hot).withColumn("_task", F.spark_partition_id())
+    hot_rows = rows.where(is_hot).selectExpr("*", "spark_partition_id() AS _task")
     ranked = number_in_order(hot_rows, [*group, *order, "_task"], "_overall")
-    starts = ranked.groupBy(*group).agg(F.min("_overall").alias("_first"))
-    by_range = join(ranked, Lookup(F.broadcast(starts), group, null_safe=group)).select(
-        *rows.columns, (F.col("_overall") - F.col("_first") + 1).alias(name)
-    )
-    return by_window(rows.where(~is_hot)).unionByName(by_range)
-
-
-def fill_ids(rows: DataFrame, column: str, after: int, identity: Sequence[str]) -> DataFrame:
-    """Give each row whose id is null a distinct id above `after`. `identity` tells the rows apart.
-
-    For tables too large to sort just for gapless ids. Rows are hashed into lanes that count in
-    turns, so one shuffle is enough, gaps stay small and a task that is run again gives the same ids.
-    """
-    lanes = _ID_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    new_rows_first = Window.partitionBy("_lane").orderBy(column, *identity)
-    turn = F.row_number().over(new_rows_first).cast("bigint") - 1
-    return (
-        rows.withColumn("_lane", F.pmod(fingerprint(identity), F.lit(lanes)))
-        .withColumn(column, F.coalesce(column, turn * lanes + F.col("_lane") + (after + 1)))
-        .drop("_lane")
+    # One row per hot key and value of `apart`.
+    starts = F.broadcast(ranked.groupBy(*group).agg(F.expr("min(_overall) AS _first")))
+    by_range = join(ranked, Lookup(starts, group, null_safe=group))
+    return by_window(rows.where(f"NOT {is_hot}")).unionByName(
+        by_range.selectExpr(*rows.columns, f"_overall - _first + 1 AS {name}")
     )

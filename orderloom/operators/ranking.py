@@ -16,8 +16,8 @@ def leader(counts: DataFrame, group: Sequence[str], value: str, measure: str) ->
 
     An aggregate rather than a window, so a large group is reduced where it is read.
     """
-    standing = F.struct(F.col(value).isNull(), -F.col(measure), F.col(value))
-    return counts.groupBy(*group).agg(F.min(standing)[value].alias(value))
+    best = F.expr(f"min(struct({value} IS NULL AS missing, -{measure} AS negated, {value})) AS best")
+    return counts.groupBy(*group).agg(best).selectExpr(*group, f"best.{value}", f"-best.negated AS {measure}")
 
 
 def leaders_with_ties(counts: DataFrame, group: Sequence[str], value: str, measure: str, ties: str) -> DataFrame:
@@ -26,6 +26,7 @@ def leaders_with_ties(counts: DataFrame, group: Sequence[str], value: str, measu
     A window would take a group with all its ties into one task; this aggregates and joins back.
     """
     counts = reusable(counts)
-    levels = counts.groupBy(*group, measure).agg(F.count("*").alias(ties))
-    top = levels.groupBy(*group).agg(F.max(F.struct(measure, ties)).alias("top")).select(*group, "top.*")
-    return look_up(counts, Lookup(top, [*group, measure], null_safe=group), spread_by=[value])
+    levels = counts.groupBy(*group, measure).agg(F.expr(f"count(*) AS {ties}"))
+    top = levels.groupBy(*group).agg(F.expr(f"max(struct({measure}, {ties})) AS top")).select(*group, "top.*")
+    leaders = look_up(counts, Lookup(top, [*group, measure], null_safe=group), spread_by=[value])
+    return leaders.select(*group, value, measure, ties)

@@ -8,9 +8,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.rows import listed
 from orderloom.session import shuffle_partitions
 from orderloom.storage.scratch import materialize
 
@@ -22,14 +23,16 @@ HOT_KEYS_PER_PARTITION = 2
 SHARDS_PER_PARTITION = 8
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """Size of all that a frame reads, by Spark's own statistics."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether the frame, or all that it reads, is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether all that the frame reads, or else its estimated size, is within Spark's broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    if plan.stats().sizeInBytes() <= limit:
-        return True
-    inputs = plan.collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) <= limit
+    return input_bytes(frame) <= limit or frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def reusable(frame: DataFrame) -> DataFrame:
@@ -37,8 +40,8 @@ def reusable(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
-def fingerprint(key: Sequence[str]) -> Column:
-    return F.xxhash64(*key)
+def fingerprint(key: Sequence[str]) -> str:
+    return f"xxhash64({listed(key)})"
 
 
 def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
@@ -49,13 +52,12 @@ def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
     """
     partitions = shuffle_partitions(rows.sparkSession)
     # The constant at the end is counted like a key value, which yields the size of the probe.
-    fingerprints = F.array(*(fingerprint(key) for key in keys), F.lit(0).cast("bigint"))
     commonest = (
         rows.sample(PROBE_FRACTION, seed=1)
-        .select(F.posexplode(fingerprints).alias("key", "fingerprint"))
+        .selectExpr(f"posexplode(array({listed(map(fingerprint, keys))}, 0L)) AS (key, fingerprint)")
         .groupBy("key", "fingerprint")
-        .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") >= MIN_PROBE_HITS)
+        .agg(F.expr("count(*) AS hits"))
+        .where(f"hits >= {MIN_PROBE_HITS}")
         .orderBy(F.desc("hits"))
         .take(len(keys) * HOT_KEYS_PER_PARTITION * partitions + 1)
     )

@@ -30,11 +30,12 @@ DAYS = DecimalType(10, 1)
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns, and the key that identifies a row where rows get updated."""
+    """A table's name and columns, the key that identifies a row where rows get updated, and its layout."""
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -49,8 +50,13 @@ def required(name: str, data_type: DataType, comment: str | None = None) -> Stru
     return StructField(name, data_type, False, {"comment": comment} if comment else None)
 
 
-def declare(name: str, *fields: StructField, key: tuple[str, ...] = ()) -> Table:
-    return Table(name, StructType(list(fields)), key)
+def declare(name: str, *fields: StructField, key: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()) -> Table:
+    return Table(name, StructType(list(fields)), key, partition_by)
+
+
+def extended(table: Table, *fields: StructField) -> Table:
+    """The same table with audit columns, which readers of the plain declaration don't see."""
+    return declare(table.name, *table.schema, *fields, key=table.key, partition_by=table.partition_by)
 
 
 ORDER_ID = optional("order_id", BIGINT)
@@ -58,6 +64,7 @@ CRAFTSMAN_ID = optional("craftsman_id", BIGINT)
 PRODUCT_ID = optional("product_id", BIGINT)
 CUSTOMER_ID = optional("customer_id", BIGINT)
 LOAD_TIME = required("load_dttm", INSTANT, "Load that last inserted or changed the row")
+ACTION = required("action", TEXT, "What the latest merge did with the row: inserted, updated or kept")
 NULL_COLUMNS = required("null_columns", TEXT, "Required columns that have no value, joined by commas")
 
 ORDER_DETAILS = (
@@ -152,6 +159,7 @@ MART = declare(
     required("count_order_not_done", BIGINT, "Orders of the month with any status but done"),
     required("report_period", TEXT, "Month in which the orders were placed, as yyyy-MM"),
     key=MART_KEY,
+    partition_by=("report_period",),
 )
 MART_REJECTS = declare(
     "mart_rejects",
@@ -167,3 +175,9 @@ LOAD_LOG = declare(
     required("id", BIGINT, "Number of the mart update"),
     required("load_dttm", INSTANT, "The mart holds everything that was loaded up to this time"),
 )
+TOUCHED_CUSTOMERS = declare(
+    "mart_touched_customers",
+    required("customer_id", BIGINT),
+    required("delta_orders", BIGINT),
+    required("latest_load", INSTANT),
+)

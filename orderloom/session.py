@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.rows import listed
+
+Result = TypeVar("Result")
+
 # Results are the same without these settings; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default, INT96, carries no statistics, so "loaded after" filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job that repeats a plan batch after batch has more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -31,6 +37,21 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -39,18 +60,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = listed(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
-def local_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
-    """A few rows, given by column, as a frame that needs no Python worker to be read."""
-    return spark.createDataFrame(pa.table(columns))
+def number_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[int]]) -> DataFrame:
+    """A few rows of whole numbers as a frame that needs no Python worker to be read."""
+    values = listed(f"({listed(f'{int(number)}L' for number in row)})" for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS numbers({listed(columns)})")
 
 
-def run_together(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
+def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent steps at once, so that one's last tasks don't leave the cluster idle."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(contextvars.copy_context().run, inherit(step)) for step in steps]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
         return [step.result() for step in running]

@@ -14,12 +14,15 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from orderloom.functions.rows import all_of
+from orderloom.functions.rows import listed
+from orderloom.operators.joins import Lookup, join
+from orderloom.operators.skew import is_small
 from orderloom.schemas import Table
 from orderloom.session import empty_frame
 from orderloom.storage import files
@@ -33,6 +36,13 @@ class ConcurrentPublishError(RuntimeError):
     """Another run published first; this run's work is based on an outdated version."""
 
 
+class Aside(NamedTuple):
+    """A quarantine: the rows of a write that meet the condition go to this table instead, in the same pass."""
+
+    table: Table
+    condition: str
+
+
 @dataclass
 class Snapshot:
     """The tables of a store as one version lists them. Version 0 is a store without tables."""
@@ -47,29 +57,34 @@ class Snapshot:
         return table.name in self.tables
 
     def describe(self, name: str) -> Table:
-        """A stored table's declaration, for readers that know only its name."""
+        """A stored table's declaration, comments included, for readers that know only its name."""
         entry = self.tables[name]
         return Table(name, StructType.fromJson(entry["schema"]), tuple(entry["key"]))
 
+    def stored_schema(self, table: Table) -> StructType:
+        return self.describe(table.name).schema
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has never been written."""
-        if table not in self:
-            return empty_frame(self.spark, table.schema)
-        entry = self.tables[table.name]
-        rows = self._scan(table.schema, entry["folders"])
-        if not entry["patches"]:
+        entry = self.tables.get(table.name, {})
+        rows = self._scan(table.schema, entry.get("folders", []))
+        if not entry.get("patches"):
             return rows
         patch_schema = StructType([*table.schema]).add("_patch", "integer").add("_removed", "boolean")
         patches = self._scan(patch_schema, entry["patches"])
-        patched = all_of(rows[column].eqNullSafe(patches[column]) for column in table.key)
-        untouched = rows.join(patches.select(*table.key), patched, "left_anti")
+        nullable = [column for column in table.key if table.schema[column].nullable]
+        untouched = join(rows, Lookup(patches.select(*table.key), table.key, "left_anti", nullable))
         if len(entry["patches"]) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_patch"))
-            patches = patches.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return untouched.unionByName(patches.where(~F.col("_removed")).select(*table.columns))
+            newest = f"max(_patch) OVER (PARTITION BY {listed(table.key)}) AS _newest"
+            patches = patches.selectExpr("*", newest).where("_patch = _newest")
+        return patches.where("NOT _removed").selectExpr(*table.columns).unionByName(untouched)
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        if not folders:
+            return empty_frame(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
 
 @dataclass
@@ -79,50 +94,38 @@ class Draft(Snapshot):
     run: str | None = None
     finished_steps: list[str] = field(default_factory=list)
 
-    def write(self, table: Table, rows: DataFrame, append: bool = False) -> DataFrame:
-        """Replace a table's rows, or add to them, and return what was written."""
-        folder = f"{table.name}/{files.unique_name()}"
-        rows.select(*_declared_columns(table)).write.parquet(f"{self.root}/{folder}")
-        return self._add(table, folder, append)
-
-    def write_split(
-        self, rows: DataFrame, table: Table, aside: Table, set_aside: Column, append: bool = False
-    ) -> DataFrame:
-        """Divide rows between a table and its quarantine in one pass, and return the table's share."""
-        marked = rows.withColumn("_aside", set_aside)
-        is_aside = F.col("_aside")
-        columns = []
-        for name in dict.fromkeys([*table.columns, *aside.columns]):
-            value = F.lit(None)
-            for side, belongs in ((table, ~is_aside), (aside, is_aside)):
-                if name in side.columns:
-                    value = F.when(belongs, _checked(side, side.schema[name])).otherwise(value)
-            declared = (table if name in table.columns else aside).schema[name]
-            columns.append(value.alias(name, metadata=declared.metadata))
-        folder = f"{table.name}/{files.unique_name()}"
-        marked.select(*columns, is_aside).write.partitionBy("_aside").parquet(f"{self.root}/{folder}")
-        for flag in ("true", "false"):
-            system, location = files.locate(self.spark, f"{self.root}/{folder}/_aside={flag}")
-            system.mkdirs(location)
-        self._add(aside, f"{folder}/_aside=true", append)
-        return self._add(table, f"{folder}/_aside=false", append)
-
-    def upsert(self, table: Table, rows: DataFrame, removed: Column | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, aside: Aside | None = None) -> None:
+        """Write a table anew. A small one is not partitioned, which would only give tiny files."""
+        layout = table.partition_by if table.partition_by and not is_small(rows) else ()
+        for target, folders in self._write(table, rows, aside, layout=layout).items():
+            self.tables[target.name] = _new_entry(target, folders)
+
+    def append(self, table: Table, rows: DataFrame, aside: Aside | None = None) -> DataFrame:
+        """Add rows to a table, and return them as stored."""
+        written = self._write(table, rows, aside)
+        for target, folders in written.items():
+            self._extend(target, "folders", folders)
+        return self._scan(table.schema, written[table])
+
+    def upsert(self, table: Table, rows: DataFrame, aside: Aside | None = None, removed: str = "false") -> None:
         """Insert or replace rows by the table's key, and delete those for which `removed` holds.
 
         `rows` has at most one row per key.
         """
-        removed = F.lit(False) if removed is None else removed
         if table not in self:
-            self.write(table, rows.where(~removed))
+            self.replace(table, rows.where(f"NOT ({removed})"), aside)
             return
-        entry = self.tables[table.name]
-        folder = f"{table.name}/{files.unique_name()}"
-        marks = [F.lit(len(entry["patches"])).alias("_patch"), removed.alias("_removed")]
-        rows.select(*_declared_columns(table), *marks).write.parquet(f"{self.root}/{folder}")
-        self.tables[table.name] = {**entry, "patches": [*entry["patches"], folder]}
-        if len(entry["patches"]) >= MAX_PATCHES:
-            self.write(table, self.read(table))
+        number = self.properties["patches_written"] = self.properties.get("patches_written", 0) + 1
+        marks = (f"{number} AS _patch", f"{removed} AS _removed")
+        for target, folders in self._write(table, rows, aside, marks=marks).items():
+            self._extend(target, "patches", folders)
+            if len(self.tables[target.name]["patches"]) > MAX_PATCHES:
+                self.replace(target, self.read(target))
+
+    def drop(self, *tables: Table) -> None:
+        """Leave tables out of this version. Their files stay for the earlier ones."""
+        for table in tables:
+            self.tables.pop(table.name, None)
 
     def finish_step(self, step: str) -> None:
         """Record progress, so that a restart of the same run carries on after this step."""
@@ -134,13 +137,23 @@ class Draft(Snapshot):
         self._save(f"{self.root}/_versions/{self.version:08d}.json")
         return Snapshot(self.spark, self.root, self.version, dict(self.tables), dict(self.properties))
 
-    def _add(self, table: Table, folder: str, append: bool) -> DataFrame:
-        if append and table in self:
-            entry = self.tables[table.name]
-        else:
-            entry = {"schema": table.schema.jsonValue(), "key": table.key, "folders": [], "patches": []}
-        self.tables[table.name] = {**entry, "folders": [*entry["folders"], folder]}
-        return self._scan(table.schema, [folder])
+    def _write(
+        self, table: Table, rows: DataFrame, aside: Aside | None, marks: tuple = (), layout: tuple = ()
+    ) -> dict[Table, list[str]]:
+        """Write a new folder, and return each table concerned with its part of it."""
+        folder = f"{table.name}/{files.unique_name()}"
+        if aside:
+            marks, layout = (*marks, f"{aside.condition} AS _aside"), ("_aside", *layout)
+        _as_declared(rows, table, aside, marks).write.partitionBy(*layout).parquet(f"{self.root}/{folder}")
+        if not aside:
+            return {table: [folder]}
+        written = files.list_names(self.spark, f"{self.root}/{folder}")
+        parts = ((table, "_aside=false"), (aside.table, "_aside=true"))
+        return {target: [f"{folder}/{part}"] if part in written else [] for target, part in parts}
+
+    def _extend(self, table: Table, kind: str, folders: list[str]) -> None:
+        entry = self.tables.get(table.name) or _new_entry(table, [])
+        self.tables[table.name] = {**entry, kind: [*entry[kind], *folders]}
 
     def _save(self, path: str, **extra) -> None:
         content = json.dumps({"tables": self.tables, "properties": self.properties, **extra})
@@ -188,28 +201,35 @@ class Store:
 
 def publish_table(name: str, rows: DataFrame, output: str | None = None) -> DataFrame:
     """Publish one result as the next version of a store, and read it back."""
+    table = Table(name, rows.schema.toNullable())
     draft = Store(rows.sparkSession, output).draft()
-    written = draft.write(table_of(name, rows), rows)
-    draft.publish()
-    return written
+    draft.replace(table, rows)
+    return draft.publish().read(table)
 
 
-def table_of(name: str, rows: DataFrame) -> Table:
-    """Declare a table with the columns of a result."""
-    return Table(name, rows.schema)
+def _new_entry(table: Table, folders: list[str]) -> dict:
+    return {"schema": table.schema.jsonValue(), "key": table.key, "folders": folders, "patches": []}
 
 
 def _progress_folder(root: str, version: int, run: str | None) -> str:
     return f"{root}/_progress/{version:08d}-{run}"
 
 
-def _declared_columns(table: Table) -> list[Column]:
-    return [_checked(table, column).alias(column.name, metadata=column.metadata) for column in table.schema]
-
-
-def _checked(table: Table, column: StructField) -> Column:
-    """Parquet enforces no constraints, so a null in a required column has to fail the write itself."""
-    value = F.col(column.name).cast(column.dataType)
-    if column.nullable:
-        return value
-    return F.coalesce(value, F.raise_error(f"{table.name}.{column.name} must not be null"))
+def _as_declared(rows: DataFrame, table: Table, aside: Aside | None, marks: tuple) -> DataFrame:
+    """The declared columns, types and comments.
+
+    Parquet enforces no constraints, so a null in a required column has to fail the write itself.
+    """
+    columns = []
+    for column in table.schema:
+        value = f"CAST({column.name} AS {column.dataType.simpleString()})"
+        if not column.nullable:
+            refusal = f"raise_error('{table.name}.{column.name} must not be null')"
+            value = f"coalesce({value}, if({aside.condition if aside else 'false'}, NULL, {refusal}))"
+        columns.append(
+            F.expr(value).alias(column.name, metadata=column.metadata)
+            if column.metadata
+            else F.expr(f"{value} AS {column.name}")
+        )
+    reasons = [name for name in aside.table.columns if name not in table.columns] if aside else []
+    return rows.select(*columns, *reasons, *map(F.expr, marks))
