@@ -1,0 +1,26 @@
+"""The ready-made queries by name: the public functions of each package's `queries` module."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+PACKAGES = ("plans", "sources", "warehouse", "mart", "quality", "reports", "streaming", "matching", "models")
+
+
+def queries_of(package: str) -> dict[str, Query]:
+    module = import_module(f"orderloom.{package}.queries")
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
