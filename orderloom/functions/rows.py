@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
 def listed(expressions: Iterable[str]) -> str:
     return ", ".join(expressions)
 
@@ -45,8 +49,22 @@ def null_names(columns: Iterable[str]) -> str:
 
 
 def row_digest(columns: Iterable[str]) -> str:
-    """32 bytes that stand for a row's values, telling null from empty text."""
-    return f"unhex(sha2(to_json(struct({listed(columns)})), 256))"
+    """A SHA-256 that stands for a row's values, telling null from empty text."""
+    return f"unhex(sha2(to_json(array({listed(f'string({column})' for column in columns)})), 256))"
+
+
+def row_fingerprint(columns: Sequence[str], name: str) -> dict[str, str]:
+    """Two columns that together hold a 128-bit hash of a row's values, by their names.
+
+    It costs a fraction of `row_digest`, but a match could be forged. So it serves checks that only
+    count rows, which then shuffle 16 bytes instead of long texts, and never decides what is loaded.
+    """
+    # xxhash64 passes over nulls, so their places are hashed too.
+    nulls = " + ".join(f"if({column} IS NULL, {1 << place}L, 0L)" for place, column in enumerate(columns))
+    return {
+        f"{name}_1": f"xxhash64(1, {nulls}, {listed(columns)})",
+        f"{name}_2": f"xxhash64(2, {nulls}, {listed(reversed(columns))})",
+    }
 
 
 def stacked(rows: Iterable[Iterable[str]], names: Iterable[str]) -> str:

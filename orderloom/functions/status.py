@@ -19,3 +19,12 @@ STATUS_COUNTS = (
     "count_if(order_status <> 'done') AS count_order_not_done",
 )
 STATUS_COUNT_COLUMNS = (*(f"count_order_{status}" for status in STATUSES), "count_order_not_done")
+
+
+def stage_of(clean_status: str) -> str:
+    """The place of a status in `STATUSES`, from 1; null for any other."""
+    return f"int(nullif(array_position(array{STATUSES}, {clean_status}), 0))"
+
+
+def status_at(stage: str) -> str:
+    return f"element_at(array{STATUSES}, {stage})"

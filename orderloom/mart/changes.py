@@ -12,23 +12,31 @@ from orderloom.storage.store import Snapshot
 CHANGE_TYPES = ("inserted", "changed", "removed")
 # The figures whose old and new values the change feed shows.
 FEED_COLUMNS = ("total_spent", "count_order", "top_product_category", "top_craftsman_id")
+# Enough of a stored month to overwrite it: a small part of the mart's bytes.
+ROW_IDENTITY = ("id", *MART_KEY, "null_columns")
 _COMPARED = [*REPORT_COLUMNS, "null_columns"]
 
 
-def stored_months(published: Snapshot) -> DataFrame:
-    """The mart's rows and its rejected ones together, as `report.customer_months` gives them."""
-    accepted = _accepted(published.read(MART))
-    return accepted.unionByName(published.read(MART_REJECTS), allowMissingColumns=True)
+def stored_months(published: Snapshot, customers: DataFrame | None = None) -> DataFrame:
+    """The mart's rows and its rejected ones together, as `report.customer_months` gives them.
+
+    With `customers`, only those of its `customer_id` values.
+    """
+    only = None if customers is None else customers.select("customer_id")
+    accepted = _accepted(published.read_or_empty(MART, only))
+    return accepted.unionByName(published.read_or_empty(MART_REJECTS, only), allowMissingColumns=True)
 
 
 def differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The customer months that differ: the stored `id`, the `old` and `new` values, and the `change_type`.
 
     A month that moves between the mart and its rejects is removed from one and inserted into the other.
+    A stored month of which only the `ROW_IDENTITY` is given always counts as changed.
     """
     key = ["customer_id", "coalesce(report_period, '') AS period", f"{REJECTED.condition} AS rejected"]
-    values = f"struct({listed(_COMPARED)})"
-    old, new = stored.selectExpr(*key, "id", f"{values} AS old"), fresh.selectExpr(*key, f"{values} AS new")
+    known = listed(column if column in stored.columns else f"NULL AS {column}" for column in _COMPARED)
+    old = stored.selectExpr(*key, "id", f"struct({known}) AS old")
+    new = fresh.selectExpr(*key, f"struct({listed(_COMPARED)}) AS new")
     change_type = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
     return (
         old.join(new, ["customer_id", "period", "rejected"], "full")

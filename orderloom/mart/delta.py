@@ -9,30 +9,20 @@ from pyspark.sql import DataFrame
 
 from orderloom.functions.dates import COMPLETION_DAYS, ORDER_MONTH, instant, period_of
 from orderloom.functions.rows import exprs
-from orderloom.mart.orders import READY_TIME, OrderTables
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.mart.orders import LOAD_TIMES, READY_TIME, OrderTables
 from orderloom.operators.skew import is_small, reusable
 from orderloom.schemas import CUSTOMER_DETAILS
 
 
-def delta_orders(tables: OrderTables, watermark: datetime) -> DataFrame:
-    """The delta, in the columns of `OrderTables.joined`."""
-    if not (is_small(tables.customers) and is_small(tables.products)):
-        tables = replace(tables, facts=reusable(_affected_facts(tables, watermark)))
-    return tables.joined().where(f"{READY_TIME} > {instant(watermark)}")
-
-
-def touched_customers(tables: OrderTables, watermark: datetime) -> DataFrame:
-    """The customers with an order in the delta. All their months are recomputed, as the top craftsman spans them."""
-    groups = delta_orders(tables, watermark).groupBy("customer_id")
-    return groups.agg(*exprs("count(*) AS delta_orders", f"max({READY_TIME}) AS latest_load"))
-
-
 def delta_extract(tables: OrderTables, mart: DataFrame, watermark: datetime) -> DataFrame:
-    """Each delta order once, with `exist_customer_id` set if the mart has any row for its customer."""
+    """Each delta order once, with `exist_customer_id` set if the mart has any row for its customer.
+
+    Customers are marked before they meet their orders, so their months in the mart multiply nothing.
+    """
     known = mart.select("customer_id").distinct().selectExpr("customer_id", "customer_id AS exist_customer_id")
-    orders = reusable(delta_orders(tables, watermark))
-    return look_up(orders, Lookup(known, ["customer_id"], "left"), spread_by=["order_id"]).selectExpr(
+    marked = replace(_near_delta(tables, watermark), customers=tables.customers.join(known, "customer_id", "left"))
+    orders = marked.joined().where(f"{READY_TIME} > {instant(watermark)}")
+    return orders.selectExpr(
         "order_id",
         "customer_id",
         *(column.name for column in CUSTOMER_DETAILS),
@@ -50,11 +40,17 @@ def delta_extract(tables: OrderTables, mart: DataFrame, watermark: datetime) ->
     )
 
 
+def touched_customers(tables: OrderTables, watermark: datetime) -> DataFrame:
+    """The customers with an order in the delta. All their months are recomputed, as the top craftsman spans them."""
+    customers = _delta_groups(tables, watermark).groupBy("customer_id")
+    return customers.agg(*exprs("sum(orders) AS delta_orders", f"max({READY_TIME}) AS latest_load"))
+
+
 def delta_summary(tables: OrderTables, watermark: datetime) -> DataFrame:
     """One row: the delta's size, its latest load times and the watermark that follows from them."""
-    return delta_orders(tables, watermark).selectExpr(
+    return _delta_groups(tables, watermark).selectExpr(
         f"{instant(watermark)} AS watermark",
-        "count(*) AS delta_orders",
+        "coalesce(sum(orders), 0) AS delta_orders",
         "max(load_dttm) AS max_order_load",
         "max(customer_load_dttm) AS max_customer_load",
         "max(product_load_dttm) AS max_product_load",
@@ -64,37 +60,58 @@ def delta_summary(tables: OrderTables, watermark: datetime) -> DataFrame:
 
 def refresh_scope(tables: OrderTables, watermark: datetime) -> DataFrame:
     """Per touched customer: why they are in the delta, and how much history has to be recomputed for it."""
-    causes = {
-        "delta_orders": READY_TIME,
-        "by_order": "load_dttm",
-        "by_customer": "customer_load_dttm",
-        "by_product": "product_load_dttm",
-    }
-    history = tables.of_customers(reusable(touched_customers(tables, watermark))).joined()
-    months = history.groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month")).agg(
-        *exprs(*(f"count_if({loaded} > {instant(watermark)}) AS {cause}" for cause, loaded in causes.items())),
-        *exprs("count(*) AS orders"),
+    new_order, new_customer, new_product = (f"{loaded} > {instant(watermark)}" for loaded in LOAD_TIMES)
+    per_month = exprs(
+        "count(*) AS orders",
+        f"count_if({new_order}) AS by_order",
+        f"count_if({new_product}) AS by_product",
+        f"count_if({new_order} OR {new_product}) AS by_either",
     )
-    return months.groupBy("customer_id").agg(
-        *exprs(
-            *(f"sum({cause}) AS {cause}" for cause in causes),
-            "sum(orders) AS total_orders",
-            "count(month) AS total_months",
-            "count(month) FILTER (WHERE delta_orders > 0) AS delta_months",
-        )
+    per_customer = exprs(
+        *(f"sum({count}) AS {count}" for count in ("orders", "by_order", "by_product", "by_either")),
+        "count(month) AS months",
+        "count(month) FILTER (WHERE by_either > 0) AS months_by_either",
+    )
+    months = tables.priced().groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month")).agg(*per_month)
+    customers = months.groupBy("customer_id").agg(*per_customer).join(tables.customer_loads(), "customer_id")
+    return customers.where(f"{new_customer} OR by_either > 0").selectExpr(
+        "customer_id",
+        f"if({new_customer}, orders, by_either) AS delta_orders",
+        "by_order",
+        f"if({new_customer}, orders, 0) AS by_customer",
+        "by_product",
+        "orders AS total_orders",
+        "months AS total_months",
+        f"if({new_customer}, months, months_by_either) AS delta_months",
     )
 
 
-def _affected_facts(tables: OrderTables, watermark: datetime) -> DataFrame:
-    """The facts that can be in the delta, found without shuffling them all to meet two large dimensions.
+def _delta_groups(tables: OrderTables, watermark: datetime) -> DataFrame:
+    """The delta as at most two rows per customer, each with its number of `orders` and their latest `LOAD_TIMES`.
+
+    One row holds the orders that are new by themselves or by their product. The other holds the
+    rest, which belong to the delta only if the customer has changed.
+    """
+    is_new = f"greatest(load_dttm, product_load_dttm) > {instant(watermark)} AS is_new"
+    totals = exprs("count(*) AS orders", "max(load_dttm) AS load_dttm", "max(product_load_dttm) AS product_load_dttm")
+    groups = _near_delta(tables, watermark).priced().groupBy(*exprs("customer_id", is_new)).agg(*totals)
+    return groups.join(tables.customer_loads(), "customer_id").where(f"{READY_TIME} > {instant(watermark)}")
+
+
+def _near_delta(tables: OrderTables, watermark: datetime) -> OrderTables:
+    """Leave out the facts that cannot be in the delta, where that saves shuffling them all.
 
     A condition over three tables cannot be pushed below their join. Split up, it reaches each
-    dimension's scan, and the changed ids are usually few enough for Spark to broadcast.
+    dimension's scan, and if the changed ids are few they filter the facts where these are read.
     """
+    if is_small(tables.customers) and is_small(tables.products):
+        return tables
     is_new = f"load_dttm > {instant(watermark)}"
-    changed = [
-        Lookup(reusable(dimension.where(is_new).selectExpr(column, f"true AS new_{column}")), [column], "left")
-        for dimension, column in ((tables.customers, "customer_id"), (tables.products, "product_id"))
-    ]
-    marked = look_up(tables.facts, *changed, spread_by=["order_id"])
-    return marked.where(f"{is_new} OR new_customer_id OR new_product_id").selectExpr(*tables.facts.columns)
+    facts = tables.facts
+    for dimension, column in ((tables.customers, "customer_id"), (tables.products, "product_id")):
+        changed = reusable(dimension.where(is_new).selectExpr(column, f"true AS new_{column}"))
+        if not is_small(changed):
+            return tables
+        facts = facts.join(changed, column, "left")
+    affected = facts.where(f"{is_new} OR new_customer_id OR new_product_id").selectExpr(*tables.facts.columns)
+    return replace(tables, facts=reusable(affected))

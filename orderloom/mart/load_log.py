@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame
 
 from orderloom.functions.dates import from_micros, instant
 from orderloom.schemas import LOAD_LOG
-from orderloom.storage.store import Draft
+from orderloom.storage.store import Draft, Snapshot
 
 # The watermark of a mart that has never been filled.
 NEVER_LOADED = datetime(1900, 1, 1, tzinfo=timezone.utc)
 
 
-def current_watermark(log: DataFrame) -> datetime:
-    latest = log.selectExpr("unix_micros(max(load_dttm))").first()[0]
+def current_watermark(published: Snapshot) -> datetime:
+    latest = _entries(published).selectExpr("unix_micros(max(load_dttm))").first()[0]
     return NEVER_LOADED if latest is None else from_micros(latest)
 
 
 def log_watermark(draft: Draft, watermark: datetime) -> None:
-    """Add an entry under the next id. The log has one row per update, so it is kept as a single file."""
-    log = draft.read(LOAD_LOG).coalesce(1)
+    """Add an entry under the next id."""
+    log = _entries(draft)
     entry = log.selectExpr("coalesce(max(id), 0) + 1 AS id", f"{instant(watermark)} AS load_dttm")
     draft.replace(LOAD_LOG, log.union(entry).coalesce(1))
+
+
+def _entries(published: Snapshot) -> DataFrame:
+    """The log has one row per update, whatever the size of the data, so it is kept and read as a single file."""
+    return published.read_or_empty(LOAD_LOG).coalesce(1)

@@ -29,6 +29,12 @@ def dated_orders(facts: DataFrame, products: DataFrame, how: JoinType = "inner")
     return orders.drop("load_dttm", "product_load_dttm")
 
 
+def orders_of(orders: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The orders of some customers, ready to be read several times."""
+    ids = Lookup(chosen.select("customer_id"), ["customer_id"], "left_semi")
+    return reusable(look_up(orders, ids, spread_by=["order_id"]))
+
+
 @dataclass(frozen=True)
 class OrderTables:
     """The three warehouse tables behind the mart, or a part of them."""
@@ -48,9 +54,15 @@ class OrderTables:
 
     def of_customers(self, chosen: DataFrame) -> OrderTables:
         """The whole history of some customers, given as a stored table with one row per `customer_id`."""
-        ids = chosen.select("customer_id")
-        facts = look_up(self.facts, Lookup(ids, ["customer_id"], "left_semi"), spread_by=["order_id"])
-        return replace(self, facts=reusable(facts), customers=self.customers.join(ids, "customer_id", "left_semi"))
+        customers = self.customers.join(chosen.select("customer_id"), "customer_id", "left_semi")
+        return replace(self, facts=orders_of(self.facts, chosen), customers=customers)
+
+    def priced(self) -> DataFrame:
+        """The facts that have a product, with its type and price. Their customer has yet to be found."""
+        return with_products(self.facts, self.products)
+
+    def customer_loads(self) -> DataFrame:
+        return self.customers.selectExpr("customer_id", "load_dttm AS customer_load_dttm")
 
     def joined(self) -> DataFrame:
         """One row per order, with its customer's columns, its product's type and price, and all `LOAD_TIMES`."""

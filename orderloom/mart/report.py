@@ -7,54 +7,47 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import COMPLETION_DAYS, ORDER_MONTH, median_days, period_of
 from orderloom.functions.money import MEAN_PRICE, platform_earnings
-from orderloom.functions.rows import exprs, none_null, null_names
+from orderloom.functions.rows import exprs, names_where
 from orderloom.functions.status import STATUS_COUNTS
-from orderloom.mart.orders import OrderTables, with_products
+from orderloom.mart.orders import OrderTables
 from orderloom.operators.ranking import leader, leaders_with_ties
-from orderloom.schemas import AMOUNT, MART, MART_REJECTS
+from orderloom.schemas import AMOUNT, CUSTOMER_DETAILS, MART, MART_REJECTS
 from orderloom.storage.store import Aside
 
 REPORT_COLUMNS = [column for column in MART.columns if column != "id"]
-# The mart's required columns that the warehouse can leave without a value.
-MAY_BE_MISSING = (
-    "customer_name",
-    "customer_address",
-    "customer_birthday",
-    "customer_email",
-    "total_spent",
-    "top_product_category",
-    "report_period",
-)
+# The mart's required columns that the warehouse can leave without a value, and when it does.
+MISSING_WHEN = {
+    **{column.name: f"{column.name} IS NULL" for column in CUSTOMER_DETAILS},
+    "total_spent": "total_spent IS NULL",
+    # Asked this way, a job that only needs to know which months are complete doesn't rank their types.
+    "top_product_category": "typed_orders = 0",
+    "report_period": "month IS NULL",
+}
 REJECTED = Aside(MART_REJECTS, "null_columns <> ''")
 # Aggregate: the most ordered type that isn't null, the smallest on ties. A group keeps one counter per type.
 TOP_CATEGORY = "mode(product_type, true)"
 
 
-def customer_months(tables: OrderTables, orders_in_months: str = "true") -> DataFrame:
+def customer_months(orders: DataFrame, customers: DataFrame, orders_in_months: str = "true") -> DataFrame:
     """One row per customer and month with an order: `REPORT_COLUMNS`, `null_columns` and `latest_load`.
 
-    `orders_in_months` is a condition on `order_created_date` that chooses whole months. The top
-    craftsman comes from a customer's entire history all the same.
+    `orders` are facts `with_products`. `orders_in_months` is a condition on `order_created_date` that
+    chooses whole months. The top craftsman comes from a customer's entire history all the same.
 
     Orders are aggregated before they meet their customer. A busy customer is thus reduced in the
     tasks that read their orders, and the customer's long text columns are shuffled only once.
     """
-    orders = with_products(tables.facts, tables.products)
-    months = (
-        orders.where(orders_in_months)
-        .groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month"))
-        .agg(
-            *exprs(
-                f"CAST(sum(product_price) AS {AMOUNT.simpleString()}) AS total_spent",
-                "count(*) AS count_order",
-                f"{MEAN_PRICE} AS avg_order_price",
-                f"{median_days(COMPLETION_DAYS)} AS median_time_order_completed",
-                f"{TOP_CATEGORY} AS top_product_category",
-                *STATUS_COUNTS,
-                "max(greatest(load_dttm, product_load_dttm)) AS orders_loaded",
-            )
-        )
+    figures = exprs(
+        f"CAST(sum(product_price) AS {AMOUNT.simpleString()}) AS total_spent",
+        "count(*) AS count_order",
+        f"{MEAN_PRICE} AS avg_order_price",
+        f"{median_days(COMPLETION_DAYS)} AS median_time_order_completed",
+        f"{TOP_CATEGORY} AS top_product_category",
+        *STATUS_COUNTS,
+        "count(product_type) AS typed_orders",
+        "max(greatest(load_dttm, product_load_dttm)) AS orders_loaded",
     )
+    months = orders.where(orders_in_months).groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month")).agg(*figures)
     favourites = leader(craftsman_counts(orders), ["customer_id"], "craftsman_id", "order_count")
     derived = {
         "platform_earnings": platform_earnings("total_spent", AMOUNT),
@@ -62,24 +55,23 @@ def customer_months(tables: OrderTables, orders_in_months: str = "true") -> Data
         "report_period": period_of("month"),
     }
     # Every customer has a favourite. As an outer join, it drops out of plans that don't use the column.
-    return (
-        months.join(favourites, "customer_id", "left")
-        .join(tables.customers, "customer_id")
-        .selectExpr(
-            *(f"{derived.get(column, column)} AS {column}" for column in REPORT_COLUMNS),
-            "greatest(orders_loaded, load_dttm) AS latest_load",
-        )
-        .selectExpr("*", f"{null_names(MAY_BE_MISSING)} AS null_columns")
+    described = months.join(favourites, "customer_id", "left").join(customers, "customer_id")
+    return described.selectExpr(
+        *(f"{derived.get(column, column)} AS {column}" for column in REPORT_COLUMNS),
+        f"{names_where(MISSING_WHEN)} AS null_columns",
+        "greatest(orders_loaded, load_dttm) AS latest_load",
     )
 
 
 def mart_rows(tables: OrderTables) -> DataFrame:
     """The rows that a freshly built mart would hold, without ids."""
-    return customer_months(tables).where(none_null(MAY_BE_MISSING)).selectExpr(*REPORT_COLUMNS)
+    months = customer_months(tables.priced(), tables.customers)
+    return months.where(f"NOT {REJECTED.condition}").selectExpr(*REPORT_COLUMNS)
 
 
 def rejected_rows(tables: OrderTables) -> DataFrame:
-    return customer_months(tables).where(REJECTED.condition).selectExpr(*MART_REJECTS.columns)
+    months = customer_months(tables.priced(), tables.customers)
+    return months.where(REJECTED.condition).selectExpr(*MART_REJECTS.columns)
 
 
 def category_counts(orders: DataFrame) -> DataFrame:
@@ -92,16 +84,25 @@ def craftsman_counts(orders: DataFrame) -> DataFrame:
 
 
 def top_categories(tables: OrderTables) -> DataFrame:
-    """Every type that ties for most orders of a customer and month. Null is a type, and a month, of its own."""
-    counts = category_counts(with_products(tables.facts, tables.products))
-    leaders = leaders_with_ties(counts, ["customer_id", "month"], "product_type", "order_count", "tied_types")
-    return leaders.join(tables.customers.select("customer_id"), "customer_id").selectExpr(
+    """Every type that ties for most orders of a customer and month. Null is a type, and a month, of its own.
+
+    The windows run over counts, so they hold one row per type however busy the customer is.
+    """
+    month = "PARTITION BY customer_id, month ORDER BY order_count DESC"
+    ranked = category_counts(tables.priced()).selectExpr(
+        "*", f"rank() OVER ({month}) AS place", f"count(*) OVER ({month}) AS tied_types"
+    )
+    leaders = ranked.where("place = 1").join(tables.customers.select("customer_id"), "customer_id")
+    return leaders.selectExpr(
         "customer_id", f"{period_of('month')} AS report_period", "product_type", "order_count", "tied_types"
     )
 
 
 def top_craftsmen(tables: OrderTables) -> DataFrame:
-    """Every craftsman who ties for most orders of a customer, over all months."""
-    counts = craftsman_counts(with_products(tables.facts, tables.products))
+    """Every craftsman who ties for most orders of a customer, over all months.
+
+    A busy customer can know a large share of all craftsmen, so these are not ranked in a window.
+    """
+    counts = craftsman_counts(tables.priced())
     leaders = leaders_with_ties(counts, ["customer_id"], "craftsman_id", "order_count", "tied_craftsmen")
     return leaders.join(tables.customers.select("customer_id"), "customer_id")

@@ -9,6 +9,7 @@ from orderloom.matching.near_duplicates import near_duplicate_pairs
 from orderloom.schemas import D_CUSTOMER, F_ORDER
 from orderloom.sources.staging import SOURCES, delivered_rows
 from orderloom.sources.tables import open_tables, read_tables
+from orderloom.warehouse.dimensions import PRODUCT
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +19,7 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_families(spark: SparkSession, folder: str) -> DataFrame:
     """The sources' product ids grouped into one family per product, across sources and price changes."""
-    return clusters.product_families(delivered_rows(open_tables(spark, folder)))
+    return clusters.product_families(delivered_rows(open_tables(spark, folder), [PRODUCT.id, *PRODUCT.key]))
 
 
 def customer_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

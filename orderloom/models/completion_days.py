@@ -46,7 +46,7 @@ def predict_days(facts: DataFrame, products: DataFrame, start: date) -> DataFram
         residuals = look_up(cells, *lookups, spread_by=["craftsman_id", "category"])
         lookups.append(Lookup(reusable(residuals.groupBy(*key).agg(F.expr(f"{mean} AS {name}"))), key, "left"))
         explained += f" + coalesce({name}, 0)"
-    return look_up(reusable(upcoming), *lookups, spread_by=["order_id"]).selectExpr(
+    return look_up(upcoming, *lookups, spread_by=["order_id"], compute_once=True).selectExpr(
         "order_id", "days AS actual_days", f"greatest(expm1({explained}), 0D) AS predicted_days"
     )
 

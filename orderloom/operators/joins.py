@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rows import all_of, listed
-from orderloom.operators.skew import fingerprint, hot_keys, is_small
+from orderloom.operators.skew import hot_keys, is_small, key_hash, reusable
 from orderloom.session import number_table
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -27,22 +27,24 @@ class Lookup:
     null_safe: Collection[str] = ()
 
 
-def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) -> DataFrame:
+def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = (), compute_once: bool = False) -> DataFrame:
     """Join each lookup in turn. All join columns must be columns of `rows` itself.
 
     Where either side is small, the join is left to Spark, which broadcasts after its own size check.
-    Otherwise the rows of each hot key are dealt out over several shards and only that key's lookup
-    rows are copied to them. Adaptive execution alone would not do: it splits no join whose lookup
-    side was just aggregated on the key.
+    Otherwise it is a `salted_join` on the keys that are hot among the rows. Adaptive execution alone
+    would not do: it splits no join whose lookup side was just aggregated on the key.
 
-    Hot rows are dealt out by the task that read them, and within a task by `spread_by`. Unlike a
-    random salt, that comes out the same when a lost task is run again. Looking for hot keys reads
-    the key columns of `rows` once more, so pass a table or a `reusable` frame.
+    Looking for hot keys reads the key columns of `rows` once more. Set `compute_once` if they are
+    the result of shuffles or of a stream: should they be needed twice, they are then written first.
     """
-    large = [] if is_small(rows) else [index for index, each in enumerate(lookups) if not is_small(each.table)]
-    shards = dict(zip(large, hot_keys(rows, *(lookups[index].on for index in large)))) if large else {}
+    large = [index for index, lookup in enumerate(lookups) if not is_small(lookup.table)]
+    if large and compute_once:
+        rows = reusable(rows)
+    shards = {}
+    if large and not is_small(rows):
+        shards = dict(zip(large, hot_keys(rows, *(lookups[index].on for index in large))))
     for index, lookup in enumerate(lookups):
-        rows = _salted_join(rows, lookup, shards[index], spread_by) if shards.get(index) else join(rows, lookup)
+        rows = salted_join(rows, lookup, shards.get(index, {}), spread_by)
     return rows
 
 
@@ -55,21 +57,37 @@ def join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return rows.join(lookup.table.withColumnsRenamed(renamed), F.expr(matches), lookup.how).drop(*renamed.values())
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
+def salted_join(
+    rows: DataFrame, lookup: Lookup, shards: Mapping[int, int], spread_by: Sequence[str], other_shards: int = 1
+) -> DataFrame:
+    """Deal each key's rows out over its shards, and copy its lookup rows to every one of them.
 
-def _salted_join(rows: DataFrame, lookup: Lookup, shards: dict[int, int], spread_by: Sequence[str]) -> DataFrame:
+    `shards` comes from `hot_keys`; keys that it doesn't name get `other_shards`. Rows are dealt out
+    by the task that read them, and within a task by `spread_by`. Unlike a random salt, that comes
+    out the same when a lost task is run again.
+    """
+    if not shards and other_shards == 1:
+        return join(rows, lookup)
     for column in lookup.on:
         if rows.schema[column].dataType.simpleString() != lookup.table.schema[column].dataType.simpleString():
             raise TypeError(f"{column} must have one type on both sides, or equal keys would hash apart.")
     # At most two rows per shuffle partition; see `hot_keys`.
-    hot = F.broadcast(number_table(rows.sparkSession, ["_fingerprint", "_shards"], shards.items()))
+    hot = F.broadcast(number_table(rows.sparkSession, ["_key_hash", "_shards"], shards.items()))
+    count = f"coalesce(_shards, {other_shards})"
 
     def with_shard(side: DataFrame, shard: str) -> DataFrame:
-        marked = side.join(hot, F.expr(f"{fingerprint(lookup.on)} = _fingerprint"), "left")
+        marked = side.join(hot, F.expr(f"{key_hash(lookup.on)} = _key_hash"), "left")
         return marked.selectExpr(*side.columns, f"{shard} AS _shard")
 
-    dealt = with_shard(rows, f"pmod(xxhash64({listed(['spark_partition_id()', *spread_by])}), coalesce(_shards, 1))")
-    copied = with_shard(lookup.table, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
+    dealt = with_shard(rows, f"pmod(xxhash64({listed(['spark_partition_id()', *spread_by])}), {count})")
+    copied = with_shard(lookup.table, f"explode(sequence(0L, {count} - 1))")
     return join(dealt, Lookup(copied, [*lookup.on, "_shard"], lookup.how, lookup.null_safe)).drop("_shard")
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second), frames)
+
+
+def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All frames' rows, each with its frame's label in a new first column."""
+    return union_all([frame.selectExpr(f"'{label}' AS {column}", "*") for label, frame in frames.items()])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import listed
 from orderloom.operators.joins import Lookup, join, union_all
-from orderloom.operators.skew import fingerprint, hot_keys, is_small
+from orderloom.operators.skew import hot_keys, is_small, key_hash
 from orderloom.session import number_table
 from orderloom.storage.scratch import materialize
 
@@ -27,14 +27,15 @@ def largest_id(column: str, *frames: DataFrame) -> Column:
 
 
 def with_new_ids(rows: DataFrame, column: str, after: Column) -> DataFrame:
-    """Give each row whose id is null a distinct, positive id above `after`. Needs no shuffle, but leaves gaps.
+    """Give each row that has no id yet a distinct, positive one above `after`. Needs no shuffle, but leaves gaps.
 
     Each task counts in a lane of its own, so ids stay distinct when a lost task is run again. They
-    are fixed only once they are stored: write the result before anything refers to them.
+    are fixed only once they are stored: write the result before it is shuffled or referred to.
     """
     lane = f"if(spark_partition_id() < {_ID_LANES}, spark_partition_id(), raise_error('Too many partitions for ids'))"
     offset = F.expr(f"(monotonically_increasing_id() & {_POSITION_MASK}) * {_ID_LANES} + {lane} + 1")
-    return rows.withColumn(column, F.coalesce(column, F.greatest(after, F.lit(0)) + offset))
+    new_id = F.greatest(after, F.lit(0)) + offset
+    return rows.withColumn(column, F.coalesce(column, new_id) if column in rows.columns else new_id)
 
 
 def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -45,7 +46,7 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     """
     ranged = materialize(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _position"))
     partition = f"shiftright(_position, {_POSITION_BITS})"
-    sizes = dict(sorted(ranged.groupBy(F.expr(partition)).count().collect())) or {0: 0}
+    sizes = dict(sorted(ranged.groupBy(F.expr(partition)).count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=1))
     offsets = F.broadcast(number_table(rows.sparkSession, ["_partition", "_start"], starts))
     numbered = ranged.join(offsets, F.expr(f"{partition} = _partition"))
@@ -69,7 +70,7 @@ def number_within(
     hot = {} if is_small(rows) else hot_keys(rows, key)[0]
     if not hot:
         return by_window(rows)
-    is_hot = f"{fingerprint(key)} IN ({listed(f'{value}L' for value in hot)})"
+    is_hot = f"{key_hash(key)} IN ({listed(f'{value}L' for value in hot)})"
     # The reading task is the last sort column, so that even equal rows fall into several ranges.
     hot_rows = rows.where(is_hot).selectExpr("*", "spark_partition_id() AS _task")
     ranked = number_in_order(hot_rows, [*group, *order, "_task"], "_overall")

@@ -40,12 +40,12 @@ def reusable(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
-def fingerprint(key: Sequence[str]) -> str:
+def key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({listed(key)})"
 
 
 def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
-    """For each key: the fingerprints of its hot values, with the number of shards that each needs.
+    """For each key: the `key_hash` of each hot value, with the number of shards that it needs.
 
     One pass over the key columns serves all keys. The answer has at most two entries per shuffle
     partition and key, whatever the size of the data.
@@ -54,8 +54,8 @@ def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
     # The constant at the end is counted like a key value, which yields the size of the probe.
     commonest = (
         rows.sample(PROBE_FRACTION, seed=1)
-        .selectExpr(f"posexplode(array({listed(map(fingerprint, keys))}, 0L)) AS (key, fingerprint)")
-        .groupBy("key", "fingerprint")
+        .selectExpr(f"posexplode(array({listed(map(key_hash, keys))}, 0L)) AS (key, hash)")
+        .groupBy("key", "hash")
         .agg(F.expr("count(*) AS hits"))
         .where(f"hits >= {MIN_PROBE_HITS}")
         .orderBy(F.desc("hits"))
@@ -65,5 +65,5 @@ def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
     for value in commonest:
         partitions_filled = partitions * value.hits / commonest[0].hits
         if value.key < len(keys) and partitions_filled * HOT_KEYS_PER_PARTITION >= 1:
-            found[value.key][value.fingerprint] = math.ceil(partitions_filled * SHARDS_PER_PARTITION)
+            found[value.key][value.hash] = math.ceil(partitions_filled * SHARDS_PER_PARTITION)
     return found

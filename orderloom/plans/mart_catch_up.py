@@ -1,23 +1,38 @@
 """Catching a mart up over a long load history, one calendar quarter at a time.
 
 Each quarter is published on its own, so a failure costs one quarter's work and a restart goes on from there.
+The warehouse is joined only once, however many quarters there are.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from orderloom.functions.dates import utc_date
+from orderloom.functions.dates import from_micros, instant, utc_date
 from orderloom.functions.money import total_or_zero
-from orderloom.mart.delta import delta_orders
-from orderloom.mart.load_log import current_watermark
-from orderloom.mart.orders import READY_TIME, OrderTables
-from orderloom.plans.mart_update import prepare_update
-from orderloom.schemas import BIGINT, INSTANT, LOAD_LOG, MART, TEXT, TOTAL, declare, required
-from orderloom.storage.scratch import scratch_scope
+from orderloom.functions.rows import exprs
+from orderloom.mart.changes import stored_months
+from orderloom.mart.load_log import current_watermark, log_watermark
+from orderloom.mart.orders import READY_TIME, OrderTables, orders_of
+from orderloom.mart.report import customer_months
+from orderloom.mart.writing import RowChanges, write_differences
+from orderloom.schemas import (
+    BIGINT,
+    CUSTOMER_DETAILS,
+    INSTANT,
+    MART,
+    TEXT,
+    TOTAL,
+    TOUCHED_CUSTOMERS,
+    declare,
+    required,
+)
+from orderloom.session import empty_frame, run_together
+from orderloom.storage.scratch import materialize, scratch_scope
 from orderloom.storage.store import Store
 
 BATCHES = declare(
@@ -36,38 +51,51 @@ BATCHES = declare(
 def catch_up(tables: OrderTables, store: Store) -> DataFrame:
     """Apply everything after the mart's watermark, and return one row of `BATCHES` per quarter."""
     start = store.snapshot()
-    mart_rows, spent = start.read(MART).selectExpr("count(*)", total_or_zero("total_spent")).first()
+    mart_rows, spent = start.read_or_empty(MART).selectExpr("count(*)", total_or_zero("total_spent")).first()
+    report = []
     with scratch_scope(store.spark):
-        quarters = _pending_quarters(tables, current_watermark(start.read(LOAD_LOG)))
-
-    batches = []
-    for first_day, next_first_day in quarters:
-        end = datetime.combine(next_first_day, time()) - timedelta(microseconds=1)
-        update = prepare_update(tables.as_of(end), store)
-        update.commit()
-        mart_rows += update.rows.inserted_rows - update.rows.removed_rows
-        spent += update.rows.spent_change
-        batches.append(
-            {
-                "batch": f"{first_day.year}-Q{first_day.month // 3 + 1}",
-                "delta_orders": update.delta_orders,
-                "touched_customers": update.touched_customers,
-                "inserted_rows": update.rows.inserted_rows,
-                "changed_rows": update.rows.changed_rows,
-                "mart_rows": mart_rows,
-                "total_spent": spent,
-                "watermark": update.watermark,
-            }
-        )
-
+        orders = materialize(tables.joined().drop(*(column.name for column in CUSTOMER_DETAILS)))
+        touched = materialize(_touched_by_batch(orders, current_watermark(start)))
+        for batch in _batches(touched):
+            watermark = from_micros(batch.watermark)
+            customers = touched.where(f"batch = '{batch.batch}'").select("customer_id")
+            written = _apply_batch(store, orders, tables.customers, customers, watermark)
+            mart_rows += written.inserted_rows - written.removed_rows
+            spent += written.spent_change
+            totals = {"mart_rows": mart_rows, "total_spent": spent, "watermark": watermark}
+            report.append(batch.asDict() | written._asdict() | totals)
+    if not report:
+        return empty_frame(store.spark, BATCHES.schema)
     draft = store.draft()
-    draft.drop(BATCHES)
-    if batches:
-        draft.replace(BATCHES, store.spark.createDataFrame(pa.Table.from_pylist(batches)).coalesce(1))
+    draft.replace(BATCHES, store.spark.createDataFrame(pa.Table.from_pylist(report)).coalesce(1))
     return draft.publish().read(BATCHES)
 
 
-def _pending_quarters(tables: OrderTables, watermark: datetime) -> list[tuple[date, date]]:
-    """The first day of each quarter with delta orders, and of the quarter after it. Four rows a year."""
-    quarters = delta_orders(tables, watermark).selectExpr(f"trunc({utc_date(READY_TIME)}, 'quarter') AS first_day")
-    return sorted(quarters.distinct().selectExpr("first_day", "add_months(first_day, 3)").collect())
+def _touched_by_batch(orders: DataFrame, watermark: datetime) -> DataFrame:
+    day = utc_date(READY_TIME)
+    pending = orders.where(f"{READY_TIME} > {instant(watermark)}")
+    groups = pending.groupBy(*exprs(f"concat(year({day}), '-Q', quarter({day})) AS batch", "customer_id"))
+    return groups.agg(*exprs("count(*) AS orders", f"max({READY_TIME}) AS latest_load"))
+
+
+def _batches(touched: DataFrame) -> list[Row]:
+    """The quarters to apply, earliest first: four rows a year."""
+    totals = exprs(
+        "sum(orders) AS delta_orders", "count(*) AS touched_customers", "unix_micros(max(latest_load)) AS watermark"
+    )
+    return sorted(touched.groupBy("batch").agg(*totals).collect(), key=lambda batch: batch.watermark)
+
+
+def _apply_batch(
+    store: Store, orders: DataFrame, customers: DataFrame, touched: DataFrame, watermark: datetime
+) -> RowChanges:
+    """Recompute the touched customers from their orders that are ready by the watermark, and publish them with it."""
+    draft = store.draft()
+    draft.drop(TOUCHED_CUSTOMERS)
+    with scratch_scope(store.spark):
+        history = orders_of(orders.where(f"{READY_TIME} <= {instant(watermark)}"), touched)
+        fresh = customer_months(history, customers.join(touched, "customer_id", "left_semi"))
+        write_rows = partial(write_differences, draft, stored_months(draft, touched), fresh)
+        written, _ = run_together(store.spark, [write_rows, partial(log_watermark, draft, watermark)])
+    draft.publish()
+    return written

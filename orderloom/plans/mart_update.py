@@ -7,33 +7,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from decimal import Decimal
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import day_literal, from_micros, period_start
-from orderloom.functions.money import total_or_zero
-from orderloom.functions.rows import exprs
+from orderloom.functions.dates import as_utc, day_literal, from_micros, period_start
 from orderloom.mart import changes
 from orderloom.mart.delta import delta_summary, touched_customers
 from orderloom.mart.load_log import NEVER_LOADED, current_watermark, log_watermark
 from orderloom.mart.orders import OrderTables
-from orderloom.mart.report import REJECTED, customer_months
-from orderloom.operators.numbering import largest_id, with_new_ids
+from orderloom.mart.report import customer_months
+from orderloom.mart.writing import overwrite_customers, write_all_months, write_differences
 from orderloom.schemas import LOAD_LOG, MART, TOUCHED_CUSTOMERS, Table
 from orderloom.storage.scratch import scratch_scope
-from orderloom.storage.store import Draft, Snapshot, Store, publish_table
+from orderloom.storage.store import Draft, Snapshot, Store
 
-
-class RowChanges(NamedTuple):
-    """What a write did to the mart, not counting its rejected rows."""
-
-    inserted_rows: int = 0
-    changed_rows: int = 0
-    removed_rows: int = 0
-    spent_change: Decimal = Decimal(0)
+_LATEST_LOAD = "unix_micros(max(latest_load)) AS latest"
 
 
 @dataclass(frozen=True)
@@ -41,10 +30,7 @@ class MartUpdate:
     """An update whose rows are written. Readers see nothing of it before `commit`."""
 
     draft: Draft
-    watermark: datetime
-    delta_orders: int = 0
-    touched_customers: int = 0
-    rows: RowChanges = RowChanges()
+    new_watermark: datetime | None
 
     def commit(self) -> Snapshot:
         """Log the watermark and publish it with the rows.
@@ -52,8 +38,8 @@ class MartUpdate:
         An empty delta leaves the watermark alone: moving it on to the present would skip rows that
         a running load has already stamped but not yet published.
         """
-        if self.delta_orders:
-            log_watermark(self.draft, self.watermark)
+        if self.new_watermark:
+            log_watermark(self.draft, self.new_watermark)
         return self.draft.publish()
 
 
@@ -61,51 +47,45 @@ def build_mart(tables: OrderTables, store: Store, as_of: datetime | None = None)
     """Replace the mart and start a new load log, from all orders or from those ready at `as_of`."""
     draft = store.draft()
     draft.drop(LOAD_LOG, TOUCHED_CUSTOMERS)
+    chosen = tables.as_of(as_of) if as_of else tables
     loaded = Observation()
-    with scratch_scope(store.spark):
-        months = customer_months(tables.as_of(as_of) if as_of else tables)
-        months = months.observe(loaded, F.expr("unix_micros(max(latest_load)) AS latest"))
-        draft.replace(MART, with_new_ids(months.selectExpr("*", "CAST(NULL AS bigint) AS id"), "id", F.lit(0)), REJECTED)
-    latest = loaded.get["latest"]
-    log_watermark(draft, as_of or (NEVER_LOADED if latest is None else from_micros(latest)))
+    months = customer_months(chosen.priced(), chosen.customers)
+    write_all_months(draft, months.observe(loaded, F.expr(_LATEST_LOAD)))
+    log_watermark(draft, as_of or _latest_load(loaded))
     return draft.publish()
 
 
-def update_mart(tables: OrderTables, store: Store) -> Snapshot:
-    """Bring the mart up to date with what was loaded after its watermark."""
-    return prepare_update(tables, store).commit()
+def update_mart(tables: OrderTables, store: Store, redo_after: datetime | None = None) -> Snapshot:
+    """Bring the mart up to date with what was loaded after its watermark, or after `redo_after` if that is earlier."""
+    return prepare_update(tables, store, redo_after).commit()
 
 
-def prepare_update(tables: OrderTables, store: Store) -> MartUpdate:
-    """Find the delta, recompute its customers from their whole history, and write the rows that differ."""
+def prepare_update(tables: OrderTables, store: Store, redo_after: datetime | None = None) -> MartUpdate:
+    """Find the delta, recompute its customers from their whole history, and write their rows."""
     draft = store.draft()
-    watermark = current_watermark(draft.read(LOAD_LOG))
+    watermark = current_watermark(draft)
+    since = min(watermark, as_utc(redo_after)) if redo_after else watermark
     found = Observation()
-    totals = exprs("count(*) AS customers", "sum(delta_orders) AS orders", "unix_micros(max(latest_load)) AS latest")
     with scratch_scope(store.spark):
-        draft.replace(TOUCHED_CUSTOMERS, touched_customers(tables, watermark).observe(found, *totals))
-        delta = found.get
-        if not delta["customers"]:
-            return MartUpdate(draft, watermark)
-        rows = refresh_customers(draft, tables, draft.read(TOUCHED_CUSTOMERS))
-    return MartUpdate(draft, from_micros(delta["latest"]), delta["orders"], delta["customers"], rows)
-
-
-def refresh_customers(draft: Draft, tables: OrderTables, customers: DataFrame) -> RowChanges:
-    """Recompute all months of some customers, given as a stored table with one row per `customer_id`."""
-    stored = changes.stored_months(draft).join(customers, "customer_id", "left_semi")
-    return _write_differences(draft, stored, customer_months(tables.of_customers(customers)))
+        draft.replace(TOUCHED_CUSTOMERS, touched_customers(tables, since).observe(found, F.expr(_LATEST_LOAD)))
+        latest = _latest_load(found)
+        if latest > since or MART not in draft:
+            touched = draft.read(TOUCHED_CUSTOMERS)
+            history = tables.of_customers(touched)
+            overwrite_customers(draft, touched, customer_months(history.priced(), history.customers))
+    return MartUpdate(draft, latest if latest > watermark else None)
 
 
 def backfill_months(tables: OrderTables, store: Store, first_period: str, last_period: str) -> Snapshot:
     """Recompute a range of months (yyyy-MM, inclusive). Other months and the load log stay as they are."""
     first, last = period_start(first_period), period_start(last_period)
+    if last < first:
+        raise ValueError(f"The range of months ends in {last_period}, before it starts in {first_period}.")
     draft = store.draft()
     draft.drop(TOUCHED_CUSTOMERS)
-    with scratch_scope(store.spark):
-        stored = changes.stored_months(draft).where(f"report_period BETWEEN '{first:%Y-%m}' AND '{last:%Y-%m}'")
-        in_months = f"order_created_date BETWEEN {day_literal(first)} AND last_day({day_literal(last)})"
-        _write_differences(draft, stored, customer_months(tables, in_months))
+    stored = changes.stored_months(draft).where(f"report_period BETWEEN '{first:%Y-%m}' AND '{last:%Y-%m}'")
+    in_months = f"order_created_date BETWEEN {day_literal(first)} AND last_day({day_literal(last)})"
+    write_differences(draft, stored, customer_months(tables.priced(), tables.customers, in_months))
     return draft.publish()
 
 
@@ -116,7 +96,7 @@ def advance_watermark(tables: OrderTables, store: Store) -> DataFrame:
     """
     draft = store.draft()
     with scratch_scope(store.spark):
-        summary = delta_summary(tables, current_watermark(draft.read(LOAD_LOG)))
+        summary = delta_summary(tables, current_watermark(draft))
         record = Table("mart_passed_delta", summary.schema)
         draft.replace(record, summary)
     orders, latest = draft.read(record).selectExpr("delta_orders", "unix_micros(next_watermark)").first()
@@ -125,52 +105,6 @@ def advance_watermark(tables: OrderTables, store: Store) -> DataFrame:
     return draft.publish().read(record)
 
 
-def update_report(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The mart after one update, with the new `watermark` and the update's `action` on each row."""
-    touched = after.read(TOUCHED_CUSTOMERS).selectExpr("customer_id", "true AS touched")
-    is_new = F.col("id") > largest_id("id", before.read(MART))
-    action = F.when(is_new, "inserted").otherwise(F.expr("if(touched, 'refreshed', 'kept')"))
-    watermark = after.read(LOAD_LOG).selectExpr("max(load_dttm)").scalar()
-    rows = after.read(MART).join(touched, "customer_id", "left")
-    return rows.select(*exprs(*MART.columns), action.alias("action"), watermark.alias("watermark"))
-
-
-def publish_change_feed(store: Store, since_version: int | None = None, output: str | None = None) -> DataFrame:
-    """Write what has changed in the mart since an earlier version, by default the last but one.
-
-    Across a single update, only the rows of its own customers have to be compared.
-    """
-    after = store.snapshot()
-    before = store.snapshot(max(after.version - 1, 0) if since_version is None else since_version)
-    marts = [before.read(MART), after.read(MART)]
-    if after.version == before.version + 1 and TOUCHED_CUSTOMERS in after:
-        marts = [mart.join(after.read(TOUCHED_CUSTOMERS), "customer_id", "left_semi") for mart in marts]
-    return publish_table("mart_changes", changes.change_feed(*marts), output)
-
-
-def mart_state(published: Snapshot) -> DataFrame:
-    """One row of control totals: what a reader of this version of the mart and its log sees."""
-    log = published.read(LOAD_LOG).selectExpr("load_dttm AS logged")
-    rows = published.read(MART).select("customer_id", "count_order", "total_spent")
-    return rows.unionByName(log, allowMissingColumns=True).selectExpr(
-        "count(customer_id) AS mart_rows",
-        "count(DISTINCT customer_id) AS customer_count",
-        "coalesce(sum(count_order), 0) AS count_order",
-        f"{total_or_zero('total_spent')} AS total_spent",
-        "count(logged) AS log_entries",
-        "max(logged) AS watermark",
-    )
-
-
-def _write_differences(draft: Draft, stored: DataFrame, fresh: DataFrame) -> RowChanges:
-    """Make the `stored` part of the mart equal `fresh`. Rows that stay keep their id."""
-    written = Observation()
-    in_mart = "latest.null_columns = ''"
-    totals = exprs(
-        *(f"count_if({in_mart} AND change_type = '{kind}') AS {kind}_rows" for kind in changes.CHANGE_TYPES),
-        total_or_zero(f"if({in_mart}, nvl(new.total_spent, 0) - nvl(old.total_spent, 0), 0)") + " AS spent_change",
-    )
-    rows = changes.differences(stored, fresh).observe(written, *totals).select("id", "latest.*", "change_type")
-    numbered = with_new_ids(rows, "id", largest_id("id", draft.read(MART)))
-    draft.upsert(MART, numbered, REJECTED, removed="change_type = 'removed'")
-    return RowChanges(**written.get)
+def _latest_load(observed: Observation) -> datetime:
+    micros = observed.get.get("latest")
+    return NEVER_LOADED if micros is None else from_micros(micros)

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import BATCH_TIME
 from orderloom.mart.orders import order_tables
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import union_labelled
 from orderloom.plans.mart_catch_up import catch_up
 from orderloom.plans.mart_update import build_mart
 from orderloom.plans.warehouse_load import WarehouseLoad, load_summary
-from orderloom.schemas import ACTION, F_ORDER, MART, extended
+from orderloom.schemas import F_ORDER, MART
 from orderloom.sources.tables import open_tables
 from orderloom.storage.store import Store
-from orderloom.warehouse.facts import with_dimensions
+from orderloom.warehouse.facts import MERGED_FACTS, with_dimensions
 
 _CRAFTSMAN = ("craftsman_name", "craftsman_email", "craftsman_address")
 _CUSTOMER = ("customer_name", "customer_email", "customer_address")
@@ -32,7 +32,7 @@ def warehouse_load(
     """Load the sources into the warehouse beside them: every fact, with its dimensions and what the load did."""
     tables = open_tables(spark, folder)
     warehouse = WarehouseLoad(tables, Store(spark, output), batch_time, initial=tables).run()
-    return with_dimensions(warehouse.read(extended(F_ORDER, ACTION)), warehouse, "left").selectExpr(
+    return with_dimensions(warehouse.read(MERGED_FACTS), warehouse, "left").selectExpr(
         "order_id",
         "if(action = 'inserted', NULL, order_id) AS stored_order_id",
         "action",
@@ -64,8 +64,10 @@ def warehouse_load_restart(
     tables = open_tables(spark, folder)
     load = WarehouseLoad(tables, Store(spark, output), batch_time, initial=tables)
     load.run_through("dimensions")
-    runs = [load.run(), replace(load, batch_time=batch_time + timedelta(days=1)).run()]
-    return union_all([load_summary(run).selectExpr(f"{number} AS run_number", "*") for number, run in enumerate(runs, 1)])
+    restarted = load.run()
+    repeated = replace(load, batch_time=batch_time + timedelta(days=1)).run()
+    runs = union_labelled("run_number", {"1": load_summary(restarted), "2": load_summary(repeated)})
+    return runs.withColumn("run_number", runs.run_number.cast("int"))
 
 
 def mart_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -9,16 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from orderloom.functions.dates import as_utc
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import union_labelled
 from orderloom.operators.numbering import largest_id
-from orderloom.schemas import ACTION, F_ORDER, STAGING, STAGING_REJECTS, extended
+from orderloom.schemas import ACTION, F_ORDER, STAGING, STAGING_REJECTS, Table, extended
 from orderloom.session import run_together
 from orderloom.sources import staging
 from orderloom.sources.tables import Tables, check_types
-from orderloom.storage.scratch import materialize, scratch_scope
+from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import Aside, Draft, Snapshot, Store
-from orderloom.warehouse.dimensions import DIMENSIONS, Dimension, latest_offers, merge_dimension
-from orderloom.warehouse.facts import build_facts, merge_facts
+from orderloom.warehouse.dimensions import DIMENSIONS, Dimension, load_dimension
+from orderloom.warehouse.facts import MERGED_FACTS, build_facts, first_facts, key_ids, merge_facts
 
 WAREHOUSE_TABLES = (*(dimension.table for dimension in DIMENSIONS), F_ORDER)
 
@@ -53,9 +53,12 @@ class WarehouseLoad:
                 draft.finish_step(name)
         return draft
 
-    def _earlier(self, draft: Draft) -> Tables:
+    def _stored(self, draft: Draft, table: Table) -> DataFrame:
+        """A warehouse table as it was before this load."""
         published = self.store.snapshot(draft.version - 1)
-        return published if F_ORDER in published or self.initial is None else self.initial
+        if self.initial is not None and table not in published:
+            return self.initial.read(table)
+        return published.read_or_empty(table)
 
     def _stage(self, draft: Draft) -> None:
         check_types(self.sources, staging.SOURCE_TABLES)
@@ -63,36 +66,33 @@ class WarehouseLoad:
         draft.replace(STAGING, rows, Aside(STAGING_REJECTS, staging.IS_REJECTED))
 
     def _merge_dimensions(self, draft: Draft) -> None:
-        earlier = self._earlier(draft)
-        facts = earlier.read(F_ORDER)
+        facts = self._stored(draft, F_ORDER)
         # An order that cannot become a fact may still carry a complete craftsman, product or customer.
         staged = draft.read(STAGING).union(draft.read(STAGING_REJECTS).drop("null_columns"))
 
         def merge(dimension: Dimension) -> None:
-            stored = earlier.read(dimension.table)
-            offers = materialize(latest_offers(staged, dimension))
+            stored = self._stored(draft, dimension.table)
             # Some facts refer to ids that no dimension row has. A new row must not inherit those facts.
             last_id = largest_id(dimension.id, stored, facts)
-            merged = merge_dimension(stored, offers, dimension, self.batch_time, last_id, self.consecutive_ids)
-            draft.replace(extended(dimension.table, ACTION), merged)
+            load_dimension(draft, staged, stored, dimension, self.batch_time, last_id, self.consecutive_ids)
 
         run_together(draft.spark, [partial(merge, dimension) for dimension in DIMENSIONS])
 
     def _merge_facts(self, draft: Draft) -> None:
-        stored = self._earlier(draft).read(F_ORDER)
-        incoming = build_facts(draft.read(STAGING), draft)
-        merged = merge_facts(stored, incoming, self.batch_time, largest_id("order_id", stored))
-        draft.replace(extended(F_ORDER, ACTION), merged)
+        incoming = build_facts(draft.read(STAGING), key_ids(draft))
+        if self.initial is None and F_ORDER not in draft:
+            merged = first_facts(incoming, self.batch_time)
+        else:
+            stored = self._stored(draft, F_ORDER)
+            merged = merge_facts(stored, incoming, self.batch_time, largest_id("order_id", stored))
+        draft.replace(MERGED_FACTS, merged)
 
 
 def load_summary(warehouse: Snapshot) -> DataFrame:
     """Per table of a version that a load has published: its size, and what that load did with its rows."""
     counts = [f"count_if(action = '{action}') AS {action}_rows" for action in ("inserted", "updated", "kept")]
-    return union_all(
-        [
-            warehouse.read(extended(table, ACTION)).selectExpr(
-                f"'{table.name}' AS table_name", "count(*) AS row_count", *counts
-            )
-            for table in WAREHOUSE_TABLES
-        ]
-    )
+    summaries = {
+        table.name: warehouse.read(extended(table, ACTION)).selectExpr("count(*) AS row_count", *counts)
+        for table in WAREHOUSE_TABLES
+    }
+    return union_labelled("table_name", summaries)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.joins import union_all
-from orderloom.quality import reconciliation, source_checks, staging_checks, warehouse_checks
+from orderloom.mart.orders import order_tables
+from orderloom.operators.joins import union_labelled
+from orderloom.quality import accounting, reconciliation, source_checks, staging_checks, warehouse_checks
 from orderloom.schemas import D_PRODUCT, EXT_CUSTOMERS, EXT_ORDERS, F_ORDER
 from orderloom.sources.staging import EXT, SOURCE_TABLES, SOURCES, delivered_rows, staged_rows
 from orderloom.sources.tables import check_types, open_tables, read_tables
 from orderloom.storage.store import publish_table
 from orderloom.warehouse.dimensions import DIMENSIONS
+from orderloom.warehouse.facts import NATURAL_FACT_KEY, NATURAL_KEYS, build_facts, key_ids, pair_facts
 
 
 def new_source_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -30,14 +32,21 @@ def dq_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and blank values in every column of every source table."""
     tables = open_tables(spark, folder)
     profiles = {table.name: source_checks.null_profile(tables.read(table)) for table in SOURCE_TABLES}
-    return _labelled("table_name", profiles)
+    return union_labelled("table_name", profiles)
 
 
 def dq_duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Order ids that one source delivers more than once, as exact repeats or as different versions."""
     tables = open_tables(spark, folder)
     repeats = {source.name: source_checks.duplicate_order_ids(tables.read(source.orders)) for source in SOURCES}
-    return _labelled("source", repeats)
+    return union_labelled("source", repeats)
+
+
+def dq_outdated_order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that one source exports at an earlier and at a later stage, and that a load would count twice."""
+    tables = open_tables(spark, folder)
+    versions = {source.name: source_checks.outdated_versions(tables.read(source.orders)) for source in SOURCES}
+    return union_labelled("source", versions)
 
 
 def dq_repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +58,7 @@ def dq_orders_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     """For each source, how many customers placed how many orders: does anyone come back?"""
     tables = open_tables(spark, folder)
     orders = {source.name: tables.read(source.orders).select("order_id", "customer_id") for source in SOURCES}
-    return source_checks.orders_per_customer(_labelled("source", orders))
+    return source_checks.orders_per_customer(union_labelled("source", orders))
 
 
 def dq_source_join_losses(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +69,7 @@ def dq_source_join_losses(spark: SparkSession, folder: str) -> DataFrame:
         for source in SOURCES
         for lookup in source.lookups
     }
-    return _labelled("lookup_table", losses)
+    return union_labelled("lookup_table", losses)
 
 
 def dq_order_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +84,7 @@ def dq_dim_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_fact_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Staged orders that share the fact table's merge key."""
-    return staging_checks.fact_conflicts(staged_rows(open_tables(spark, folder)))
+    return staging_checks.fact_conflicts(delivered_rows(open_tables(spark, folder)))
 
 
 def dq_status_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +96,8 @@ def dq_warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Per dimension: missing and repeated natural keys, unused rows, and facts without a row."""
     tables = open_tables(spark, folder)
     facts = tables.read(F_ORDER)
-    return union_all([warehouse_checks.integrity(facts, tables.read(each.table), each) for each in DIMENSIONS])
+    found = {each.table.name: warehouse_checks.integrity(facts, tables.read(each.table), each) for each in DIMENSIONS}
+    return union_labelled("dimension", found)
 
 
 def dq_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,26 +113,40 @@ def late_fact_profile(spark: SparkSession, folder: str) -> DataFrame:
 def source_warehouse_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly orders and money in the sources against those in the warehouse."""
     tables = open_tables(spark, folder)
-    return reconciliation.monthly_gaps(staged_rows(tables), tables.read(F_ORDER), tables.read(D_PRODUCT))
+    return reconciliation.monthly_gaps(delivered_rows(tables), tables.read(F_ORDER), tables.read(D_PRODUCT))
+
+
+def load_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each source's exported rows: dropped, shared with another source, rejected or made facts."""
+    return accounting.source_row_fates(open_tables(spark, folder))
+
+
+def fact_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the fact merge: the status changes that it would make, and which of them go backwards."""
+    tables = open_tables(spark, folder)
+    incoming = build_facts(staged_rows(tables), key_ids(tables), compute_once=True)
+    return accounting.status_transitions(pair_facts(tables.read(F_ORDER), incoming))
+
+
+def mart_order_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's stored orders, and how much of their money, the mart shows and leaves out."""
+    return accounting.mart_coverage(order_tables(spark, folder))
 
 
 def facts_missing_at_source(spark: SparkSession, folder: str) -> DataFrame:
     """Stored orders that no source delivers any more. Loads never delete, so reports still count them."""
     tables = open_tables(spark, folder)
-    return reconciliation.vanished_facts(delivered_rows(tables), tables)
+    return reconciliation.vanished_facts(delivered_rows(tables, NATURAL_FACT_KEY), tables)
 
 
 def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How craftsmen, products and customers are shared among the sources and the warehouse."""
     tables = open_tables(spark, folder)
-    return reconciliation.key_overlap(delivered_rows(tables), tables)
+    return reconciliation.key_overlap(delivered_rows(tables, NATURAL_KEYS), tables)
 
 
 def source_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Each source's own craftsman, product and customer ids with their warehouse ids."""
     tables = open_tables(spark, folder)
-    return reconciliation.id_crosswalk(delivered_rows(tables), tables)
-
-
-def _labelled(column: str, parts: dict[str, DataFrame]) -> DataFrame:
-    return union_all([part.selectExpr(f"'{label}' AS {column}", "*") for label, part in parts.items()])
+    ids = [dimension.id for dimension in DIMENSIONS]
+    return reconciliation.id_crosswalk(delivered_rows(tables, [*ids, *NATURAL_KEYS]), tables)

@@ -9,21 +9,24 @@ from orderloom.functions.dates import ORDER_MONTH, period_of
 from orderloom.functions.money import total_or_zero
 from orderloom.functions.rows import exprs
 from orderloom.mart.orders import dated_orders
-from orderloom.operators.joins import Lookup, look_up, union_all
-from orderloom.operators.skew import reusable
-from orderloom.quality.staging_checks import ENTITY_KEY, IN_SOURCES, NATURAL_FACT_KEY, SOURCE_FLAGS, entities
+from orderloom.operators.joins import Lookup, look_up, union_all, union_labelled
+from orderloom.quality.staging_checks import IN_SOURCES, SOURCE_FLAGS
 from orderloom.schemas import F_ORDER, TOTAL
-from orderloom.sources.staging import IS_REJECTED
+from orderloom.sources.staging import IS_REJECTED, narrowed
 from orderloom.sources.tables import Tables
 from orderloom.warehouse.dimensions import DIMENSIONS
-from orderloom.warehouse.facts import with_dimensions
+from orderloom.warehouse.entities import ENTITY_KEY, entities
+from orderloom.warehouse.facts import NATURAL_FACT_KEY, with_dimensions
 
 
-def monthly_gaps(staged: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
+def monthly_gaps(delivered: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
     """Orders and money per month on both sides. A gap is what the sources have beyond the warehouse."""
-    sides = {"source": staged.where(f"NOT {IS_REJECTED}"), "warehouse": dated_orders(facts, products, "left")}
-    orders = union_all(
-        [rows.selectExpr(f"{ORDER_MONTH} AS month", f"'{side}' AS side", "product_price") for side, rows in sides.items()]
+    sides = {
+        "source": narrowed(delivered.where(f"NOT {IS_REJECTED}"), ["order_created_date", "product_price"]).distinct(),
+        "warehouse": dated_orders(facts, products, "left"),
+    }
+    orders = union_labelled(
+        "side", {side: rows.selectExpr(f"{ORDER_MONTH} AS month", "product_price") for side, rows in sides.items()}
     )
     months = orders.groupBy("month").agg(
         *exprs(*(f"count_if(side = '{side}') AS {side}_orders" for side in sides)),
@@ -44,10 +47,10 @@ def vanished_facts(delivered: DataFrame, warehouse: Tables) -> DataFrame:
     """Facts for which no source has an order with the same craftsman, product, customer and day any more."""
     result = [*F_ORDER.columns, "product_price"]
     described = with_dimensions(warehouse.read(F_ORDER), warehouse, "inner")
-    described = reusable(described.selectExpr(*dict.fromkeys([*result, *NATURAL_FACT_KEY])))
+    described = described.selectExpr(*dict.fromkeys([*result, *NATURAL_FACT_KEY]))
     offered = delivered.selectExpr(*NATURAL_FACT_KEY).distinct()
     absent = Lookup(offered, NATURAL_FACT_KEY, "left_anti", null_safe=NATURAL_FACT_KEY)
-    return look_up(described, absent, spread_by=["order_id"]).selectExpr(*result)
+    return look_up(described, absent, spread_by=["order_id"], compute_once=True).selectExpr(*result)
 
 
 def key_overlap(delivered: DataFrame, warehouse: Tables) -> DataFrame:
@@ -67,7 +70,8 @@ def id_crosswalk(delivered: DataFrame, warehouse: Tables) -> DataFrame:
     key = ["entity", *ENTITY_KEY]
     offered = entities(delivered, "source").where("id IS NOT NULL").selectExpr("source", "id AS source_id", *key)
     stored = _stored_entities(warehouse).where("has_key").groupBy(*exprs(*key)).agg(F.expr("min(id) AS warehouse_id"))
-    matched = look_up(reusable(offered.distinct()), Lookup(stored, key, "left", ENTITY_KEY), spread_by=["source_id"])
+    by_key = Lookup(stored, key, "left", null_safe=ENTITY_KEY)
+    matched = look_up(offered.distinct(), by_key, spread_by=["source_id"], compute_once=True)
     return matched.selectExpr("source", "entity", "source_id", "warehouse_id").distinct()
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rows import any_null, exprs, none_null, null_names, stacked
-from orderloom.functions.status import IS_NONSTANDARD
+from orderloom.functions.status import CLEAN_STATUS, IS_NONSTANDARD, stage_of, status_at
 from orderloom.operators.joins import union_all
 from orderloom.schemas import TEXT
+from orderloom.sources.staging import narrowed
 
 # The columns in which a new source is expected to have a value.
 EXPECTED_VALUES = (
@@ -27,24 +28,32 @@ EXPECTED_VALUES = (
 )
 LACKS_A_VALUE = any_null(EXPECTED_VALUES)
 
+# The audit's checks: aggregates over all rows, over order ids, over repeated purchases and over customers.
+_ON_ROWS = {
+    **{f"null_{column}": f"count_if({column} IS NULL)" for column in EXPECTED_VALUES},
+    "rows_with_nulls": f"count_if({LACKS_A_VALUE})",
+    "nonstandard_statuses": f"count_if({IS_NONSTANDARD})",
+}
+_ON_ORDER_IDS = {"repeated_order_ids": "count_if(row_count > 1)"}
+_ON_PURCHASES = {"repeated_customer_products": "count(*)"}
+_ON_CUSTOMERS = {
+    "returning_customers": "count_if(has_returned)",
+    "unknown_customers": "coalesce(sum(row_count) FILTER (WHERE known IS NULL), 0)",
+}
+AUDIT_CHECKS = (*_ON_ROWS, *_ON_ORDER_IDS, *_ON_PURCHASES, *_ON_CUSTOMERS)
+
 
 def audit(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The checks that a source should pass before its first load, with the number of findings of each."""
-    on_rows = {f"null_{column}": f"count_if({column} IS NULL)" for column in EXPECTED_VALUES} | {
-        "rows_with_nulls": f"count_if({LACKS_A_VALUE})",
-        "nonstandard_statuses": f"count_if({IS_NONSTANDARD})",
-    }
     known = customers.selectExpr("customer_id", "true AS known").distinct()
-    on_customers = {
-        "returning_customers": "count_if(order_count > 1)",
-        "unknown_customers": "coalesce(sum(row_count) FILTER (WHERE known IS NULL), 0)",
-    }
+    per_customer = exprs("count(*) AS row_count", "min(order_id) < max(order_id) AS has_returned")
+    buyers = orders.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*per_customer)
     return union_all(
         [
-            _findings(orders, on_rows),
-            _findings(_row_counts(orders, ["order_id"]), {"repeated_order_ids": "count_if(row_count > 1)"}),
-            _findings(repeat_purchases(orders), {"repeated_customer_products": "count(*)"}),
-            _findings(_customer_orders(orders).join(known, "customer_id", "left"), on_customers),
+            _findings(orders, _ON_ROWS),
+            _findings(_row_counts(orders, ["order_id"]), _ON_ORDER_IDS),
+            _findings(repeat_purchases(orders), _ON_PURCHASES),
+            _findings(buyers.join(known, "customer_id", "left"), _ON_CUSTOMERS),
         ]
     )
 
@@ -69,10 +78,20 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 def duplicate_order_ids(orders: DataFrame) -> DataFrame:
     """Ids on several rows. A `version_count` of 1 means harmless repeats; more means rows that disagree."""
-    ids = _row_counts(orders, orders.columns).groupBy("order_id")
+    rows = narrowed(orders, ["order_id"])
+    ids = _row_counts(rows, rows.columns).groupBy("order_id")
     return ids.agg(*exprs("sum(row_count) AS row_count", "count(*) AS version_count")).where("row_count > 1")
 
 
+def outdated_versions(orders: DataFrame) -> DataFrame:
+    """Orders that an export holds at several stages. A load makes a fact of each, so their money counts twice."""
+    order = ["order_id", "craftsman_id", "product_id", "customer_id", "order_created_date"]
+    staged = orders.selectExpr(*order, f"{stage_of(CLEAN_STATUS)} AS stage")
+    spans = staged.groupBy(*order).agg(*exprs("min(stage) AS earliest", "max(stage) AS latest"))
+    statuses = (f"{status_at(end)} AS {end}_status" for end in ("earliest", "latest"))
+    return spans.where("earliest < latest").selectExpr(*order, *statuses)
+
+
 def repeat_purchases(orders: DataFrame) -> DataFrame:
     """Customers with one product on several rows. An `order_count` of 1 is one order delivered twice."""
     pair = ["customer_id", "product_id"]
@@ -90,7 +109,8 @@ def orders_per_customer(orders: DataFrame) -> DataFrame:
 
     n orders give fewer than √(2n) different counts, which bounds the window.
     """
-    histogram = _customer_orders(orders, "source").groupBy("source", "order_count")
+    customers = orders.where("customer_id IS NOT NULL").groupBy("source", "customer_id")
+    histogram = customers.agg(F.expr("count(DISTINCT order_id) AS order_count")).groupBy("source", "order_count")
     share = "customer_count / sum(customer_count) OVER (PARTITION BY source) AS customer_share"
     return histogram.agg(F.expr("count(*) AS customer_count")).selectExpr("*", share)
 
@@ -113,11 +133,6 @@ def _row_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*exprs(*key)).agg(F.expr("count(*) AS row_count"))
 
 
-def _customer_orders(orders: DataFrame, *within: str) -> DataFrame:
-    customers = orders.where("customer_id IS NOT NULL").groupBy(*within, "customer_id")
-    return customers.agg(*exprs("count(*) AS row_count", "count(DISTINCT order_id) AS order_count"))
-
-
 def _findings(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     totals = rows.selectExpr(*(f"{found} AS {name}" for name, found in checks.items()))
     return totals.selectExpr(stacked(((f"'{name}'", name) for name in checks), ["check_name", "found"]))

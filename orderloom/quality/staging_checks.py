@@ -3,43 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderloom.functions.rows import exprs, names_where, stacked
+from orderloom.functions.rows import exprs, named, names_where, row_fingerprint
 from orderloom.functions.status import CLEAN_STATUS
-from orderloom.schemas import STAGING
-from orderloom.sources.staging import IS_REJECTED, SOURCES
-from orderloom.warehouse.dimensions import DIMENSIONS
-
-# An order as the sources describe it: the three natural keys and the day.
-NATURAL_FACT_KEY = (*(column for dimension in DIMENSIONS for column in dimension.key), "order_created_date")
-# The dimensions' columns without their prefix, so that all three fit into one frame.
-ENTITY_KEY = ("name", "email", "description", "price")
-ENTITY_ATTRIBUTES = ("address", "birthday", "type")
+from orderloom.sources.staging import IS_REJECTED, SOURCES, narrowed
+from orderloom.warehouse.entities import ENTITY_KEY, variants
+from orderloom.warehouse.facts import NATURAL_FACT_KEY
 
 IN_SOURCES = [f"in_{source.name}" for source in SOURCES]
 # Aggregates: which sources have a row in the group.
 SOURCE_FLAGS = [f"bool_or(source = '{source.name}') AS in_{source.name}" for source in SOURCES]
 
 
-def entities(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row for each craftsman, product and customer that a row holds, so that one pass serves all three."""
-    shared = (*ENTITY_KEY, *ENTITY_ATTRIBUTES)
-    parts = [
-        [
-            f"'{dimension.entity}'",
-            dimension.id,
-            dimension.has_key,
-            *(own if (own := f"{dimension.entity}_{name}") in rows.columns else "NULL" for name in shared),
-        ]
-        for dimension in DIMENSIONS
-        if dimension.id in rows.columns
-    ]
-    return rows.selectExpr(*keep, stacked(parts, ["entity", "id", "has_key", *shared]))
+def with_source_flags(delivered: DataFrame, *columns: str) -> DataFrame:
+    """One row per staged row, with these columns and, in `IN_SOURCES`, the sources that deliver it."""
+    rows = narrowed(delivered, ["source", *columns])
+    return rows.groupBy(*rows.drop("source").columns).agg(*exprs(*SOURCE_FLAGS))
 
 
 def order_id_collisions(delivered: DataFrame) -> DataFrame:
     """Order ids that stand for several different rows once the sources are united, and the sources involved."""
-    staged = delivered.groupBy(*exprs(*STAGING.columns)).agg(*exprs(*SOURCE_FLAGS))
+    staged = with_source_flags(delivered, "order_id")
     ids = staged.groupBy("order_id").agg(
         *exprs("count(*) AS row_count", *(f"bool_or({flag}) AS {flag}" for flag in IN_SOURCES))
     )
@@ -53,16 +38,21 @@ def order_id_collisions(delivered: DataFrame) -> DataFrame:
 
 def dimension_conflicts(staged: DataFrame) -> DataFrame:
     """Natural keys that come with more than one combination of attributes."""
-    variants = entities(staged).where("has_key").groupBy(*exprs("entity", *ENTITY_KEY, *ENTITY_ATTRIBUTES))
-    keys = variants.agg(*exprs("count(*) AS row_count")).groupBy(*exprs("entity AS dimension", *ENTITY_KEY))
+    keys = variants(staged, "count(*) AS row_count").groupBy("dimension", *ENTITY_KEY)
     return keys.agg(*exprs("count(*) AS variant_count", "sum(row_count) AS row_count")).where("variant_count > 1")
 
 
-def fact_conflicts(staged: DataFrame) -> DataFrame:
-    """Merge keys that several staged orders share, with the number of ids and of states among them."""
-    figures = exprs(
-        "count(*) AS row_count",
-        "count(DISTINCT order_id) AS order_id_count",
-        f"count(DISTINCT struct(order_completion_date, {CLEAN_STATUS})) AS state_count",
+def fact_conflicts(delivered: DataFrame) -> DataFrame:
+    """Merge keys that several staged orders share, with the number of ids and of states among them.
+
+    Two distinct counts double the rows, so they are taken by a fingerprint of the long key.
+    """
+    order = ["order_id", "order_completion_date", "order_status"]
+    staged = narrowed(delivered.where(f"NOT {IS_REJECTED}"), [*NATURAL_FACT_KEY, *order]).distinct()
+    key = row_fingerprint(NATURAL_FACT_KEY, "key")
+    shared = staged.groupBy(*NATURAL_FACT_KEY).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
+    variety = staged.groupBy(*exprs(*named(key))).agg(
+        F.expr("count(DISTINCT order_id) AS order_id_count"),
+        F.expr(f"count(DISTINCT struct(order_completion_date, {CLEAN_STATUS})) AS state_count"),
     )
-    return staged.where(f"NOT {IS_REJECTED}").groupBy(*exprs(*NATURAL_FACT_KEY)).agg(*figures).where("row_count > 1")
+    return shared.selectExpr("*", *named(key)).join(variety, list(key)).drop(*key)

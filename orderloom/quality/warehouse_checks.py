@@ -48,9 +48,7 @@ def integrity(facts: DataFrame, stored: DataFrame, dimension: Dimension) -> Data
         "orphan_facts": "sum(facts) FILTER (WHERE NOT is_stored)",
     }
     both = keys.selectExpr("copies", f"{dimension.has_key} AS has_key").unionByName(ids, allowMissingColumns=True)
-    return both.selectExpr(
-        f"'{dimension.table.name}' AS dimension", *(f"coalesce({total}, 0) AS {name}" for name, total in figures.items())
-    )
+    return both.selectExpr(*(f"coalesce({total}, 0) AS {name}" for name, total in figures.items()))
 
 
 def order_anomalies(facts: DataFrame, products: DataFrame) -> DataFrame:

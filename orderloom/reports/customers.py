@@ -13,15 +13,15 @@ from orderloom.functions.dates import ORDER_MONTH, median_days, period_of
 from orderloom.functions.money import platform_earnings, total_or_zero
 from orderloom.functions.rows import exprs, listed, none_null
 from orderloom.mart.orders import OrderTables, dated_orders
-from orderloom.operators.skew import reusable
 from orderloom.schemas import TOTAL
 from orderloom.warehouse.dimensions import CUSTOMER
 
+ADDRESS_SIGHTING = (*CUSTOMER.key, "customer_address", "order_created_date")
+
 
 def lifetime_summary(tables: OrderTables) -> DataFrame:
     """Per stored customer: orders, money, active months, craftsmen, and the usual pause between order days."""
-    orders = dated_orders(tables.facts, tables.products)
-    orders = reusable(orders.selectExpr("customer_id", "craftsman_id", "order_created_date AS day", "product_price"))
+    orders = dated_orders(tables.facts, tables.products).withColumnRenamed("order_created_date", "day")
     days = (
         orders.groupBy("customer_id", "day")
         .agg(*exprs("count(*) AS orders", "sum(product_price) AS spent"))
@@ -71,10 +71,10 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
 
 
 def address_history(rows: DataFrame) -> DataFrame:
-    """The spells in which a customer ordered to one address, from order rows in the staging shape."""
+    """The spells in which a customer ordered to one address, from order rows with the `ADDRESS_SIGHTING` columns."""
     customer = f"PARTITION BY {listed(CUSTOMER.key)} ORDER BY valid_from"
     days = (
-        rows.where(none_null([*CUSTOMER.key, "customer_address", "order_created_date"]))
+        rows.where(none_null(ADDRESS_SIGHTING))
         .groupBy(*exprs(*CUSTOMER.key, "order_created_date AS valid_from"))
         .agg(F.expr("max(customer_address) AS customer_address"))
     )

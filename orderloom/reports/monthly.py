@@ -12,7 +12,6 @@ from orderloom.functions.status import STATUS_COUNT_COLUMNS, STATUS_COUNTS
 from orderloom.mart.orders import dated_orders
 from orderloom.mart.report import TOP_CATEGORY
 from orderloom.operators.joins import Lookup, join
-from orderloom.operators.skew import reusable
 from orderloom.schemas import AMOUNT, TOTAL
 from orderloom.storage.scratch import materialize
 
@@ -114,6 +113,6 @@ def _monthly_figures(orders: DataFrame, subject: str, *figures: str) -> DataFram
     Buyers are counted apart. In one aggregate with them, every single buyer would carry a median's counters.
     """
     key = [subject, "month"]
-    groups = reusable(orders).groupBy(*exprs(subject, f"{ORDER_MONTH} AS month"))
+    groups = orders.groupBy(*exprs(subject, f"{ORDER_MONTH} AS month"))
     buyers = groups.agg(F.expr("count(DISTINCT customer_id) AS customer_count"))
     return join(groups.agg(*exprs("count(*) AS count_order", *figures)), Lookup(buyers, key, null_safe=[subject]))

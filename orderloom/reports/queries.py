@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import REPORT_DATE
-from orderloom.mart.orders import order_tables
+from orderloom.mart.orders import OrderTables, order_tables
 from orderloom.mart.report import mart_rows
 from orderloom.reports import customers, estimates, monthly, workshops
-from orderloom.schemas import D_CRAFTSMAN, D_PRODUCT, F_ORDER
+from orderloom.schemas import D_CRAFTSMAN, D_PRODUCT, F_ORDER, MART
 from orderloom.sources.staging import delivered_rows
 from orderloom.sources.tables import open_tables, read_tables
 from orderloom.storage.store import publish_table
@@ -29,12 +29,12 @@ def category_month_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def platform_month_report(spark: SparkSession, folder: str) -> DataFrame:
     """The marketplace's monthly customers, orders and earnings, and their trend."""
-    return monthly.platform_months(mart_rows(order_tables(spark, folder)))
+    return monthly.platform_months(_customer_mart(spark, folder))
 
 
 def top_customers_by_month(spark: SparkSession, folder: str, ranks: int = 10) -> DataFrame:
     """Each month's highest-spending customers and their share of its orders."""
-    return monthly.top_spenders(mart_rows(order_tables(spark, folder)), ranks)
+    return monthly.top_spenders(_customer_mart(spark, folder), ranks)
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
     """Customers' earlier addresses, which the dimension overwrites, recovered from the sources' orders."""
-    return customers.address_history(delivered_rows(open_tables(spark, folder)))
+    return customers.address_history(delivered_rows(open_tables(spark, folder), customers.ADDRESS_SIGHTING))
 
 
 def product_price_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +75,9 @@ def approx_completion_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The customers, craftsmen and products with an outsized share of all orders."""
     return estimates.heavy_keys(*read_tables(spark, folder, F_ORDER))
+
+
+def _customer_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored mart if the folder has one, or else its rows as computed from the warehouse."""
+    tables = open_tables(spark, folder)
+    return tables.read(MART) if MART in tables else mart_rows(OrderTables.of(tables))

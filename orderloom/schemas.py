@@ -114,12 +114,8 @@ STAGING_REJECTS = declare("staging_rejects", *STAGING.schema, NULL_COLUMNS)
 D_CRAFTSMAN = declare(
     "d_craftsman", required("craftsman_id", BIGINT), *CRAFTSMAN_DETAILS, LOAD_TIME, key=("craftsman_id",)
 )
-D_PRODUCT = declare(
-    "d_product", required("product_id", BIGINT), *PRODUCT_DETAILS, LOAD_TIME, key=("product_id",)
-)
-D_CUSTOMER = declare(
-    "d_customer", required("customer_id", BIGINT), *CUSTOMER_DETAILS, LOAD_TIME, key=("customer_id",)
-)
+D_PRODUCT = declare("d_product", required("product_id", BIGINT), *PRODUCT_DETAILS, LOAD_TIME, key=("product_id",))
+D_CUSTOMER = declare("d_customer", required("customer_id", BIGINT), *CUSTOMER_DETAILS, LOAD_TIME, key=("customer_id",))
 _DIMENSION_IDS = (
     required("product_id", BIGINT),
     required("craftsman_id", BIGINT),
@@ -129,11 +125,6 @@ F_ORDER = declare(
     "f_order", required("order_id", BIGINT), *_DIMENSION_IDS, *ORDER_DETAILS, LOAD_TIME, key=("order_id",)
 )
 INCOMING_FACTS = declare("incoming_facts", optional("source_order_id", BIGINT), *_DIMENSION_IDS, *ORDER_DETAILS)
-HELD_BACK_ORDERS = declare(
-    "held_back_orders",
-    *STAGING.schema,
-    required("unresolved", TEXT, "Parts of the fact key that could not be found, joined by commas"),
-)
 
 # The customer mart and what is published with it.
 MART_KEY = ("customer_id", "report_period")
@@ -175,6 +166,13 @@ LOAD_LOG = declare(
     required("id", BIGINT, "Number of the mart update"),
     required("load_dttm", INSTANT, "The mart holds everything that was loaded up to this time"),
 )
+PRICED_ORDERS = declare(
+    "mart_priced_orders",
+    *F_ORDER.schema,
+    optional("product_type", TEXT),
+    optional("product_price", PRICE),
+    required("product_load_dttm", INSTANT),
+)
 TOUCHED_CUSTOMERS = declare(
     "mart_touched_customers",
     required("customer_id", BIGINT),

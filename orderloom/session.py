@@ -10,7 +10,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderloom.functions.rows import listed
 
@@ -22,10 +22,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of a lookup proves this small, Spark hashes it instead of sorting the orders.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Spark's default, INT96, carries no statistics, so "loaded after" filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job that repeats a plan batch after batch has more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -67,6 +70,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def number_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[int]]) -> DataFrame:
     """A few rows of whole numbers as a frame that needs no Python worker to be read."""
     values = listed(f"({listed(f'{int(number)}L' for number in row)})" for row in rows)
+    if not values:
+        return empty_frame(spark, StructType([StructField(column, LongType()) for column in columns]))
     return spark.sql(f"SELECT * FROM VALUES {values} AS numbers({listed(columns)})")
 
 

@@ -5,14 +5,15 @@ To add a source, declare its tables in `schemas` and add one entry to `SOURCES`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from orderloom import schemas
-from orderloom.functions.rows import any_null, null_names
-from orderloom.operators.joins import Lookup, look_up, union_all
+from orderloom.functions.rows import any_null, named, null_names, row_fingerprint
+from orderloom.operators.joins import Lookup, look_up, union_all, union_labelled
 from orderloom.schemas import STAGING, Table
 from orderloom.sources.tables import Tables
 
@@ -35,8 +36,10 @@ class Source:
         return [self.orders, *(lookup.table for lookup in self.lookups)]
 
 
+LISTING_KEY = ("product_id", "craftsman_id")
+
 SRC1 = Source("src1", schemas.SRC1_ORDERS)
-SRC2 = Source("src2", schemas.SRC2_ORDERS, (SourceLookup(schemas.SRC2_LISTINGS, ("product_id", "craftsman_id")),))
+SRC2 = Source("src2", schemas.SRC2_ORDERS, (SourceLookup(schemas.SRC2_LISTINGS, LISTING_KEY),))
 SRC3 = Source(
     "src3",
     schemas.SRC3_ORDERS,
@@ -45,6 +48,7 @@ SRC3 = Source(
 EXT = Source("ext", schemas.EXT_ORDERS, (SourceLookup(schemas.EXT_CUSTOMERS, ("customer_id",)),))
 SOURCES = (SRC1, SRC2, SRC3, EXT)
 SOURCE_TABLES = tuple(table for source in SOURCES for table in source.tables)
+STAGING_COLUMNS = tuple(STAGING.columns)
 
 # A staged order that lacks one of these cannot be matched to the dimensions or to a stored fact.
 REQUIRED_FOR_FACT = (
@@ -59,21 +63,25 @@ REQUIRED_FOR_FACT = (
 IS_REJECTED = any_null(REQUIRED_FOR_FACT)
 
 
-def conform(tables: Tables, source: Source) -> DataFrame:
-    """One source's orders in the staging columns. An order without its lookup row is dropped.
+def conform(tables: Tables, source: Source, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
+    """One source's orders in the staging columns, or some of them. An order without its lookup row is dropped.
 
-    Repeated lookup rows are removed before the join, where they would multiply the orders.
+    A lookup is cut down to the columns wanted and rid of its repeats before the join, where they
+    would multiply the orders.
     """
-    lookups = [Lookup(tables.read(lookup.table).distinct(), lookup.on) for lookup in source.lookups]
-    return look_up(tables.read(source.orders), *lookups, spread_by=["order_id"]).selectExpr(*STAGING.columns)
+    lookups = []
+    for table, on in source.lookups:
+        wanted = [column for column in table.columns if column in on or column in columns]
+        lookups.append(Lookup(tables.read(table).selectExpr(*wanted).distinct(), on))
+    return look_up(tables.read(source.orders), *lookups, spread_by=["order_id"]).selectExpr(*columns)
 
 
-def delivered_rows(tables: Tables) -> DataFrame:
+def delivered_rows(tables: Tables, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
     """All sources' rows with the name of their `source`, repeats included.
 
     For jobs to which repeats make no difference: they save the shuffle of all 19 columns.
     """
-    return union_all([conform(tables, source).selectExpr("*", f"'{source.name}' AS source") for source in SOURCES])
+    return union_labelled("source", {source.name: conform(tables, source, columns) for source in SOURCES})
 
 
 def staged_rows(tables: Tables) -> DataFrame:
@@ -81,6 +89,12 @@ def staged_rows(tables: Tables) -> DataFrame:
     return union_all([conform(tables, source) for source in SOURCES]).distinct()
 
 
+def narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of order rows, and a `row_fingerprint` of the others, so that different rows stay different."""
+    others = [column for column in rows.columns if column in STAGING_COLUMNS and column not in columns]
+    return rows.selectExpr(*columns, *named(row_fingerprint(others, "others")))
+
+
 def with_reject_reasons(staged: DataFrame) -> DataFrame:
     """Add `null_columns`, which is empty for an order that can become a fact."""
     return staged.selectExpr("*", f"{null_names(REQUIRED_FOR_FACT)} AS null_columns")

@@ -1,9 +1,9 @@
-"""Reading tables under their declared schemas."""
+"""Reading tables under their declared schemas, wherever they are kept."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
 
@@ -12,18 +12,23 @@ from pyspark.sql.types import StructType
 
 from orderloom.schemas import Table
 from orderloom.session import run_together
+from orderloom.storage import files
 from orderloom.storage.store import Store
 
+CATALOG_PREFIX = "catalog:"
+
 
 class SchemaMismatchError(ValueError):
     """A delivered table doesn't have the declared columns and types."""
 
 
 class Tables(Protocol):
-    """Anything that holds tables. Implement it to read from a catalog or a database instead of a folder."""
+    """Anything that holds tables: a Parquet folder, a catalog, or a version of a store."""
 
     spark: SparkSession
 
+    def __contains__(self, table: Table) -> bool: ...
+
     def read(self, table: Table) -> DataFrame: ...
 
     def stored_schema(self, table: Table) -> StructType: ...
@@ -36,6 +41,9 @@ class ParquetFolder:
     spark: SparkSession
     folder: str
 
+    def __contains__(self, table: Table) -> bool:
+        return files.exists(self.spark, self.path(table))
+
     def path(self, table: Table) -> str:
         return f"{self.folder.rstrip('/')}/{table.name}.parquet"
 
@@ -46,15 +54,44 @@ class ParquetFolder:
         return self.spark.read.parquet(self.path(table)).schema
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The newest version that a job has published in the folder, or else its plain Parquet tables."""
-    published = Store(spark, folder).snapshot()
-    return published if published.version else ParquetFolder(spark, folder)
+@dataclass(frozen=True)
+class CatalogTables:
+    """Tables or views of a Spark catalog, such as a metastore or a database behind Spark's JDBC catalog.
+
+    A table is looked for under its own name in `namespace`, unless `names` gives it a full name.
+    """
+
+    spark: SparkSession
+    namespace: str
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def __contains__(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(table))
+
+    def full_name(self, table: Table) -> str:
+        return self.names.get(table.name, f"{self.namespace}.{table.name}")
+
+    def read(self, table: Table) -> DataFrame:
+        return self.spark.table(self.full_name(table)).select(*table.columns).to(table.schema.toNullable())
+
+    def stored_schema(self, table: Table) -> StructType:
+        return self.spark.table(self.full_name(table)).schema
+
+
+def open_tables(spark: SparkSession, location: str) -> Tables:
+    """The newest version that a job has published in a folder, or else the folder's plain Parquet tables.
+
+    `catalog:<namespace>` opens the tables of a catalog instead.
+    """
+    if location.startswith(CATALOG_PREFIX):
+        return CatalogTables(spark, location.removeprefix(CATALOG_PREFIX))
+    published = Store(spark, location).snapshot()
+    return published if published.version else ParquetFolder(spark, location)
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
     """Several tables, all of the same version."""
-    opened = open_tables(spark, folder)
+    opened = open_tables(spark, location)
     return [opened.read(table) for table in tables]
 
 

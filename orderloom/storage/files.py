@@ -17,6 +17,17 @@ def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder; none if it doesn't exist."""
     system, location = locate(spark, folder)

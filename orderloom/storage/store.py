@@ -7,35 +7,45 @@ adds one small file that lists the folders of each table::
     <root>/<table>/<folder>/part-....parquet
 
 Readers follow the newest list, so they see all of a run or nothing of it, and earlier versions stay
-readable. An update writes just its changed rows, as a patch that readers lay over the table.
+readable. An update writes just its own rows, as a patch that readers lay over the table.
 """
 
 from __future__ import annotations
 
 import json
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.rows import listed
+from orderloom.functions.rows import any_of, exprs, listed
 from orderloom.operators.joins import Lookup, join
-from orderloom.operators.skew import is_small
+from orderloom.operators.skew import input_bytes
 from orderloom.schemas import Table
 from orderloom.session import empty_frame
 from orderloom.storage import files
 from orderloom.storage.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 # Reads slow down as patches pile up, so a table is rewritten once it has more than this many.
 MAX_PATCHES = 8
+# With less input than this, partitioning a table would only give tiny files.
+PARTITION_FROM_BYTES = 2**30
 
 
 class ConcurrentPublishError(RuntimeError):
     """Another run published first; this run's work is based on an outdated version."""
 
 
+class MissingTableError(LookupError):
+    """A version doesn't hold the table that was asked for."""
+
+
 class Aside(NamedTuple):
     """A quarantine: the rows of a write that meet the condition go to this table instead, in the same pass."""
 
@@ -51,27 +61,32 @@ class Snapshot:
     root: str
     version: int = 0
     tables: dict[str, dict] = field(default_factory=dict)
-    properties: dict = field(default_factory=dict)
+    properties: dict[str, Any] = field(default_factory=dict)
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self.tables
 
     def describe(self, name: str) -> Table:
         """A stored table's declaration, comments included, for readers that know only its name."""
-        entry = self.tables[name]
-        return Table(name, StructType.fromJson(entry["schema"]), tuple(entry["key"]))
+        entry = self._entry(name)
+        return Table(name, StructType.fromJson(entry["schema"]), tuple(entry["key"]), tuple(entry["partition_by"]))
 
     def stored_schema(self, table: Table) -> StructType:
         return self.describe(table.name).schema
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it has never been written."""
-        entry = self.tables.get(table.name, {})
-        rows = self._scan(table.schema, entry.get("folders", []))
-        if not entry.get("patches"):
+    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+        """The table's rows. `only` holds some of its key columns, and keeps the rows with those values."""
+        entry = self._entry(table.name)
+
+        def scan(schema: StructType, folders: list[str]) -> DataFrame:
+            rows = self._scan(schema, folders)
+            return rows if only is None else rows.join(only, only.columns, "left_semi").selectExpr(*schema.names)
+
+        rows = scan(table.schema, entry["folders"])
+        if not entry["patches"]:
             return rows
         patch_schema = StructType([*table.schema]).add("_patch", "integer").add("_removed", "boolean")
-        patches = self._scan(patch_schema, entry["patches"])
+        patches = scan(patch_schema, entry["patches"])
         nullable = [column for column in table.key if table.schema[column].nullable]
         untouched = join(rows, Lookup(patches.select(*table.key), table.key, "left_anti", nullable))
         if len(entry["patches"]) > 1:
@@ -79,6 +94,15 @@ class Snapshot:
             patches = patches.selectExpr("*", newest).where("_patch = _newest")
         return patches.where("NOT _removed").selectExpr(*table.columns).unionByName(untouched)
 
+    def read_or_empty(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+        """For a job's own tables, which don't exist before its first run."""
+        return self.read(table, only) if table in self else empty_frame(self.spark, table.schema)
+
+    def _entry(self, name: str) -> dict:
+        if name not in self.tables:
+            raise MissingTableError(f"Version {self.version} of {self.root} has no table {name}.")
+        return self.tables[name]
+
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
@@ -89,20 +113,22 @@ class Snapshot:
 
 @dataclass
 class Draft(Snapshot):
-    """The next version while a job writes it. Only the job itself sees it until `publish`."""
+    """The next version while a job writes it. Only the job itself sees it until `publish`.
+
+    No write shuffles its rows, so ids that `with_new_ids` has handed out are stored as they are.
+    """
 
     run: str | None = None
     finished_steps: list[str] = field(default_factory=list)
 
-    def replace(self, table: Table, rows: DataFrame, aside: Aside | None = None) -> None:
-        """Write a table anew. A small one is not partitioned, which would only give tiny files."""
-        layout = table.partition_by if table.partition_by and not is_small(rows) else ()
-        for target, folders in self._write(table, rows, aside, layout=layout).items():
+    def replace(self, table: Table, rows: DataFrame, aside: Aside | None = None, layout: Sequence[str] = ()) -> None:
+        """Write a table anew. `layout` names its partition columns; see `laid_out`."""
+        for target, folders in self._write(table, _as_declared(rows, table, aside), aside, layout).items():
             self.tables[target.name] = _new_entry(target, folders)
 
     def append(self, table: Table, rows: DataFrame, aside: Aside | None = None) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        written = self._write(table, rows, aside)
+        written = self._write(table, _as_declared(rows, table, aside), aside)
         for target, folders in written.items():
             self._extend(target, "folders", folders)
         return self._scan(table.schema, written[table])
@@ -110,17 +136,23 @@ class Draft(Snapshot):
     def upsert(self, table: Table, rows: DataFrame, aside: Aside | None = None, removed: str = "false") -> None:
         """Insert or replace rows by the table's key, and delete those for which `removed` holds.
 
-        `rows` has at most one row per key.
+        `rows` has at most one row per key. A row that is to be deleted needs no values but its key.
         """
         if table not in self:
             self.replace(table, rows.where(f"NOT ({removed})"), aside)
             return
         number = self.properties["patches_written"] = self.properties.get("patches_written", 0) + 1
         marks = (f"{number} AS _patch", f"{removed} AS _removed")
-        for target, folders in self._write(table, rows, aside, marks=marks).items():
+        patch = _as_declared(rows, table, aside, marks, unchecked=removed)
+        for target, folders in self._write(table, patch, aside).items():
             self._extend(target, "patches", folders)
             if len(self.tables[target.name]["patches"]) > MAX_PATCHES:
-                self.replace(target, self.read(target))
+                self.compact(target)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table into one folder, with the same rows."""
+        rows, layout = laid_out(table, self.read(table))
+        self.replace(table, rows, layout=layout)
 
     def drop(self, *tables: Table) -> None:
         """Leave tables out of this version. Their files stay for the earlier ones."""
@@ -132,19 +164,19 @@ class Draft(Snapshot):
         self.finished_steps.append(step)
         folder = _progress_folder(self.root, self.version, self.run)
         self._save(f"{folder}/{len(self.finished_steps):08d}.json", finished_steps=self.finished_steps)
+        log.info("Run %s has finished its step %s.", self.run, step)
 
     def publish(self) -> Snapshot:
         self._save(f"{self.root}/_versions/{self.version:08d}.json")
+        log.info("Published version %d of %s.", self.version, self.root)
         return Snapshot(self.spark, self.root, self.version, dict(self.tables), dict(self.properties))
 
     def _write(
-        self, table: Table, rows: DataFrame, aside: Aside | None, marks: tuple = (), layout: tuple = ()
+        self, table: Table, declared: DataFrame, aside: Aside | None, layout: Sequence[str] = ()
     ) -> dict[Table, list[str]]:
-        """Write a new folder, and return each table concerned with its part of it."""
+        """Write rows from `_as_declared` to a new folder, and return each table concerned with its part of it."""
         folder = f"{table.name}/{files.unique_name()}"
-        if aside:
-            marks, layout = (*marks, f"{aside.condition} AS _aside"), ("_aside", *layout)
-        _as_declared(rows, table, aside, marks).write.partitionBy(*layout).parquet(f"{self.root}/{folder}")
+        declared.write.parquet(f"{self.root}/{folder}", partitionBy=["_aside", *layout] if aside else list(layout))
         if not aside:
             return {table: [folder]}
         written = files.list_names(self.spark, f"{self.root}/{folder}")
@@ -155,7 +187,7 @@ class Draft(Snapshot):
         entry = self.tables.get(table.name) or _new_entry(table, [])
         self.tables[table.name] = {**entry, kind: [*entry[kind], *folders]}
 
-    def _save(self, path: str, **extra) -> None:
+    def _save(self, path: str, **extra: Any) -> None:
         content = json.dumps({"tables": self.tables, "properties": self.properties, **extra})
         try:
             files.create_text(self.spark, path, content)
@@ -191,6 +223,14 @@ class Store:
                 content = self._load(folder, max(steps))
         return Draft(self.spark, self.root, version, run=run, **content)
 
+    def decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A choice that later runs must keep to. The first run makes it and publishes it as JSON."""
+        draft = self.draft()
+        if name not in draft.properties:
+            draft.properties[name] = decide()
+            draft.publish()
+        return draft.properties[name]
+
     def _numbered_files(self, folder: str) -> list[int]:
         names = files.list_names(self.spark, folder)
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -207,29 +247,43 @@ def publish_table(name: str, rows: DataFrame, output: str | None = None) -> Data
     return draft.publish().read(table)
 
 
+def laid_out(table: Table, rows: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """The rows to write and the `layout` to write them in: by partition if they are many, in well-sized files."""
+    if table.partition_by and input_bytes(rows) >= PARTITION_FROM_BYTES:
+        return rows.hint("rebalance", *table.partition_by), table.partition_by
+    return rows, ()
+
+
 def _new_entry(table: Table, folders: list[str]) -> dict:
-    return {"schema": table.schema.jsonValue(), "key": table.key, "folders": folders, "patches": []}
+    declared = {"schema": table.schema.jsonValue(), "key": table.key, "partition_by": table.partition_by}
+    return {**declared, "folders": folders, "patches": []}
 
 
 def _progress_folder(root: str, version: int, run: str | None) -> str:
     return f"{root}/_progress/{version:08d}-{run}"
 
 
-def _as_declared(rows: DataFrame, table: Table, aside: Aside | None, marks: tuple) -> DataFrame:
-    """The declared columns, types and comments.
+def _as_declared(
+    rows: DataFrame, table: Table, aside: Aside | None, marks: Sequence[str] = (), unchecked: str = "false"
+) -> DataFrame:
+    """The declared columns, types and comments, followed by what the quarantine needs and the `marks`.
 
     Parquet enforces no constraints, so a null in a required column has to fail the write itself.
+    Rows that go aside, and those for which `unchecked` holds, are exempt.
     """
+    if aside:
+        reasons = [name for name in aside.table.columns if name not in table.columns]
+        marks = (*reasons, *marks, f"coalesce({aside.condition}, false) AS _aside")
+        unchecked = any_of([unchecked, aside.condition])
     columns = []
     for column in table.schema:
         value = f"CAST({column.name} AS {column.dataType.simpleString()})"
         if not column.nullable:
             refusal = f"raise_error('{table.name}.{column.name} must not be null')"
-            value = f"coalesce({value}, if({aside.condition if aside else 'false'}, NULL, {refusal}))"
+            value = f"coalesce({value}, if({unchecked}, NULL, {refusal}))"
         columns.append(
             F.expr(value).alias(column.name, metadata=column.metadata)
             if column.metadata
             else F.expr(f"{value} AS {column.name}")
         )
-    reasons = [name for name in aside.table.columns if name not in table.columns] if aside else []
-    return rows.select(*columns, *reasons, *map(F.expr, marks))
+    return rows.select(*columns, *exprs(*marks))

@@ -1,22 +1,11 @@
-"""Streams of table rows: from a folder in which files land, or replayed from a stored table."""
+"""Streams of table rows."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.functions.rows import row_digest
-from orderloom.operators.skew import input_bytes
-from orderloom.session import shuffle_partitions
-from orderloom.storage.scratch import new_folder
-
-REPLAY_BATCHES = 3
-# A table that has to be split for a replay is cut into files of at most about this size.
-REPLAY_FILE_BYTES = 4 * 2**20
-# Every state partition costs a commit per batch, so each should get at least this much input.
-BYTES_PER_STATE_PARTITION = 2**19
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -24,21 +13,7 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table as a stream of several batches, to run a streaming job over history."""
-    spark = rows.sparkSession
-    files_per_batch = max(1, math.ceil(input_bytes(rows) / batches / REPLAY_FILE_BYTES))
-    landing = new_folder(spark, "replay")
-    rows.repartition(batches * files_per_batch).write.parquet(landing)
-    return read_stream(spark, landing, rows.schema, files_per_batch)
-
-
-def state_partitions_for(*tables: DataFrame) -> int:
-    """As many state partitions as a replay of these tables can fill, up to the session's shuffle partitions."""
-    wanted = math.ceil(sum(map(input_bytes, tables)) / BYTES_PER_STATE_PARTITION)
-    return max(1, min(wanted, shuffle_partitions(tables[0].sparkSession)))
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, however far apart its repeats arrive. The state holds a SHA-256 per row."""
-    return stream.selectExpr("*", f"{row_digest(stream.columns)} AS _digest").dropDuplicates(["_digest"]).drop("_digest")
+    marked = stream.selectExpr("*", f"{row_digest(stream.columns)} AS _digest")
+    return marked.dropDuplicates(["_digest"]).drop("_digest")

@@ -1,6 +1,6 @@
 """Keeping a dimension, the facts and the mart current from a stream.
 
-Each job hands the keys that a micro-batch touches to the batch code and writes only the rows that change.
+Each job hands the keys that a micro-batch touches to the batch code and writes only their rows.
 """
 
 from __future__ import annotations
@@ -11,19 +11,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from orderloom.mart.orders import OrderTables
+from orderloom.mart.orders import orders_of, with_products
+from orderloom.mart.report import customer_months
+from orderloom.mart.writing import overwrite_customers
 from orderloom.operators.joins import Lookup, look_up
 from orderloom.operators.numbering import largest_id
 from orderloom.operators.skew import reusable
-from orderloom.plans.mart_update import refresh_customers
-from orderloom.schemas import F_ORDER, INCOMING_FACTS
+from orderloom.schemas import F_ORDER, INCOMING_FACTS, PRICED_ORDERS
 from orderloom.sources.tables import Tables
 from orderloom.storage.scratch import materialize
 from orderloom.storage.store import Draft
 from orderloom.streaming.feeds import first_arrivals
 from orderloom.streaming.sink import StreamJob
 from orderloom.warehouse.dimensions import Dimension, latest_offers, merge_dimension
-from orderloom.warehouse.facts import FACT_KEY, HELD_BACK, build_or_hold_back, clean_statuses, merge_facts
+from orderloom.warehouse.facts import FACT_KEY, HELD_BACK, build_or_hold_back, clean_statuses, key_ids, merge_facts
 
 # Gives the load time of a micro-batch.
 Clock = Callable[[], datetime]
@@ -40,14 +41,13 @@ def merge_into_dimension(
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         offers = materialize(batch)
-        if dimension.table not in draft:
-            draft.replace(dimension.table, initial)
         stored = draft.read(dimension.table)
         offered = reusable(look_up(stored, dimension.by_key(offers, "left_semi"), spread_by=[dimension.id]))
         merged = merge_dimension(offered, offers, dimension, clock(), largest_id(dimension.id, stored))
         draft.upsert(dimension.table, merged.where("action <> 'kept'"))
 
-    return StreamJob(f"merge_into_{dimension.table.name}", latest_offers(orders, dimension), merge, "update")
+    name = f"merge_into_{dimension.table.name}"
+    return StreamJob(name, latest_offers(orders, dimension), merge, "update", [(dimension.table, initial)])
 
 
 def merge_into_facts(orders: DataFrame, warehouse: Tables, clock: Clock = WALL_CLOCK) -> StreamJob:
@@ -56,11 +56,10 @@ def merge_into_facts(orders: DataFrame, warehouse: Tables, clock: Clock = WALL_C
     A new order can change how its key's earlier orders pair off with the stored facts. All resolved
     orders are therefore kept, and each key that a batch touches is paired anew.
     """
+    ids = key_ids(warehouse)
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append(INCOMING_FACTS, build_or_hold_back(materialize(batch), warehouse), HELD_BACK)
-        if F_ORDER not in draft:
-            draft.replace(F_ORDER, clean_statuses(warehouse.read(F_ORDER)))
+        arrived = draft.append(INCOMING_FACTS, build_or_hold_back(batch, ids, compute_once=True), HELD_BACK)
         touched = Lookup(arrived.select(*FACT_KEY).distinct(), FACT_KEY, "left_semi")
         facts = draft.read(F_ORDER)
         stored = reusable(look_up(facts, touched, spread_by=["order_id"]))
@@ -68,14 +67,21 @@ def merge_into_facts(orders: DataFrame, warehouse: Tables, clock: Clock = WALL_C
         merged = merge_facts(stored, incoming, clock(), largest_id("order_id", facts))
         draft.upsert(F_ORDER, merged.where("action <> 'kept'"))
 
-    return StreamJob("merge_into_facts", first_arrivals(orders), merge)
+    initial = [(F_ORDER, clean_statuses(warehouse.read(F_ORDER)))]
+    return StreamJob("merge_into_facts", first_arrivals(orders), merge, initial=initial)
 
 
 def refresh_mart(facts: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
-    """After each batch of new facts, make the mart equal a full build over all facts so far."""
+    """After each batch of new facts, make the mart equal a full build over all facts so far.
+
+    A fact meets its product once, on arrival, and is kept with its type and price for later batches.
+    """
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        touched = reusable(draft.append(F_ORDER, batch).select("customer_id").distinct())
-        refresh_customers(draft, OrderTables(draft.read(F_ORDER), customers, products), touched)
+        arrived = draft.append(PRICED_ORDERS, with_products(batch, products))
+        touched = reusable(arrived.select("customer_id").distinct())
+        history = orders_of(draft.read(PRICED_ORDERS), touched)
+        fresh = customer_months(history, customers.join(touched, "customer_id", "left_semi"))
+        overwrite_customers(draft, touched, fresh)
 
     return StreamJob("refresh_mart", facts, refresh)

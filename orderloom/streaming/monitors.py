@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.functions.dates import period_of, utc_date
 from orderloom.functions.money import platform_earnings, total_or_zero
-from orderloom.functions.rows import exprs
+from orderloom.functions.rows import exprs, named
 from orderloom.functions.status import CLEAN_STATUS, IS_NONSTANDARD
 from orderloom.quality.source_checks import LACKS_A_VALUE
 from orderloom.schemas import BIGINT, DATE, TEXT, TOTAL, declare, optional, required
@@ -36,22 +36,21 @@ def count_daily_statuses(facts: DataFrame, products: DataFrame) -> StreamJob:
 
     Facts are counted per product before they meet its price, so a bestseller doesn't skew the join.
     """
-    key = ["load_date", "order_status"]
+    key = {"load_date": utc_date("load_dttm"), "order_status": CLEAN_STATUS}
     prices = products.select("product_id", "product_price")
+    sums = exprs("sum(count_order) AS count_order", f"{total_or_zero('amount')} AS amount")
 
     def add(draft: Draft, batch: DataFrame) -> None:
         arrived = (
-            batch.groupBy(*exprs(f"{utc_date('load_dttm')} AS load_date", f"{CLEAN_STATUS} AS order_status", "product_id"))
+            batch.groupBy(*exprs(*named(key), "product_id"))
             .agg(*exprs("count(*) AS count_order"))
             .join(prices, "product_id", "left")
             .selectExpr(*key, "count_order", "count_order * product_price AS amount")
         )
-        totals = (
-            arrived.union(draft.read(DAILY_STATUS_COUNTS).drop("platform_earnings"))
-            .groupBy(*key)
-            .agg(*exprs("sum(count_order) AS count_order", f"{total_or_zero('amount')} AS amount"))
-        )
-        draft.replace(DAILY_STATUS_COUNTS, totals.selectExpr("*", f"{platform_earnings('amount')} AS platform_earnings"))
+        so_far = draft.read_or_empty(DAILY_STATUS_COUNTS).drop("platform_earnings")
+        totals = arrived.union(so_far).groupBy(*key).agg(*sums)
+        earnings = f"{platform_earnings('amount')} AS platform_earnings"
+        draft.replace(DAILY_STATUS_COUNTS, totals.selectExpr("*", earnings))
 
     return StreamJob("count_daily_statuses", facts, add)
 
@@ -71,4 +70,6 @@ def watch_source_quality(orders: DataFrame) -> StreamJob:
         "count_if(is_odd) AS nonstandard_statuses",
     )
     report = rows.unionByName(new_ids, allowMissingColumns=True).groupBy("report_period").agg(*counts)
-    return StreamJob("watch_source_quality", report, lambda draft, batch: draft.replace(SOURCE_QUALITY, batch), "complete")
+    return StreamJob(
+        "watch_source_quality", report, lambda draft, batch: draft.replace(SOURCE_QUALITY, batch), "complete"
+    )

@@ -1,81 +1,85 @@
-"""The streaming jobs, each run over the history in a folder of tables and returning its final table.
+"""The streaming jobs, each replayed over the history in a folder of tables and returning its final table.
 
-The input is never changed. Tables and checkpoints go to a new scratch folder.
+The input is never changed. Tables and checkpoints go to `output`, by default a new scratch folder.
+Given the same `output` again, a job resumes where it stopped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom import schemas
 from orderloom.functions.rows import listed
-from orderloom.schemas import D_CUSTOMER, D_PRODUCT, F_ORDER, MART, STAGING, Table
-from orderloom.session import run_together
-from orderloom.sources.staging import SRC2
+from orderloom.schemas import D_CUSTOMER, D_PRODUCT, EXT_ORDERS, F_ORDER, MART, SRC1_ORDERS, STAGING, Table
+from orderloom.sources.staging import EXT, SRC2
 from orderloom.sources.tables import open_tables, read_tables
 from orderloom.storage.store import Store
 from orderloom.streaming import merges, monitors, staging
-from orderloom.streaming.feeds import replay, state_partitions_for
+from orderloom.streaming.replay import replay
 from orderloom.warehouse.dimensions import CUSTOMER
 from orderloom.warehouse.facts import clean_statuses
 
 
-def stream_new_source_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_new_source_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The newest source's orders, staged as they arrive: with their customer, without repeats, statuses cleaned."""
-    orders, customers = read_tables(spark, folder, schemas.EXT_ORDERS, schemas.EXT_CUSTOMERS)
-    job = staging.stage_with_customers(replay(orders), customers)
-    return job.run(Store(spark), state_partitions_for(orders)).read(STAGING)
+    orders, customers = read_tables(spark, folder, *EXT.tables)
+    published = replay(Store(spark, output), lambda stream: staging.stage_with_customers(stream, customers), orders)
+    return published.read_or_empty(STAGING)
 
 
-def stream_source_halves_join(spark: SparkSession, folder: str) -> DataFrame:
+def stream_source_halves_join(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The second source's orders, staged with their listings while both arrive as streams."""
-    halves = read_tables(spark, folder, *SRC2.tables)
-    orders, listings = run_together(spark, [partial(replay, half) for half in halves])
-    job = staging.stage_with_listings(orders, listings, SRC2.lookups[0].on)
-    return job.run(Store(spark), state_partitions_for(*halves)).read(STAGING)
+    orders, listings = read_tables(spark, folder, *SRC2.tables)
+    store = Store(spark, output)
+    shards = staging.listing_shards(store, orders)
+    published = replay(store, lambda *streams: staging.stage_with_listings(*streams, *shards), orders, listings)
+    return published.read_or_empty(STAGING)
 
 
-def stream_dim_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dim_customer_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The customer dimension after a stream of the first source's orders, compared with what it was before."""
-    orders, before = read_tables(spark, folder, schemas.SRC1_ORDERS, D_CUSTOMER)
-    job = merges.merge_into_dimension(replay(orders), before, CUSTOMER)
-    after = job.run(Store(spark), state_partitions_for(orders)).read(D_CUSTOMER)
-    return _net_effect(before, after, D_CUSTOMER, CUSTOMER.attributes, "stored_id")
+    orders, before = read_tables(spark, folder, SRC1_ORDERS, D_CUSTOMER)
+    published = replay(
+        Store(spark, output),
+        lambda stream: merges.merge_into_dimension(stream, before, CUSTOMER),
+        orders.select(*CUSTOMER.staged_columns),
+    )
+    return _net_effect(before, published.read(D_CUSTOMER), D_CUSTOMER, CUSTOMER.attributes, "stored_id")
 
 
-def stream_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fact_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The fact table after a stream of the first source's orders, compared with what it was before."""
     tables = open_tables(spark, folder)
-    orders = tables.read(schemas.SRC1_ORDERS)
-    job = merges.merge_into_facts(replay(orders), tables)
-    after = job.run(Store(spark), state_partitions_for(orders)).read(F_ORDER)
-    before = clean_statuses(tables.read(F_ORDER))
-    return _net_effect(before, after, F_ORDER, ["order_completion_date", "order_status"], "stored_order_id")
+    orders, before = tables.read(SRC1_ORDERS), clean_statuses(tables.read(F_ORDER))
+    published = replay(Store(spark, output), lambda stream: merges.merge_into_facts(stream, tables), orders)
+    compared = ["order_completion_date", "order_status"]
+    return _net_effect(before, published.read(F_ORDER), F_ORDER, compared, "stored_order_id")
 
 
-def stream_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def stream_mart_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The customer mart, filled batch by batch from a stream of facts."""
     facts, customers, products = read_tables(spark, folder, F_ORDER, D_CUSTOMER, D_PRODUCT)
-    return merges.refresh_mart(replay(facts), customers, products).run(Store(spark)).read(MART)
+    published = replay(Store(spark, output), lambda stream: merges.refresh_mart(stream, customers, products), facts)
+    return published.read_or_empty(MART)
 
 
-def stream_daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_status_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Orders and money per load day and status, counted from a stream of facts."""
     facts, products = read_tables(spark, folder, F_ORDER, D_PRODUCT)
-    return monitors.count_daily_statuses(replay(facts), products).run(Store(spark)).read(monitors.DAILY_STATUS_COUNTS)
+    published = replay(Store(spark, output), lambda stream: monitors.count_daily_statuses(stream, products), facts)
+    return published.read_or_empty(monitors.DAILY_STATUS_COUNTS)
 
 
-def stream_new_source_checks(spark: SparkSession, folder: str) -> DataFrame:
+def stream_new_source_checks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Missing values, repeated ids and odd statuses per order month, counted from the newest source's stream."""
-    (orders,) = read_tables(spark, folder, schemas.EXT_ORDERS)
-    job = monitors.watch_source_quality(replay(orders))
-    return job.run(Store(spark), state_partitions_for(orders)).read(monitors.SOURCE_QUALITY)
+    published = replay(Store(spark, output), monitors.watch_source_quality, *read_tables(spark, folder, EXT_ORDERS))
+    return published.read_or_empty(monitors.SOURCE_QUALITY)
 
 
-def _net_effect(before: DataFrame, after: DataFrame, table: Table, compared: Sequence[str], stored_id: str) -> DataFrame:
+def _net_effect(
+    before: DataFrame, after: DataFrame, table: Table, compared: Sequence[str], stored_id: str
+) -> DataFrame:
     """A table's final rows with their earlier id, if any, and the `action` of all batches taken together."""
     (key,) = table.key
     state = f"struct({listed(compared)})"

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.schemas import Table
 from orderloom.session import temporary_settings
 from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import Draft, Snapshot, Store
@@ -28,19 +29,21 @@ class StreamJob:
     `apply` must read the whole batch exactly once, as that is what commits the stream's state.
     A batch's number is published together with its changes. If a stop makes Spark deliver the batch
     again, it is recognised and skipped. Spark's checkpoint lies in the store, so starting the same
-    job on the same store resumes it.
+    job on the same store resumes it. The `initial` tables are published once, before the first batch.
     """
 
     name: str
     rows: DataFrame
     apply: Callable[[Draft, DataFrame], object]
     output_mode: str = "append"
+    initial: Sequence[tuple[Table, DataFrame]] = ()
 
     def start(self, store: Store, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Take what has arrived and stop or, given an `interval` such as "1 minute", keep running.
 
         `state_partitions` counts only on the first start and defaults to the session's shuffle partitions.
         """
+        self._publish_initial(store)
         marker = f"{self.name}.last_batch"
 
         def publish_batch(batch: DataFrame, number: int) -> None:
@@ -67,3 +70,11 @@ class StreamJob:
         """Work off everything that has arrived, and return what is published then."""
         self.start(store, state_partitions=state_partitions).awaitTermination()
         return store.snapshot()
+
+    def _publish_initial(self, store: Store) -> None:
+        draft = store.draft()
+        missing = [(table, rows) for table, rows in self.initial if table not in draft]
+        for table, rows in missing:
+            draft.replace(table, rows)
+        if missing:
+            draft.publish()

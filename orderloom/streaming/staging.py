@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from orderloom.functions.rows import listed, none_null
+from orderloom.functions.rows import none_null
 from orderloom.functions.status import CLEAN_STATUS
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import Lookup, look_up, salted_join
+from orderloom.operators.skew import hot_keys
 from orderloom.schemas import EXT_ORDERS, STAGING, declare
-from orderloom.storage.scratch import materialize
-from orderloom.storage.store import Aside, Draft
+from orderloom.sources.staging import LISTING_KEY
+from orderloom.storage.store import Aside, Draft, Store
 from orderloom.streaming.feeds import first_arrivals
 from orderloom.streaming.sink import StreamJob
 
 ORDERS_WITHOUT_CUSTOMER = declare("orders_without_customer", *EXT_ORDERS.schema)
-LISTING_SHARDS = 8
 
 
 def stage_with_customers(orders: DataFrame, customers: DataFrame) -> StreamJob:
     """Append each new order to the staging table, with its customer from a table that stands still.
 
-    The join happens per batch, where a hot customer can be salted; inside a stateful stream it couldn't.
+    The join happens per batch, where the customers that are hot in that very batch can be salted.
     """
     known = Lookup(customers.distinct().selectExpr("*", "true AS is_known"), ["customer_id"], "left")
     status = f"if(is_known, {CLEAN_STATUS}, order_status) AS order_status"
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        rows = look_up(materialize(batch), known, spread_by=["order_id"])
+        rows = look_up(batch, known, spread_by=["order_id"], compute_once=True)
         cleaned = rows.selectExpr("* EXCEPT (order_status)", status)
         draft.append(STAGING, cleaned, Aside(ORDERS_WITHOUT_CUSTOMER, "is_known IS NULL"))
 
@@ -36,17 +36,27 @@ def stage_with_customers(orders: DataFrame, customers: DataFrame) -> StreamJob:
 
 
 def stage_with_listings(
-    orders: DataFrame, listings: DataFrame, on: Sequence[str], shards: int = LISTING_SHARDS
+    orders: DataFrame, listings: DataFrame, shards: Mapping[int, int], other_shards: int = 1
 ) -> StreamJob:
     """Append each order with each of its listings to the staging table, whichever of the two arrives first.
 
-    A join's state cannot be redistributed once it exists, so it is salted from the start: the orders
-    of a listing are spread over `shards` state keys, each with a copy of the listing.
+    Take the last two arguments from `listing_shards`.
     """
-    dealt = first_arrivals(orders.where(none_null(on))).selectExpr(
-        "*", f"pmod(hash({listed(orders.columns)}), {shards}) AS shard"
-    )
-    copied = first_arrivals(listings.where(none_null(on))).selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
-    return StreamJob(
-        "stage_with_listings", dealt.join(copied, [*on, "shard"]), lambda draft, batch: draft.append(STAGING, batch)
-    )
+    orders, listings = (first_arrivals(half.where(none_null(LISTING_KEY))) for half in (orders, listings))
+    matched = salted_join(orders, Lookup(listings, LISTING_KEY), shards, ["order_id"], other_shards)
+    return StreamJob("stage_with_listings", matched, lambda draft, batch: draft.append(STAGING, batch))
+
+
+def listing_shards(store: Store, past_orders: DataFrame, other_shards: int = 1) -> tuple[dict[int, int], int]:
+    """Over how many state keys the orders of each bestseller so far are spread, and those of any other listing.
+
+    A join's state cannot be redistributed, so the store keeps the first answer. Raise `other_shards`
+    at the first start if the past doesn't show what will sell; each shard holds a copy of the listing.
+    """
+
+    def decide() -> dict:
+        hot = hot_keys(past_orders, LISTING_KEY)[0]
+        return {"hot": [[key, max(count, other_shards)] for key, count in hot.items()], "other": other_shards}
+
+    chosen = store.decide_once("stage_with_listings.shards", decide)
+    return dict(chosen["hot"]), chosen["other"]

@@ -9,10 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import instant
-from orderloom.functions.rows import all_of, listed, none_null, null_names
+from orderloom.functions.rows import all_of, exprs, listed, none_null, null_names
 from orderloom.operators.joins import JoinType, Lookup, join, look_up
 from orderloom.operators.numbering import number_in_order, with_new_ids
-from orderloom.schemas import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, NULL_COLUMNS, STAGING, Table, declare
+from orderloom.schemas import (
+    ACTION,
+    D_CRAFTSMAN,
+    D_CUSTOMER,
+    D_PRODUCT,
+    NULL_COLUMNS,
+    ORDER_ID,
+    STAGING,
+    Table,
+    declare,
+    extended,
+)
+from orderloom.storage.store import Aside, Draft
 
 
 @dataclass(frozen=True)
@@ -38,9 +50,23 @@ class Dimension:
     def has_key(self) -> str:
         return none_null(self.required_key)
 
+    @property
+    def staged_columns(self) -> list[str]:
+        """What a merge needs of an order row."""
+        return [*self.key, *self.attributes, "order_created_date", "order_id"]
+
+    @property
+    def candidates_table(self) -> Table:
+        fields = (STAGING.schema[column] for column in self.staged_columns if column != "order_id")
+        return declare(f"{self.table.name}_candidates", *fields)
+
     @property
     def skipped_table(self) -> Table:
-        return declare(f"{self.table.name}_skipped", *STAGING.schema, NULL_COLUMNS)
+        return declare(f"{self.table.name}_skipped", ORDER_ID, *self.candidates_table.schema, NULL_COLUMNS)
+
+    @property
+    def merged_table(self) -> Table:
+        return extended(self.table, ACTION)
 
     def by_key(self, table: DataFrame, how: JoinType = "inner") -> Lookup:
         return Lookup(table, self.key, how, self.optional_key)
@@ -62,25 +88,46 @@ CUSTOMER = Dimension(
 DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 
 
+def load_dimension(
+    draft: Draft,
+    orders: DataFrame,
+    stored: DataFrame,
+    dimension: Dimension,
+    batch_time: datetime,
+    last_id: Column,
+    consecutive: bool = False,
+) -> None:
+    """Write what order rows offer a dimension, those that lack its key, and then the merged dimension."""
+    skipped = Aside(dimension.skipped_table, f"NOT {dimension.has_key}")
+    draft.replace(dimension.candidates_table, candidates(orders, dimension), skipped)
+    offers = latest_offers(draft.read(dimension.candidates_table), dimension)
+    draft.replace(dimension.merged_table, merge_dimension(stored, offers, dimension, batch_time, last_id, consecutive))
+
+
+def candidates(orders: DataFrame, dimension: Dimension) -> DataFrame:
+    """The distinct values that order rows hold for a dimension, each with the day of its latest order.
+
+    Rows without a usable key keep their `order_id`, to be traced back, and name what they lack in `null_columns`.
+    """
+    values = exprs(*dimension.key, *dimension.attributes, f"if({dimension.has_key}, NULL, order_id) AS order_id")
+    latest = orders.groupBy(*values).agg(F.expr("max(order_created_date) AS order_created_date"))
+    return latest.selectExpr("*", f"{null_names(dimension.required_key)} AS null_columns")
+
+
 def latest_offers(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per natural key, with the attributes of its latest order; the greatest on ties, nulls lowest.
 
-    A maximum, so it is reduced before the shuffle, ignores repeats and works on a stream as well.
+    A maximum, so it gives the same for orders as for their `candidates`, and works on a stream as well.
     """
     latest = F.expr(f"max(struct(order_created_date, {listed(dimension.attributes)})) AS latest")
     offers = rows.where(dimension.has_key).groupBy(*dimension.key).agg(latest)
     return offers.selectExpr(*dimension.key, *(f"latest.{column}" for column in dimension.attributes))
 
 
-def skipped_rows(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """The distinct order rows that offer the dimension nothing, with the key columns that they lack."""
-    reasons = f"{null_names(dimension.required_key)} AS null_columns"
-    return rows.where(f"NOT {dimension.has_key}").selectExpr(*STAGING.columns, reasons).distinct()
-
-
-def surviving_ids(stored: DataFrame, dimension: Dimension, name: str) -> DataFrame:
+def surviving_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The id that stands for each stored natural key: the smallest, where earlier loads stored a key twice."""
-    return stored.where(dimension.has_key).groupBy(*dimension.key).agg(F.expr(f"min({dimension.id}) AS {name}"))
+    keys = stored.where(dimension.has_key).groupBy(*dimension.key)
+    return keys.agg(F.expr(f"min({dimension.id}) AS {dimension.id}"))
 
 
 def unknown_offers(offers: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -121,5 +168,5 @@ def merge_dimension(
     if consecutive:
         new = consecutive_ids(new, dimension, F.greatest(last_id, F.lit(0)))
     else:
-        new = with_new_ids(new.selectExpr("*", f"CAST(NULL AS bigint) AS {dimension.id}"), dimension.id, last_id)
+        new = with_new_ids(new, dimension.id, last_id)
     return existing.unionByName(new.selectExpr("*", f"{instant(batch_time)} AS load_dttm", "'inserted' AS action"))

@@ -2,58 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.dates import instant
-from orderloom.functions.rows import any_of, exprs, names_where
+from orderloom.functions.rows import exprs, names_where
 from orderloom.functions.status import CLEAN_STATUS, HAS_OLD_SPELLING
 from orderloom.operators.joins import JoinType, Lookup, look_up
 from orderloom.operators.numbering import number_within, with_new_ids
 from orderloom.operators.skew import reusable
-from orderloom.schemas import F_ORDER, HELD_BACK_ORDERS, STAGING
+from orderloom.schemas import ACTION, F_ORDER, INCOMING_FACTS, ORDER_DETAILS, STAGING, TEXT, declare, extended, required
 from orderloom.sources.tables import Tables
 from orderloom.storage.store import Aside
-from orderloom.warehouse.dimensions import CRAFTSMAN, CUSTOMER, DIMENSIONS, PRODUCT, surviving_ids
+from orderloom.warehouse.dimensions import CRAFTSMAN, CUSTOMER, DIMENSIONS, PRODUCT, Dimension, surviving_ids
 
 # Each source numbers its own orders, so an order is recognised by these columns instead of its id.
 FACT_KEY = ("product_id", "craftsman_id", "customer_id", "order_created_date")
+NATURAL_KEYS = tuple(column for dimension in DIMENSIONS for column in dimension.key)
+# The fact key as the sources describe it.
+NATURAL_FACT_KEY = (*NATURAL_KEYS, "order_created_date")
+
+MERGED_FACTS = extended(F_ORDER, ACTION)
+HELD_BACK_ORDERS = declare(
+    "held_back_orders",
+    INCOMING_FACTS.schema["source_order_id"],
+    *ORDER_DETAILS,
+    *(STAGING.schema[column] for column in NATURAL_KEYS),
+    required("unresolved", TEXT, "Parts of the fact key that could not be found, joined by commas"),
+)
 HELD_BACK = Aside(HELD_BACK_ORDERS, "unresolved <> ''")
 
+# For each dimension, its natural keys with their warehouse ids.
+KeyIds = Mapping[Dimension, DataFrame]
 
-def build_facts(staged: DataFrame, warehouse: Tables) -> DataFrame:
-    """One incoming fact for each dated staged order whose craftsman, product and customer are stored."""
-    return _with_warehouse_ids(staged.where("order_created_date IS NOT NULL"), warehouse, "inner").selectExpr(
-        "order_id AS source_order_id",
-        *(f"warehouse_{dimension.id} AS {dimension.id}" for dimension in DIMENSIONS),
-        "order_created_date",
-        "order_completion_date",
-        f"{CLEAN_STATUS} AS order_status",
-    )
+
+def key_ids(warehouse: Tables) -> KeyIds:
+    """Products come first, so that the long descriptions can be dropped before the other two joins."""
+    return {each: surviving_ids(warehouse.read(each.table), each) for each in (PRODUCT, CUSTOMER, CRAFTSMAN)}
+
+
+def build_facts(staged: DataFrame, ids: KeyIds, compute_once: bool = False) -> DataFrame:
+    """One incoming fact for each dated staged order whose craftsman, product and customer are stored.
+
+    Set `compute_once` unless `staged` is a stored table.
+    """
+    resolved = _resolve(staged.where("order_created_date IS NOT NULL"), ids, "inner", compute_once)
+    return resolved.selectExpr(*INCOMING_FACTS.columns)
 
 
-def build_or_hold_back(staged: DataFrame, warehouse: Tables) -> DataFrame:
+def build_or_hold_back(staged: DataFrame, ids: KeyIds, compute_once: bool = False) -> DataFrame:
     """The rows of `build_facts` together with the other staged orders, for a write that sets `HELD_BACK` aside.
 
-    A held-back order keeps its staged values, and `unresolved` says what it lacks.
+    A held-back order keeps all that it needs to be resolved later, and `unresolved` says what it lacks.
     """
-    lacks = {dimension.entity: f"warehouse_{dimension.id} IS NULL" for dimension in DIMENSIONS}
+    lacks = {dimension.entity: f"{dimension.id} IS NULL" for dimension in DIMENSIONS}
     lacks["order_created_date"] = "order_created_date IS NULL"
-    resolved = {dimension.id: f"warehouse_{dimension.id}" for dimension in DIMENSIONS} | {"order_status": CLEAN_STATUS}
-    return _with_warehouse_ids(staged, warehouse, "left").selectExpr(
-        "order_id AS source_order_id",
-        *(column for column in STAGING.columns if column not in resolved),
-        *(f"if({any_of(lacks.values())}, {column}, {value}) AS {column}" for column, value in resolved.items()),
-        f"{names_where(lacks)} AS unresolved",
-    )
+    return _resolve(staged, ids, "left", compute_once).selectExpr("*", f"{names_where(lacks)} AS unresolved")
 
 
-def merge_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime, last_id: Column) -> DataFrame:
-    """The fact table after taking the incoming facts, with an `action` on each row. Nothing is deleted.
+def pair_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each stored fact's `old` state beside the `new` one that arrives for it; either is null without a partner.
 
-    Several orders can share a key. Within it, the first incoming order updates the first stored
-    one, the second the second, and so on, which makes a repeated merge change nothing. Both sides
+    Several orders can share a key. Within it, the first incoming order belongs to the first stored
+    one, the second to the second, and so on, which makes a repeated merge change nothing. Both sides
     go through one shuffle together, and are numbered and paired where they land.
     """
     state = ["order_completion_date", f"{CLEAN_STATUS} AS order_status"]
@@ -61,20 +75,21 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime, la
         reusable(incoming).selectExpr(*FACT_KEY, "source_order_id", *state, "NULL", "false")
     )
     order = ["order_id", "order_completion_date", "order_status"]
-    pairs = (
-        number_within(both, FACT_KEY, order, "turn", apart=["is_stored"])
-        .groupBy(*FACT_KEY, "turn")
-        .agg(
-            *exprs(
-                "max(order_id) FILTER (WHERE is_stored) AS order_id",
-                "max(load_dttm) AS load_dttm",
-                "max(struct(order_completion_date, order_status)) FILTER (WHERE is_stored) AS old",
-                "max(struct(order_completion_date, order_status)) FILTER (WHERE NOT is_stored) AS new",
-            )
+    turns = number_within(both, FACT_KEY, order, "turn", apart=["is_stored"])
+    return turns.groupBy(*FACT_KEY, "turn").agg(
+        *exprs(
+            "max(order_id) FILTER (WHERE is_stored) AS order_id",
+            "max(load_dttm) AS load_dttm",
+            "max(struct(order_completion_date, order_status)) FILTER (WHERE is_stored) AS old",
+            "max(struct(order_completion_date, order_status)) FILTER (WHERE NOT is_stored) AS new",
         )
     )
+
+
+def merge_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime, last_id: Column) -> DataFrame:
+    """The fact table after taking the incoming facts, with an `action` on each row. Nothing is deleted."""
     kept = "new IS NULL OR new <=> old"
-    merged = pairs.selectExpr(
+    merged = pair_facts(stored, incoming).selectExpr(
         "order_id",
         *FACT_KEY,
         "coalesce(new, old).order_completion_date AS order_completion_date",
@@ -85,6 +100,12 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime, la
     return with_new_ids(merged, "order_id", last_id)
 
 
+def first_facts(incoming: DataFrame, batch_time: datetime) -> DataFrame:
+    """What `merge_facts` gives for an empty fact table, without its shuffle."""
+    inserted = incoming.selectExpr("*", f"{instant(batch_time)} AS load_dttm", "'inserted' AS action")
+    return with_new_ids(inserted, "order_id", F.lit(0))
+
+
 def clean_statuses(facts: DataFrame) -> DataFrame:
     """The facts with the old spellings of `in_progress` rewritten, and `changed` where that happened."""
     columns = (f"{CLEAN_STATUS} AS order_status" if name == "order_status" else name for name in F_ORDER.columns)
@@ -100,10 +121,10 @@ def with_dimensions(facts: DataFrame, warehouse: Tables, how: JoinType) -> DataF
     return look_up(facts, *lookups, spread_by=["order_id"])
 
 
-def _with_warehouse_ids(staged: DataFrame, warehouse: Tables, how: JoinType) -> DataFrame:
-    """Products go first, so that the long descriptions can be dropped before the other two shuffles."""
-    lookups = [
-        dimension.by_key(surviving_ids(warehouse.read(dimension.table), dimension, f"warehouse_{dimension.id}"), how)
-        for dimension in (PRODUCT, CUSTOMER, CRAFTSMAN)
-    ]
-    return look_up(reusable(staged), *lookups, spread_by=["order_id"])
+def _resolve(staged: DataFrame, ids: KeyIds, how: JoinType, compute_once: bool) -> DataFrame:
+    """Leave the sources' own ids behind and add the warehouse's."""
+    orders = staged.selectExpr(
+        "order_id AS source_order_id", *NATURAL_FACT_KEY, "order_completion_date", f"{CLEAN_STATUS} AS order_status"
+    )
+    lookups = [dimension.by_key(table, how) for dimension, table in ids.items()]
+    return look_up(orders, *lookups, spread_by=["source_order_id"], compute_once=compute_once)

@@ -11,14 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import BATCH_TIME
 from orderloom.operators.numbering import largest_id
-from orderloom.schemas import ACTION, D_PRODUCT, F_ORDER, INCOMING_FACTS, extended
-from orderloom.session import run_together
+from orderloom.schemas import D_PRODUCT, F_ORDER, INCOMING_FACTS
 from orderloom.sources.staging import delivered_rows, staged_rows
 from orderloom.sources.tables import open_tables, read_tables
-from orderloom.storage.scratch import materialize, scratch_scope
+from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import Store, publish_table
 from orderloom.warehouse import dimensions, facts, repair
-from orderloom.warehouse.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, Dimension
+from orderloom.warehouse.dimensions import CRAFTSMAN, CUSTOMER, DIMENSIONS, PRODUCT, Dimension
+from orderloom.warehouse.entities import variants
+
+
+def dim_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct values that the sources offer the three dimensions, each with the day of its latest order."""
+    values = [column for dimension in DIMENSIONS for column in (*dimension.key, *dimension.attributes)]
+    orders = delivered_rows(open_tables(spark, folder), [*values, "order_created_date"])
+    return variants(orders, "max(order_created_date) AS last_order_date")
 
 
 def dim_craftsman_merge(
@@ -46,7 +53,7 @@ def dim_key_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Gapless, repeatable warehouse ids for the products that the dimension doesn't hold yet."""
     tables = open_tables(spark, folder)
     stored = tables.read(D_PRODUCT)
-    keys = delivered_rows(tables).where(PRODUCT.has_key).select(*PRODUCT.key).distinct()
+    keys = delivered_rows(tables, PRODUCT.key).where(PRODUCT.has_key).select(*PRODUCT.key).distinct()
     new = dimensions.unknown_offers(keys, stored, PRODUCT)
     return dimensions.consecutive_ids(new, PRODUCT, largest_id(PRODUCT.id, stored)).select(PRODUCT.id, *PRODUCT.key)
 
@@ -56,7 +63,8 @@ def fact_build(spark: SparkSession, folder: str, output: str | None = None) -> D
     tables = open_tables(spark, folder)
     draft = Store(spark, output).draft()
     with scratch_scope(spark):
-        draft.replace(INCOMING_FACTS, facts.build_or_hold_back(staged_rows(tables), tables), facts.HELD_BACK)
+        orders = facts.build_or_hold_back(staged_rows(tables), facts.key_ids(tables), compute_once=True)
+        draft.replace(INCOMING_FACTS, orders, facts.HELD_BACK)
     return draft.publish().read(INCOMING_FACTS)
 
 
@@ -65,13 +73,14 @@ def fact_merge(
 ) -> DataFrame:
     """The fact table after taking the completion dates, statuses and new orders that the sources deliver."""
     tables = open_tables(spark, folder)
-    stored, merged = tables.read(F_ORDER), extended(F_ORDER, ACTION)
+    stored = tables.read(F_ORDER)
     draft = Store(spark, output).draft()
     with scratch_scope(spark):
-        incoming = facts.build_facts(staged_rows(tables), tables)
-        draft.replace(merged, facts.merge_facts(stored, incoming, batch_time, largest_id("order_id", stored)))
+        incoming = facts.build_facts(staged_rows(tables), facts.key_ids(tables), compute_once=True)
+        merged = facts.merge_facts(stored, incoming, batch_time, largest_id("order_id", stored))
+        draft.replace(facts.MERGED_FACTS, merged)
     stored_id = "if(action = 'inserted', NULL, order_id) AS stored_order_id"
-    return draft.publish().read(merged).selectExpr(*F_ORDER.columns, stored_id, "action")
+    return draft.publish().read(facts.MERGED_FACTS).selectExpr(*F_ORDER.columns, stored_id, "action")
 
 
 def fact_status_cleanup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -91,19 +100,8 @@ def _merge_dimension(
     spark: SparkSession, folder: str, dimension: Dimension, output: str | None, batch_time: datetime
 ) -> DataFrame:
     tables = open_tables(spark, folder)
-    rows, stored = delivered_rows(tables), tables.read(dimension.table)
-    merged = extended(dimension.table, ACTION)
+    orders, stored = delivered_rows(tables, dimension.staged_columns), tables.read(dimension.table)
     draft = Store(spark, output).draft()
-
-    def write_merged() -> None:
-        offers = materialize(dimensions.latest_offers(rows, dimension))
-        last_id = largest_id(dimension.id, stored)
-        draft.replace(merged, dimensions.merge_dimension(stored, offers, dimension, batch_time, last_id))
-
-    def write_skipped() -> None:
-        draft.replace(dimension.skipped_table, dimensions.skipped_rows(rows, dimension))
-
-    with scratch_scope(spark):
-        run_together(spark, [write_merged, write_skipped])
+    dimensions.load_dimension(draft, orders, stored, dimension, batch_time, largest_id(dimension.id, stored))
     stored_id = f"if(action = 'inserted', NULL, {dimension.id}) AS stored_id"
-    return draft.publish().read(merged).selectExpr(*dimension.table.columns, stored_id, "action")
+    return draft.publish().read(dimension.merged_table).selectExpr(*dimension.table.columns, stored_id, "action")
