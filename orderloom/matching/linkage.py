@@ -80,7 +80,7 @@ def count_pairs(records: DataFrame) -> np.ndarray:
     """
     profiles = records.select("source", "profile").distinct()
     groups = _set_values(profiles, _FIELD_SETS).groupBy("field_set", "value").agg(F.expr("count(*) AS size"))
-    totals = groups.groupBy("field_set").agg(F.expr("sum(CAST(size AS decimal(19)) * (size - 1)) FILTER (WHERE size > 1)"))
+    totals = groups.where("size > 1").groupBy("field_set").agg(F.expr("sum(CAST(size AS decimal(19)) * (size - 1))"))
     at_least = {field_set: int(doubled or 0) // 2 for field_set, doubled in totals.collect()}
     # Inclusion and exclusion, in Python's unbounded integers.
     exactly = [

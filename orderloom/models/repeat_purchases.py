@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import day_literal
-from orderloom.functions.rows import exprs
+from orderloom.functions.rows import exprs, named
 from orderloom.storage.scratch import materialize
 
 HORIZON_MONTHS = 3
@@ -60,7 +60,8 @@ def _feature(situation: str, name: str) -> str:
 
 def _fit_score(customers: DataFrame) -> str:
     """Train on the `earlier` situation, and return the expression that scores the `current` one."""
-    cell = exprs(*(f"{_feature('earlier', name)} AS {name}" for name in FEATURES), "int(earlier.ordered_again) AS label")
+    features = named({name: _feature("earlier", name) for name in FEATURES})
+    cell = exprs(*features, "int(earlier.ordered_again) AS label")
     counted = customers.where("earlier.orders > 0").groupBy(*cell).agg(F.expr("count(*) AS customers"))
     # In a fixed order, the same cells give the same coefficients to the last bit.
     cells = materialize(counted.repartition(1).sortWithinPartitions(*FEATURES, "label"))

@@ -26,15 +26,20 @@ def largest_id(column: str, *frames: DataFrame) -> Column:
     return union_all([frame.select(column) for frame in frames]).selectExpr(f"coalesce(max({column}), 0)").scalar()
 
 
-def with_new_ids(rows: DataFrame, column: str, after: Column) -> DataFrame:
+def with_new_ids(rows: DataFrame, column: str, after: Column, serial: str | None = None) -> DataFrame:
     """Give each row that has no id yet a distinct, positive one above `after`. Needs no shuffle, but leaves gaps.
 
+    Ids ascend within a partition. Rows that have a distinct, positive number in the column `serial`
+    get ids in its order instead, across all partitions.
+
     Each task counts in a lane of its own, so ids stay distinct when a lost task is run again. They
     are fixed only once they are stored: write the result before it is shuffled or referred to.
     """
     lane = f"if(spark_partition_id() < {_ID_LANES}, spark_partition_id(), raise_error('Too many partitions for ids'))"
-    offset = F.expr(f"(monotonically_increasing_id() & {_POSITION_MASK}) * {_ID_LANES} + {lane} + 1")
-    new_id = F.greatest(after, F.lit(0)) + offset
+    offset = f"(monotonically_increasing_id() & {_POSITION_MASK}) * {_ID_LANES} + {lane} + 1"
+    if serial:
+        offset = f"coalesce(2 * {serial}, 2 * ({offset}) - 1)"
+    new_id = F.greatest(after, F.lit(0)) + F.expr(offset)
     return rows.withColumn(column, F.coalesce(column, new_id) if column in rows.columns else new_id)
 
 
@@ -53,30 +58,37 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     return numbered.selectExpr(*rows.columns, f"_start + (_position & {_POSITION_MASK}) AS {name}")
 
 
-def number_within(
+def number_within(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each key from 1, ascending with nulls first."""
+    return union_all(numbered_parts(rows, key, order, name)).drop("serial")
+
+
+def numbered_parts(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, apart: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each key from 1, counting each value of the `apart` columns separately.
+) -> list[DataFrame]:
+    """The rows of `number_within` in up to two parts, counting each value of the `apart` columns separately.
 
-    Ordinary keys go through a window and stay partitioned by `key`. Hot keys would each be sorted
-    in a single task that way, so they are range-sorted across the cluster instead.
+    The first part holds the ordinary keys, which go through a window and stay partitioned by `key`.
+    Hot keys would each be sorted in a single task that way, so the second part is range-sorted across
+    the cluster. Only its rows have a `serial`: their place in that whole part.
     """
     group = [*key, *apart]
 
     def by_window(part: DataFrame) -> DataFrame:
         number = f"row_number() OVER (PARTITION BY {listed(group)} ORDER BY {listed(order)})"
-        return part.repartition(*key).selectExpr("*", f"CAST({number} AS bigint) AS {name}")
+        return part.repartition(*key).selectExpr("*", f"bigint({number}) AS {name}", "bigint(NULL) AS serial")
+
+    def by_range(part: DataFrame) -> DataFrame:
+        # The reading task is the last sort column, so that even equal rows fall into several ranges.
+        with_task = part.selectExpr("*", "spark_partition_id() AS _task")
+        ranked = number_in_order(with_task, [*group, *order, "_task"], "serial")
+        # One row per hot key and value of `apart`.
+        starts = F.broadcast(ranked.groupBy(*group).agg(F.expr("min(serial) AS _first")))
+        numbered = join(ranked, Lookup(starts, group, null_safe=group))
+        return numbered.selectExpr(*rows.columns, f"serial - _first + 1 AS {name}", "serial")
 
     hot = {} if is_small(rows) else hot_keys(rows, key)[0]
     if not hot:
-        return by_window(rows)
+        return [by_window(rows)]
     is_hot = f"{key_hash(key)} IN ({listed(f'{value}L' for value in hot)})"
-    # The reading task is the last sort column, so that even equal rows fall into several ranges.
-    hot_rows = rows.where(is_hot).selectExpr("*", "spark_partition_id() AS _task")
-    ranked = number_in_order(hot_rows, [*group, *order, "_task"], "_overall")
-    # One row per hot key and value of `apart`.
-    starts = F.broadcast(ranked.groupBy(*group).agg(F.expr("min(_overall) AS _first")))
-    by_range = join(ranked, Lookup(starts, group, null_safe=group))
-    return by_window(rows.where(f"NOT {is_hot}")).unionByName(
-        by_range.selectExpr(*rows.columns, f"_overall - _first + 1 AS {name}")
-    )
+    return [by_window(rows.where(f"NOT {is_hot}")), by_range(rows.where(is_hot))]

@@ -18,9 +18,10 @@ from orderloom.storage.scratch import materialize
 PROBE_FRACTION = 0.01
 # Fewer hits than this in the probe are noise.
 MIN_PROBE_HITS = 10
-# A key is hot from half an average partition upwards, and is cut into eighths of one.
+# A key is hot from half an average partition upwards.
 HOT_KEYS_PER_PARTITION = 2
-SHARDS_PER_PARTITION = 8
+# Shards are hashed to partitions, so several meet in one. They have to be small for that to even out.
+SHARDS_PER_PARTITION = 32
 
 
 def input_bytes(frame: DataFrame) -> int:

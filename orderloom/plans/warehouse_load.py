@@ -18,7 +18,7 @@ from orderloom.sources.tables import Tables, check_types
 from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import Aside, Draft, Snapshot, Store
 from orderloom.warehouse.dimensions import DIMENSIONS, Dimension, load_dimension
-from orderloom.warehouse.facts import MERGED_FACTS, build_facts, first_facts, key_ids, merge_facts
+from orderloom.warehouse.facts import MERGED_FACTS, build_facts, key_ids, merge_facts
 
 WAREHOUSE_TABLES = (*(dimension.table for dimension in DIMENSIONS), F_ORDER)
 
@@ -79,12 +79,8 @@ class WarehouseLoad:
         run_together(draft.spark, [partial(merge, dimension) for dimension in DIMENSIONS])
 
     def _merge_facts(self, draft: Draft) -> None:
-        incoming = build_facts(draft.read(STAGING), key_ids(draft))
-        if self.initial is None and F_ORDER not in draft:
-            merged = first_facts(incoming, self.batch_time)
-        else:
-            stored = self._stored(draft, F_ORDER)
-            merged = merge_facts(stored, incoming, self.batch_time, largest_id("order_id", stored))
+        stored, incoming = self._stored(draft, F_ORDER), build_facts(draft.read(STAGING), key_ids(draft))
+        merged = merge_facts(stored, incoming, self.batch_time, largest_id("order_id", stored))
         draft.replace(MERGED_FACTS, merged)
 
 

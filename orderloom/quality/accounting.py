@@ -49,11 +49,12 @@ def status_transitions(pairs: DataFrame) -> DataFrame:
     reopened = "old.order_completion_date IS NOT NULL AND new.order_completion_date IS NULL"
     moves = updated.groupBy(*exprs("old.order_status AS old_status", "new.order_status AS new_status"))
     counted = moves.agg(*exprs("count(*) AS order_count", f"count_if({reopened}) AS completion_dates_lost"))
-    return counted.selectExpr("*", f"coalesce({stage_of('new_status')} < {stage_of('old_status')}, false) AS is_backward")
+    is_backward = f"coalesce({stage_of('new_status')} < {stage_of('old_status')}, false) AS is_backward"
+    return counted.selectExpr("*", is_backward)
 
 
 def mart_coverage(tables: OrderTables) -> DataFrame:
-    """Per month: the stored orders, divided into those in the mart, those rejected and those without a dimension row."""
+    """Per month: the stored orders that lack a customer or product, that are rejected, and that are in the mart."""
     stored = tables.facts.groupBy(F.expr(f"{ORDER_MONTH} AS month")).agg(F.expr("count(*) AS facts"))
     months = customer_months(tables.priced(), tables.customers).selectExpr(
         "report_period", "count_order", "total_spent", f"{REJECTED.condition} AS is_rejected"

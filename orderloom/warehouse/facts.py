@@ -6,13 +6,12 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.functions.dates import instant
 from orderloom.functions.rows import exprs, names_where
 from orderloom.functions.status import CLEAN_STATUS, HAS_OLD_SPELLING
-from orderloom.operators.joins import JoinType, Lookup, look_up
-from orderloom.operators.numbering import number_within, with_new_ids
+from orderloom.operators.joins import JoinType, Lookup, look_up, union_all
+from orderloom.operators.numbering import numbered_parts, with_new_ids
 from orderloom.operators.skew import reusable
 from orderloom.schemas import ACTION, F_ORDER, INCOMING_FACTS, ORDER_DETAILS, STAGING, TEXT, declare, extended, required
 from orderloom.sources.tables import Tables
@@ -21,6 +20,7 @@ from orderloom.warehouse.dimensions import CRAFTSMAN, CUSTOMER, DIMENSIONS, PROD
 
 # Each source numbers its own orders, so an order is recognised by these columns instead of its id.
 FACT_KEY = ("product_id", "craftsman_id", "customer_id", "order_created_date")
+_TURN = (*FACT_KEY, "turn")
 NATURAL_KEYS = tuple(column for dimension in DIMENSIONS for column in dimension.key)
 # The fact key as the sources describe it.
 NATURAL_FACT_KEY = (*NATURAL_KEYS, "order_created_date")
@@ -75,19 +75,22 @@ def pair_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         reusable(incoming).selectExpr(*FACT_KEY, "source_order_id", *state, "NULL", "false")
     )
     order = ["order_id", "order_completion_date", "order_status"]
-    turns = number_within(both, FACT_KEY, order, "turn", apart=["is_stored"])
-    return turns.groupBy(*FACT_KEY, "turn").agg(
-        *exprs(
-            "max(order_id) FILTER (WHERE is_stored) AS order_id",
-            "max(load_dttm) AS load_dttm",
-            "max(struct(order_completion_date, order_status)) FILTER (WHERE is_stored) AS old",
-            "max(struct(order_completion_date, order_status)) FILTER (WHERE NOT is_stored) AS new",
-        )
+    pair = exprs(
+        "max(order_id) FILTER (WHERE is_stored) AS order_id",
+        "max(load_dttm) AS load_dttm",
+        "max(struct(order_completion_date, order_status)) FILTER (WHERE is_stored) AS old",
+        "max(struct(order_completion_date, order_status)) FILTER (WHERE NOT is_stored) AS new",
+        "max(serial) FILTER (WHERE NOT is_stored) AS serial",
     )
+    parts = numbered_parts(both, FACT_KEY, order, "turn", apart=["is_stored"])
+    return union_all([part.groupBy(*_TURN).agg(*pair).sortWithinPartitions(*_TURN) for part in parts])
 
 
 def merge_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime, last_id: Column) -> DataFrame:
-    """The fact table after taking the incoming facts, with an `action` on each row. Nothing is deleted."""
+    """The fact table after taking the incoming facts, with an `action` on each row. Nothing is deleted.
+
+    A key's new facts get their ids in turn, because the next merge pairs them off by these ids.
+    """
     kept = "new IS NULL OR new <=> old"
     merged = pair_facts(stored, incoming).selectExpr(
         "order_id",
@@ -96,14 +99,9 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime, la
         "coalesce(new, old).order_status AS order_status",
         f"if({kept}, load_dttm, {instant(batch_time)}) AS load_dttm",
         f"CASE WHEN {kept} THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS action",
+        "serial",
     )
-    return with_new_ids(merged, "order_id", last_id)
-
-
-def first_facts(incoming: DataFrame, batch_time: datetime) -> DataFrame:
-    """What `merge_facts` gives for an empty fact table, without its shuffle."""
-    inserted = incoming.selectExpr("*", f"{instant(batch_time)} AS load_dttm", "'inserted' AS action")
-    return with_new_ids(inserted, "order_id", F.lit(0))
+    return with_new_ids(merged, "order_id", last_id, serial="serial").drop("serial")
 
 
 def clean_statuses(facts: DataFrame) -> DataFrame:

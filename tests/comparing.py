@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Collection
 from pathlib import Path
 
 import duckdb
@@ -27,8 +28,10 @@ def assert_rows(frame: DataFrame, columns: str, *expected: tuple) -> None:
     assert rows_of(frame, *columns.split()) == Counter(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> duckdb.DuckDBPyConnection:
-    """Compare rows and types in all columns that the SQL states, which must be all but ids.
+def assert_matches_sql(
+    result: DataFrame, sql: str, folder: str, unstated: Collection[str] = ()
+) -> duckdb.DuckDBPyConnection:
+    """Compare rows and types in all columns that the SQL states, which must be all but ids and the `unstated`.
 
     Returns a connection that also has the `result`, for further checks.
     """
@@ -38,7 +41,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> duckdb.DuckD
     expected, actual = connection.table("expected"), connection.view("result")
     types = dict(zip(expected.columns, map(str, expected.types)))
     assert {name: str(kind) for name, kind in zip(actual.columns, actual.types) if name in types} == types
-    assert all(name == "id" or name.endswith("_id") for name in actual.columns if name not in types)
+    assert all(name in ("id", *unstated) or name.endswith("_id") for name in actual.columns if name not in types)
 
     columns = ", ".join(f"round({name}, 12)" if kind == "DOUBLE" else name for name, kind in types.items())
 
@@ -58,4 +61,5 @@ def assert_distinct_ids(connection: duckdb.DuckDBPyConnection, column: str) -> N
 def assert_merged_ids(connection: duckdb.DuckDBPyConnection, column: str, stored: str) -> None:
     """Stored rows keep their id, and new rows get distinct ones above all of these."""
     fits = f"if({stored} IS NULL, {column} > (SELECT coalesce(max({stored}), 0) FROM result), {column} = {stored})"
-    assert connection.sql(f"SELECT count(*) - count(DISTINCT {column}) FILTER ({fits}) FROM result").fetchall() == [(0,)]
+    fitting = f"count(DISTINCT {column}) FILTER ({fits})"
+    assert connection.sql(f"SELECT count(*) - {fitting} FROM result").fetchall() == [(0,)]

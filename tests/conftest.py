@@ -19,10 +19,12 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The tables are tiny, so the time goes into compiling; the quick compiler alone is faster here.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("orderloom-tests", "local[*]", settings)
+    # A task may fail once and is then run again, as on a cluster.
+    session = build_session("orderloom-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -42,9 +44,10 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Take the paths meant for large data: nothing is small enough to broadcast, and hot keys are found."""
+    """Take the paths meant for large data: nothing is broadcast or merged into one partition; hot keys are found."""
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, settings):
         yield
 
 

@@ -72,7 +72,7 @@ def numbered(*orders: dict) -> list[dict]:
 
 
 # Deliberately corrupted values. The last two names sort differently by code point and in UTF-16.
-_NAMES = ["Ann", "ann", "Ann ", "Anna", "Anne", "Zoë", "Zoë", "Иван", "", " ", None, "A～", "A😀"]
+_NAMES = ["Ann", "ann", "Ann ", "Anna", "Anne", "Zoë", "Zoe\u0308", "Иван", "", " ", None, "A～", "A😀"]
 _EMAILS = ["a@example.test", "A@EXAMPLE.TEST ", "b@example.test", "É@example.test", "é@example.test", "", " ", None]
 _TEXTS = ["plain", "Plain", ' a "b", c\\d\r\ne\n', "", "～", "😀", None]
 _TYPES = ["toys", "Toys", "toys ", "soap", "", "～", "😀", None]
