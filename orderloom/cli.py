@@ -132,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, read in _QUERY_PARAMETERS.items():
         options.add_argument(f"--{name.replace('_', '-')}", type=read, help="for queries that take it")
 
+    add("tables", _tables, "store")
     add("sql", _sql, "store").add_argument("statement")
     add("compact", _compact, "store")
     add("expired", _expired, "store").add_argument("--keep-versions", type=int, default=10)
@@ -220,6 +221,16 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
         _preview(result)
 
 
+def _tables(spark: SparkSession, arguments: Arguments) -> None:
+    """List the newest version's tables and their Parquet folders. Compact a store before other tools read these."""
+    published = Store(spark, arguments.store).snapshot()
+    print(f"version {published.version}")
+    for name, entry in sorted(published.tables.items()):
+        print(f"{name} ({len(entry['patches'])} patches)")
+        for folder in entry["folders"]:
+            print(f"  {published.root}/{folder}")
+
+
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Show the first rows of a Spark SQL statement over the newest published tables."""
     upkeep.create_views(Store(spark, arguments.store).snapshot())

@@ -56,8 +56,8 @@ def row_digest(columns: Iterable[str]) -> str:
 def row_fingerprint(columns: Sequence[str], name: str) -> dict[str, str]:
     """Two columns that together hold a 128-bit hash of a row's values, by their names.
 
-    It costs a fraction of `row_digest`, but a match could be forged. So it serves checks that only
-    count rows, which then shuffle 16 bytes instead of long texts, and never decides what is loaded.
+    It costs a fraction of `row_digest`, but a match could be forged. So it serves the data checks,
+    which then shuffle 16 bytes instead of long texts, and never decides what is loaded.
     """
     # xxhash64 passes over nulls, so their places are hashed too.
     nulls = " + ".join(f"if({column} IS NULL, {1 << place}L, 0L)" for place, column in enumerate(columns))

@@ -23,6 +23,12 @@ def update_report(before: Snapshot, after: Snapshot) -> DataFrame:
     return rows.select(*exprs(*MART.columns, f"{action} AS action"), watermark.alias("watermark"))
 
 
+def backfill_report(after: Snapshot, first_period: str, last_period: str) -> DataFrame:
+    """The mart after a backfill, with `rebuilt` on the rows of its months."""
+    mart = after.read(MART)
+    return mart.withColumn("rebuilt", mart.report_period.between(first_period, last_period))
+
+
 def publish_change_feed(store: Store, since_version: int | None = None, output: str | None = None) -> DataFrame:
     """Write what has changed in the mart since an earlier version, by default the last but one.
 

@@ -15,7 +15,11 @@ from orderloom.functions.rows import listed
 from orderloom.session import shuffle_partitions
 from orderloom.storage.scratch import materialize
 
+# A probe counts this share of the rows, or less of a table so large that less will do.
 PROBE_FRACTION = 0.01
+PROBE_BYTES_PER_PARTITION = 2**20
+# Spark takes a table without statistics, such as one in a database, to be of boundless size.
+SMALLEST_PROBE_FRACTION = 0.0001
 # Fewer hits than this in the probe are noise.
 MIN_PROBE_HITS = 10
 # A key is hot from half an average partition upwards.
@@ -48,23 +52,24 @@ def key_hash(key: Sequence[str]) -> str:
 def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
     """For each key: the `key_hash` of each hot value, with the number of shards that it needs.
 
-    One pass over the key columns serves all keys. The answer has at most two entries per shuffle
-    partition and key, whatever the size of the data.
+    One probe of the key columns serves all keys. Only values that fill half a partition are collected,
+    so the answer has at most two entries per shuffle partition and key, whatever the size of the data.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    # The constant at the end is counted like a key value, which yields the size of the probe.
-    commonest = (
-        rows.sample(PROBE_FRACTION, seed=1)
-        .selectExpr(f"posexplode(array({listed(map(key_hash, keys))}, 0L)) AS (key, hash)")
+    fraction = min(PROBE_FRACTION, PROBE_BYTES_PER_PARTITION * partitions / max(input_bytes(rows), 1))
+    hits = (
+        rows.sample(max(fraction, SMALLEST_PROBE_FRACTION), seed=1)
+        .selectExpr(f"posexplode(array({listed(map(key_hash, keys))})) AS (key, hash)")
         .groupBy("key", "hash")
         .agg(F.expr("count(*) AS hits"))
-        .where(f"hits >= {MIN_PROBE_HITS}")
-        .orderBy(F.desc("hits"))
-        .take(len(keys) * HOT_KEYS_PER_PARTITION * partitions + 1)
+    )
+    hits_per_partition = hits.selectExpr(f"sum(hits) / {len(keys) * partitions}").scalar()
+    hot = (
+        hits.where(f"hits >= {MIN_PROBE_HITS}")
+        .withColumn("partitions_filled", F.col("hits") / hits_per_partition)
+        .where(f"partitions_filled * {HOT_KEYS_PER_PARTITION} >= 1")
     )
     found: list[dict[int, int]] = [{} for _ in keys]
-    for value in commonest:
-        partitions_filled = partitions * value.hits / commonest[0].hits
-        if value.key < len(keys) and partitions_filled * HOT_KEYS_PER_PARTITION >= 1:
-            found[value.key][value.hash] = math.ceil(partitions_filled * SHARDS_PER_PARTITION)
+    for value in hot.collect():
+        found[value.key][value.hash] = math.ceil(value.partitions_filled * SHARDS_PER_PARTITION)
     return found

@@ -32,7 +32,7 @@ def warehouse_load(
     """Load the sources into the warehouse beside them: every fact, with its dimensions and what the load did."""
     tables = open_tables(spark, folder)
     warehouse = WarehouseLoad(tables, Store(spark, output), batch_time, initial=tables).run()
-    return with_dimensions(warehouse.read(MERGED_FACTS), warehouse, "left").selectExpr(
+    return with_dimensions(warehouse.read(MERGED_FACTS), warehouse).selectExpr(
         "order_id",
         "if(action = 'inserted', NULL, order_id) AS stored_order_id",
         "action",
@@ -48,7 +48,7 @@ def warehouse_first_load(
 ) -> DataFrame:
     """Create the warehouse from the sources alone: every fact, with its dimensions."""
     warehouse = WarehouseLoad(open_tables(spark, folder), Store(spark, output), batch_time).run()
-    return with_dimensions(warehouse.read(F_ORDER), warehouse, "left").selectExpr(
+    return with_dimensions(warehouse.read(F_ORDER), warehouse).selectExpr(
         *("order_id", "craftsman_id", "product_id", "customer_id"),
         *_CRAFTSMAN,
         *("product_name", "product_description", "product_type", "product_price"),

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import ORDER_MONTH, period_of
 from orderloom.functions.money import total_or_zero
-from orderloom.functions.rows import exprs
+from orderloom.functions.rows import exprs, named, row_fingerprint
 from orderloom.mart.orders import dated_orders
 from orderloom.operators.joins import Lookup, look_up, union_all, union_labelled
 from orderloom.quality.staging_checks import IN_SOURCES, SOURCE_FLAGS
 from orderloom.schemas import F_ORDER, TOTAL
 from orderloom.sources.staging import IS_REJECTED, narrowed
 from orderloom.sources.tables import Tables
-from orderloom.warehouse.dimensions import DIMENSIONS
+from orderloom.warehouse.dimensions import DIMENSIONS, PRODUCT
 from orderloom.warehouse.entities import ENTITY_KEY, entities
-from orderloom.warehouse.facts import NATURAL_FACT_KEY, with_dimensions
 
 
 def monthly_gaps(delivered: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -44,13 +43,24 @@ def monthly_gaps(delivered: DataFrame, facts: DataFrame, products: DataFrame) ->
 
 
 def vanished_facts(delivered: DataFrame, warehouse: Tables) -> DataFrame:
-    """Facts for which no source has an order with the same craftsman, product, customer and day any more."""
+    """Facts for which no source has an order with the same craftsman, product, customer and day any more.
+
+    Natural keys are compared by fingerprints, so neither side carries their texts through a shuffle.
+    """
+    key_prints, lookups = {}, []
+    for dimension in DIMENSIONS:
+        own = row_fingerprint(dimension.key, dimension.entity)
+        shown = ["product_price"] if dimension is PRODUCT else []
+        stored = warehouse.read(dimension.table).selectExpr(dimension.id, *shown, *named(own))
+        lookups.append(Lookup(stored, [dimension.id]))
+        key_prints |= own
+    order_print = row_fingerprint([*key_prints, "order_created_date"], "order")
+
     result = [*F_ORDER.columns, "product_price"]
-    described = with_dimensions(warehouse.read(F_ORDER), warehouse, "inner")
-    described = described.selectExpr(*dict.fromkeys([*result, *NATURAL_FACT_KEY]))
-    offered = delivered.selectExpr(*NATURAL_FACT_KEY).distinct()
-    absent = Lookup(offered, NATURAL_FACT_KEY, "left_anti", null_safe=NATURAL_FACT_KEY)
-    return look_up(described, absent, spread_by=["order_id"], compute_once=True).selectExpr(*result)
+    facts = look_up(warehouse.read(F_ORDER), *lookups, spread_by=["order_id"]).selectExpr(*result, *named(order_print))
+    offered = delivered.selectExpr("order_created_date", *named(key_prints)).selectExpr(*named(order_print)).distinct()
+    absent = Lookup(offered, list(order_print), "left_anti")
+    return look_up(facts, absent, spread_by=["order_id"], compute_once=True).selectExpr(*result)
 
 
 def key_overlap(delivered: DataFrame, warehouse: Tables) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import exprs, named, names_where, row_fingerprint
 from orderloom.functions.status import CLEAN_STATUS
+from orderloom.operators.skew import reusable
 from orderloom.sources.staging import IS_REJECTED, SOURCES, narrowed
 from orderloom.warehouse.entities import ENTITY_KEY, variants
 from orderloom.warehouse.facts import NATURAL_FACT_KEY
@@ -48,7 +49,7 @@ def fact_conflicts(delivered: DataFrame) -> DataFrame:
     Two distinct counts double the rows, so they are taken by a fingerprint of the long key.
     """
     order = ["order_id", "order_completion_date", "order_status"]
-    staged = narrowed(delivered.where(f"NOT {IS_REJECTED}"), [*NATURAL_FACT_KEY, *order]).distinct()
+    staged = reusable(narrowed(delivered.where(f"NOT {IS_REJECTED}"), [*NATURAL_FACT_KEY, *order]).distinct())
     key = row_fingerprint(NATURAL_FACT_KEY, "key")
     shared = staged.groupBy(*NATURAL_FACT_KEY).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
     variety = staged.groupBy(*exprs(*named(key))).agg(

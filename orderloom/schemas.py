@@ -166,6 +166,7 @@ LOAD_LOG = declare(
     required("id", BIGINT, "Number of the mart update"),
     required("load_dttm", INSTANT, "The mart holds everything that was loaded up to this time"),
 )
+# The orders that a stream has brought to the mart so far.
 PRICED_ORDERS = declare(
     "mart_priced_orders",
     *F_ORDER.schema,
@@ -173,6 +174,7 @@ PRICED_ORDERS = declare(
     optional("product_price", PRICE),
     required("product_load_dttm", INSTANT),
 )
+# The customers of the latest update. A job that changes the mart in another way leaves this table out.
 TOUCHED_CUSTOMERS = declare(
     "mart_touched_customers",
     required("customer_id", BIGINT),

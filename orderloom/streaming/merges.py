@@ -17,7 +17,7 @@ from orderloom.mart.writing import overwrite_customers
 from orderloom.operators.joins import Lookup, look_up
 from orderloom.operators.numbering import largest_id
 from orderloom.operators.skew import reusable
-from orderloom.schemas import F_ORDER, INCOMING_FACTS, PRICED_ORDERS
+from orderloom.schemas import F_ORDER, INCOMING_FACTS, PRICED_ORDERS, TOUCHED_CUSTOMERS
 from orderloom.sources.tables import Tables
 from orderloom.storage.scratch import materialize
 from orderloom.storage.store import Draft
@@ -83,5 +83,6 @@ def refresh_mart(facts: DataFrame, customers: DataFrame, products: DataFrame) ->
         history = orders_of(draft.read(PRICED_ORDERS), touched)
         fresh = customer_months(history, customers.join(touched, "customer_id", "left_semi"))
         overwrite_customers(draft, touched, fresh)
+        draft.drop(TOUCHED_CUSTOMERS)
 
     return StreamJob("refresh_mart", facts, refresh)

@@ -19,6 +19,10 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One RocksDB instance per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

@@ -110,10 +110,10 @@ def clean_statuses(facts: DataFrame) -> DataFrame:
     return facts.selectExpr(*columns, f"{HAS_OLD_SPELLING} AS changed")
 
 
-def with_dimensions(facts: DataFrame, warehouse: Tables, how: JoinType) -> DataFrame:
-    """Add the columns of each fact's craftsman, customer and product. The widest come last."""
+def with_dimensions(facts: DataFrame, warehouse: Tables) -> DataFrame:
+    """Add the columns of each fact's craftsman, customer and product, null where it has none. The widest come last."""
     lookups = [
-        Lookup(warehouse.read(dimension.table).drop("load_dttm"), [dimension.id], how)
+        Lookup(warehouse.read(dimension.table).drop("load_dttm"), [dimension.id], "left")
         for dimension in (CRAFTSMAN, CUSTOMER, PRODUCT)
     ]
     return look_up(facts, *lookups, spread_by=["order_id"])

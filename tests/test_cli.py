@@ -46,6 +46,8 @@ def test_a_run_that_is_repeated_on_a_corrected_export_reaches_the_mart(orderloom
 
     assert orderloom("compact --store @mart") == 0
     capsys.readouterr()
+    assert orderloom("tables --store @mart") == 0
+    assert "customer_report_mart (0 patches)" in capsys.readouterr().out
     assert orderloom("sql --store @mart", "SELECT platform_earnings FROM customer_report_mart") == 0
     assert "1.25" in capsys.readouterr().out
     assert orderloom("expired --store @mart --keep-versions 1") == 0
