@@ -10,7 +10,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.catalog import PACKAGES, all_queries, queries_of
 from orderloom.functions.dates import as_utc
 from orderloom.mart import history
 from orderloom.mart.orders import order_tables
@@ -20,6 +19,7 @@ from orderloom.plans.scheduled_run import load_and_update
 from orderloom.plans.warehouse_load import WarehouseLoad, load_summary
 from orderloom.quality.queries import new_source_audit
 from orderloom.quality.source_checks import AUDIT_CHECKS
+from orderloom.registry import PACKAGES, all_queries, queries_of
 from orderloom.session import build_session
 from orderloom.sources.delimited import ingest_files
 from orderloom.sources.staging import SOURCE_TABLES
@@ -58,10 +58,10 @@ _QUERY_PARAMETERS = {
 }
 # Arguments that several commands require.
 _REQUIRED = {
-    "sources": {"help": "folder, or catalog:NAMESPACE, with the source tables"},
+    "sources": {"help": "where the source tables are: folders or catalog:NAMESPACE, joined by commas"},
     "warehouse": {"help": "folder of the warehouse"},
     "mart": {"help": "folder of the mart and its load log"},
-    "input": {"help": "folder, or catalog:NAMESPACE, with the tables to read"},
+    "input": {"help": "where the tables to read are: folders or catalog:NAMESPACE, joined by commas"},
     "output": {"help": "folder to publish the result in"},
     "store": {"help": "folder in which a job has published tables"},
     "batch-time": {"type": utc_time, "help": "time to stamp changed rows with, in ISO form; UTC unless it has a zone"},

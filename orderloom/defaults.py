@@ -1,6 +1,6 @@
 """The dates that the ready-made queries use unless they are given others.
 
-No job reads the clock, so that a run can be repeated. Scheduled runs pass their own batch time.
+No batch job reads the clock, so that a run can be repeated. Scheduled runs pass their own batch time.
 """
 
 from datetime import date, datetime, timezone

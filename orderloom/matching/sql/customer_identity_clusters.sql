@@ -1,21 +1,22 @@
 WITH RECURSIVE
-people AS (
+holds AS (
     SELECT
         customer_id AS id,
-        nullif(translate(trim(customer_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS email,
-        if(trim(customer_name, ' ') <> '', customer_name, NULL) AS name,
-        nullif(customer_birthday, DATE '1900-01-01') AS birthday
+        'email ' || translate(trim(customer_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS link
     FROM d_customer
+    WHERE trim(customer_email, ' ') <> ''
+    UNION ALL
+    SELECT customer_id, 'born ' || customer_birthday || ' ' || customer_name
+    FROM d_customer
+    WHERE trim(customer_name, ' ') <> '' AND customer_birthday <> DATE '1900-01-01'
 ),
-links AS (
-    SELECT a.id AS one, b.id AS other FROM people AS a JOIN people AS b USING (email)
-    UNION
-    SELECT a.id, b.id FROM people AS a JOIN people AS b USING (name, birthday)
-),
+-- In each step, everyone learns the smallest id that the other holders of one of their links have just learned.
 reach(customer_id, reached) AS (
-    SELECT id, id FROM people
+    SELECT customer_id, customer_id FROM d_customer
     UNION
-    SELECT customer_id, other FROM reach JOIN links ON one = reached
+    SELECT id, smallest
+    FROM (SELECT link, min(reached) AS smallest FROM reach JOIN holds ON id = customer_id GROUP BY link)
+    JOIN holds USING (link)
 ),
 clusters AS (SELECT customer_id, min(reached) AS cluster_id FROM reach GROUP BY customer_id),
 placed AS (SELECT customer_id, count(*) AS n FROM f_order GROUP BY customer_id)

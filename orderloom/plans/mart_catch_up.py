@@ -24,6 +24,7 @@ from orderloom.schemas import (
     BIGINT,
     CUSTOMER_DETAILS,
     INSTANT,
+    LOAD_LOG,
     MART,
     TEXT,
     TOTAL,
@@ -55,7 +56,8 @@ def catch_up(tables: OrderTables, store: Store) -> DataFrame:
     report = []
     with scratch_scope(store.spark):
         orders = materialize(tables.joined().drop(*(column.name for column in CUSTOMER_DETAILS)))
-        touched = materialize(_touched_by_batch(orders, current_watermark(start)))
+        is_pending = f"{READY_TIME} > {instant(current_watermark(start))}" if LOAD_LOG in start else "true"
+        touched = materialize(_touched_by_batch(orders.where(is_pending)))
         for batch in _batches(touched):
             watermark = from_micros(batch.watermark)
             customers = touched.where(f"batch = '{batch.batch}'").select("customer_id")
@@ -71,9 +73,8 @@ def catch_up(tables: OrderTables, store: Store) -> DataFrame:
     return draft.publish().read(BATCHES)
 
 
-def _touched_by_batch(orders: DataFrame, watermark: datetime) -> DataFrame:
+def _touched_by_batch(pending: DataFrame) -> DataFrame:
     day = utc_date(READY_TIME)
-    pending = orders.where(f"{READY_TIME} > {instant(watermark)}")
     groups = pending.groupBy(*exprs(f"concat(year({day}), '-Q', quarter({day})) AS batch", "customer_id"))
     return groups.agg(*exprs("count(*) AS orders", f"max({READY_TIME}) AS latest_load"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from orderloom.schemas import Table
 from orderloom.session import run_together
 from orderloom.storage import files
-from orderloom.storage.store import Store
+from orderloom.storage.store import MissingTableError, Store
 
 CATALOG_PREFIX = "catalog:"
 
@@ -78,11 +78,37 @@ class CatalogTables:
         return self.spark.table(self.full_name(table)).schema
 
 
+@dataclass(frozen=True)
+class SeveralPlaces:
+    """Each table from the first of several places that has it."""
+
+    spark: SparkSession
+    places: Sequence[Tables]
+
+    def __contains__(self, table: Table) -> bool:
+        return any(table in place for place in self.places)
+
+    def read(self, table: Table) -> DataFrame:
+        return self._place_of(table).read(table)
+
+    def stored_schema(self, table: Table) -> StructType:
+        return self._place_of(table).stored_schema(table)
+
+    def _place_of(self, table: Table) -> Tables:
+        for place in self.places:
+            if table in place:
+                return place
+        raise MissingTableError(f"None of the given locations has a table {table.name}.")
+
+
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The newest version that a job has published in a folder, or else the folder's plain Parquet tables.
 
-    `catalog:<namespace>` opens the tables of a catalog instead.
+    `catalog:<namespace>` opens the tables of a catalog instead. Several locations, such as the exports
+    and the published warehouse, can be joined by commas.
     """
+    if "," in location:
+        return SeveralPlaces(spark, [open_tables(spark, each) for each in location.split(",")])
     if location.startswith(CATALOG_PREFIX):
         return CatalogTables(spark, location.removeprefix(CATALOG_PREFIX))
     published = Store(spark, location).snapshot()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
     # One RocksDB instance per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# A stream copies the session's settings as it starts, so two must not change these at the same time.
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class StreamJob:
             .foreachBatch(publish_batch)
         )
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with temporary_settings(store.spark, STATE_SETTINGS | partitions):
+        with _starting, temporary_settings(store.spark, STATE_SETTINGS | partitions):
             return writer.start()
 
     def run(self, store: Store, state_partitions: int | None = None) -> Snapshot:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""})
     connection.execute("SET TimeZone = 'UTC'")
     for path in Path(folder).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)

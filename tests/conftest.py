@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,30 @@ from tests.marketplace import awkward_marketplace, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The tables that every query has to get right.
+KINDS_OF_TABLES = ("sample", "awkward", "empty")
+
+
+@contextmanager
+def large_data_paths(spark) -> Iterator[None]:
+    """Nothing is broadcast or merged into one partition, and hot keys are found among however few rows."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, temporary_settings(spark, settings):
+        patch.setattr(skew, "PROBE_FRACTION", 1.0)
+        yield
+
+
+@contextmanager
+def tables_of_kind(request, spark) -> Iterator[str]:
+    """The folder for one of `KINDS_OF_TABLES`. The awkward ones are read as if large, far from UTC."""
+    if request.param == "sample":
+        yield str(request.getfixturevalue("data_dir") / "sf0.001")
+    elif request.param == "empty":
+        yield request.getfixturevalue("empty_folder")
+    else:
+        with large_data_paths(spark), temporary_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+            yield request.getfixturevalue("awkward_folder")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -37,20 +63,6 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
-
-
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths meant for large data: nothing is broadcast or merged into one partition; hot keys are found."""
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with temporary_settings(spark, settings):
-        yield
-
-
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_marketplace(seed=1))
@@ -61,14 +73,18 @@ def empty_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=KINDS_OF_TABLES)
 def folder(request, spark):
-    """The tables that every query has to get right. The awkward ones are read as if large, far from UTC."""
-    if request.param == "sample":
-        yield str(request.getfixturevalue("data_dir") / "sf0.001")
-    elif request.param == "empty":
-        yield request.getfixturevalue("empty_folder")
-    else:
-        request.getfixturevalue("as_if_large")
-        with temporary_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-            yield request.getfixturevalue("awkward_folder")
+    with tables_of_kind(request, spark) as chosen:
+        yield chosen
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))

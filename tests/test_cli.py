@@ -6,8 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from orderloom.catalog import all_queries
 from orderloom.cli import main
+from orderloom.registry import all_queries
 from orderloom.schemas import EXT_CUSTOMERS, F_ORDER
 from orderloom.sources.delimited import write_delimited
 from orderloom.storage.store import Store

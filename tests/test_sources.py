@@ -14,6 +14,7 @@ from orderloom.schemas import BIGINT, DATE, EXT_CUSTOMERS, EXT_ORDERS, PRICE, TE
 from orderloom.sources.delimited import ingest_files, quarantine_of, write_delimited
 from orderloom.sources.queries import sources_unify, staging_rejects
 from orderloom.sources.tables import CatalogTables, SchemaMismatchError, check_types, open_tables
+from orderloom.storage.store import MissingTableError, publish_table
 from tests.comparing import assert_rows, rows_of
 from tests.marketplace import arrow_table, frame, numbered, write_tables
 
@@ -78,6 +79,14 @@ def test_tables_can_come_from_a_catalog(spark):
     assert rows_of(tables.read(EXT_ORDERS)) == rows_of(frame(spark, EXT_ORDERS, {}, {}))
 
 
+def test_each_table_comes_from_the_first_location_that_has_it(spark, store, tmp_path):
+    publish_table(EXT_CUSTOMERS.name, frame(spark, EXT_CUSTOMERS, {"customer_name": "Cy Ingested"}), store.root)
+    exports = write_tables(tmp_path / "exports", ext_products_orders=[{}], ext_customers=[{}])
+    assert_rows(sources_unify(spark, f"{store.root},{exports}"), "customer_name", ("Cy Ingested",))
+    with pytest.raises(MissingTableError, match=EXT_ORDERS.name):
+        open_tables(spark, f"{store.root},{tmp_path}").read(EXT_ORDERS)
+
+
 def test_text_files_carry_every_value_there_and_back(spark, store, tmp_path):
     texts = declare("texts", optional("first", TEXT), optional("id", BIGINT), optional("last", TEXT))
     rows = frame(spark, texts, *({"first": text, "id": number, "last": text} for number, text in enumerate(HARD_TEXTS)))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from orderloom.catalog import all_queries, queries_of
+from orderloom.registry import all_queries, queries_of
 from orderloom.statements import statement
 from tests.comparing import assert_distinct_ids, assert_matches_sql, assert_merged_ids
+from tests.conftest import KINDS_OF_TABLES, tables_of_kind
 
 # These have no single right answer; their own modules' tests measure them.
 UNSTATED = {*queries_of("models"), "customer_record_linkage", "approx_distinct_buyers", "approx_heavy_keys"}
+QUERIES_AT_ONCE = 6
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name not in UNSTATED])
-def test_query_returns_what_its_statement_does(spark, folder, name):
+def compare_with_statement(spark, folder: str, name: str) -> None:
     result = all_queries()[name](spark, folder)
     connection = assert_matches_sql(result, statement(name), folder)
 
@@ -25,6 +28,20 @@ def test_query_returns_what_its_statement_does(spark, folder, name):
             assert_distinct_ids(connection, first_column)
 
 
+@pytest.fixture(scope="module", params=KINDS_OF_TABLES)
+def comparisons(request, spark):
+    """The outcome for each selected query. On tiny tables one query keeps one core busy, so several run at once."""
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [each["name"] for each in selected if each["comparisons"] == request.param]
+    with tables_of_kind(request, spark) as folder, ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {name: pool.submit(compare_with_statement, spark, folder, name) for name in names}
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name not in UNSTATED])
+def test_query_returns_what_its_statement_does(comparisons, name):
+    comparisons[name].result()
+
+
 def test_unknown_statement_is_an_error():
     with pytest.raises(KeyError, match="no_such_query"):
         statement("no_such_query")
