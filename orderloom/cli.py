@@ -74,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     if arguments.command is None:
-        _list_queries()
+        print(inspect.getdoc(all_queries()[arguments.name]) if arguments.name else _query_overview())
         return 0
     try:
         arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
@@ -125,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--files-per-batch", type=int, default=LiveInputs.files_per_batch)
     options.add_argument("--shards", type=int, default=1, help="stage-src2: least number of state keys per listing")
 
-    commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
+    options = commands.add_parser("list", help="List the ready-made queries, or describe one of them.")
+    options.set_defaults(command=None)
+    options.add_argument("name", nargs="?", choices=all_queries(), metavar="NAME")
     options = add("query", _query, "input")
     options.add_argument("name", choices=all_queries(), metavar="NAME")
     options.add_argument("--output", **_REQUIRED["output"])
@@ -248,11 +250,12 @@ def _expired(spark: SparkSession, arguments: Arguments) -> None:
         print(folder)
 
 
-def _list_queries() -> None:
+def _query_overview() -> str:
+    lines = []
     for package in PACKAGES:
-        print(package)
-        for name, query in queries_of(package).items():
-            print(f"  {name:29} {inspect.getdoc(query).splitlines()[0]}")
+        lines.append(package)
+        lines += [f"  {name:29} {inspect.getdoc(query).splitlines()[0]}" for name, query in queries_of(package).items()]
+    return "\n".join(lines)
 
 
 def _warehouse_load(spark: SparkSession, arguments: Arguments) -> WarehouseLoad:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderloom.functions.rows import listed
+from orderloom.functions.money import total_or_zero
+from orderloom.functions.rows import exprs, listed
 from orderloom.mart.report import REJECTED, REPORT_COLUMNS
 from orderloom.schemas import MART, MART_KEY, MART_REJECTS
-from orderloom.storage.store import Snapshot
+from orderloom.storage.store import RowFilter, Snapshot
 
 CHANGE_TYPES = ("inserted", "changed", "removed")
 # The figures whose old and new values the change feed shows.
@@ -17,12 +18,13 @@ ROW_IDENTITY = ("id", *MART_KEY, "null_columns")
 _COMPARED = [*REPORT_COLUMNS, "null_columns"]
 
 
-def stored_months(published: Snapshot, customers: DataFrame | None = None) -> DataFrame:
-    """The mart's rows and its rejected ones together, as `report.customer_months` gives them.
+def of_customers(customers: DataFrame) -> RowFilter:
+    """Keeps the months of these `customer_id` values. The calendar bounds them, so no customer can be hot."""
+    return lambda months: months.join(customers.select("customer_id"), "customer_id", "left_semi")
 
-    With `customers`, only those of its `customer_id` values.
-    """
-    only = None if customers is None else customers.select("customer_id")
+
+def stored_months(published: Snapshot, only: RowFilter | None = None) -> DataFrame:
+    """The mart's rows and its rejected ones together, as `report.customer_months` gives them."""
     accepted = _accepted(published.read_or_empty(MART, only))
     return accepted.unionByName(published.read_or_empty(MART_REJECTS, only), allowMissingColumns=True)
 
@@ -54,5 +56,19 @@ def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month that has gained orders: its totals in the later mart, and how much of them the earlier lacked."""
+    earlier = before.selectExpr(*MART_KEY, "count_order AS orders_before", "total_spent AS spent_before")
+    figures = exprs(
+        "sum(count_order) AS count_order",
+        f"{total_or_zero('total_spent')} AS total_spent",
+        "count_if(NOT count_order <=> orders_before) AS pending_customers",
+        "sum(count_order - coalesce(orders_before, 0)) AS pending_orders",
+        f"{total_or_zero('total_spent - coalesce(spent_before, 0)')} AS pending_amount",
+    )
+    months = after.join(earlier, list(MART_KEY), "left").groupBy("report_period").agg(*figures)
+    return months.where("pending_orders > 0")
+
+
 def _accepted(mart: DataFrame) -> DataFrame:
     return mart.selectExpr("*", "'' AS null_columns")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.functions.money import total_or_zero
 from orderloom.functions.rows import exprs
-from orderloom.mart.changes import change_feed
+from orderloom.mart.changes import change_feed, of_customers
 from orderloom.mart.orders import OrderTables
 from orderloom.mart.report import mart_rows
 from orderloom.mart.writing import last_mart_id
@@ -38,7 +38,7 @@ def publish_change_feed(store: Store, since_version: int | None = None, output:
     before = store.snapshot(max(after.version - 1, 0) if since_version is None else since_version)
     only = None
     if after.version == before.version + 1 and TOUCHED_CUSTOMERS in after:
-        only = after.read(TOUCHED_CUSTOMERS).select("customer_id")
+        only = of_customers(after.read(TOUCHED_CUSTOMERS))
     return publish_table("mart_changes", change_feed(before.read_or_empty(MART, only), after.read(MART, only)), output)
 
 

@@ -7,27 +7,50 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import WATERMARK
-from orderloom.mart import delta, report
+from orderloom.mart import changes, delta, report
 from orderloom.mart.orders import order_tables
 from orderloom.schemas import MART_REJECTS
 from orderloom.storage.store import publish_table
 
 
 def mart_refresh_scope(spark: SparkSession, folder: str, watermark: datetime = WATERMARK) -> DataFrame:
-    """The customers that an update from the watermark would recompute, with the cause and the history involved."""
+    """The customers that an update from the watermark would recompute, with the cause and the history involved.
+
+    Delta orders are counted by whether the order, the customer or the product is new. Run it to see what an update
+    will cost, or why one was slow.
+    """
     return delta.refresh_scope(order_tables(spark, folder), watermark)
 
 
+def mart_restatements(spark: SparkSession, folder: str, watermark: datetime = WATERMARK) -> DataFrame:
+    """The report months whose totals rest on rows loaded after the watermark, and by how much.
+
+    Late orders and changed customers or products reopen months that were already reported. The `pending` columns
+    are what a mart as of the watermark lacks of each month's totals.
+    """
+    tables = order_tables(spark, folder)
+    return changes.restatements(report.mart_rows(tables.as_of(watermark)), report.mart_rows(tables))
+
+
 def mart_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The customer months that lack a required value, with the orders and money that the mart therefore omits."""
+    """The customer months that lack a required value, with the orders and money that the mart therefore omits.
+
+    `null_columns` names what is missing: a customer's attribute, any price, any type, or the month itself.
+    """
     return publish_table(MART_REJECTS.name, report.rejected_rows(order_tables(spark, folder)), output)
 
 
 def top_category_ties(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's most ordered product types per month, all that tie."""
+    """Each customer's most ordered product types per month, all that tie.
+
+    The mart shows only one of them; `tied_types` tells how arbitrary that choice was.
+    """
     return report.top_categories(order_tables(spark, folder))
 
 
 def top_craftsman_ties(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's most ordered craftsmen over all time, all that tie."""
+    """Each customer's most ordered craftsmen over all time, all that tie.
+
+    The mart shows the one with the smallest id; `tied_craftsmen` tells how many there were to choose from.
+    """
     return report.top_craftsmen(order_tables(spark, folder))

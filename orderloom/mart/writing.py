@@ -44,7 +44,8 @@ def write_all_months(draft: Draft, months: DataFrame) -> None:
 
 def overwrite_customers(draft: Draft, customers: DataFrame, fresh: DataFrame) -> None:
     """Put the `fresh` months of some customers in place of their stored ones, without reading the old figures."""
-    write_differences(draft, changes.stored_months(draft, customers).select(*changes.ROW_IDENTITY), fresh)
+    stored = changes.stored_months(draft, changes.of_customers(customers))
+    write_differences(draft, stored.select(*changes.ROW_IDENTITY), fresh)
 
 
 def write_differences(draft: Draft, stored: DataFrame, fresh: DataFrame) -> RowChanges:

@@ -13,22 +13,37 @@ from orderloom.warehouse.dimensions import PRODUCT
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse's customer rows grouped into persons or households, with each group's size and orders."""
+    """The warehouse's customer rows grouped into persons or households, with each group's size and orders.
+
+    Rows are linked by an email, or by a name together with a birthday. A group goes by its smallest customer id.
+    """
     return clusters.customer_clusters(*read_tables(spark, folder, D_CUSTOMER, F_ORDER))
 
 
 def product_families(spark: SparkSession, folder: str) -> DataFrame:
-    """The sources' product ids grouped into one family per product, across sources and price changes."""
+    """The sources' product ids grouped into one family per product, across sources and price changes.
+
+    A source's id ties a product's prices together, and a shared natural key ties sources together. A family goes by
+    its smallest source and id.
+    """
     return clusters.product_families(delivered_rows(open_tables(spark, folder), [PRODUCT.id, *PRODUCT.key]))
 
 
 def customer_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of warehouse customers with the same birthday and almost the same name."""
+    """Pairs of warehouse customers with the same birthday and almost the same name.
+
+    The names differ by at most one typing error. The pairs are meant for a person to look through; nothing is
+    merged.
+    """
     return near_duplicate_pairs(*read_tables(spark, folder, D_CUSTOMER))
 
 
 def customer_record_linkage(spark: SparkSession, folder: str, threshold: float = linkage.MATCH_THRESHOLD) -> DataFrame:
-    """The sources' customer records grouped into persons by a model that is learned from them, with match scores."""
+    """The sources' customer records grouped into persons by a model that is learned from them, with match scores.
+
+    One row per distinct record, with its `person_id`, its best match, the fields on which the two agree, and the
+    probability that they are one person. No labels are needed; see `linkage`.
+    """
     tables = open_tables(spark, folder)
     customers = {
         source.name: tables.read(table)

@@ -20,7 +20,10 @@ HOLD_OUT_EVERY = 5
 
 
 def product_type_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """A predicted type for each product that lacks one (role `missing`) and for the held-out ones (`test`)."""
+    """A predicted type for each product that lacks one (role `missing`) and for the held-out ones (`test`).
+
+    A month in which no order has a type is kept out of the mart, so filling these gaps brings such months in.
+    """
     (products,) = read_tables(spark, folder, D_PRODUCT)
     is_training = f"product_type IS NOT NULL AND product_id % {HOLD_OUT_EVERY} <> 0"
     return predict_types(products.where(is_training), products.where(f"NOT ({is_training})")).selectExpr(
@@ -29,17 +32,28 @@ def product_type_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completion_days_predict(spark: SparkSession, folder: str, start: date = FORECAST_START) -> DataFrame:
-    """The predicted days to completion of each order placed from the start day on."""
+    """The predicted days to completion of each order placed from the start day on.
+
+    It is learned from the orders finished before that day, by craftsman and product type. `actual_days` is there to
+    check it.
+    """
     return predict_days(*read_tables(spark, folder, F_ORDER, D_PRODUCT), start)
 
 
 def repeat_purchase_predict(spark: SparkSession, folder: str, start: date = FORECAST_START) -> DataFrame:
-    """Each known customer's chance of ordering in the three months from the start day."""
+    """Each known customer's chance of ordering in the three months from the start day.
+
+    The score draws only on how often and how recently they ordered before. `ordered_again` is there to check it.
+    """
     return score_customers(*read_tables(spark, folder, F_ORDER), start)
 
 
 def customer_segments(
     spark: SparkSession, folder: str, report_date: date = REPORT_DATE, segments: int = 5
 ) -> DataFrame:
-    """Customers divided into segments of similar recency, order count and spending."""
+    """Customers divided into segments of similar recency, order count and spending.
+
+    The segments are found by k-means, to address loyal, new and lapsed customers differently. Their numbers mean
+    nothing.
+    """
     return segment_customers(order_tables(spark, folder), report_date, segments)

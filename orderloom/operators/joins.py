@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal
 
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rows import all_of, listed
-from orderloom.operators.skew import hot_keys, is_small, key_hash, reusable
+from orderloom.operators.skew import hot_keys, is_small, key_hash
 from orderloom.session import number_table
+from orderloom.storage.scratch import materialize
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -30,19 +31,23 @@ class Lookup:
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = (), compute_once: bool = False) -> DataFrame:
     """Join each lookup in turn. All join columns must be columns of `rows` itself.
 
-    Where either side is small, the join is left to Spark, which broadcasts after its own size check.
-    Otherwise it is a `salted_join` on the keys that are hot among the rows. Adaptive execution alone
-    would not do: it splits no join whose lookup side was just aggregated on the key.
+    - A small lookup is left to Spark, which broadcasts it after its own size check.
+    - A large lookup for few rows is first cut down to their keys, so that it is read but not shuffled.
+    - A large lookup for many rows gets a `salted_join` on the keys that are hot among them. Adaptive
+      execution alone would not do: it splits no join whose lookup side was just aggregated on the key.
 
-    Looking for hot keys reads the key columns of `rows` once more. Set `compute_once` if they are
-    the result of shuffles or of a stream: should they be needed twice, they are then written first.
+    The last two read the key columns of `rows` once more. Set `compute_once` if the rows come from
+    shuffles or from a stream's state: should they be needed twice, they are then written first.
     """
     large = [index for index, lookup in enumerate(lookups) if not is_small(lookup.table)]
-    if large and compute_once:
-        rows = reusable(rows)
-    shards = {}
-    if large and not is_small(rows):
-        shards = dict(zip(large, hot_keys(rows, *(lookups[index].on for index in large))))
+    if not large:
+        return reduce(join, lookups, rows)
+    if compute_once:
+        rows = materialize(rows)
+    if is_small(rows):
+        cut = [_cut_to(lookup, rows) if index in large else lookup for index, lookup in enumerate(lookups)]
+        return reduce(join, cut, rows)
+    shards = dict(zip(large, hot_keys(rows, *(lookups[index].on for index in large))))
     for index, lookup in enumerate(lookups):
         rows = salted_join(rows, lookup, shards.get(index, {}), spread_by)
     return rows
@@ -91,3 +96,8 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All frames' rows, each with its frame's label in a new first column."""
     return union_all([frame.selectExpr(f"'{label}' AS {column}", "*") for label, frame in frames.items()])
+
+
+def _cut_to(lookup: Lookup, rows: DataFrame) -> Lookup:
+    wanted = replace(lookup, table=rows.select(*lookup.on), how="left_semi")
+    return replace(lookup, table=join(lookup.table, wanted))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from orderloom.functions.dates import from_micros, instant, utc_date
 from orderloom.functions.money import total_or_zero
 from orderloom.functions.rows import exprs
-from orderloom.mart.changes import stored_months
+from orderloom.mart.changes import of_customers, stored_months
 from orderloom.mart.load_log import current_watermark, log_watermark
 from orderloom.mart.orders import READY_TIME, OrderTables, orders_of
 from orderloom.mart.report import customer_months
@@ -96,7 +96,7 @@ def _apply_batch(
     with scratch_scope(store.spark):
         history = orders_of(orders.where(f"{READY_TIME} <= {instant(watermark)}"), touched)
         fresh = customer_months(history, customers.join(touched, "customer_id", "left_semi"))
-        write_rows = partial(write_differences, draft, stored_months(draft, touched), fresh)
+        write_rows = partial(write_differences, draft, stored_months(draft, of_customers(touched)), fresh)
         written, _ = run_together(store.spark, [write_rows, partial(log_watermark, draft, watermark)])
     draft.publish()
     return written

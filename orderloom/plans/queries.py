@@ -29,7 +29,12 @@ _ORDER = ("order_created_date", "order_completion_date", "order_status", "load_d
 def warehouse_load(
     spark: SparkSession, folder: str, output: str | None = None, batch_time: datetime = BATCH_TIME
 ) -> DataFrame:
-    """Load the sources into the warehouse beside them: every fact, with its dimensions and what the load did."""
+    """Load the sources into the warehouse beside them: every fact, with its dimensions and what the load did.
+
+    The sources are staged, the three dimensions merged, and the orders resolved against those and merged into the
+    facts; all four tables are then published together. `action` is inserted, updated or kept, and `stored_order_id`
+    is null for a new fact. Loading the same exports again changes nothing.
+    """
     tables = open_tables(spark, folder)
     warehouse = WarehouseLoad(tables, Store(spark, output), batch_time, initial=tables).run()
     return with_dimensions(warehouse.read(MERGED_FACTS), warehouse).selectExpr(
@@ -46,7 +51,11 @@ def warehouse_load(
 def warehouse_first_load(
     spark: SparkSession, folder: str, output: str | None = None, batch_time: datetime = BATCH_TIME
 ) -> DataFrame:
-    """Create the warehouse from the sources alone: every fact, with its dimensions."""
+    """Create the warehouse from the sources alone: every fact, with its dimensions.
+
+    The same job as `warehouse_load`, started on empty tables. Each staged order that isn't rejected becomes one
+    fact, and each natural key one dimension row.
+    """
     warehouse = WarehouseLoad(open_tables(spark, folder), Store(spark, output), batch_time).run()
     return with_dimensions(warehouse.read(F_ORDER), warehouse).selectExpr(
         *("order_id", "craftsman_id", "product_id", "customer_id"),
@@ -60,7 +69,11 @@ def warehouse_first_load(
 def warehouse_load_restart(
     spark: SparkSession, folder: str, output: str | None = None, batch_time: datetime = BATCH_TIME
 ) -> DataFrame:
-    """Rehearse a recovery: stop a load before the facts, restart it, repeat it a day later, and count the changes."""
+    """Rehearse a recovery: stop a load before the facts, restart it, repeat it a day later, and count the changes.
+
+    One row per run and warehouse table. Run 1 must show the counts of an undisturbed load and run 2 only kept rows,
+    which proves on real data that a failure neither loses nor doubles anything.
+    """
     tables = open_tables(spark, folder)
     load = WarehouseLoad(tables, Store(spark, output), batch_time, initial=tables)
     load.run_through("dimensions")
@@ -71,10 +84,18 @@ def warehouse_load_restart(
 
 
 def mart_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build the monthly customer mart from the whole warehouse."""
+    """Build the monthly customer mart from the whole warehouse.
+
+    One row per customer and month; `schemas.MART` explains each column. Months that lack a required value are
+    published as rejects, and a new load log starts at the latest load that the mart has seen.
+    """
     return build_mart(order_tables(spark, folder), Store(spark, output)).read(MART)
 
 
 def mart_batch_replay(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Catch the mart up quarter by quarter over the warehouse's load history, and report on each increment."""
+    """Catch the mart up quarter by quarter over the warehouse's load history, and report on each increment.
+
+    One row per quarter in which orders became ready, with the size of its delta, the rows that it inserted and
+    changed, and the mart's totals afterwards. The final mart equals `mart_build`.
+    """
     return catch_up(order_tables(spark, folder), Store(spark, output))

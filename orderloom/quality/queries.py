@@ -16,7 +16,11 @@ from orderloom.warehouse.facts import NATURAL_FACT_KEY, NATURAL_KEYS, build_fact
 
 
 def new_source_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Vet the newest source before its first load. Wrong column types fail; all else is counted in one report."""
+    """Vet the newest source before its first load. Wrong column types fail; all else is counted in one report.
+
+    One row per check, with the number of findings: missing values, repeated order ids and purchases, returning and
+    unknown customers, and statuses outside the four stages.
+    """
     tables = open_tables(spark, folder)
     check_types(tables, EXT.tables)
     findings = source_checks.audit(tables.read(EXT_ORDERS), tables.read(EXT_CUSTOMERS))
@@ -24,45 +28,68 @@ def new_source_audit(spark: SparkSession, folder: str, output: str | None = None
 
 
 def dq_null_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest source's orders that lack an expected value, with the columns concerned."""
+    """The newest source's orders that lack an expected value, with the columns concerned.
+
+    These are the rows behind the audit's counts, unchanged, to be sent back to the source.
+    """
     return source_checks.null_rows(*read_tables(spark, folder, EXT_ORDERS))
 
 
 def dq_null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing and blank values in every column of every source table."""
+    """Missing and blank values in every column of every source table.
+
+    One row per table and column. Blank text is counted apart because it passes every test for null.
+    """
     tables = open_tables(spark, folder)
     profiles = {table.name: source_checks.null_profile(tables.read(table)) for table in SOURCE_TABLES}
     return union_labelled("table_name", profiles)
 
 
 def dq_duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Order ids that one source delivers more than once, as exact repeats or as different versions."""
+    """Order ids that one source delivers more than once, as exact repeats or as different versions.
+
+    With a `version_count` of 1, staging removes the repeats. With more, each version becomes a fact.
+    """
     tables = open_tables(spark, folder)
     repeats = {source.name: source_checks.duplicate_order_ids(tables.read(source.orders)) for source in SOURCES}
     return union_labelled("source", repeats)
 
 
 def dq_outdated_order_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders that one source exports at an earlier and at a later stage, and that a load would count twice."""
+    """Orders that one source exports at an earlier and at a later stage, and that a load would count twice.
+
+    An order here is an id with the same craftsman, product, customer and day, which tells an old version from a
+    reused id.
+    """
     tables = open_tables(spark, folder)
     versions = {source.name: source_checks.outdated_versions(tables.read(source.orders)) for source in SOURCES}
     return union_labelled("source", versions)
 
 
 def dq_repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers of the newest source who appear with the same product more than once."""
+    """Customers of the newest source who appear with the same product more than once.
+
+    `order_count` tells a real second purchase from one order that was exported twice.
+    """
     return source_checks.repeat_purchases(*read_tables(spark, folder, EXT_ORDERS))
 
 
 def dq_orders_per_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """For each source, how many customers placed how many orders: does anyone come back?"""
+    """For each source, how many customers placed how many orders: does anyone come back?
+
+    A customer's orders are their distinct order ids. `customer_share` adds up to 1 within a source.
+    """
     tables = open_tables(spark, folder)
     orders = {source.name: tables.read(source.orders).select("order_id", "customer_id") for source in SOURCES}
     return source_checks.orders_per_customer(union_labelled("source", orders))
 
 
 def dq_source_join_losses(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders that each of the sources' own lookups drops or multiplies on the way to staging."""
+    """The orders that each of the sources' own lookups drops or multiplies on the way to staging.
+
+    One row per lookup table. Its orders are divided into those without a key, without a match, with one match and
+    with several. No quarantine shows these losses, since they happen before staging.
+    """
     tables = open_tables(spark, folder)
     losses = {
         lookup.table.name: source_checks.join_losses(tables.read(source.orders), tables.read(lookup.table), lookup.on)
@@ -73,27 +100,45 @@ def dq_source_join_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_order_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Order ids that mean different rows once the sources are united, which is why facts get ids of their own."""
+    """Order ids that mean different rows once the sources are united, which is why facts get ids of their own.
+
+    Each id comes with its number of staged rows and the sources that use it.
+    """
     return staging_checks.order_id_collisions(delivered_rows(open_tables(spark, folder)))
 
 
 def dq_dim_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Natural keys for which a dimension merge has to choose among several attribute values."""
+    """Natural keys for which a dimension merge has to choose among several attribute values.
+
+    One row per dimension and key, with its number of variants and of staged rows. Most are people who moved, or
+    products that changed their type.
+    """
     return staging_checks.dimension_conflicts(staged_rows(open_tables(spark, folder)))
 
 
 def dq_fact_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged orders that share the fact table's merge key."""
+    """Staged orders that share the fact table's merge key.
+
+    One row per shared key. With more than one state among its orders, the outcome of a merge depends on how they
+    are paired with the stored facts.
+    """
     return staging_checks.fact_conflicts(delivered_rows(open_tables(spark, folder)))
 
 
 def dq_status_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Facts per status spelling, and whether the mart's status counts recognise it."""
+    """Facts per status spelling, and whether the mart's status counts recognise it.
+
+    A spelling that isn't known counts as not done, but in none of the four stages.
+    """
     return warehouse_checks.status_histogram(*read_tables(spark, folder, F_ORDER))
 
 
 def dq_warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per dimension: missing and repeated natural keys, unused rows, and facts without a row."""
+    """Per dimension: missing and repeated natural keys, unused rows, and facts without a row.
+
+    Parquet has no primary or foreign keys, so these have to be checked. `dim_duplicate_repair` removes the surplus
+    rows.
+    """
     tables = open_tables(spark, folder)
     facts = tables.read(F_ORDER)
     found = {each.table.name: warehouse_checks.integrity(facts, tables.read(each.table), each) for each in DIMENSIONS}
@@ -101,52 +146,90 @@ def dq_warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored orders whose dates, status or price contradict each other."""
+    """Stored orders whose dates, status or price contradict each other.
+
+    One row per order and broken rule; `warehouse_checks.ANOMALIES` lists the rules.
+    """
     return warehouse_checks.order_anomalies(*read_tables(spark, folder, F_ORDER, D_PRODUCT))
 
 
 def late_fact_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How far back each day's loads reach, and so how many closed report months they reopen."""
+    """How far back each day's loads reach, and so how many closed report months they reopen.
+
+    One row per UTC day of loading. A fact is late if its order was placed in an earlier month.
+    """
     return warehouse_checks.late_facts(*read_tables(spark, folder, F_ORDER))
 
 
 def source_warehouse_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly orders and money in the sources against those in the warehouse."""
+    """Monthly orders and money in the sources against those in the warehouse.
+
+    A positive gap is still to be loaded. For a negative one, see `facts_missing_at_source` and `dq_surplus_facts`.
+    """
     tables = open_tables(spark, folder)
     return reconciliation.monthly_gaps(delivered_rows(tables), tables.read(F_ORDER), tables.read(D_PRODUCT))
 
 
 def load_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
-    """What becomes of each source's exported rows: dropped, shared with another source, rejected or made facts."""
+    """What becomes of each source's exported rows: dropped, shared with another source, rejected or made facts.
+
+    One row per source. Their `fact_rows` add up to the size of a warehouse that is loaded from nothing.
+    """
     return accounting.source_row_fates(open_tables(spark, folder))
 
 
 def fact_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of the fact merge: the status changes that it would make, and which of them go backwards."""
+    """A dry run of the fact merge: the status changes that it would make, and which of them go backwards.
+
+    One row per old and new status. They are equal where only the completion date would change.
+    """
     tables = open_tables(spark, folder)
     incoming = build_facts(staged_rows(tables), key_ids(tables), compute_once=True)
     return accounting.status_transitions(pair_facts(tables.read(F_ORDER), incoming))
 
 
 def mart_order_accounting(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each month's stored orders, and how much of their money, the mart shows and leaves out."""
+    """How many of each month's stored orders, and how much of their money, the mart shows and leaves out.
+
+    Orphan, rejected and mart orders add up to the stored ones, which explains why the mart shows less than the
+    facts.
+    """
     return accounting.mart_coverage(order_tables(spark, folder))
 
 
 def facts_missing_at_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored orders that no source delivers any more. Loads never delete, so reports still count them."""
+    """Stored orders that no source delivers any more. Loads never delete, so reports still count them.
+
+    Facts are compared with the sources by their natural keys and day, as the ids of the two have nothing in common.
+    """
     tables = open_tables(spark, folder)
     return reconciliation.vanished_facts(delivered_rows(tables, NATURAL_FACT_KEY), tables)
 
 
+def dq_surplus_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the warehouse holds more often than the sources deliver them, with the money counted twice.
+
+    One row per fact key. The usual cause is a dimension row that was stored twice and got a copy of each order.
+    """
+    tables = open_tables(spark, folder)
+    return reconciliation.surplus_facts(build_facts(staged_rows(tables), key_ids(tables), compute_once=True), tables)
+
+
 def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How craftsmen, products and customers are shared among the sources and the warehouse."""
+    """How craftsmen, products and customers are shared among the sources and the warehouse.
+
+    Natural keys are counted per combination of places that know them, which shows what a source really adds.
+    """
     tables = open_tables(spark, folder)
     return reconciliation.key_overlap(delivered_rows(tables, NATURAL_KEYS), tables)
 
 
 def source_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's own craftsman, product and customer ids with their warehouse ids."""
+    """Each source's own craftsman, product and customer ids with their warehouse ids.
+
+    It traces a fact back to a source's records. An id has several rows if its natural key has changed, as after a
+    new price.
+    """
     tables = open_tables(spark, folder)
     ids = [dimension.id for dimension in DIMENSIONS]
     return reconciliation.id_crosswalk(delivered_rows(tables, [*ids, *NATURAL_KEYS]), tables)

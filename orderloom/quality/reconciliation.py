@@ -16,6 +16,8 @@ from orderloom.sources.staging import IS_REJECTED, narrowed
 from orderloom.sources.tables import Tables
 from orderloom.warehouse.dimensions import DIMENSIONS, PRODUCT
 from orderloom.warehouse.entities import ENTITY_KEY, entities
+from orderloom.warehouse.facts import FACT_KEY
+from orderloom.warehouse.repair import all_folds, repoint_facts
 
 
 def monthly_gaps(delivered: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -63,6 +65,21 @@ def vanished_facts(delivered: DataFrame, warehouse: Tables) -> DataFrame:
     return look_up(facts, absent, spread_by=["order_id"], compute_once=True).selectExpr(*result)
 
 
+def surplus_facts(incoming: DataFrame, warehouse: Tables) -> DataFrame:
+    """Delivered fact keys with more stored facts than incoming ones, once doubled dimension rows count as one."""
+    stored = repoint_facts(warehouse.read(F_ORDER), all_folds(warehouse)).select(*FACT_KEY, "order_id")
+    both = stored.unionByName(incoming.select(*FACT_KEY), allowMissingColumns=True)
+    counts = exprs(
+        "min(order_id) AS first_order_id",
+        "count_if(order_id IS NULL) AS source_orders",
+        "count(order_id) - count_if(order_id IS NULL) AS surplus_facts",
+    )
+    keys = both.groupBy(*FACT_KEY).agg(*counts).where("source_orders > 0 AND surplus_facts > 0")
+    prices = Lookup(warehouse.read(PRODUCT.table).select("product_id", "product_price"), ["product_id"])
+    amount = f"CAST(surplus_facts * product_price AS {TOTAL.simpleString()}) AS surplus_amount"
+    return look_up(keys, prices, spread_by=["first_order_id"], compute_once=True).selectExpr(*keys.columns, amount)
+
+
 def key_overlap(delivered: DataFrame, warehouse: Tables) -> DataFrame:
     """How many natural keys each combination of the sources and the warehouse has in common."""
     sightings = [entities(delivered, "source"), _stored_entities(warehouse).selectExpr("*", "'warehouse' AS source")]

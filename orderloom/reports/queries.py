@@ -17,63 +17,100 @@ from orderloom.storage.store import publish_table
 
 
 def craftsman_month_mart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The sellers' counterpart of the customer mart: sales, payout, buyers and speed per craftsman and month."""
+    """The sellers' counterpart of the customer mart: sales, payout, buyers and speed per craftsman and month.
+
+    The craftsman's earnings are the sales less the platform's share. Unlike the customer mart, it rejects no row.
+    """
     months = monthly.craftsman_months(*read_tables(spark, folder, F_ORDER, D_CRAFTSMAN, D_PRODUCT))
     return publish_table("craftsman_report_mart", months, output)
 
 
 def category_month_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's product types ranked by orders, with buyers, money and the exact median completion time."""
+    """Each month's product types ranked by orders, with buyers, money and the exact median completion time.
+
+    Types with equally many orders share a rank. Orders without a type form a category of their own.
+    """
     return monthly.category_months(*read_tables(spark, folder, F_ORDER, D_PRODUCT))
 
 
 def platform_month_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The marketplace's monthly customers, orders and earnings, and their trend."""
+    """The marketplace's monthly customers, orders and earnings, and their trend.
+
+    It sums the customer mart, so the two agree to the cent. A customer is new in their first month there.
+    """
     return monthly.platform_months(_customer_mart(spark, folder))
 
 
 def top_customers_by_month(spark: SparkSession, folder: str, ranks: int = 10) -> DataFrame:
-    """Each month's highest-spending customers and their share of its orders."""
+    """Each month's highest-spending customers and their share of its orders.
+
+    Customers with equal spending share a rank and all stay, so a month can have more rows than ranks.
+    """
     return monthly.top_spenders(_customer_mart(spark, folder), ranks)
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's whole history in one row, also for those who never ordered."""
+    """Each customer's whole history in one row, also for those who never ordered.
+
+    `median_gap_days` is the usual pause between their order days, which tells when a silence is unusual.
+    """
     return customers.lifetime_summary(order_tables(spark, folder))
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of each month's new customers who order again in each later month."""
+    """The share of each month's new customers who order again in each later month.
+
+    One row per cohort, the month of a customer's first order, and number of months since then.
+    """
     return customers.cohort_retention(*read_tables(spark, folder, F_ORDER))
 
 
 def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers' earlier addresses, which the dimension overwrites, recovered from the sources' orders."""
+    """Customers' earlier addresses, which the dimension overwrites, recovered from the sources' orders.
+
+    One row per spell at an address, valid from its first order day until the next spell begins.
+    """
     return customers.address_history(delivered_rows(open_tables(spark, folder), customers.ADDRESS_SIGHTING))
 
 
 def product_price_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The price history of each article that has had several, with the sales at each price."""
+    """The price history of each article that has had several, with the sales at each price.
+
+    An article is a name and description. Its prices are numbered by the day on which each was first ordered.
+    """
     return workshops.price_versions(*read_tables(spark, folder, F_ORDER, D_PRODUCT))
 
 
 def open_order_aging(spark: SparkSession, folder: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Each craftsman's unfinished orders by stage and age, and the money tied up in them."""
+    """Each craftsman's unfinished orders by stage and age, and the money tied up in them.
+
+    Ages are counted up to the report date. It shows where work or deliveries are stuck.
+    """
     return workshops.open_order_aging(*read_tables(spark, folder, F_ORDER, D_PRODUCT), report_date)
 
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated buyers per product type and month, with the totals that distinct counts cannot be summed to."""
+    """Estimated buyers per product type and month, with the totals that distinct counts cannot be summed to.
+
+    `level` says which of the two a row is grouped by. Orders are exact; buyers are usually within 1 or 2%.
+    """
     return estimates.distinct_buyers(*read_tables(spark, folder, F_ORDER, D_PRODUCT))
 
 
 def approx_completion_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The median and the slow tail of completion times per product type."""
+    """The median and the slow tail of completion times per product type.
+
+    The 50th, 90th and 99th percentiles over all finished orders, as a basis for delivery promises.
+    """
     return estimates.completion_quantiles(*read_tables(spark, folder, F_ORDER, D_PRODUCT))
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers, craftsmen and products with an outsized share of all orders."""
+    """The customers, craftsmen and products with an outsized share of all orders.
+
+    Every id with 1% of the orders is listed, and none with less than 0.5%. These are the keys on which the business
+    depends, and those that skew a join.
+    """
     return estimates.heavy_keys(*read_tables(spark, folder, F_ORDER))
 
 

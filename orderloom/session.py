@@ -16,28 +16,36 @@ from orderloom.functions.rows import listed
 
 Result = TypeVar("Result")
 
-# Results are the same without these settings; they only make the jobs cheaper.
-RECOMMENDED_SETTINGS = {
+# Results are the same without any of these settings; they only make the jobs cheaper.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A job that repeats a plan batch after batch has more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of a lookup proves this small, Spark hashes it instead of sorting the orders.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task writes a table and its quarantine side by side, instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Spark's default, INT96, carries no statistics, so "loaded after" filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A job that repeats a plan batch after batch has more generated classes than the default 100.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     app_name: str = "orderloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get a session with the recommended settings. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get a session. Leave `master` out under spark-submit, whose settings win over the recommended ones."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not given.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

@@ -12,19 +12,31 @@ from orderloom.storage.store import publish_table
 
 
 def sources_unify(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The staging table: every distinct order row of the four sources, in one shape."""
+    """The staging table: every distinct order row of the four sources, in one shape.
+
+    Column types are checked first. No value is cleaned, and rows collapse only if all 19 values agree, so one order
+    id can stand on several rows.
+    """
     tables = open_tables(spark, folder)
     check_types(tables, staging.SOURCE_TABLES)
     return publish_table(STAGING.name, staging.staged_rows(tables), output)
 
 
 def sources_conformed(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source's own distinct rows in the staging shape, with the source's name and the cleaned status."""
+    """Each source's own distinct rows in the staging shape, with the source's name and the cleaned status.
+
+    Unlike the staging table, it shows a row once for each source that delivers it, so one source's joins can be
+    inspected by themselves.
+    """
     delivered = staging.delivered_rows(open_tables(spark, folder)).distinct()
     return delivered.selectExpr("source", *STAGING.columns, f"{CLEAN_STATUS} AS clean_status")
 
 
 def staging_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Staged orders that cannot become facts, with the key columns that they lack."""
+    """Staged orders that cannot become facts, with the key columns that they lack.
+
+    An order needs its day and the natural keys of its craftsman, product and customer. Empty text is a value, and a
+    product may go without a description.
+    """
     rejected = staging.staged_rows(open_tables(spark, folder)).where(staging.IS_REJECTED)
     return publish_table(STAGING_REJECTS.name, staging.with_reject_reasons(rejected), output)

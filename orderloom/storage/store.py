@@ -32,6 +32,8 @@ from orderloom.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 # Reads slow down as patches pile up, so a table is rewritten once it has more than this many.
 MAX_PATCHES = 8
 # With less input than this, partitioning a table would only give tiny files.
@@ -47,7 +49,10 @@ class MissingTableError(LookupError):
 
 
 class Aside(NamedTuple):
-    """A quarantine: the rows of a write that meet the condition go to this table instead, in the same pass."""
+    """A quarantine: the rows of a write that meet the condition go to this table instead.
+
+    Both tables are written in one pass, into the subfolders `quarantined=false` and `quarantined=true`.
+    """
 
     table: Table
     condition: str
@@ -74,19 +79,19 @@ class Snapshot:
     def stored_schema(self, table: Table) -> StructType:
         return self.describe(table.name).schema
 
-    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows. `only` holds some of its key columns, and keeps the rows with those values."""
-        entry = self._entry(table.name)
-
-        def scan(schema: StructType, folders: list[str]) -> DataFrame:
-            rows = self._scan(schema, folders)
-            return rows if only is None else rows.join(only, only.columns, "left_semi").selectExpr(*schema.names)
+    def read(self, table: Table, only: RowFilter | None = None) -> DataFrame:
+        """The table's rows, or those that `only` keeps.
 
-        rows = scan(table.schema, entry["folders"])
+        That filter is applied before patches are laid over the table, which then costs little.
+        It may thus depend only on columns that no update changes.
+        """
+        entry = self._entry(table.name)
+        only = only or (lambda rows: rows)
+        rows = only(self._scan(table.schema, entry["folders"]))
         if not entry["patches"]:
             return rows
         patch_schema = StructType([*table.schema]).add("_patch", "integer").add("_removed", "boolean")
-        patches = scan(patch_schema, entry["patches"])
+        patches = only(self._scan(patch_schema, entry["patches"]))
         nullable = [column for column in table.key if table.schema[column].nullable]
         untouched = join(rows, Lookup(patches.select(*table.key), table.key, "left_anti", nullable))
         if len(entry["patches"]) > 1:
@@ -94,10 +99,15 @@ class Snapshot:
             patches = patches.selectExpr("*", newest).where("_patch = _newest")
         return patches.where("NOT _removed").selectExpr(*table.columns).unionByName(untouched)
 
-    def read_or_empty(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+    def read_or_empty(self, table: Table, only: RowFilter | None = None) -> DataFrame:
         """For a job's own tables, which don't exist before its first run."""
         return self.read(table, only) if table in self else empty_frame(self.spark, table.schema)
 
+    def read_with_replaced(self, table: Table) -> DataFrame:
+        """The table's rows and those that patches replace. A plain scan, and enough to find the largest id."""
+        entry = self._entry(table.name)
+        return self._scan(table.schema, entry["folders"]).union(self._scan(table.schema, entry["patches"]))
+
     def _entry(self, name: str) -> dict:
         if name not in self.tables:
             raise MissingTableError(f"Version {self.version} of {self.root} has no table {name}.")
@@ -176,11 +186,11 @@ class Draft(Snapshot):
     ) -> dict[Table, list[str]]:
         """Write rows from `_as_declared` to a new folder, and return each table concerned with its part of it."""
         folder = f"{table.name}/{files.unique_name()}"
-        declared.write.parquet(f"{self.root}/{folder}", partitionBy=["_aside", *layout] if aside else list(layout))
+        declared.write.parquet(f"{self.root}/{folder}", partitionBy=["quarantined", *layout] if aside else list(layout))
         if not aside:
             return {table: [folder]}
         written = files.list_names(self.spark, f"{self.root}/{folder}")
-        parts = ((table, "_aside=false"), (aside.table, "_aside=true"))
+        parts = ((table, "quarantined=false"), (aside.table, "quarantined=true"))
         return {target: [f"{folder}/{part}"] if part in written else [] for target, part in parts}
 
     def _extend(self, table: Table, kind: str, folders: list[str]) -> None:
@@ -273,7 +283,7 @@ def _as_declared(
     """
     if aside:
         reasons = [name for name in aside.table.columns if name not in table.columns]
-        marks = (*reasons, *marks, f"coalesce({aside.condition}, false) AS _aside")
+        marks = (*reasons, *marks, f"coalesce({aside.condition}, false) AS quarantined")
         unchecked = any_of([unchecked, aside.condition])
     columns = []
     for column in table.schema:

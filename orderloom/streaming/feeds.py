@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,11 +10,26 @@ from orderloom.functions.rows import row_digest
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in a folder. The limit bounds a micro-batch, and so any one task's share."""
+    """The Parquet files that land in a folder. The limit bounds a micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, however far apart its repeats arrive. The state holds a SHA-256 per row."""
-    marked = stream.selectExpr("*", f"{row_digest(stream.columns)} AS _digest")
+    marked = without_nearby_repeats(stream).selectExpr("*", f"{row_digest(stream.columns)} AS _digest")
     return marked.dropDuplicates(["_digest"]).drop("_digest")
+
+
+def without_nearby_repeats(stream: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch of some thousand rows, where they are read.
+
+    On a stream, `dropDuplicates` combines nothing before its shuffle, so a mass of copies of one
+    row would all travel to the same task.
+    """
+
+    def distinct(batches):
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema.toNullable())

@@ -41,9 +41,10 @@ def merge_into_dimension(
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         offers = materialize(batch)
-        stored = draft.read(dimension.table)
-        offered = reusable(look_up(stored, dimension.by_key(offers, "left_semi"), spread_by=[dimension.id]))
-        merged = merge_dimension(offered, offers, dimension, clock(), largest_id(dimension.id, stored))
+        with_offer = dimension.by_key(offers, "left_semi")
+        stored = draft.read(dimension.table, only=lambda rows: look_up(rows, with_offer, spread_by=[dimension.id]))
+        last_id = largest_id(dimension.id, draft.read_with_replaced(dimension.table))
+        merged = merge_dimension(reusable(stored), offers, dimension, clock(), last_id)
         draft.upsert(dimension.table, merged.where("action <> 'kept'"))
 
     name = f"merge_into_{dimension.table.name}"
@@ -61,10 +62,10 @@ def merge_into_facts(orders: DataFrame, warehouse: Tables, clock: Clock = WALL_C
     def merge(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append(INCOMING_FACTS, build_or_hold_back(batch, ids, compute_once=True), HELD_BACK)
         touched = Lookup(arrived.select(*FACT_KEY).distinct(), FACT_KEY, "left_semi")
-        facts = draft.read(F_ORDER)
-        stored = reusable(look_up(facts, touched, spread_by=["order_id"]))
+        stored = draft.read(F_ORDER, only=lambda rows: look_up(rows, touched, spread_by=["order_id"]))
         incoming = look_up(draft.read(INCOMING_FACTS), touched, spread_by=["source_order_id"])
-        merged = merge_facts(stored, incoming, clock(), largest_id("order_id", facts))
+        last_id = largest_id("order_id", draft.read_with_replaced(F_ORDER))
+        merged = merge_facts(reusable(stored), incoming, clock(), last_id)
         draft.upsert(F_ORDER, merged.where("action <> 'kept'"))
 
     initial = [(F_ORDER, clean_statuses(warehouse.read(F_ORDER)))]

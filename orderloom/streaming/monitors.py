@@ -8,9 +8,11 @@ from orderloom.functions.dates import period_of, utc_date
 from orderloom.functions.money import platform_earnings, total_or_zero
 from orderloom.functions.rows import exprs, named
 from orderloom.functions.status import CLEAN_STATUS, IS_NONSTANDARD
+from orderloom.mart.orders import with_products
 from orderloom.quality.source_checks import LACKS_A_VALUE
 from orderloom.schemas import BIGINT, DATE, TEXT, TOTAL, declare, optional, required
 from orderloom.storage.store import Draft
+from orderloom.streaming.feeds import without_nearby_repeats
 from orderloom.streaming.sink import StreamJob
 
 DAILY_STATUS_COUNTS = declare(
@@ -34,19 +36,14 @@ SOURCE_QUALITY = declare(
 def count_daily_statuses(facts: DataFrame, products: DataFrame) -> StreamJob:
     """Add each batch of facts to the stored counts and amounts per load day and status.
 
-    Facts are counted per product before they meet its price, so a bestseller doesn't skew the join.
+    Prices are looked up per batch, where a bestseller can be salted; in a stateful stream it couldn't.
     """
     key = {"load_date": utc_date("load_dttm"), "order_status": CLEAN_STATUS}
-    prices = products.select("product_id", "product_price")
     sums = exprs("sum(count_order) AS count_order", f"{total_or_zero('amount')} AS amount")
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        arrived = (
-            batch.groupBy(*exprs(*named(key), "product_id"))
-            .agg(*exprs("count(*) AS count_order"))
-            .join(prices, "product_id", "left")
-            .selectExpr(*key, "count_order", "count_order * product_price AS amount")
-        )
+        priced = with_products(batch, products, "left")
+        arrived = priced.selectExpr(*named(key), "1L AS count_order", "product_price AS amount")
         so_far = draft.read_or_empty(DAILY_STATUS_COUNTS).drop("platform_earnings")
         totals = arrived.union(so_far).groupBy(*key).agg(*sums)
         earnings = f"{platform_earnings('amount')} AS platform_earnings"
@@ -62,7 +59,8 @@ def watch_source_quality(orders: DataFrame) -> StreamJob:
     """
     period = f"{period_of('order_created_date')} AS report_period"
     rows = orders.selectExpr(period, "true AS is_row", f"{LACKS_A_VALUE} AS has_null", f"{IS_NONSTANDARD} AS is_odd")
-    new_ids = orders.selectExpr(period, "order_id").dropDuplicates().selectExpr("report_period", "false AS is_row")
+    ids = without_nearby_repeats(orders.selectExpr(period, "order_id"))
+    new_ids = ids.dropDuplicates().selectExpr("report_period", "false AS is_row")
     counts = exprs(
         "count_if(is_row) AS row_count",
         "count_if(has_null) AS rows_with_nulls",

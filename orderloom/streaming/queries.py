@@ -22,14 +22,20 @@ from orderloom.warehouse.facts import clean_statuses
 
 
 def stream_new_source_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The newest source's orders, staged as they arrive: with their customer, without repeats, statuses cleaned."""
+    """The newest source's orders, staged as they arrive: with their customer, without repeats, statuses cleaned.
+
+    Orders whose customer is unknown are published beside the staging table.
+    """
     orders, customers = read_tables(spark, folder, *EXT.tables)
     published = replay(Store(spark, output), lambda stream: staging.stage_with_customers(stream, customers), orders)
     return published.read_or_empty(STAGING)
 
 
 def stream_source_halves_join(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The second source's orders, staged with their listings while both arrive as streams."""
+    """The second source's orders, staged with their listings while both arrive as streams.
+
+    Either half waits for the other without a time limit, so the result is that of the batch join.
+    """
     orders, listings = read_tables(spark, folder, *SRC2.tables)
     store = Store(spark, output)
     shards = staging.listing_shards(store, orders)
@@ -38,7 +44,10 @@ def stream_source_halves_join(spark: SparkSession, folder: str, output: str | No
 
 
 def stream_dim_customer_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The customer dimension after a stream of the first source's orders, compared with what it was before."""
+    """The customer dimension after a stream of the first source's orders, compared with what it was before.
+
+    Each customer ends with the address and birthday of their latest order, in whatever order the rows arrive.
+    """
     orders, before = read_tables(spark, folder, SRC1_ORDERS, D_CUSTOMER)
     published = replay(
         Store(spark, output),
@@ -49,7 +58,10 @@ def stream_dim_customer_merge(spark: SparkSession, folder: str, output: str | No
 
 
 def stream_fact_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The fact table after a stream of the first source's orders, compared with what it was before."""
+    """The fact table after a stream of the first source's orders, compared with what it was before.
+
+    The outcome is that of one batch merge of all these orders. Those that don't resolve are published as held back.
+    """
     tables = open_tables(spark, folder)
     orders, before = tables.read(SRC1_ORDERS), clean_statuses(tables.read(F_ORDER))
     published = replay(Store(spark, output), lambda stream: merges.merge_into_facts(stream, tables), orders)
@@ -58,21 +70,30 @@ def stream_fact_merge(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def stream_mart_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The customer mart, filled batch by batch from a stream of facts."""
+    """The customer mart, filled batch by batch from a stream of facts.
+
+    After each batch it equals a full build over the facts so far, so a late order still counts in its own month.
+    """
     facts, customers, products = read_tables(spark, folder, F_ORDER, D_CUSTOMER, D_PRODUCT)
     published = replay(Store(spark, output), lambda stream: merges.refresh_mart(stream, customers, products), facts)
     return published.read_or_empty(MART)
 
 
 def stream_daily_status_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Orders and money per load day and status, counted from a stream of facts."""
+    """Orders and money per load day and status, counted from a stream of facts.
+
+    It gives a running view of what the loads bring in. No day is ever closed, so no fact is left out.
+    """
     facts, products = read_tables(spark, folder, F_ORDER, D_PRODUCT)
     published = replay(Store(spark, output), lambda stream: monitors.count_daily_statuses(stream, products), facts)
     return published.read_or_empty(monitors.DAILY_STATUS_COUNTS)
 
 
 def stream_new_source_checks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Missing values, repeated ids and odd statuses per order month, counted from the newest source's stream."""
+    """Missing values, repeated ids and odd statuses per order month, counted from the newest source's stream.
+
+    The report is published after each batch, so a source that starts to deliver bad rows shows at once.
+    """
     published = replay(Store(spark, output), monitors.watch_source_quality, *read_tables(spark, folder, EXT_ORDERS))
     return published.read_or_empty(monitors.SOURCE_QUALITY)
 

@@ -22,7 +22,10 @@ from orderloom.warehouse.entities import variants
 
 
 def dim_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct values that the sources offer the three dimensions, each with the day of its latest order."""
+    """The distinct values that the sources offer the three dimensions, each with the day of its latest order.
+
+    A merge takes the latest candidate of each natural key, so this shows what it chooses from.
+    """
     values = [column for dimension in DIMENSIONS for column in (*dimension.key, *dimension.attributes)]
     orders = delivered_rows(open_tables(spark, folder), [*values, "order_created_date"])
     return variants(orders, "max(order_created_date) AS last_order_date")
@@ -31,26 +34,42 @@ def dim_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def dim_craftsman_merge(
     spark: SparkSession, folder: str, output: str | None = None, batch_time: datetime = BATCH_TIME
 ) -> DataFrame:
-    """The craftsman dimension after taking each name and email's latest address and birthday from the sources."""
+    """The craftsman dimension after taking each name and email's latest address and birthday from the sources.
+
+    Each row has its `action`, and its `stored_id` unless it is new. Orders that lack the name or the email are
+    published beside it as skipped.
+    """
     return _merge_dimension(spark, folder, CRAFTSMAN, output, batch_time)
 
 
 def dim_product_merge(
     spark: SparkSession, folder: str, output: str | None = None, batch_time: datetime = BATCH_TIME
 ) -> DataFrame:
-    """The product dimension after taking each name, description and price's latest type from the sources."""
+    """The product dimension after taking each name, description and price's latest type from the sources.
+
+    A new price thus makes a new row, and old orders keep the price that they were placed at. Each row has its
+    `action`, and its `stored_id` unless it is new. Orders that lack the name or the price are published as skipped.
+    """
     return _merge_dimension(spark, folder, PRODUCT, output, batch_time)
 
 
 def dim_customer_merge(
     spark: SparkSession, folder: str, output: str | None = None, batch_time: datetime = BATCH_TIME
 ) -> DataFrame:
-    """The customer dimension after taking each name and email's latest address and birthday from the sources."""
+    """The customer dimension after taking each name and email's latest address and birthday from the sources.
+
+    Each row has its `action`, and its `stored_id` unless it is new. Orders that lack the name or the email are
+    published beside it as skipped.
+    """
     return _merge_dimension(spark, folder, CUSTOMER, output, batch_time)
 
 
 def dim_key_assign(spark: SparkSession, folder: str) -> DataFrame:
-    """Gapless, repeatable warehouse ids for the products that the dimension doesn't hold yet."""
+    """Gapless, repeatable warehouse ids for the products that the dimension doesn't hold yet.
+
+    They count on from the largest stored id in the order of name, description and price. Unlike a database
+    sequence, that gives a retried load the same ids.
+    """
     tables = open_tables(spark, folder)
     stored = tables.read(D_PRODUCT)
     keys = delivered_rows(tables, PRODUCT.key).where(PRODUCT.has_key).select(*PRODUCT.key).distinct()
@@ -59,7 +78,11 @@ def dim_key_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Staged orders under the ids that the dimensions hold now. Orders that don't resolve are written aside."""
+    """Staged orders under the ids that the dimensions hold now. Orders that don't resolve are written aside.
+
+    The dimensions are not merged first. Where one holds a natural key twice, the smaller id is taken, so that no
+    order is doubled.
+    """
     tables = open_tables(spark, folder)
     draft = Store(spark, output).draft()
     with scratch_scope(spark):
@@ -71,7 +94,11 @@ def fact_build(spark: SparkSession, folder: str, output: str | None = None) -> D
 def fact_merge(
     spark: SparkSession, folder: str, output: str | None = None, batch_time: datetime = BATCH_TIME
 ) -> DataFrame:
-    """The fact table after taking the completion dates, statuses and new orders that the sources deliver."""
+    """The fact table after taking the completion dates, statuses and new orders that the sources deliver.
+
+    Orders are resolved as in `fact_build` and matched by product, craftsman, customer and day. Each row has its
+    `action`, and its `stored_order_id` unless it is new.
+    """
     tables = open_tables(spark, folder)
     stored = tables.read(F_ORDER)
     draft = Store(spark, output).draft()
@@ -84,14 +111,21 @@ def fact_merge(
 
 
 def fact_status_cleanup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The fact table with one spelling for orders in progress."""
+    """The fact table with one spelling for orders in progress.
+
+    `changed` marks the rewritten rows. Load times stay, because the mart already counts all three spellings alike.
+    """
     return publish_table(F_ORDER.name, facts.clean_statuses(*read_tables(spark, folder, F_ORDER)), output)
 
 
 def dim_duplicate_repair(
     spark: SparkSession, folder: str, output: str | None = None, batch_time: datetime = BATCH_TIME
 ) -> DataFrame:
-    """The facts after dimension rows with the same natural key have been folded into one."""
+    """The facts after dimension rows with the same natural key have been folded into one.
+
+    The smallest id survives. Facts that pointed to another are `repointed` and get the batch time. The dimensions
+    are published with the facts, without the folded rows.
+    """
     repaired = repair.repair_duplicates(open_tables(spark, folder), Store(spark, output), batch_time)
     return repaired.read(repair.REPAIRED_FACTS)
 

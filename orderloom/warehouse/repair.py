@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from orderloom.functions.dates import instant
@@ -32,12 +33,16 @@ def folded_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
     return members.where(f"{dimension.id} <> {survivor}").select(dimension.id, survivor)
 
 
-def repoint_facts(facts: DataFrame, folds: Mapping[str, DataFrame], repair_time: datetime) -> DataFrame:
-    """Replace folded ids, given as `folded_ids` per id column, and stamp the facts concerned."""
+def all_folds(warehouse: Tables) -> dict[str, DataFrame]:
+    """The `folded_ids` of each dimension, by its id column."""
+    return {each.id: reusable(folded_ids(warehouse.read(each.table), each)) for each in DIMENSIONS}
+
+
+def repoint_facts(facts: DataFrame, folds: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace the ids of `all_folds`, and mark the facts concerned as `repointed`."""
     lookups = [Lookup(folded, [column], "left") for column, folded in folds.items()]
     repointed = any_of(f"surviving_{column} IS NOT NULL" for column in folds)
     changed = {column: f"coalesce(surviving_{column}, {column})" for column in folds}
-    changed["load_dttm"] = f"if({repointed}, {instant(repair_time)}, load_dttm)"
     return look_up(facts, *lookups, spread_by=["order_id"]).selectExpr(
         *(f"{changed.get(column, column)} AS {column}" for column in F_ORDER.columns), f"{repointed} AS repointed"
     )
@@ -50,11 +55,11 @@ def repair_duplicates(warehouse: Tables, store: Store, repair_time: datetime) ->
     """
     draft = store.draft()
     with scratch_scope(store.spark):
-        folds, contents = {}, []
+        folds = all_folds(warehouse)
+        load_time = F.expr(f"if(repointed, {instant(repair_time)}, load_dttm)")
+        contents = [(REPAIRED_FACTS, repoint_facts(warehouse.read(F_ORDER), folds).withColumn("load_dttm", load_time))]
         for dimension in DIMENSIONS:
-            stored = warehouse.read(dimension.table)
-            folds[dimension.id] = reusable(folded_ids(stored, dimension))
-            contents.append((dimension.table, stored.join(folds[dimension.id], dimension.id, "left_anti")))
-        contents.append((REPAIRED_FACTS, repoint_facts(warehouse.read(F_ORDER), folds, repair_time)))
+            survivors = warehouse.read(dimension.table).join(folds[dimension.id], dimension.id, "left_anti")
+            contents.append((dimension.table, survivors))
         run_together(store.spark, [partial(draft.replace, table, rows) for table, rows in contents])
     return draft.publish()

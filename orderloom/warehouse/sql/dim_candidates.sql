@@ -1,7 +1,7 @@
 WITH staged AS {sources_unify}
 SELECT
-    'craftsman' AS dimension, craftsman_name AS name, craftsman_email AS email,
-    craftsman_address AS address, craftsman_birthday AS birthday, max(order_created_date) AS last_order_date
+    'craftsman' AS dimension, craftsman_name AS name, craftsman_email AS email, NULL AS description, NULL AS price,
+    craftsman_address AS address, craftsman_birthday AS birthday, NULL AS type, max(order_created_date) AS last_order_date
 FROM staged
 WHERE name IS NOT NULL AND email IS NOT NULL
 GROUP BY ALL

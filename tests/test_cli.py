@@ -98,3 +98,5 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     assert main(["list"]) == 0
     described = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
     assert [name for name, _ in described] == list(all_queries())
+    assert main(["list", "mart_build"]) == 0
+    assert "One row per customer and month" in capsys.readouterr().out

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from orderloom.defaults import BATCH_TIME, WATERMARK
 from orderloom.mart import changes, delta, report
 from orderloom.mart.orders import OrderTables
+from orderloom.operators.joins import Lookup, look_up
 from orderloom.operators.numbering import largest_id
 from orderloom.plans.mart_update import build_mart
 from orderloom.quality.source_checks import null_rows
@@ -21,6 +22,7 @@ from orderloom.sources.staging import delivered_rows, staged_rows
 from orderloom.sources.tables import open_tables
 from orderloom.warehouse import dimensions, facts
 from orderloom.warehouse.dimensions import CUSTOMER, PRODUCT
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
@@ -73,6 +75,15 @@ def test_no_table_goes_through_one_task_a_broadcast_or_python(as_if_large, table
         assert re.search(r"_shards#|_start#|min\(serial#", broadcast), broadcast
 
 
+@pytest.mark.parametrize("null_safe", [(), ("key",)])
+def test_a_large_lookup_is_cut_down_to_a_few_rows_before_it_is_shuffled(spark, null_safe):
+    few = spark.range(3).selectExpr("nullif(id * 1500000, 0) AS key")
+    many = spark.range(2_000_000).selectExpr("nullif(id, 0) AS key", "id").groupBy("key").min("id")
+    found = look_up(few, Lookup(many, ["key"], "left", null_safe))
+    assert re.search(r"partial_min.*\n(Project.*\n)?BroadcastHashJoin.*LeftSemi", plan_of(found))
+    assert_rows(found, "key min(id)", (None, 0 if null_safe else None), (1_500_000, 1_500_000), (3_000_000, None))
+
+
 def test_the_mart_reads_no_product_texts(tables):
     assert not columns_read(mart(tables)) & {"product_name", "product_description"}
 
@@ -92,7 +103,8 @@ def test_a_dimension_merge_reads_only_its_own_columns_and_the_join_ids(tables):
 
 
 def test_an_update_reads_only_the_identity_of_stored_rows(tables, store):
-    stored = changes.stored_months(build_mart(OrderTables.of(tables), store), tables.read(F_ORDER))
+    built = build_mart(OrderTables.of(tables), store)
+    stored = changes.stored_months(built, changes.of_customers(tables.read(F_ORDER)))
     assert columns_read(stored.select(*changes.ROW_IDENTITY)) == set(changes.ROW_IDENTITY)
 
 

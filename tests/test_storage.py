@@ -80,7 +80,8 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark,
         published = draft.publish()
         expected = {key: name for key, name in (expected | changes).items() if name}
         assert_rows(published.read(ITEMS), "id name", *expected.items())
-        assert_rows(published.read(ITEMS, only=spark.range(5)), "id", *((key,) for key in expected if key < 5))
+        first_five = published.read(ITEMS, only=lambda rows: rows.where("id < 5"))
+        assert_rows(first_five, "id", *((key,) for key in expected if key < 5))
         assert len(published.tables[ITEMS.name]["patches"]) <= 3
 
 

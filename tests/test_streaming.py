@@ -1,4 +1,7 @@
-"""The streaming jobs when rows arrive late, repeated or out of order, and when a run breaks off."""
+"""The streaming jobs when rows arrive late, repeated or out of order, and when a run breaks off.
+
+All people and addresses here are made up.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +21,7 @@ from orderloom.sources.tables import open_tables
 from orderloom.statements import statement
 from orderloom.storage.store import Draft, Snapshot, Store
 from orderloom.streaming import monitors, queries, staging
+from orderloom.streaming.feeds import without_nearby_repeats
 from orderloom.streaming.live import LIVE_JOBS, LiveInputs
 from orderloom.warehouse.facts import HELD_BACK_ORDERS
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -52,6 +56,11 @@ def test_staging_drops_a_repeat_from_an_earlier_run_but_not_another_spelling(sto
     assert_rows(published.read(staging.ORDERS_WITHOUT_CUSTOMER), "order_id customer_id", (2, 9), (1, None))
 
 
+def test_a_mass_of_copies_is_reduced_before_the_shuffle(spark):
+    rows = spark.range(0, 9000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS id", "if(id % 6 = 0, '', NULL) AS text")
+    assert rows_of(without_nearby_repeats(rows)) == dict.fromkeys(rows_of(rows), 1) | {(None, ""): 2, (None, None): 2}
+
+
 def test_orders_and_listings_wait_for_each_other_across_runs(store, tmp_path):
     job = LiveJob("stage-src2", store, tmp_path)
     job.land(schemas.SRC2_ORDERS, *numbered(*[{}] * 20)).land(schemas.SRC2_LISTINGS, {"product_id": 2})

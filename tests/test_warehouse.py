@@ -1,4 +1,4 @@
-"""The rules of the dimension and fact merges, and of the load that runs them."""
+"""The rules of the dimension and fact merges, and of the load that runs them. All people here are made up."""
 
 from __future__ import annotations
 
