@@ -14,9 +14,13 @@ from orderloom.storage.store import Draft, Snapshot
 NEVER_LOADED = datetime(1900, 1, 1, tzinfo=timezone.utc)
 
 
+def as_watermark(micros: int | None) -> datetime:
+    """The time for a collected `unix_micros` of the latest load, which is null if there was none."""
+    return NEVER_LOADED if micros is None else from_micros(micros)
+
+
 def current_watermark(published: Snapshot) -> datetime:
-    latest = _entries(published).selectExpr("unix_micros(max(load_dttm))").first()[0]
-    return NEVER_LOADED if latest is None else from_micros(latest)
+    return as_watermark(_entries(published).selectExpr("unix_micros(max(load_dttm))").first()[0])
 
 
 def log_watermark(draft: Draft, watermark: datetime) -> None:

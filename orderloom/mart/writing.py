@@ -1,7 +1,11 @@
-"""Storing customer months: complete ones in the mart, under ids that last, and the others among its rejects."""
+"""Storing customer months: complete ones in the mart, under ids that last, and the others among its rejects.
+
+Totals are observed in the stage that writes. There, unlike before a shuffle, Spark counts each task exactly once.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import total_or_zero
 from orderloom.functions.rows import exprs
 from orderloom.mart import changes
+from orderloom.mart.load_log import as_watermark
 from orderloom.mart.report import REJECTED
 from orderloom.operators.numbering import with_new_ids
 from orderloom.schemas import MART
@@ -33,13 +38,14 @@ def last_mart_id(published: Snapshot) -> int:
     return published.properties.get(_LAST_ID, 0)
 
 
-def write_all_months(draft: Draft, months: DataFrame) -> None:
-    """Replace the mart and its rejects with the rows of `report.customer_months`."""
+def write_all_months(draft: Draft, months: DataFrame) -> datetime:
+    """Replace the mart and its rejects with the rows of `report.customer_months`. Returns their latest load time."""
     months, layout = laid_out(MART, months)
     written = Observation()
-    numbered = with_new_ids(months, "id", F.lit(0)).observe(written, F.expr("coalesce(max(id), 0) AS last_id"))
-    draft.replace(MART, numbered, REJECTED, layout)
+    totals = exprs("coalesce(max(id), 0) AS last_id", "unix_micros(max(latest_load)) AS latest_load")
+    draft.replace(MART, with_new_ids(months, "id", F.lit(0)).observe(written, *totals), REJECTED, layout)
     draft.properties[_LAST_ID] = written.get["last_id"]
+    return as_watermark(written.get["latest_load"])
 
 
 def overwrite_customers(draft: Draft, customers: DataFrame, fresh: DataFrame) -> None:

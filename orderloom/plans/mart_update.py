@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import as_utc, day_literal, from_micros, period_start
 from orderloom.mart import changes
 from orderloom.mart.delta import delta_summary, touched_customers
-from orderloom.mart.load_log import NEVER_LOADED, current_watermark, log_watermark
+from orderloom.mart.load_log import as_watermark, current_watermark, log_watermark
 from orderloom.mart.orders import OrderTables
 from orderloom.mart.report import customer_months
 from orderloom.mart.writing import overwrite_customers, write_all_months, write_differences
@@ -22,8 +22,6 @@ from orderloom.schemas import LOAD_LOG, MART, TOUCHED_CUSTOMERS, Table
 from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import Draft, Snapshot, Store
 
-_LATEST_LOAD = "unix_micros(max(latest_load)) AS latest"
-
 
 @dataclass(frozen=True)
 class MartUpdate:
@@ -48,10 +46,8 @@ def build_mart(tables: OrderTables, store: Store, as_of: datetime | None = None)
     draft = store.draft()
     draft.drop(LOAD_LOG, TOUCHED_CUSTOMERS)
     chosen = tables.as_of(as_of) if as_of else tables
-    loaded = Observation()
-    months = customer_months(chosen.priced(), chosen.customers)
-    write_all_months(draft, months.observe(loaded, F.expr(_LATEST_LOAD)))
-    log_watermark(draft, as_of or _latest_load(loaded))
+    latest_load = write_all_months(draft, customer_months(chosen.priced(), chosen.customers))
+    log_watermark(draft, as_of or latest_load)
     return draft.publish()
 
 
@@ -67,8 +63,9 @@ def prepare_update(tables: OrderTables, store: Store, redo_after: datetime | Non
     since = min(watermark, as_utc(redo_after)) if redo_after else watermark
     found = Observation()
     with scratch_scope(store.spark):
-        draft.replace(TOUCHED_CUSTOMERS, touched_customers(tables, since).observe(found, F.expr(_LATEST_LOAD)))
-        latest = _latest_load(found)
+        in_delta = touched_customers(tables, since).observe(found, F.expr("unix_micros(max(latest_load)) AS latest"))
+        draft.replace(TOUCHED_CUSTOMERS, in_delta)
+        latest = as_watermark(found.get["latest"])
         if latest > since or MART not in draft:
             touched = draft.read(TOUCHED_CUSTOMERS)
             history = tables.of_customers(touched)
@@ -103,8 +100,3 @@ def advance_watermark(tables: OrderTables, store: Store) -> DataFrame:
     if orders:
         log_watermark(draft, from_micros(latest))
     return draft.publish().read(record)
-
-
-def _latest_load(observed: Observation) -> datetime:
-    micros = observed.get.get("latest")
-    return NEVER_LOADED if micros is None else from_micros(micros)

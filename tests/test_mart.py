@@ -99,6 +99,12 @@ def test_the_built_mart_has_its_declared_types_and_comments_and_a_first_watermar
     assert_rows(built.read(LOAD_LOG), "id load_dttm", (1, LATER["load_dttm"]))
 
 
+def test_a_build_that_finds_no_orders_in_large_tables_gives_an_empty_mart(spark, store, as_if_large, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTITION_FROM_BYTES", 0)
+    built = build_mart(warehouse(spark, {"product_id": 9}), store)
+    assert_rows(history.control_totals(built), "mart_rows log_entries watermark", (0, 1, NEVER_LOADED))
+
+
 def test_an_update_completes_old_months_adds_new_ones_and_moves_the_top_craftsman_in_all(spark, store):
     february = {"order_created_date": date(2024, 2, 1)}
     before = build_mart(warehouse(spark, february, {}), store)
