@@ -13,14 +13,14 @@ from orderloom.storage.store import RowFilter, Snapshot
 CHANGE_TYPES = ("inserted", "changed", "removed")
 # The figures whose old and new values the change feed shows.
 FEED_COLUMNS = ("total_spent", "count_order", "top_product_category", "top_craftsman_id")
-# Enough of a stored month to overwrite it: a small part of the mart's bytes.
-ROW_IDENTITY = ("id", *MART_KEY, "null_columns")
+# Enough of a stored month to overwrite it and to keep track of the mart's total: a small part of its bytes.
+ROW_OUTLINE = ("id", *MART_KEY, "null_columns", "total_spent")
 _COMPARED = [*REPORT_COLUMNS, "null_columns"]
 
 
 def of_customers(customers: DataFrame) -> RowFilter:
-    """Keeps the months of these `customer_id` values. The calendar bounds them, so no customer can be hot."""
-    return lambda months: months.join(customers.select("customer_id"), "customer_id", "left_semi")
+    """Keeps the rows with these `customer_id` values. For tables with few rows per customer, such as the mart."""
+    return lambda rows: rows.join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
 def stored_months(published: Snapshot, only: RowFilter | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The customer months that differ: the stored `id`, the `old` and `new` values, and the `change_type`.
 
     A month that moves between the mart and its rejects is removed from one and inserted into the other.
-    A stored month of which only the `ROW_IDENTITY` is given always counts as changed.
+    A stored month of which only the `ROW_OUTLINE` is given always counts as changed.
     """
     key = ["customer_id", "coalesce(report_period, '') AS period", f"{REJECTED.condition} AS rejected"]
     known = listed(column if column in stored.columns else f"NULL AS {column}" for column in _COMPARED)

@@ -14,6 +14,11 @@ from orderloom.operators.skew import is_small, reusable
 from orderloom.schemas import CUSTOMER_DETAILS
 
 
+def delta_orders(tables: OrderTables, watermark: datetime) -> DataFrame:
+    """The delta, in the columns of `OrderTables.joined`."""
+    return _near_delta(tables, watermark).joined().where(f"{READY_TIME} > {instant(watermark)}")
+
+
 def delta_extract(tables: OrderTables, mart: DataFrame, watermark: datetime) -> DataFrame:
     """Each delta order once, with `exist_customer_id` set if the mart has any row for its customer.
 
@@ -40,17 +45,17 @@ def delta_extract(tables: OrderTables, mart: DataFrame, watermark: datetime) ->
     )
 
 
-def touched_customers(tables: OrderTables, watermark: datetime) -> DataFrame:
-    """The customers with an order in the delta. All their months are recomputed, as the top craftsman spans them."""
-    customers = _delta_groups(tables, watermark).groupBy("customer_id")
-    return customers.agg(*exprs("sum(orders) AS delta_orders", f"max({READY_TIME}) AS latest_load"))
+def touched_months(tables: OrderTables, watermark: datetime) -> DataFrame:
+    """The customer months that have an order in the delta."""
+    months = delta_orders(tables, watermark).groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month"))
+    return months.agg(*exprs("count(*) AS delta_orders", f"max({READY_TIME}) AS latest_load"))
 
 
 def delta_summary(tables: OrderTables, watermark: datetime) -> DataFrame:
     """One row: the delta's size, its latest load times and the watermark that follows from them."""
-    return _delta_groups(tables, watermark).selectExpr(
+    return delta_orders(tables, watermark).selectExpr(
         f"{instant(watermark)} AS watermark",
-        "coalesce(sum(orders), 0) AS delta_orders",
+        "count(*) AS delta_orders",
         "max(load_dttm) AS max_order_load",
         "max(customer_load_dttm) AS max_customer_load",
         "max(product_load_dttm) AS max_product_load",
@@ -59,7 +64,7 @@ def delta_summary(tables: OrderTables, watermark: datetime) -> DataFrame:
 
 
 def refresh_scope(tables: OrderTables, watermark: datetime) -> DataFrame:
-    """Per touched customer: why they are in the delta, and how much history has to be recomputed for it."""
+    """Per touched customer: why they are in the delta, and how much history an update has to look at for it."""
     new_order, new_customer, new_product = (f"{loaded} > {instant(watermark)}" for loaded in LOAD_TIMES)
     per_month = exprs(
         "count(*) AS orders",
@@ -73,7 +78,8 @@ def refresh_scope(tables: OrderTables, watermark: datetime) -> DataFrame:
         "count(month) FILTER (WHERE by_either > 0) AS months_by_either",
     )
     months = tables.priced().groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month")).agg(*per_month)
-    customers = months.groupBy("customer_id").agg(*per_customer).join(tables.customer_loads(), "customer_id")
+    customer_loads = tables.customers.selectExpr("customer_id", "load_dttm AS customer_load_dttm")
+    customers = months.groupBy("customer_id").agg(*per_customer).join(customer_loads, "customer_id")
     return customers.where(f"{new_customer} OR by_either > 0").selectExpr(
         "customer_id",
         f"if({new_customer}, orders, by_either) AS delta_orders",
@@ -86,18 +92,6 @@ def refresh_scope(tables: OrderTables, watermark: datetime) -> DataFrame:
     )
 
 
-def _delta_groups(tables: OrderTables, watermark: datetime) -> DataFrame:
-    """The delta as at most two rows per customer, each with its number of `orders` and their latest `LOAD_TIMES`.
-
-    One row holds the orders that are new by themselves or by their product. The other holds the
-    rest, which belong to the delta only if the customer has changed.
-    """
-    is_new = f"greatest(load_dttm, product_load_dttm) > {instant(watermark)} AS is_new"
-    totals = exprs("count(*) AS orders", "max(load_dttm) AS load_dttm", "max(product_load_dttm) AS product_load_dttm")
-    groups = _near_delta(tables, watermark).priced().groupBy(*exprs("customer_id", is_new)).agg(*totals)
-    return groups.join(tables.customer_loads(), "customer_id").where(f"{READY_TIME} > {instant(watermark)}")
-
-
 def _near_delta(tables: OrderTables, watermark: datetime) -> OrderTables:
     """Leave out the facts that cannot be in the delta, where that saves shuffling them all.
 

@@ -10,13 +10,16 @@ from orderloom.mart.changes import change_feed, of_customers
 from orderloom.mart.orders import OrderTables
 from orderloom.mart.report import mart_rows
 from orderloom.mart.writing import last_mart_id
-from orderloom.schemas import LOAD_LOG, MART, TOUCHED_CUSTOMERS
+from orderloom.schemas import LOAD_LOG, MART, TOUCHED_MONTHS
 from orderloom.storage.store import Snapshot, Store, publish_table
 
 
 def update_report(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The mart after one update, with the update's `action` and the new `watermark` on each row."""
-    touched = after.read(TOUCHED_CUSTOMERS).selectExpr("customer_id", "true AS touched")
+    """The mart after one update, with the update's `action` and the new `watermark` on each row.
+
+    All earlier rows of a customer in the delta count as refreshed, also those that proved to be current.
+    """
+    touched = after.read(TOUCHED_MONTHS).selectExpr("customer_id", "true AS touched").distinct()
     action = f"CASE WHEN id > {last_mart_id(before)} THEN 'inserted' WHEN touched THEN 'refreshed' ELSE 'kept' END"
     watermark = after.read_or_empty(LOAD_LOG).selectExpr("max(load_dttm)").scalar()
     rows = after.read(MART).join(touched, "customer_id", "left")
@@ -37,8 +40,8 @@ def publish_change_feed(store: Store, since_version: int | None = None, output:
     after = store.snapshot()
     before = store.snapshot(max(after.version - 1, 0) if since_version is None else since_version)
     only = None
-    if after.version == before.version + 1 and TOUCHED_CUSTOMERS in after:
-        only = of_customers(after.read(TOUCHED_CUSTOMERS))
+    if after.version == before.version + 1 and TOUCHED_MONTHS in after:
+        only = of_customers(after.read(TOUCHED_MONTHS))
     return publish_table("mart_changes", change_feed(before.read_or_empty(MART, only), after.read(MART, only)), output)
 
 

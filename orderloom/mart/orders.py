@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.dates import instant
 from orderloom.operators.joins import JoinType, Lookup, look_up
-from orderloom.operators.skew import reusable
 from orderloom.schemas import D_CUSTOMER, D_PRODUCT, F_ORDER
 from orderloom.sources.tables import Tables, open_tables
 
@@ -18,9 +17,14 @@ LOAD_TIMES = ("load_dttm", "customer_load_dttm", "product_load_dttm")
 READY_TIME = f"greatest({', '.join(LOAD_TIMES)})"
 
 
+def product_lookup(products: DataFrame, how: JoinType = "inner") -> Lookup:
+    columns = products.selectExpr("product_id", "product_type", "product_price", "load_dttm AS product_load_dttm")
+    return Lookup(columns, ["product_id"], how)
+
+
 def with_products(facts: DataFrame, products: DataFrame, how: JoinType = "inner") -> DataFrame:
     """Add each fact's product type and price."""
-    return look_up(facts, _product_lookup(products, how), spread_by=["order_id"])
+    return look_up(facts, product_lookup(products, how), spread_by=["order_id"])
 
 
 def dated_orders(facts: DataFrame, products: DataFrame, how: JoinType = "inner") -> DataFrame:
@@ -29,12 +33,6 @@ def dated_orders(facts: DataFrame, products: DataFrame, how: JoinType = "inner")
     return orders.drop("load_dttm", "product_load_dttm")
 
 
-def orders_of(orders: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The orders of some customers, ready to be read several times."""
-    ids = Lookup(chosen.select("customer_id"), ["customer_id"], "left_semi")
-    return reusable(look_up(orders, ids, spread_by=["order_id"]))
-
-
 @dataclass(frozen=True)
 class OrderTables:
     """The three warehouse tables behind the mart, or a part of them."""
@@ -52,28 +50,15 @@ class OrderTables:
         loaded = f"load_dttm <= {instant(moment)}"
         return OrderTables(self.facts.where(loaded), self.customers.where(loaded), self.products.where(loaded))
 
-    def of_customers(self, chosen: DataFrame) -> OrderTables:
-        """The whole history of some customers, given as a stored table with one row per `customer_id`."""
-        customers = self.customers.join(chosen.select("customer_id"), "customer_id", "left_semi")
-        return replace(self, facts=orders_of(self.facts, chosen), customers=customers)
-
     def priced(self) -> DataFrame:
         """The facts that have a product, with its type and price. Their customer has yet to be found."""
         return with_products(self.facts, self.products)
 
-    def customer_loads(self) -> DataFrame:
-        return self.customers.selectExpr("customer_id", "load_dttm AS customer_load_dttm")
-
     def joined(self) -> DataFrame:
         """One row per order, with its customer's columns, its product's type and price, and all `LOAD_TIMES`."""
         customers = Lookup(self.customers.withColumnRenamed("load_dttm", "customer_load_dttm"), ["customer_id"])
-        return look_up(self.facts, _product_lookup(self.products, "inner"), customers, spread_by=["order_id"])
+        return look_up(self.facts, product_lookup(self.products), customers, spread_by=["order_id"])
 
 
 def order_tables(spark: SparkSession, folder: str) -> OrderTables:
     return OrderTables.of(open_tables(spark, folder))
-
-
-def _product_lookup(products: DataFrame, how: JoinType) -> Lookup:
-    columns = products.selectExpr("product_id", "product_type", "product_price", "load_dttm AS product_load_dttm")
-    return Lookup(columns, ["product_id"], how)

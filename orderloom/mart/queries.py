@@ -14,7 +14,7 @@ from orderloom.storage.store import publish_table
 
 
 def mart_refresh_scope(spark: SparkSession, folder: str, watermark: datetime = WATERMARK) -> DataFrame:
-    """The customers that an update from the watermark would recompute, with the cause and the history involved.
+    """The customers whom an update from the watermark would refresh, with the cause and the history involved.
 
     Delta orders are counted by whether the order, the customer or the product is new. Run it to see what an update
     will cost, or why one was slow.

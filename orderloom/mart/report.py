@@ -28,11 +28,11 @@ REJECTED = Aside(MART_REJECTS, "null_columns <> ''")
 TOP_CATEGORY = "mode(product_type, true)"
 
 
-def customer_months(orders: DataFrame, customers: DataFrame, orders_in_months: str = "true") -> DataFrame:
+def customer_months(orders: DataFrame, customers: DataFrame, favourites: DataFrame | None = None) -> DataFrame:
     """One row per customer and month with an order: `REPORT_COLUMNS`, `null_columns` and `latest_load`.
 
-    `orders` are facts `with_products`. `orders_in_months` is a condition on `order_created_date` that
-    chooses whole months. The top craftsman comes from a customer's entire history all the same.
+    `orders` are facts `with_products`. If they cover only some of a customer's months, also pass
+    the `favourite_craftsmen` of the whole history.
 
     Orders are aggregated before they meet their customer. A busy customer is thus reduced in the
     tasks that read their orders, and the customer's long text columns are shuffled only once.
@@ -47,13 +47,10 @@ def customer_months(orders: DataFrame, customers: DataFrame, orders_in_months: s
         "count(product_type) AS typed_orders",
         "max(greatest(load_dttm, product_load_dttm)) AS orders_loaded",
     )
-    months = orders.where(orders_in_months).groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month")).agg(*figures)
-    favourites = leader(craftsman_counts(orders), ["customer_id"], "craftsman_id", "order_count")
-    derived = {
-        "platform_earnings": platform_earnings("total_spent", AMOUNT),
-        "top_craftsman_id": "craftsman_id",
-        "report_period": period_of("month"),
-    }
+    months = orders.groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month")).agg(*figures)
+    if favourites is None:
+        favourites = favourite_craftsmen(orders)
+    derived = {"platform_earnings": platform_earnings("total_spent", AMOUNT), "report_period": period_of("month")}
     # Every customer has a favourite. As an outer join, it drops out of plans that don't use the column.
     described = months.join(favourites, "customer_id", "left").join(customers, "customer_id")
     return described.selectExpr(
@@ -63,6 +60,12 @@ def customer_months(orders: DataFrame, customers: DataFrame, orders_in_months: s
     )
 
 
+def favourite_craftsmen(orders: DataFrame) -> DataFrame:
+    """Each customer's `top_craftsman_id`: the one with most of their orders, the smallest on ties."""
+    leaders = leader(craftsman_counts(orders), ["customer_id"], "craftsman_id", "order_count")
+    return leaders.selectExpr("customer_id", "craftsman_id AS top_craftsman_id")
+
+
 def mart_rows(tables: OrderTables) -> DataFrame:
     """The rows that a freshly built mart would hold, without ids."""
     months = customer_months(tables.priced(), tables.customers)

@@ -48,12 +48,6 @@ def write_all_months(draft: Draft, months: DataFrame) -> datetime:
     return as_watermark(written.get["latest_load"])
 
 
-def overwrite_customers(draft: Draft, customers: DataFrame, fresh: DataFrame) -> None:
-    """Put the `fresh` months of some customers in place of their stored ones, without reading the old figures."""
-    stored = changes.stored_months(draft, changes.of_customers(customers))
-    write_differences(draft, stored.select(*changes.ROW_IDENTITY), fresh)
-
-
 def write_differences(draft: Draft, stored: DataFrame, fresh: DataFrame) -> RowChanges:
     """Make the `stored` part of the mart equal `fresh`. Rows that stay keep their id."""
     last_id = last_mart_id(draft)

@@ -12,14 +12,13 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from orderloom.functions.dates import from_micros, instant, utc_date
+from orderloom.functions.dates import ORDER_MONTH, from_micros, instant, utc_date
 from orderloom.functions.money import total_or_zero
 from orderloom.functions.rows import exprs
-from orderloom.mart.changes import of_customers, stored_months
 from orderloom.mart.load_log import current_watermark, log_watermark
-from orderloom.mart.orders import READY_TIME, OrderTables, orders_of
-from orderloom.mart.report import customer_months
-from orderloom.mart.writing import RowChanges, write_differences
+from orderloom.mart.orders import READY_TIME, OrderTables
+from orderloom.mart.refresh import refresh_months
+from orderloom.mart.writing import RowChanges
 from orderloom.schemas import (
     BIGINT,
     CUSTOMER_DETAILS,
@@ -28,7 +27,7 @@ from orderloom.schemas import (
     MART,
     TEXT,
     TOTAL,
-    TOUCHED_CUSTOMERS,
+    TOUCHED_MONTHS,
     declare,
     required,
 )
@@ -42,7 +41,7 @@ BATCHES = declare(
     required("delta_orders", BIGINT),
     required("touched_customers", BIGINT),
     required("inserted_rows", BIGINT),
-    required("changed_rows", BIGINT),
+    required("changed_rows", BIGINT, "Stored rows with an order in the batch or a new top craftsman"),
     required("mart_rows", BIGINT, "Size of the mart after the batch"),
     required("total_spent", TOTAL, "All spending in the mart after the batch"),
     required("watermark", INSTANT),
@@ -60,8 +59,8 @@ def catch_up(tables: OrderTables, store: Store) -> DataFrame:
         touched = materialize(_touched_by_batch(orders.where(is_pending)))
         for batch in _batches(touched):
             watermark = from_micros(batch.watermark)
-            customers = touched.where(f"batch = '{batch.batch}'").select("customer_id")
-            written = _apply_batch(store, orders, tables.customers, customers, watermark)
+            months = touched.where(f"batch = '{batch.batch}'")
+            written = _apply_batch(store, orders, tables.customers, months, watermark)
             mart_rows += written.inserted_rows - written.removed_rows
             spent += written.spent_change
             totals = {"mart_rows": mart_rows, "total_spent": spent, "watermark": watermark}
@@ -75,14 +74,17 @@ def catch_up(tables: OrderTables, store: Store) -> DataFrame:
 
 def _touched_by_batch(pending: DataFrame) -> DataFrame:
     day = utc_date(READY_TIME)
-    groups = pending.groupBy(*exprs(f"concat(year({day}), '-Q', quarter({day})) AS batch", "customer_id"))
+    batch = f"concat(year({day}), '-Q', quarter({day})) AS batch"
+    groups = pending.groupBy(*exprs(batch, "customer_id", f"{ORDER_MONTH} AS month"))
     return groups.agg(*exprs("count(*) AS orders", f"max({READY_TIME}) AS latest_load"))
 
 
 def _batches(touched: DataFrame) -> list[Row]:
     """The quarters to apply, earliest first: four rows a year."""
     totals = exprs(
-        "sum(orders) AS delta_orders", "count(*) AS touched_customers", "unix_micros(max(latest_load)) AS watermark"
+        "sum(orders) AS delta_orders",
+        "count(DISTINCT customer_id) AS touched_customers",
+        "unix_micros(max(latest_load)) AS watermark",
     )
     return sorted(touched.groupBy("batch").agg(*totals).collect(), key=lambda batch: batch.watermark)
 
@@ -90,13 +92,12 @@ def _batches(touched: DataFrame) -> list[Row]:
 def _apply_batch(
     store: Store, orders: DataFrame, customers: DataFrame, touched: DataFrame, watermark: datetime
 ) -> RowChanges:
-    """Recompute the touched customers from their orders that are ready by the watermark, and publish them with it."""
+    """Recompute the touched months from the orders that are ready by the watermark, and publish them with it."""
     draft = store.draft()
-    draft.drop(TOUCHED_CUSTOMERS)
+    draft.drop(TOUCHED_MONTHS)
+    ready = orders.where(f"{READY_TIME} <= {instant(watermark)}")
     with scratch_scope(store.spark):
-        history = orders_of(orders.where(f"{READY_TIME} <= {instant(watermark)}"), touched)
-        fresh = customer_months(history, customers.join(touched, "customer_id", "left_semi"))
-        write_rows = partial(write_differences, draft, stored_months(draft, of_customers(touched)), fresh)
+        write_rows = partial(refresh_months, draft, touched, ready, customers)
         written, _ = run_together(store.spark, [write_rows, partial(log_watermark, draft, watermark)])
     draft.publish()
     return written

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import as_utc, day_literal, from_micros, period_start
 from orderloom.mart import changes
-from orderloom.mart.delta import delta_summary, touched_customers
+from orderloom.mart.delta import delta_summary, touched_months
 from orderloom.mart.load_log import as_watermark, current_watermark, log_watermark
 from orderloom.mart.orders import OrderTables
-from orderloom.mart.report import customer_months
-from orderloom.mart.writing import overwrite_customers, write_all_months, write_differences
-from orderloom.schemas import LOAD_LOG, MART, TOUCHED_CUSTOMERS, Table
+from orderloom.mart.refresh import refresh_months
+from orderloom.mart.report import customer_months, favourite_craftsmen
+from orderloom.mart.writing import write_all_months, write_differences
+from orderloom.schemas import LOAD_LOG, MART, TOUCHED_MONTHS, Table
 from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import Draft, Snapshot, Store
 
@@ -44,7 +45,7 @@ class MartUpdate:
 def build_mart(tables: OrderTables, store: Store, as_of: datetime | None = None) -> Snapshot:
     """Replace the mart and start a new load log, from all orders or from those ready at `as_of`."""
     draft = store.draft()
-    draft.drop(LOAD_LOG, TOUCHED_CUSTOMERS)
+    draft.drop(LOAD_LOG, TOUCHED_MONTHS)
     chosen = tables.as_of(as_of) if as_of else tables
     latest_load = write_all_months(draft, customer_months(chosen.priced(), chosen.customers))
     log_watermark(draft, as_of or latest_load)
@@ -57,19 +58,17 @@ def update_mart(tables: OrderTables, store: Store, redo_after: datetime | None =
 
 
 def prepare_update(tables: OrderTables, store: Store, redo_after: datetime | None = None) -> MartUpdate:
-    """Find the delta, recompute its customers from their whole history, and write their rows."""
+    """Find the delta, recompute the months that it affects, and write their rows."""
     draft = store.draft()
     watermark = current_watermark(draft)
     since = min(watermark, as_utc(redo_after)) if redo_after else watermark
     found = Observation()
     with scratch_scope(store.spark):
-        in_delta = touched_customers(tables, since).observe(found, F.expr("unix_micros(max(latest_load)) AS latest"))
-        draft.replace(TOUCHED_CUSTOMERS, in_delta)
+        in_delta = touched_months(tables, since).observe(found, F.expr("unix_micros(max(latest_load)) AS latest"))
+        draft.replace(TOUCHED_MONTHS, in_delta)
         latest = as_watermark(found.get["latest"])
         if latest > since or MART not in draft:
-            touched = draft.read(TOUCHED_CUSTOMERS)
-            history = tables.of_customers(touched)
-            overwrite_customers(draft, touched, customer_months(history.priced(), history.customers))
+            refresh_months(draft, draft.read(TOUCHED_MONTHS), tables.facts, tables.customers, tables.products)
     return MartUpdate(draft, latest if latest > watermark else None)
 
 
@@ -79,10 +78,12 @@ def backfill_months(tables: OrderTables, store: Store, first_period: str, last_p
     if last < first:
         raise ValueError(f"The range of months ends in {last_period}, before it starts in {first_period}.")
     draft = store.draft()
-    draft.drop(TOUCHED_CUSTOMERS)
+    draft.drop(TOUCHED_MONTHS)
     stored = changes.stored_months(draft).where(f"report_period BETWEEN '{first:%Y-%m}' AND '{last:%Y-%m}'")
     in_months = f"order_created_date BETWEEN {day_literal(first)} AND last_day({day_literal(last)})"
-    write_differences(draft, stored, customer_months(tables.priced(), tables.customers, in_months))
+    orders = tables.priced()
+    fresh = customer_months(orders.where(in_months), tables.customers, favourite_craftsmen(orders))
+    write_differences(draft, stored, fresh)
     return draft.publish()
 
 

@@ -174,10 +174,11 @@ PRICED_ORDERS = declare(
     optional("product_price", PRICE),
     required("product_load_dttm", INSTANT),
 )
-# The customers of the latest update. A job that changes the mart in another way leaves this table out.
-TOUCHED_CUSTOMERS = declare(
-    "mart_touched_customers",
+# The months in the latest update's delta. A job that changes the mart in another way leaves this table out.
+TOUCHED_MONTHS = declare(
+    "mart_touched_months",
     required("customer_id", BIGINT),
+    optional("month", DATE, "First day of the month; empty for undated orders"),
     required("delta_orders", BIGINT),
     required("latest_load", INSTANT),
 )

@@ -11,13 +11,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from orderloom.mart.orders import orders_of, with_products
-from orderloom.mart.report import customer_months
-from orderloom.mart.writing import overwrite_customers
+from orderloom.functions.dates import ORDER_MONTH
+from orderloom.mart.orders import with_products
+from orderloom.mart.refresh import refresh_months
 from orderloom.operators.joins import Lookup, look_up
 from orderloom.operators.numbering import largest_id
 from orderloom.operators.skew import reusable
-from orderloom.schemas import F_ORDER, INCOMING_FACTS, PRICED_ORDERS, TOUCHED_CUSTOMERS
+from orderloom.schemas import F_ORDER, INCOMING_FACTS, PRICED_ORDERS, TOUCHED_MONTHS
 from orderloom.sources.tables import Tables
 from orderloom.storage.scratch import materialize
 from orderloom.storage.store import Draft
@@ -80,10 +80,8 @@ def refresh_mart(facts: DataFrame, customers: DataFrame, products: DataFrame) ->
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append(PRICED_ORDERS, with_products(batch, products))
-        touched = reusable(arrived.select("customer_id").distinct())
-        history = orders_of(draft.read(PRICED_ORDERS), touched)
-        fresh = customer_months(history, customers.join(touched, "customer_id", "left_semi"))
-        overwrite_customers(draft, touched, fresh)
-        draft.drop(TOUCHED_CUSTOMERS)
+        touched = reusable(arrived.selectExpr("customer_id", f"{ORDER_MONTH} AS month").distinct())
+        refresh_months(draft, touched, draft.read(PRICED_ORDERS), customers)
+        draft.drop(TOUCHED_MONTHS)
 
     return StreamJob("refresh_mart", facts, refresh)

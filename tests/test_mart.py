@@ -125,6 +125,14 @@ def test_an_update_completes_old_months_adds_new_ones_and_moves_the_top_craftsma
     )
 
 
+def test_an_update_writes_only_the_touched_months_while_the_top_craftsman_stays(spark, store):
+    undated = {"order_created_date": None}
+    build_mart(warehouse(spark, {}, APRIL, undated), store)
+    after = update_mart(warehouse(spark, {}, APRIL, undated, LATER | APRIL, LATER | undated), store)
+    assert_rows(after.read_with_replaced(MART), "report_period", ("2024-03",), ("2024-04",), ("2024-04",))
+    assert_rows(after.read(MART_REJECTS), "report_period count_order", (None, 2))
+
+
 def test_a_month_leaves_the_mart_while_it_lacks_a_value_and_returns_under_a_new_id(spark, store):
     (first_id,) = ids_of(build_mart(warehouse(spark, {}), store)).values()
     without = update_mart(warehouse(spark, {}, customers=[LATER | {"customer_address": None}]), store)

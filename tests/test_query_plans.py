@@ -62,11 +62,11 @@ def mart(tables):
     return report.mart_rows(OrderTables.of(tables))
 
 
-def touched_customers(tables):
-    return delta.touched_customers(OrderTables.of(tables), WATERMARK)
+def touched_months(tables):
+    return delta.touched_months(OrderTables.of(tables), WATERMARK)
 
 
-@pytest.mark.parametrize("step", [staged_rows, merged_products, merged_facts, mart, touched_customers])
+@pytest.mark.parametrize("step", [staged_rows, merged_products, merged_facts, mart, touched_months])
 def test_no_table_goes_through_one_task_a_broadcast_or_python(as_if_large, tables, step):
     plan = plan_of(step(tables))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
@@ -102,10 +102,10 @@ def test_a_dimension_merge_reads_only_its_own_columns_and_the_join_ids(tables):
     assert read == {*CUSTOMER.staged_columns, "craftsman_id", "product_id", "customer_id"}
 
 
-def test_an_update_reads_only_the_identity_of_stored_rows(tables, store):
+def test_an_update_reads_only_the_outline_of_stored_rows(tables, store):
     built = build_mart(OrderTables.of(tables), store)
     stored = changes.stored_months(built, changes.of_customers(tables.read(F_ORDER)))
-    assert columns_read(stored.select(*changes.ROW_IDENTITY)) == set(changes.ROW_IDENTITY)
+    assert columns_read(stored.select(*changes.ROW_OUTLINE)) == set(changes.ROW_OUTLINE)
 
 
 def test_the_search_for_missing_values_is_a_filtered_scan(tables):
