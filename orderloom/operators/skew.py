@@ -9,7 +9,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.functions.rows import listed
 from orderloom.session import shuffle_partitions
@@ -17,7 +16,7 @@ from orderloom.storage.scratch import materialize
 
 # A probe counts this share of the rows, or less of a table so large that less will do.
 PROBE_FRACTION = 0.01
-PROBE_BYTES_PER_PARTITION = 2**20
+PROBE_BYTES_PER_PARTITION = 2**17
 # Spark takes a table without statistics, such as one in a database, to be of boundless size.
 SMALLEST_PROBE_FRACTION = 0.0001
 # Fewer hits than this in the probe are noise.
@@ -26,6 +25,9 @@ MIN_PROBE_HITS = 10
 HOT_KEYS_PER_PARTITION = 2
 # Shards are hashed to partitions, so several meet in one. They have to be small for that to even out.
 SHARDS_PER_PARTITION = 32
+# With this many counters a sketch is off by at most a sixth of what makes a key hot. Spark limits their total.
+_COUNTERS_PER_HOT_KEY = 16
+_LARGEST_SKETCH = 1_000_000
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -52,24 +54,19 @@ def key_hash(key: Sequence[str]) -> str:
 def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
     """For each key: the `key_hash` of each hot value, with the number of shards that it needs.
 
-    One probe of the key columns serves all keys. Only values that fill half a partition are collected,
-    so the answer has at most two entries per shuffle partition and key, whatever the size of the data.
+    One probe of the key columns serves all keys. It keeps a frequent-items sketch for each, so the
+    answer has at most two entries per shuffle partition and key, whatever the size of the data.
     """
     partitions = shuffle_partitions(rows.sparkSession)
+    most = min(HOT_KEYS_PER_PARTITION * partitions, _LARGEST_SKETCH // _COUNTERS_PER_HOT_KEY)
     fraction = min(PROBE_FRACTION, PROBE_BYTES_PER_PARTITION * partitions / max(input_bytes(rows), 1))
-    hits = (
-        rows.sample(max(fraction, SMALLEST_PROBE_FRACTION), seed=1)
-        .selectExpr(f"posexplode(array({listed(map(key_hash, keys))})) AS (key, hash)")
-        .groupBy("key", "hash")
-        .agg(F.expr("count(*) AS hits"))
-    )
-    hits_per_partition = hits.selectExpr(f"sum(hits) / {len(keys) * partitions}").scalar()
-    hot = (
-        hits.where(f"hits >= {MIN_PROBE_HITS}")
-        .withColumn("partitions_filled", F.col("hits") / hits_per_partition)
-        .where(f"partitions_filled * {HOT_KEYS_PER_PARTITION} >= 1")
-    )
-    found: list[dict[int, int]] = [{} for _ in keys]
-    for value in hot.collect():
-        found[value.key][value.hash] = math.ceil(value.partitions_filled * SHARDS_PER_PARTITION)
-    return found
+    probe = rows.sample(max(fraction, SMALLEST_PROBE_FRACTION), seed=1)
+    sketches = (f"approx_top_k({key_hash(key)}, {most}, {most * _COUNTERS_PER_HOT_KEY})" for key in keys)
+    probed, *commonest = probe.selectExpr("count(*)", *sketches).first()
+
+    per_partition = probed / partitions
+    hot_from = max(MIN_PROBE_HITS, per_partition / HOT_KEYS_PER_PARTITION)
+    return [
+        {value: math.ceil(hits / per_partition * SHARDS_PER_PARTITION) for value, hits in counts if hits >= hot_from}
+        for counts in commonest
+    ]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderloom.functions.rows import exprs, named, names_where, row_fingerprint
+from orderloom.functions.rows import exprs, names_where
 from orderloom.functions.status import CLEAN_STATUS
-from orderloom.operators.skew import reusable
+from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.skew import key_hash
+from orderloom.schemas import STAGING
 from orderloom.sources.staging import IS_REJECTED, SOURCES, narrowed
+from orderloom.storage.scratch import materialize
 from orderloom.warehouse.entities import ENTITY_KEY, variants
 from orderloom.warehouse.facts import NATURAL_FACT_KEY
 
@@ -46,14 +48,15 @@ def dimension_conflicts(staged: DataFrame) -> DataFrame:
 def fact_conflicts(delivered: DataFrame) -> DataFrame:
     """Merge keys that several staged orders share, with the number of ids and of states among them.
 
-    Two distinct counts double the rows, so they are taken by a fingerprint of the long key.
+    Several distinct counts multiply the rows that they shuffle. Keys that stand on one row only,
+    which is most of them, are therefore ruled out first by their hashes alone.
     """
-    order = ["order_id", "order_completion_date", "order_status"]
-    staged = reusable(narrowed(delivered.where(f"NOT {IS_REJECTED}"), [*NATURAL_FACT_KEY, *order]).distinct())
-    key = row_fingerprint(NATURAL_FACT_KEY, "key")
-    shared = staged.groupBy(*NATURAL_FACT_KEY).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
-    variety = staged.groupBy(*exprs(*named(key))).agg(
-        F.expr("count(DISTINCT order_id) AS order_id_count"),
-        F.expr(f"count(DISTINCT struct(order_completion_date, {CLEAN_STATUS})) AS state_count"),
+    orders = delivered.where(f"NOT {IS_REJECTED}").selectExpr(*STAGING.columns, f"{key_hash(NATURAL_FACT_KEY)} AS hash")
+    repeated = materialize(orders.groupBy("hash").count().where("count > 1").select("hash"))
+    staged = look_up(orders, Lookup(repeated, ["hash"], "left_semi"), spread_by=["order_id"]).distinct()
+    figures = exprs(
+        "count(*) AS row_count",
+        "count(DISTINCT order_id) AS order_id_count",
+        f"count(DISTINCT struct(order_completion_date, {CLEAN_STATUS})) AS state_count",
     )
-    return shared.selectExpr("*", *named(key)).join(variety, list(key)).drop(*key)
+    return staged.groupBy(*NATURAL_FACT_KEY).agg(*figures).where("row_count > 1")
