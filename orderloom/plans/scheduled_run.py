@@ -5,16 +5,20 @@ from __future__ import annotations
 from datetime import datetime
 
 from orderloom.mart.orders import OrderTables
-from orderloom.plans.mart_update import update_mart
+from orderloom.plans.mart_update import build_mart, update_mart
 from orderloom.plans.warehouse_load import WarehouseLoad
+from orderloom.schemas import MART
 from orderloom.storage.store import Snapshot, Store
 
 
 def load_and_update(load: WarehouseLoad, mart: Store) -> Snapshot:
-    """Publish the warehouse, then update the mart from that very version, and return the mart's.
+    """Publish the warehouse, then build or update the mart from that very version, and return the mart's.
 
     It is safe to run again after a failure at any point: the load resumes or finds nothing to
     change, and the mart's watermark has moved only if its rows were published with it. What the load
     stamps always reaches the mart, also when a past batch time is run again on corrected exports.
     """
-    return update_mart(OrderTables.of(load.run()), mart, redo_after=load.batch_time - datetime.resolution)
+    tables = OrderTables.of(load.run())
+    if MART not in mart.snapshot():
+        return build_mart(tables, mart)
+    return update_mart(tables, mart, redo_after=load.batch_time - datetime.resolution)
