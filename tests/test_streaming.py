@@ -39,7 +39,9 @@ class LiveJob:
     def land(self, table: Table, *rows: dict) -> LiveJob:
         folder = self.landing / table.name
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, list(rows)), folder / f"{next(self.file_numbers)}.parquet")
+        # A running job must not see a file before it is whole.
+        pq.write_table(arrow_table(table, list(rows)), folder / "_writing")
+        (folder / "_writing").rename(folder / f"{next(self.file_numbers)}.parquet")
         return self
 
     def run(self, other_shards: int = 1) -> Snapshot:
@@ -88,6 +90,25 @@ def test_a_late_order_does_not_bring_back_an_old_address(store, tmp_path):
     assert rows_of(second.read(D_CUSTOMER), *identity) == rows_of(first.read(D_CUSTOMER), *identity)
 
 
+def test_a_streamed_product_without_a_description_is_inserted_once_and_then_updated(store, tmp_path):
+    job = LiveJob("merge-product", store, tmp_path)
+    for month, kind in enumerate(["glass", "toys", "soap"], 1):
+        order = {"product_description": None, "product_type": kind, "order_created_date": date(2024, month, 1)}
+        assert_rows(job.land(schemas.SRC1_ORDERS, order).run().read(schemas.D_PRODUCT), "product_type", (kind,))
+
+
+def test_a_job_with_an_interval_keeps_taking_what_lands(store, tmp_path):
+    job = LiveJob("count-statuses", store, tmp_path).land(F_ORDER, {})
+    running = LIVE_JOBS[job.name](LiveInputs(str(job.landing), job.tables), store).start(store, "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        job.land(F_ORDER, {"order_id": 2})
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(store.snapshot().read(monitors.DAILY_STATUS_COUNTS), "count_order", (2,))
+
+
 def test_an_order_that_arrives_out_of_turn_pairs_its_key_anew(store, tmp_path):
     warehouse = {"d_craftsman": [{}], "d_product": [{}], "d_customer": [{}], "f_order": [{"order_status": "created"}]}
     job = LiveJob("merge-facts", store, tmp_path, **warehouse)
