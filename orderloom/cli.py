@@ -16,14 +16,14 @@ from orderloom.mart.orders import order_tables
 from orderloom.plans import mart_update
 from orderloom.plans.mart_catch_up import catch_up
 from orderloom.plans.scheduled_run import load_and_update
-from orderloom.plans.warehouse_load import WarehouseLoad, load_summary
+from orderloom.plans.warehouse_load import WAREHOUSE_TABLES, WarehouseLoad, load_summary
 from orderloom.quality.queries import new_source_audit
 from orderloom.quality.source_checks import AUDIT_CHECKS
 from orderloom.registry import PACKAGES, all_queries, queries_of
 from orderloom.session import build_session
 from orderloom.sources.delimited import ingest_files
 from orderloom.sources.staging import SOURCE_TABLES
-from orderloom.sources.tables import SchemaMismatchError, open_tables
+from orderloom.sources.tables import SchemaMismatchError, check_types, open_tables
 from orderloom.storage import upkeep
 from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import ConcurrentPublishError, MissingTableError, Store, publish_table
@@ -259,11 +259,15 @@ def _query_overview() -> str:
 
 
 def _warehouse_load(spark: SparkSession, arguments: Arguments) -> WarehouseLoad:
+    initial = None
+    if arguments.initial:
+        initial = open_tables(spark, arguments.initial)
+        check_types(initial, WAREHOUSE_TABLES)
     return WarehouseLoad(
         open_tables(spark, arguments.sources),
         Store(spark, arguments.warehouse),
         arguments.batch_time,
-        initial=open_tables(spark, arguments.initial) if arguments.initial else None,
+        initial=initial,
         consecutive_ids=arguments.consecutive_ids,
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.cli import main
@@ -65,6 +66,18 @@ def test_a_change_without_a_load_time_fails_verification_until_its_month_is_back
     assert orderloom("verify-mart --warehouse @edited --mart @mart --output @drift") == 0
 
 
+def test_an_existing_warehouse_is_taken_over_only_with_all_its_columns(orderloom, published, tmp_path):
+    write_tables(tmp_path / "old", **WAREHOUSE)
+    load = "load --sources @old --initial @old --batch-time 2025-01-01 --warehouse"
+    assert orderloom(f"{load} @dwh") == 0
+    assert_rows(published("dwh", "f_order"), "order_id action", (1, "kept"))
+
+    customers = tmp_path / "old" / "d_customer.parquet"
+    pq.write_table(pq.read_table(customers).drop_columns(["customer_email"]), customers)
+    assert orderloom(f"{load} @refused") == 1
+    assert not (tmp_path / "refused").exists()
+
+
 def test_an_audit_fails_only_on_the_chosen_findings(orderloom, published, tmp_path):
     write_tables(tmp_path / "export", ext_products_orders=[{}, {}], ext_customers=[{}])
     assert orderloom("audit --sources @export --output @audit --fail-on unknown_customers") == 0
