@@ -43,10 +43,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path that goes with the innermost open `scratch_scope`, if there is one."""
+    scope = _open_scope.get()
+    return f"{scope}/{files.unique_name()}" if scope else new_folder(spark, "scratch")
+
+
+def materialize(frame: DataFrame, folder: str | None = None, **parquet_options: str) -> DataFrame:
     """Compute a frame once and read it back: its lineage is cut and its real size is known."""
     spark = frame.sparkSession
-    scope = _open_scope.get()
-    folder = f"{scope}/{files.unique_name()}" if scope else new_folder(spark, "scratch")
-    frame.write.parquet(folder)
+    folder = folder or scratch_folder(spark)
+    frame.write.options(**parquet_options).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
