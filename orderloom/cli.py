@@ -15,16 +15,19 @@ from orderloom.mart import history
 from orderloom.mart.orders import order_tables
 from orderloom.plans import mart_update
 from orderloom.plans.mart_catch_up import catch_up
+from orderloom.plans.mart_takeover import take_over_mart
 from orderloom.plans.scheduled_run import load_and_update
 from orderloom.plans.warehouse_load import WAREHOUSE_TABLES, WarehouseLoad, load_summary
 from orderloom.quality.queries import new_source_audit
 from orderloom.quality.source_checks import AUDIT_CHECKS
 from orderloom.registry import PACKAGES, all_queries, queries_of
+from orderloom.schemas import LEGACY_LOG, LEGACY_MART
 from orderloom.session import build_session
 from orderloom.sources.delimited import ingest_files
 from orderloom.sources.staging import SOURCE_TABLES
 from orderloom.sources.tables import SchemaMismatchError, check_types, open_tables
 from orderloom.storage import upkeep
+from orderloom.storage.catalog import NameInUseError
 from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import ConcurrentPublishError, MissingTableError, Store, publish_table
 from orderloom.streaming.live import LIVE_JOBS, LiveInputs
@@ -46,6 +49,12 @@ def utc_time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def table_name(text: str) -> tuple[str, str]:
+    table, name = text.split("=")
+    return table, name
+
+
+_NAMES = {"nargs": "+", "type": table_name, "metavar": "TABLE=SCHEMA.NAME"}
 # The parameters that some of the ready-made queries take, and how each is read.
 _QUERY_PARAMETERS = {
     "batch_time": utc_time,
@@ -78,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
-    except (CommandError, ConcurrentPublishError, MissingTableError, SchemaMismatchError) as problem:
+    except (CommandError, ConcurrentPublishError, MissingTableError, NameInUseError, SchemaMismatchError) as problem:
         log.error("%s", problem)
         return 1
     return 0
@@ -100,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
         add("load", _load, "sources", "warehouse", "batch-time"),
     ):
         options.add_argument("--initial", help="existing warehouse tables for the first load to start from")
-        options.add_argument("--consecutive-ids", action="store_true", help="number new dimension rows without gaps")
+        options.add_argument("--names", **_NAMES, default=[], help="catalog names to read by and to publish under")
 
     options = add("audit", _audit, "sources", "output")
     options.add_argument("--fail-on", nargs="+", default=[], choices=AUDIT_CHECKS, metavar="CHECK", help="%(choices)s")
@@ -110,6 +119,9 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add("build-mart", _build_mart, "warehouse", "mart")
     options.add_argument("--as-of", type=utc_time, help="leave out what was loaded after this time")
+    options = add("take-over-mart", _take_over_mart, "warehouse", "mart")
+    options.add_argument("--old", required=True, help="where legacy_mart and legacy_mart_log are")
+    options.add_argument("--names", **_NAMES, default=[], help="their names, if they are in a catalog")
     add("update-mart", _update_mart, "warehouse", "mart")
     add("catch-up-mart", _catch_up_mart, "warehouse", "mart")
     options = add("backfill-mart", _backfill_mart, "warehouse", "mart")
@@ -123,7 +135,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--landing", required=True, help="folder with one subfolder of arriving files per table")
     options.add_argument("--every", help='keep running, with batches this far apart, such as "1 minute"')
     options.add_argument("--files-per-batch", type=int, default=LiveInputs.files_per_batch)
-    options.add_argument("--shards", type=int, default=1, help="stage-src2: least number of state keys per listing")
 
     options = commands.add_parser("list", help="List the ready-made queries, or describe one of them.")
     options.set_defaults(command=None)
@@ -135,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(f"--{name.replace('_', '-')}", type=read, help="for queries that take it")
 
     add("tables", _tables, "store")
+    add("register", _register, "store").add_argument("names", **_NAMES)
     add("sql", _sql, "store").add_argument("statement")
     add("compact", _compact, "store")
     add("expired", _expired, "store").add_argument("--keep-versions", type=int, default=10)
@@ -171,6 +183,14 @@ def _build_mart(spark: SparkSession, arguments: Arguments) -> None:
     _preview(history.control_totals(mart_update.build_mart(tables, store, arguments.as_of)))
 
 
+def _take_over_mart(spark: SparkSession, arguments: Arguments) -> None:
+    """Take over the mart and load log of another job: mend its rows and keep their ids."""
+    old = open_tables(spark, arguments.old, dict(arguments.names))
+    check_types(old, (LEGACY_MART, LEGACY_LOG))
+    tables, store = order_tables(spark, arguments.warehouse), Store(spark, arguments.mart)
+    _preview(history.control_totals(take_over_mart(old.read(LEGACY_MART), old.read(LEGACY_LOG), tables, store)))
+
+
 def _update_mart(spark: SparkSession, arguments: Arguments) -> None:
     """Bring the mart up to date with what was loaded after its watermark."""
     tables, store = order_tables(spark, arguments.warehouse), Store(spark, arguments.mart)
@@ -203,8 +223,8 @@ def _mart_changes(spark: SparkSession, arguments: Arguments) -> None:
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Start or resume a streaming job. Without --every it stops once it has worked off what has landed."""
     tables, store = open_tables(spark, arguments.input), Store(spark, arguments.output)
-    inputs = LiveInputs(arguments.landing, tables, arguments.files_per_batch, arguments.shards)
-    LIVE_JOBS[arguments.job](inputs, store).start(store, arguments.every).awaitTermination()
+    inputs = LiveInputs(arguments.landing, tables, arguments.files_per_batch)
+    LIVE_JOBS[arguments.job](inputs).start(store, arguments.every).awaitTermination()
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -233,6 +253,11 @@ def _tables(spark: SparkSession, arguments: Arguments) -> None:
             print(f"  {published.root}/{folder}")
 
 
+def _register(spark: SparkSession, arguments: Arguments) -> None:
+    """Show published tables in the catalog, with their column comments. Every later run keeps the names current."""
+    upkeep.register(Store(spark, arguments.store), dict(arguments.names))
+
+
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Show the first rows of a Spark SQL statement over the newest published tables."""
     upkeep.create_views(Store(spark, arguments.store).snapshot())
@@ -259,17 +284,15 @@ def _query_overview() -> str:
 
 
 def _warehouse_load(spark: SparkSession, arguments: Arguments) -> WarehouseLoad:
-    initial = None
+    names, initial = dict(arguments.names), None
+    published_as = {table.name: names[table.name] for table in WAREHOUSE_TABLES if table.name in names}
+    if unknown := sorted(names.keys() - published_as.keys() - _SOURCE_TABLES.keys()):
+        raise CommandError(f"A load has no table {', '.join(unknown)}.")
     if arguments.initial:
-        initial = open_tables(spark, arguments.initial)
+        initial = open_tables(spark, arguments.initial, names)
         check_types(initial, WAREHOUSE_TABLES)
-    return WarehouseLoad(
-        open_tables(spark, arguments.sources),
-        Store(spark, arguments.warehouse),
-        arguments.batch_time,
-        initial=initial,
-        consecutive_ids=arguments.consecutive_ids,
-    )
+    sources, store = open_tables(spark, arguments.sources, names), Store(spark, arguments.warehouse)
+    return WarehouseLoad(sources, store, arguments.batch_time, initial, published_as)
 
 
 def _preview(rows: DataFrame) -> None:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 
+from orderloom.functions.rows import any_of
 from orderloom.schemas import DAYS
 
 # Group by this and format afterwards: dates are cheaper keys than text.
@@ -11,6 +13,8 @@ ORDER_MONTH = "trunc(order_created_date, 'month')"
 COMPLETION_DAYS = "datediff(order_completion_date, order_created_date)"
 # What sources deliver for a birthday that they don't know.
 UNKNOWN_BIRTHDAY = "DATE '1900-01-01'"
+# Stands for the month of the orders that have no day.
+UNDATED = "undated"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _SECONDS_PER_DAY = 86_400
@@ -25,6 +29,15 @@ def period_start(period: str) -> date:
     return datetime.strptime(period, "%Y-%m").date()
 
 
+def placed_in(periods: Iterable[str]) -> str:
+    """Whether an order belongs to any of these months, as ranges of days, which Parquet's statistics can answer."""
+    ranges = (
+        "IS NULL" if period == UNDATED else f"BETWEEN DATE '{period}-01' AND last_day(DATE '{period}-01')"
+        for period in periods
+    )
+    return any_of(["false", *(f"order_created_date {days}" for days in ranges)])
+
+
 def median_days(days: str) -> str:
     """Aggregate: the exact, interpolated median of whole days, skipping nulls.
 

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from orderloom.functions.dates import ORDER_MONTH, instant, period_of
 from orderloom.functions.money import total_or_zero
-from orderloom.functions.rows import exprs, listed
-from orderloom.mart.report import REJECTED, REPORT_COLUMNS
-from orderloom.schemas import MART, MART_KEY, MART_REJECTS
+from orderloom.functions.rows import exprs, listed, none_null
+from orderloom.mart.orders import OrderTables
+from orderloom.mart.report import REPORT_COLUMNS
+from orderloom.operators.joins import Lookup, join, sieved
+from orderloom.schemas import CUSTOMER_DETAILS, MART, MART_KEY, MART_REJECTS
 from orderloom.storage.store import RowFilter, Snapshot
 
 CHANGE_TYPES = ("inserted", "changed", "removed")
 # The figures whose old and new values the change feed shows.
 FEED_COLUMNS = ("total_spent", "count_order", "top_product_category", "top_craftsman_id")
-# Enough of a stored month to overwrite it and to keep track of the mart's total: a small part of its bytes.
-ROW_OUTLINE = ("id", *MART_KEY, "null_columns", "total_spent")
+_DETAILS = [column.name for column in CUSTOMER_DETAILS]
 _COMPARED = [*REPORT_COLUMNS, "null_columns"]
+# A stored month without its customer's texts, which are most of its bytes.
+ROW_OUTLINE = ("id", *(column for column in _COMPARED if column not in _DETAILS))
+
 
+def of_customers(customers: DataFrame, exactly: bool = True) -> RowFilter:
+    """Keeps the rows with these `customer_id` values, and shuffles hardly any other.
 
-def of_customers(customers: DataFrame) -> RowFilter:
-    """Keeps the rows with these `customer_id` values. For tables with few rows per customer, such as the mart."""
-    return lambda rows: rows.join(customers.select("customer_id"), "customer_id", "left_semi")
+    Ask for them `exactly` only of tables with few rows per customer, such as the mart.
+    """
+    theirs = Lookup(customers.select("customer_id"), ["customer_id"], "left_semi")
+    return lambda rows: join(sieved(rows, theirs), theirs) if exactly else sieved(rows, theirs)
 
 
 def stored_months(published: Snapshot, only: RowFilter | None = None) -> DataFrame:
@@ -29,22 +39,35 @@ def stored_months(published: Snapshot, only: RowFilter | None = None) -> DataFra
     return accepted.unionByName(published.read_or_empty(MART_REJECTS, only), allowMissingColumns=True)
 
 
+def row_values(months: DataFrame) -> str:
+    """A struct of all that is compared of a month. Columns that the frame lacks are null."""
+    nulls = {column.name: f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in MART.schema}
+    return f"struct({listed(column if column in months.columns else nulls[column] for column in _COMPARED)})"
+
+
 def differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The customer months that differ: the stored `id`, the `old` and `new` values, and the `change_type`.
+    """`as_changes` between two sets of customer months."""
+    key = ["customer_id", "coalesce(report_period, '') AS period"]
+    old = stored.selectExpr(*key, "id", f"{row_values(stored)} AS old")
+    new = fresh.selectExpr(*key, f"{row_values(fresh)} AS new")
+    return as_changes(old.join(new, ["customer_id", "period"], "full"))
+
+
+def as_changes(months: DataFrame) -> DataFrame:
+    """The months whose `old` and `new` values differ, with their stored `id`, `latest` values and `change_type`.
 
     A month that moves between the mart and its rejects is removed from one and inserted into the other.
     A stored month of which only the `ROW_OUTLINE` is given always counts as changed.
     """
-    key = ["customer_id", "coalesce(report_period, '') AS period", f"{REJECTED.condition} AS rejected"]
-    known = listed(column if column in stored.columns else f"NULL AS {column}" for column in _COMPARED)
-    old = stored.selectExpr(*key, "id", f"struct({known}) AS old")
-    new = fresh.selectExpr(*key, f"struct({listed(_COMPARED)}) AS new")
-    change_type = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
-    return (
-        old.join(new, ["customer_id", "period", "rejected"], "full")
-        .where("NOT old <=> new")
-        .selectExpr("id", "old", "new", "coalesce(new, old) AS latest", f"{change_type} AS change_type")
+    moves = "(old.null_columns = '') <> (new.null_columns = '')"
+    steps = months.where("NOT old <=> new").selectExpr(
+        "id", "old", "new", f"explode(if({moves}, array('out', 'in'), array('stay'))) AS step"
+    )
+    sides = steps.selectExpr(
+        "if(step = 'in', NULL, id) AS id", "if(step = 'in', NULL, old) AS old", "if(step = 'out', NULL, new) AS new"
     )
+    change_type = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    return sides.selectExpr("*", "coalesce(new, old) AS latest", f"{change_type} AS change_type")
 
 
 def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -56,18 +79,29 @@ def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per month that has gained orders: its totals in the later mart, and how much of them the earlier lacked."""
-    earlier = before.selectExpr(*MART_KEY, "count_order AS orders_before", "total_spent AS spent_before")
+def restatements(tables: OrderTables, watermark: datetime) -> DataFrame:
+    """Per month that has gained orders: its totals in the mart, and how much of them a mart as of the watermark lacks.
+
+    One aggregate of the orders gives the figures of both marts.
+    """
+    early = f"greatest(load_dttm, product_load_dttm) <= {instant(watermark)}"
+    sums = {"orders": "count(*)", "spent": "sum(product_price)", "typed": "count(product_type)"}
+    orders = tables.priced().where("order_created_date IS NOT NULL")
+    months = orders.groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month")).agg(
+        *exprs(*(f"{total} AS {name}" for name, total in sums.items())),
+        *exprs(*(f"{total} FILTER (WHERE {early}) AS early_{name}" for name, total in sums.items())),
+    )
+    complete = tables.customers.where(none_null(_DETAILS)).select("customer_id", "load_dttm")
+    shown = months.where("spent IS NOT NULL AND typed > 0").join(complete, "customer_id")
+    was_shown = f"load_dttm <= {instant(watermark)} AND early_spent IS NOT NULL AND early_typed > 0"
     figures = exprs(
-        "sum(count_order) AS count_order",
-        f"{total_or_zero('total_spent')} AS total_spent",
-        "count_if(NOT count_order <=> orders_before) AS pending_customers",
-        "sum(count_order - coalesce(orders_before, 0)) AS pending_orders",
-        f"{total_or_zero('total_spent - coalesce(spent_before, 0)')} AS pending_amount",
+        "sum(orders) AS count_order",
+        f"{total_or_zero('spent')} AS total_spent",
+        f"count_if(orders > if({was_shown}, early_orders, 0)) AS pending_customers",
+        f"sum(orders - if({was_shown}, early_orders, 0)) AS pending_orders",
+        total_or_zero(f"spent - if({was_shown}, early_spent, 0)") + " AS pending_amount",
     )
-    months = after.join(earlier, list(MART_KEY), "left").groupBy("report_period").agg(*figures)
-    return months.where("pending_orders > 0")
+    return shown.groupBy(*exprs(f"{period_of('month')} AS report_period")).agg(*figures).where("pending_orders > 0")
 
 
 def _accepted(mart: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from orderloom.functions.dates import COMPLETION_DAYS, ORDER_MONTH, instant, period_of
 from orderloom.functions.rows import exprs
 from orderloom.mart.orders import LOAD_TIMES, READY_TIME, OrderTables
+from orderloom.operators.joins import Lookup, sieved
 from orderloom.operators.skew import is_small, reusable
 from orderloom.schemas import CUSTOMER_DETAILS
 
@@ -25,7 +26,8 @@ def delta_extract(tables: OrderTables, mart: DataFrame, watermark: datetime) ->
     Customers are marked before they meet their orders, so their months in the mart multiply nothing.
     """
     known = mart.select("customer_id").distinct().selectExpr("customer_id", "customer_id AS exist_customer_id")
-    marked = replace(_near_delta(tables, watermark), customers=tables.customers.join(known, "customer_id", "left"))
+    near = _near_delta(tables, watermark)
+    marked = replace(near, customers=near.customers.join(known, "customer_id", "left"))
     orders = marked.joined().where(f"{READY_TIME} > {instant(watermark)}")
     return orders.selectExpr(
         "order_id",
@@ -51,6 +53,18 @@ def touched_months(tables: OrderTables, watermark: datetime) -> DataFrame:
     return months.agg(*exprs("count(*) AS delta_orders", f"max({READY_TIME}) AS latest_load"))
 
 
+def orphaned_months(stored: DataFrame, customers: DataFrame, watermark: datetime) -> DataFrame:
+    """The stored months of customers who are gone, in the columns of `touched_months`.
+
+    A customer who was folded into another or deleted leaves no load time behind, so ids are compared.
+    """
+    periods = stored.groupBy("customer_id").agg(*exprs("collect_list(struct(report_period)) AS periods"))
+    gone = periods.join(customers, "customer_id", "left_anti").selectExpr("customer_id", "inline(periods)")
+    return gone.selectExpr(
+        "customer_id", "date(report_period) AS month", "0L AS delta_orders", f"{instant(watermark)} AS latest_load"
+    )
+
+
 def delta_summary(tables: OrderTables, watermark: datetime) -> DataFrame:
     """One row: the delta's size, its latest load times and the watermark that follows from them."""
     return delta_orders(tables, watermark).selectExpr(
@@ -92,20 +106,24 @@ def refresh_scope(tables: OrderTables, watermark: datetime) -> DataFrame:
     )
 
 
-def _near_delta(tables: OrderTables, watermark: datetime) -> OrderTables:
-    """Leave out the facts that cannot be in the delta, where that saves shuffling them all.
+def candidate_facts(tables: OrderTables, watermark: datetime) -> DataFrame:
+    """The delta's facts and a few more, found without shuffling any.
 
-    A condition over three tables cannot be pushed below their join. Split up, it reaches each
-    dimension's scan, and if the changed ids are few they filter the facts where these are read.
+    A condition over three tables cannot be pushed below their join. Split up, it reaches each table's
+    scan. The older facts are read only if a customer or product has changed, and then sieved by these ids.
     """
+    is_new = f"load_dttm > {instant(watermark)}"
+    dimensions = {"customer_id": tables.customers, "product_id": tables.products}
+    lookups = (Lookup(dimension.where(is_new), [column]) for column, dimension in dimensions.items())
+    changed = [lookup for lookup in lookups if not lookup.table.isEmpty()]
+    new = tables.facts.where(is_new)
+    return new.union(sieved(tables.facts.where(f"NOT {is_new}"), *changed)) if changed else new
+
+
+def _near_delta(tables: OrderTables, watermark: datetime) -> OrderTables:
+    """Leave out the rows that cannot be in the delta, where that saves shuffling them."""
     if is_small(tables.customers) and is_small(tables.products):
         return tables
-    is_new = f"load_dttm > {instant(watermark)}"
-    facts = tables.facts
-    for dimension, column in ((tables.customers, "customer_id"), (tables.products, "product_id")):
-        changed = reusable(dimension.where(is_new).selectExpr(column, f"true AS new_{column}"))
-        if not is_small(changed):
-            return tables
-        facts = facts.join(changed, column, "left")
-    affected = facts.where(f"{is_new} OR new_customer_id OR new_product_id").selectExpr(*tables.facts.columns)
-    return replace(tables, facts=reusable(affected))
+    facts = reusable(candidate_facts(tables, watermark))
+    customers = sieved(tables.customers, Lookup(facts, ["customer_id"]))
+    return OrderTables(facts, customers, sieved(tables.products, Lookup(facts, ["product_id"])))

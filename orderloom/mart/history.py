@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from orderloom.functions.money import total_or_zero
 from orderloom.functions.rows import exprs
@@ -62,3 +64,22 @@ def control_totals(published: Snapshot) -> DataFrame:
         "count(logged) AS log_entries",
         "max(logged) AS watermark",
     )
+
+
+def column_totals(spark: SparkSession, name: str) -> DataFrame:
+    """What a reader finds under a catalog name: each column's type and comment, and its values' count and sum."""
+    rows = spark.table(name)
+    totals, columns = [], []
+    for position, (column, described) in enumerate(zip(rows.schema, spark.sql(f"DESCRIBE {name}").collect()), 1):
+        total = f"sum(CAST({column.name} AS decimal(28,2)))" if isinstance(column.dataType, NumericType) else "NULL"
+        totals += f"count({column.name}) AS count_{position}", f"CAST({total} AS decimal(38,2)) AS sum_{position}"
+        columns.append(
+            F.struct(
+                F.lit(column.name).alias("column_name"),
+                F.lit(position).alias("position"),
+                F.lit(described.data_type).alias("data_type"),
+                F.lit(described.comment).cast("string").alias("comment"),
+                *exprs(f"count_{position} AS value_count", f"sum_{position} AS value_sum"),
+            )
+        )
+    return rows.selectExpr(*totals).select(F.inline(F.array(*columns)))

@@ -19,8 +19,12 @@ def as_watermark(micros: int | None) -> datetime:
     return NEVER_LOADED if micros is None else from_micros(micros)
 
 
+def watermark_of(log: DataFrame) -> datetime:
+    return as_watermark(log.selectExpr("unix_micros(max(load_dttm))").first()[0])
+
+
 def current_watermark(published: Snapshot) -> datetime:
-    return as_watermark(_entries(published).selectExpr("unix_micros(max(load_dttm))").first()[0])
+    return watermark_of(_entries(published))
 
 
 def log_watermark(draft: Draft, watermark: datetime) -> None:

@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import WATERMARK
-from orderloom.mart import changes, delta, report
-from orderloom.mart.orders import order_tables
-from orderloom.schemas import MART_REJECTS
+from orderloom.mart import changes, delta, legacy, report
+from orderloom.mart.load_log import watermark_of
+from orderloom.mart.orders import OrderTables, order_tables
+from orderloom.schemas import LEGACY_LOG, LEGACY_MART, MART_REJECTS
+from orderloom.sources.tables import open_tables
 from orderloom.storage.store import publish_table
 
 
@@ -28,8 +30,19 @@ def mart_restatements(spark: SparkSession, folder: str, watermark: datetime = WA
     Late orders and changed customers or products reopen months that were already reported. The `pending` columns
     are what a mart as of the watermark lacks of each month's totals.
     """
-    tables = order_tables(spark, folder)
-    return changes.restatements(report.mart_rows(tables.as_of(watermark)), report.mart_rows(tables))
+    return changes.restatements(order_tables(spark, folder), watermark)
+
+
+def mart_drift_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a mart that another job has left differs from a full build, and whether an update would get there.
+
+    One row per duplicate, surplus, changed or missing row of `legacy_mart`. A finding is `pending` if its customer
+    has an order that is newer than `legacy_mart_log`; no update would ever mend the others.
+    """
+    opened = open_tables(spark, folder)
+    tables = OrderTables.of(opened)
+    faults = legacy.findings(opened.read(LEGACY_MART), report.mart_rows(tables))
+    return legacy.drift_report(faults, tables, watermark_of(opened.read(LEGACY_LOG)))
 
 
 def mart_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Recomputing no more of the mart than new or changed orders make necessary.
 
 A median and a top category cannot be adjusted by a delta, so a touched month is computed again from
-all its orders. A customer's other months stay as they are, unless the top craftsman, who is the
-same in all of them, has changed. That is rare for busy customers, whose history is the expensive one.
+all its orders. No other order is shuffled. The top craftsman, who is the same in all of a customer's
+months, comes from stored counts; where it changes, the other months keep their stored figures.
 """
 
 from __future__ import annotations
@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderloom.functions.dates import ORDER_MONTH, period_of
-from orderloom.mart.changes import ROW_OUTLINE, of_customers, stored_months
-from orderloom.mart.orders import product_lookup
-from orderloom.mart.report import customer_months, favourite_craftsmen
-from orderloom.mart.writing import RowChanges, write_differences
-from orderloom.operators.joins import Lookup, look_up
-from orderloom.storage.scratch import materialize
+from orderloom.functions.rows import listed
+from orderloom.mart.changes import ROW_OUTLINE, as_changes, of_customers, row_values, stored_months
+from orderloom.mart.favourites import count_anew, favourite_craftsmen, recount
+from orderloom.mart.orders import product_lookup, with_products
+from orderloom.mart.report import FIGURES, month_figures, reported
+from orderloom.mart.writing import RowChanges, write_changes
+from orderloom.operators.joins import Lookup, matching
+from orderloom.operators.skew import reusable
+from orderloom.schemas import CRAFTSMAN_COUNTS, MART
 from orderloom.storage.store import Draft
 
 _MONTH = ["customer_id", "month"]
@@ -26,32 +29,49 @@ def refresh_months(
 ) -> RowChanges:
     """Bring the mart in line with the facts, given the `customer_id` and `month` of all that are new or changed.
 
-    `touched` is read twice. Leave `products` out if the facts already have their columns.
+    The rows of a touched customer who isn't among `customers` are removed. `touched` is read several
+    times. Leave `products` out if the facts already have their columns.
     """
     priced = [] if products is None else [product_lookup(products)]
-    facts = facts.selectExpr("*", f"{ORDER_MONTH} AS month")
+    is_touched = Lookup(touched.select(*_MONTH), _MONTH, "left_semi", null_safe=["month"])
+    dated = facts.selectExpr("*", f"{ORDER_MONTH} AS month")
+    orders = reusable(matching(dated, is_touched, *priced, spread_by=["order_id"]))
+    recount(draft, orders, lambda counts: matching(counts, is_touched, spread_by=["craftsman_id"]))
 
-    def orders_in(chosen: Lookup) -> DataFrame:
-        return look_up(facts, chosen, *priced, spread_by=["order_id"])
+    theirs = of_customers(touched)
+    favourites = favourite_craftsmen(draft.read(CRAFTSMAN_COUNTS, of_customers(touched, exactly=False)))
+    profiles = theirs(customers).join(favourites, "customer_id")
+    stored = stored_months(draft, theirs).select(*ROW_OUTLINE)
+    return write_changes(draft, as_changes(_old_and_new(stored, month_figures(orders), profiles)))
 
-    histories = orders_in(Lookup(touched.select("customer_id"), ["customer_id"], "left_semi"))
-    scope = materialize(_scope(touched, stored_months(draft, of_customers(touched)), favourite_craftsmen(histories)))
-    fresh = customer_months(
-        orders_in(Lookup(scope.select(*_MONTH), _MONTH, "left_semi", null_safe=["month"])),
-        of_customers(scope)(customers),
-        scope.select("customer_id", "top_craftsman_id").distinct(),
-    )
-    return write_differences(draft, scope.where("null_columns IS NOT NULL").select(*ROW_OUTLINE), fresh)
+
+def ensure_counts(draft: Draft, facts: DataFrame, products: DataFrame | None = None) -> None:
+    """Count all orders once for a mart that was published without its `CRAFTSMAN_COUNTS`."""
+    if MART in draft and CRAFTSMAN_COUNTS not in draft:
+        count_anew(draft, facts if products is None else with_products(facts, products))
 
 
-def _scope(touched: DataFrame, stored: DataFrame, favourites: DataFrame) -> DataFrame:
-    """The months to recompute, each with the new `top_craftsman_id` and, if it is stored, its `ROW_OUTLINE`.
+def _old_and_new(stored: DataFrame, recomputed: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The months that were recomputed, show another top craftsman than their profile, or have none.
 
     Undated orders form a month too. Its `period` is empty text, so that it can be joined on.
     """
-    known = stored.selectExpr(*ROW_OUTLINE, "coalesce(report_period, '') AS period", "top_craftsman_id AS shown")
-    arrived = touched.selectExpr("customer_id", f"coalesce({period_of('month')}, '') AS period", "true AS is_touched")
-    months = known.join(arrived, ["customer_id", "period"], "full").join(favourites, "customer_id")
-    return months.where("is_touched OR shown <> top_craftsman_id").selectExpr(
-        *ROW_OUTLINE, "CAST(nullif(period, '') AS date) AS month", "top_craftsman_id"
+    key = ["customer_id", "period"]
+    known = stored.selectExpr(
+        "customer_id",
+        "coalesce(report_period, '') AS period",
+        "id",
+        f"{row_values(stored)} AS old",
+        f"struct(date(report_period) AS month, {listed(FIGURES)}, 1L AS typed_orders) AS stored_figures",
+    )
+    fresh = recomputed.selectExpr(
+        "customer_id",
+        f"coalesce({period_of('month')}, '') AS period",
+        f"struct(month, {listed(FIGURES)}, typed_orders) AS figures",
     )
+    months = known.join(fresh, key, "full").join(profiles, "customer_id", "left")
+    is_stale = "top_craftsman_id IS NULL OR old.top_craftsman_id <> top_craftsman_id"
+    affected = months.where(f"figures IS NOT NULL OR {is_stale}")
+    current = affected.selectExpr("id", "old", *profiles.columns, "inline(array(coalesce(figures, stored_figures)))")
+    rows = reported(current, "id", "old")
+    return rows.selectExpr("id", "old", f"if(top_craftsman_id IS NULL, NULL, {row_values(rows)}) AS new")

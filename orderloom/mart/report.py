@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import COMPLETION_DAYS, ORDER_MONTH, median_days, period_of
 from orderloom.functions.money import MEAN_PRICE, platform_earnings
 from orderloom.functions.rows import exprs, names_where
-from orderloom.functions.status import STATUS_COUNTS
+from orderloom.functions.status import STATUS_COUNT_COLUMNS, STATUS_COUNTS
+from orderloom.mart.favourites import favourite_craftsmen, one_count_each
 from orderloom.mart.orders import OrderTables
-from orderloom.operators.ranking import leader, leaders_with_ties
+from orderloom.operators.ranking import leaders_with_ties
 from orderloom.schemas import AMOUNT, CUSTOMER_DETAILS, MART, MART_REJECTS
 from orderloom.storage.store import Aside
 
@@ -26,6 +27,15 @@ MISSING_WHEN = {
 REJECTED = Aside(MART_REJECTS, "null_columns <> ''")
 # Aggregate: the most ordered type that isn't null, the smallest on ties. A group keeps one counter per type.
 TOP_CATEGORY = "mode(product_type, true)"
+# The mart's columns that are aggregates of a month's orders.
+FIGURES = (
+    "total_spent",
+    "count_order",
+    "avg_order_price",
+    "median_time_order_completed",
+    "top_product_category",
+    *STATUS_COUNT_COLUMNS,
+)
 
 
 def customer_months(orders: DataFrame, customers: DataFrame, favourites: DataFrame | None = None) -> DataFrame:
@@ -37,6 +47,15 @@ def customer_months(orders: DataFrame, customers: DataFrame, favourites: DataFra
     Orders are aggregated before they meet their customer. A busy customer is thus reduced in the
     tasks that read their orders, and the customer's long text columns are shuffled only once.
     """
+    if favourites is None:
+        favourites = favourite_craftsmen(one_count_each(orders))
+    # Every customer has a favourite. As an outer join, it drops out of plans that don't use the column.
+    described = month_figures(orders).join(favourites, "customer_id", "left").join(customers, "customer_id")
+    return reported(described, "greatest(orders_loaded, load_dttm) AS latest_load")
+
+
+def month_figures(orders: DataFrame) -> DataFrame:
+    """The `FIGURES` of each `customer_id` and `month`."""
     figures = exprs(
         f"CAST(sum(product_price) AS {AMOUNT.simpleString()}) AS total_spent",
         "count(*) AS count_order",
@@ -47,23 +66,14 @@ def customer_months(orders: DataFrame, customers: DataFrame, favourites: DataFra
         "count(product_type) AS typed_orders",
         "max(greatest(load_dttm, product_load_dttm)) AS orders_loaded",
     )
-    months = orders.groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month")).agg(*figures)
-    if favourites is None:
-        favourites = favourite_craftsmen(orders)
-    derived = {"platform_earnings": platform_earnings("total_spent", AMOUNT), "report_period": period_of("month")}
-    # Every customer has a favourite. As an outer join, it drops out of plans that don't use the column.
-    described = months.join(favourites, "customer_id", "left").join(customers, "customer_id")
-    return described.selectExpr(
-        *(f"{derived.get(column, column)} AS {column}" for column in REPORT_COLUMNS),
-        f"{names_where(MISSING_WHEN)} AS null_columns",
-        "greatest(orders_loaded, load_dttm) AS latest_load",
-    )
+    return orders.groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month")).agg(*figures)
 
 
-def favourite_craftsmen(orders: DataFrame) -> DataFrame:
-    """Each customer's `top_craftsman_id`: the one with most of their orders, the smallest on ties."""
-    leaders = leader(craftsman_counts(orders), ["customer_id"], "craftsman_id", "order_count")
-    return leaders.selectExpr("customer_id", "craftsman_id AS top_craftsman_id")
+def reported(described: DataFrame, *further: str) -> DataFrame:
+    """`REPORT_COLUMNS` and `null_columns`, from `month_figures` that have their customer and top craftsman."""
+    derived = {"platform_earnings": platform_earnings("total_spent", AMOUNT), "report_period": period_of("month")}
+    columns = (f"{derived.get(column, column)} AS {column}" for column in REPORT_COLUMNS)
+    return described.selectExpr(*columns, f"{names_where(MISSING_WHEN)} AS null_columns", *further)
 
 
 def mart_rows(tables: OrderTables) -> DataFrame:

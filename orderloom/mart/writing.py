@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import total_or_zero
 from orderloom.functions.rows import exprs
 from orderloom.mart import changes
+from orderloom.mart.favourites import count_anew, favourite_craftsmen
 from orderloom.mart.load_log import as_watermark
-from orderloom.mart.report import REJECTED
+from orderloom.mart.orders import OrderTables
+from orderloom.mart.report import REJECTED, customer_months
 from orderloom.operators.numbering import with_new_ids
+from orderloom.operators.skew import reusable
 from orderloom.schemas import MART
-from orderloom.storage.store import Draft, Snapshot, laid_out
+from orderloom.storage.store import Draft, Snapshot
 
 _LAST_ID = f"{MART.name}.last_id"
+_IN_MART = "null_columns = ''"
 
 
 class RowChanges(NamedTuple):
@@ -38,31 +42,40 @@ def last_mart_id(published: Snapshot) -> int:
     return published.properties.get(_LAST_ID, 0)
 
 
-def write_all_months(draft: Draft, months: DataFrame) -> datetime:
-    """Replace the mart and its rejects with the rows of `report.customer_months`. Returns their latest load time."""
-    months, layout = laid_out(MART, months)
+def all_months(draft: Draft, tables: OrderTables) -> DataFrame:
+    """`customer_months` of a whole warehouse. Its orders are joined once, and their counts stored for later updates."""
+    orders = reusable(tables.priced().drop("order_id", "product_id"))
+    return customer_months(orders, tables.customers, favourite_craftsmen(count_anew(draft, orders)))
+
+
+def write_all_months(draft: Draft, months: DataFrame, last_id: int = 0) -> datetime:
+    """Replace the mart and its rejects with the rows of `all_months`. Returns their latest load time."""
     written = Observation()
-    totals = exprs("coalesce(max(id), 0) AS last_id", "unix_micros(max(latest_load)) AS latest_load")
-    draft.replace(MART, with_new_ids(months, "id", F.lit(0)).observe(written, *totals), REJECTED, layout)
+    totals = exprs(f"greatest(max(id), {last_id}) AS last_id", "unix_micros(max(latest_load)) AS latest_load")
+    draft.replace(MART, _numbered(months, last_id).observe(written, *totals), REJECTED, gathered=True)
     draft.properties[_LAST_ID] = written.get["last_id"]
     return as_watermark(written.get["latest_load"])
 
 
-def write_differences(draft: Draft, stored: DataFrame, fresh: DataFrame) -> RowChanges:
-    """Make the `stored` part of the mart equal `fresh`. Rows that stay keep their id."""
+def write_changes(draft: Draft, changed: DataFrame) -> RowChanges:
+    """Apply the rows of `changes.as_changes`. Rows that stay keep their id."""
     last_id = last_mart_id(draft)
-    in_mart = "null_columns = ''"
     totals = exprs(
-        *(f"count_if({in_mart} AND change_type = '{kind}') AS {kind}_rows" for kind in changes.CHANGE_TYPES),
-        total_or_zero(f"if({in_mart}, spent_change, 0)") + " AS spent_change",
+        *(f"count_if({_IN_MART} AND change_type = '{kind}') AS {kind}_rows" for kind in changes.CHANGE_TYPES),
+        total_or_zero(f"if({_IN_MART}, spent_change, 0)") + " AS spent_change",
         f"greatest(max(id), {last_id}) AS last_id",
     )
-    rows = changes.differences(stored, fresh).selectExpr(
+    rows = changed.selectExpr(
         "id", "latest.*", "change_type", "coalesce(new.total_spent, 0) - coalesce(old.total_spent, 0) AS spent_change"
     )
     written = Observation()
-    numbered = with_new_ids(rows, "id", F.lit(last_id)).observe(written, *totals)
-    draft.upsert(MART, numbered, REJECTED, removed="change_type = 'removed'")
+    numbered = _numbered(rows, last_id).observe(written, *totals)
+    draft.upsert(MART, numbered, REJECTED, removed="change_type = 'removed'", gathered=True)
     counts = written.get
     draft.properties[_LAST_ID] = counts.pop("last_id")
     return RowChanges(**counts)
+
+
+def _numbered(months: DataFrame, last_id: int) -> DataFrame:
+    """New rows of the mart get the next ids. The sort that takes also gathers each month's rows for writing."""
+    return with_new_ids(months, "id", F.lit(last_id), ["report_period", "customer_id"], wanted=_IN_MART)

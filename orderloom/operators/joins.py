@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal
@@ -10,13 +10,19 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.rows import all_of, listed
+from orderloom.functions.rows import all_of, any_of, listed
 from orderloom.operators.skew import hot_keys, is_small, key_hash
 from orderloom.session import number_table
 from orderloom.storage.scratch import materialize
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
+# Add this to `spread_by` where rows can repeat, so that even a mass of copies is dealt out. Spark
+# takes it to be non-deterministic, and moves no later filter below the join.
+READING_TASK = "spark_partition_id()"
+# A sieve has at most this many rows of two numbers, however many keys it stands for.
+SIEVE_WORDS = 2**21
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -26,6 +32,8 @@ class Lookup:
     on: Sequence[str]
     how: JoinType = "inner"
     null_safe: Collection[str] = ()
+    # Applied to the joined rows, for instance to drop what later joins need not carry.
+    then: Callable[[DataFrame], DataFrame] | None = None
 
 
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = (), compute_once: bool = False) -> DataFrame:
@@ -53,40 +61,62 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = (), co
     return rows
 
 
+def sieved(rows: DataFrame, *lookups: Lookup, besides: str = "false") -> DataFrame:
+    """The rows that have a key in any of the lookups or meet `besides`, and a few more. No row is shuffled.
+
+    Each lookup's keys are hashed into a bitmap of bounded size, which filters the rows where they are
+    read. An exact join has to follow. Rows that are few anyway are left as they are.
+    """
+    if is_small(rows):
+        return rows
+    marked, passes = rows, [besides]
+    for place, lookup in enumerate(lookups):
+        _check_key_types(rows, lookup)
+        word, bit = f"pmod(shiftright({key_hash(lookup.on)}, 6), {SIEVE_WORDS})", f"int({key_hash(lookup.on)} & 63)"
+        bitmap = lookup.table.groupBy(F.expr(f"{word} AS _word_{place}")).agg(
+            F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits_{place}")
+        )
+        marked = marked.join(F.broadcast(bitmap), F.expr(f"{word} = _word_{place}"), "left")
+        passes.append(f"getbit(_bits_{place}, {bit}) = 1")
+    return marked.where(any_of(passes)).select(*rows.columns)
+
+
+def matching(rows: DataFrame, selective: Lookup, *further: Lookup, spread_by: Sequence[str]) -> DataFrame:
+    """`look_up` where the first, inner or semi join keeps few of the rows. The others are never shuffled."""
+    return look_up(sieved(rows, selective), selective, *further, spread_by=spread_by, compute_once=not is_small(rows))
+
+
 def join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """The plain join, for keys that cannot be hot."""
-    if not lookup.null_safe:
-        return rows.join(lookup.table, list(lookup.on), lookup.how)
-    renamed = {column: f"_lookup_{column}" for column in lookup.on}
-    matches = all_of(f"{own} {'<=>' if own in lookup.null_safe else '='} {other}" for own, other in renamed.items())
-    return rows.join(lookup.table.withColumnsRenamed(renamed), F.expr(matches), lookup.how).drop(*renamed.values())
+    if lookup.null_safe:
+        renamed = {column: f"_lookup_{column}" for column in lookup.on}
+        equal = all_of(f"{own} {'<=>' if own in lookup.null_safe else '='} {other}" for own, other in renamed.items())
+        joined = rows.join(lookup.table.withColumnsRenamed(renamed), F.expr(equal), lookup.how).drop(*renamed.values())
+    else:
+        joined = rows.join(lookup.table, list(lookup.on), lookup.how)
+    return lookup.then(joined) if lookup.then else joined
 
 
-def salted_join(
-    rows: DataFrame, lookup: Lookup, shards: Mapping[int, int], spread_by: Sequence[str], other_shards: int = 1
-) -> DataFrame:
-    """Deal each key's rows out over its shards, and copy its lookup rows to every one of them.
+def salted_join(rows: DataFrame, lookup: Lookup, shards: Mapping[int, int], spread_by: Sequence[str]) -> DataFrame:
+    """Deal each hot key's rows out over its shards, and copy its lookup rows to every one of them.
 
-    `shards` comes from `hot_keys`; keys that it doesn't name get `other_shards`. Rows are dealt out
-    by the task that read them, and within a task by `spread_by`. Unlike a random salt, that comes
-    out the same when a lost task is run again.
+    `shards` comes from `hot_keys`. Rows are dealt out by `spread_by`, or else by the `READING_TASK`.
+    Unlike a random salt, either comes out the same when a lost task is run again.
     """
-    if not shards and other_shards == 1:
+    if not shards:
         return join(rows, lookup)
-    for column in lookup.on:
-        if rows.schema[column].dataType.simpleString() != lookup.table.schema[column].dataType.simpleString():
-            raise TypeError(f"{column} must have one type on both sides, or equal keys would hash apart.")
+    _check_key_types(rows, lookup)
     # At most two rows per shuffle partition; see `hot_keys`.
     hot = F.broadcast(number_table(rows.sparkSession, ["_key_hash", "_shards"], shards.items()))
-    count = f"coalesce(_shards, {other_shards})"
+    count = "coalesce(_shards, 1)"
 
     def with_shard(side: DataFrame, shard: str) -> DataFrame:
         marked = side.join(hot, F.expr(f"{key_hash(lookup.on)} = _key_hash"), "left")
         return marked.selectExpr(*side.columns, f"{shard} AS _shard")
 
-    dealt = with_shard(rows, f"pmod(xxhash64({listed(['spark_partition_id()', *spread_by])}), {count})")
+    dealt = with_shard(rows, f"pmod(xxhash64({listed(spread_by or [READING_TASK])}), {count})")
     copied = with_shard(lookup.table, f"explode(sequence(0L, {count} - 1))")
-    return join(dealt, Lookup(copied, [*lookup.on, "_shard"], lookup.how, lookup.null_safe)).drop("_shard")
+    return join(dealt, replace(lookup, table=copied, on=[*lookup.on, "_shard"])).drop("_shard")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -99,5 +129,11 @@ def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cut_to(lookup: Lookup, rows: DataFrame) -> Lookup:
-    wanted = replace(lookup, table=rows.select(*lookup.on), how="left_semi")
+    wanted = replace(lookup, table=rows.select(*lookup.on), how="left_semi", then=None)
     return replace(lookup, table=join(lookup.table, wanted))
+
+
+def _check_key_types(rows: DataFrame, lookup: Lookup) -> None:
+    for column in lookup.on:
+        if rows.schema[column].dataType.simpleString() != lookup.table.schema[column].dataType.simpleString():
+            raise TypeError(f"{column} must have one type on both sides, or equal keys would hash apart.")

@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import listed
 from orderloom.operators.joins import Lookup, join, union_all
 from orderloom.operators.skew import hot_keys, is_small, key_hash
-from orderloom.session import number_table
 from orderloom.storage.scratch import materialize
 
 # monotonically_increasing_id() holds a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
 _POSITION_MASK = 2**_POSITION_BITS - 1
-# Tasks that hand out new ids take turns in this many lanes.
-_ID_LANES = 2**20
 
 
 def largest_id(column: str, *frames: DataFrame) -> Column:
@@ -26,41 +23,36 @@ def largest_id(column: str, *frames: DataFrame) -> Column:
     return union_all([frame.select(column) for frame in frames]).selectExpr(f"coalesce(max({column}), 0)").scalar()
 
 
-def with_new_ids(rows: DataFrame, column: str, after: Column, serial: str | None = None) -> DataFrame:
-    """Give each row that has no id yet a distinct, positive one above `after`. Needs no shuffle, but leaves gaps.
+def with_new_ids(rows: DataFrame, column: str, after: Column, order: Sequence[str], wanted: str = "true") -> DataFrame:
+    """Give the `wanted` rows that have no id yet consecutive, positive ones above `after`, in the given order.
 
-    Ids ascend within a partition. Rows that have a distinct, positive number in the column `serial`
-    get ids in its order instead, across all partitions.
-
-    Each task counts in a lane of its own, so ids stay distinct when a lost task is run again. They
-    are fixed only once they are stored: write the result before it is shuffled or referred to.
+    The ids follow from the rows' values alone: not from their size, their partitions or a lost task.
     """
-    lane = f"if(spark_partition_id() < {_ID_LANES}, spark_partition_id(), raise_error('Too many partitions for ids'))"
-    offset = f"(monotonically_increasing_id() & {_POSITION_MASK}) * {_ID_LANES} + {lane} + 1"
-    if serial:
-        offset = f"coalesce(2 * {serial}, 2 * ({offset}) - 1)"
-    new_id = F.greatest(after, F.lit(0)) + F.expr(offset)
-    return rows.withColumn(column, F.coalesce(column, new_id) if column in rows.columns else new_id)
+    if column not in rows.columns:
+        rows = rows.selectExpr("*", f"bigint(NULL) AS {column}")
+    marked = rows.selectExpr("*", f"NOT ({column} IS NULL AND {wanted}) AS _passed_over")
+    numbered = number_in_order(marked, ["_passed_over", *order], "_number")
+    new_id = F.greatest(after, F.lit(0)) + F.expr("if(_passed_over, NULL, _number)")
+    return numbered.withColumn(column, F.coalesce(column, new_id)).drop("_passed_over", "_number")
 
 
 def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, ascending with nulls first.
 
     The rows are range-sorted and written once, which fixes the range bounds. Each partition then
-    counts on from the sizes of those before it; only these sizes are collected and broadcast.
+    counts on from the sizes of those before it; only these sizes are collected.
     """
     ranged = materialize(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _position"))
-    partition = f"shiftright(_position, {_POSITION_BITS})"
-    sizes = dict(sorted(ranged.groupBy(F.expr(partition)).count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=1))
-    offsets = F.broadcast(number_table(rows.sparkSession, ["_partition", "_start"], starts))
-    numbered = ranged.join(offsets, F.expr(f"{partition} = _partition"))
-    return numbered.selectExpr(*rows.columns, f"_start + (_position & {_POSITION_MASK}) AS {name}")
+    partition = f"int(shiftright(_position, {_POSITION_BITS}))"
+    sizes = dict(ranged.groupBy(F.expr(partition)).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    start = f"array({listed(f'{first}L' for first in starts)})[{partition}]"
+    return ranged.selectExpr(*rows.columns, f"{start} + (_position & {_POSITION_MASK}) AS {name}")
 
 
 def number_within(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each key from 1, ascending with nulls first."""
-    return union_all(numbered_parts(rows, key, order, name)).drop("serial")
+    return union_all(numbered_parts(rows, key, order, name))
 
 
 def numbered_parts(
@@ -70,13 +62,13 @@ def numbered_parts(
 
     The first part holds the ordinary keys, which go through a window and stay partitioned by `key`.
     Hot keys would each be sorted in a single task that way, so the second part is range-sorted across
-    the cluster. Only its rows have a `serial`: their place in that whole part.
+    the cluster. The numbers are the same either way.
     """
     group = [*key, *apart]
 
     def by_window(part: DataFrame) -> DataFrame:
         number = f"row_number() OVER (PARTITION BY {listed(group)} ORDER BY {listed(order)})"
-        return part.repartition(*key).selectExpr("*", f"bigint({number}) AS {name}", "bigint(NULL) AS serial")
+        return part.repartition(*key).selectExpr("*", f"bigint({number}) AS {name}")
 
     def by_range(part: DataFrame) -> DataFrame:
         # The reading task is the last sort column, so that even equal rows fall into several ranges.
@@ -85,7 +77,7 @@ def numbered_parts(
         # One row per hot key and value of `apart`.
         starts = F.broadcast(ranked.groupBy(*group).agg(F.expr("min(serial) AS _first")))
         numbered = join(ranked, Lookup(starts, group, null_safe=group))
-        return numbered.selectExpr(*rows.columns, f"serial - _first + 1 AS {name}", "serial")
+        return numbered.selectExpr(*rows.columns, f"serial - _first + 1 AS {name}")
 
     hot = {} if is_small(rows) else hot_keys(rows, key)[0]
     if not hot:

@@ -9,8 +9,9 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderloom.functions.rows import listed
+from orderloom.functions.rows import listed, stacked
 from orderloom.session import shuffle_partitions
 from orderloom.storage.scratch import materialize
 
@@ -25,9 +26,6 @@ MIN_PROBE_HITS = 10
 HOT_KEYS_PER_PARTITION = 2
 # Shards are hashed to partitions, so several meet in one. They have to be small for that to even out.
 SHARDS_PER_PARTITION = 32
-# With this many counters a sketch is off by at most a sixth of what makes a key hot. Spark limits their total.
-_COUNTERS_PER_HOT_KEY = 16
-_LARGEST_SKETCH = 1_000_000
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -54,19 +52,19 @@ def key_hash(key: Sequence[str]) -> str:
 def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
     """For each key: the `key_hash` of each hot value, with the number of shards that it needs.
 
-    One probe of the key columns serves all keys. It keeps a frequent-items sketch for each, so the
-    answer has at most two entries per shuffle partition and key, whatever the size of the data.
+    One probe of the key columns serves all keys. Its values are counted across the cluster, and only
+    the hot ones leave their task: at most two per shuffle partition and key, whatever the size of the data.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    most = min(HOT_KEYS_PER_PARTITION * partitions, _LARGEST_SKETCH // _COUNTERS_PER_HOT_KEY)
     fraction = min(PROBE_FRACTION, PROBE_BYTES_PER_PARTITION * partitions / max(input_bytes(rows), 1))
     probe = rows.sample(max(fraction, SMALLEST_PROBE_FRACTION), seed=1)
-    sketches = (f"approx_top_k({key_hash(key)}, {most}, {most * _COUNTERS_PER_HOT_KEY})" for key in keys)
-    probed, *commonest = probe.selectExpr("count(*)", *sketches).first()
-
-    per_partition = probed / partitions
-    hot_from = max(MIN_PROBE_HITS, per_partition / HOT_KEYS_PER_PARTITION)
-    return [
-        {value: math.ceil(hits / per_partition * SHARDS_PER_PARTITION) for value, hits in counts if hits >= hot_from}
-        for counts in commonest
-    ]
+    hashes = [(str(place), key_hash(key)) for place, key in enumerate(keys)]
+    values = probe.selectExpr(stacked(hashes, ["place", "value"]))
+    hits = values.groupBy("place", "value").agg(F.expr("count(*) AS hits"))
+    per_partition = hits.selectExpr(f"sum(hits) / {len(keys) * partitions}").scalar()
+    hot = hits.where(f"hits >= {MIN_PROBE_HITS}").withColumn("partitions", F.col("hits") / per_partition)
+
+    shards: list[dict[int, int]] = [{} for _ in keys]
+    for row in hot.where(f"partitions * {HOT_KEYS_PER_PARTITION} >= 1").collect():
+        shards[row.place][row.value] = math.ceil(row.partitions * SHARDS_PER_PARTITION)
+    return shards

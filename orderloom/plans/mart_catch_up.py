@@ -17,7 +17,7 @@ from orderloom.functions.money import total_or_zero
 from orderloom.functions.rows import exprs
 from orderloom.mart.load_log import current_watermark, log_watermark
 from orderloom.mart.orders import READY_TIME, OrderTables
-from orderloom.mart.refresh import refresh_months
+from orderloom.mart.refresh import ensure_counts, refresh_months
 from orderloom.mart.writing import RowChanges
 from orderloom.schemas import (
     BIGINT,
@@ -97,6 +97,7 @@ def _apply_batch(
     draft.drop(TOUCHED_MONTHS)
     ready = orders.where(f"{READY_TIME} <= {instant(watermark)}")
     with scratch_scope(store.spark):
+        ensure_counts(draft, ready)
         write_rows = partial(refresh_months, draft, touched, ready, customers)
         written, _ = run_together(store.spark, [write_rows, partial(log_watermark, draft, watermark)])
     draft.publish()

@@ -9,16 +9,18 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
-from orderloom.functions.dates import as_utc, day_literal, from_micros, period_start
+from orderloom.functions.dates import UNDATED, as_utc, day_literal, from_micros, period_of, period_start, placed_in
+from orderloom.functions.rows import exprs
 from orderloom.mart import changes
-from orderloom.mart.delta import delta_summary, touched_months
+from orderloom.mart.delta import delta_summary, orphaned_months, touched_months
+from orderloom.mart.favourites import favourite_craftsmen, one_count_each, recount
 from orderloom.mart.load_log import as_watermark, current_watermark, log_watermark
-from orderloom.mart.orders import OrderTables
-from orderloom.mart.refresh import refresh_months
-from orderloom.mart.report import customer_months, favourite_craftsmen
-from orderloom.mart.writing import write_all_months, write_differences
+from orderloom.mart.orders import OrderTables, with_products
+from orderloom.mart.refresh import ensure_counts, refresh_months
+from orderloom.mart.report import customer_months
+from orderloom.mart.writing import all_months, write_all_months, write_changes
+from orderloom.operators.skew import reusable
 from orderloom.schemas import LOAD_LOG, MART, TOUCHED_MONTHS, Table
 from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import Draft, Snapshot, Store
@@ -46,8 +48,8 @@ def build_mart(tables: OrderTables, store: Store, as_of: datetime | None = None)
     """Replace the mart and start a new load log, from all orders or from those ready at `as_of`."""
     draft = store.draft()
     draft.drop(LOAD_LOG, TOUCHED_MONTHS)
-    chosen = tables.as_of(as_of) if as_of else tables
-    latest_load = write_all_months(draft, customer_months(chosen.priced(), chosen.customers))
+    with scratch_scope(store.spark):
+        latest_load = write_all_months(draft, all_months(draft, tables.as_of(as_of) if as_of else tables))
     log_watermark(draft, as_of or latest_load)
     return draft.publish()
 
@@ -63,12 +65,18 @@ def prepare_update(tables: OrderTables, store: Store, redo_after: datetime | Non
     watermark = current_watermark(draft)
     since = min(watermark, as_utc(redo_after)) if redo_after else watermark
     found = Observation()
+    extent = exprs(
+        "unix_micros(max(latest_load)) AS latest",
+        f"collect_set(coalesce({period_of('month')}, '{UNDATED}')) AS periods",
+    )
     with scratch_scope(store.spark):
-        in_delta = touched_months(tables, since).observe(found, F.expr("unix_micros(max(latest_load)) AS latest"))
-        draft.replace(TOUCHED_MONTHS, in_delta)
-        latest = as_watermark(found.get["latest"])
-        if latest > since or MART not in draft:
-            refresh_months(draft, draft.read(TOUCHED_MONTHS), tables.facts, tables.customers, tables.products)
+        orphaned = orphaned_months(changes.stored_months(draft), tables.customers, since)
+        draft.replace(TOUCHED_MONTHS, touched_months(tables, since).union(orphaned).observe(found, *extent))
+        latest, periods = as_watermark(found.get["latest"]), found.get["periods"]
+        if periods or MART not in draft:
+            ensure_counts(draft, tables.facts, tables.products)
+            facts = tables.facts.where(placed_in(periods))
+            refresh_months(draft, draft.read(TOUCHED_MONTHS), facts, tables.customers, tables.products)
     return MartUpdate(draft, latest if latest > watermark else None)
 
 
@@ -80,10 +88,15 @@ def backfill_months(tables: OrderTables, store: Store, first_period: str, last_p
     draft = store.draft()
     draft.drop(TOUCHED_MONTHS)
     stored = changes.stored_months(draft).where(f"report_period BETWEEN '{first:%Y-%m}' AND '{last:%Y-%m}'")
-    in_months = f"order_created_date BETWEEN {day_literal(first)} AND last_day({day_literal(last)})"
-    orders = tables.priced()
-    fresh = customer_months(orders.where(in_months), tables.customers, favourite_craftsmen(orders))
-    write_differences(draft, stored, fresh)
+    in_range = f"BETWEEN {day_literal(first)} AND last_day({day_literal(last)})"
+    with scratch_scope(store.spark):
+        orders = reusable(with_products(tables.facts.where(f"order_created_date {in_range}"), tables.products))
+        ensure_counts(draft, tables.facts, tables.products)
+        recount(draft, orders, lambda counts: counts.where(f"month {in_range}"))
+        # The stored counts of the other months may be as stale as their rows, so the facts decide.
+        histories = with_products(changes.of_customers(orders, exactly=False)(tables.facts), tables.products)
+        fresh = customer_months(orders, tables.customers, favourite_craftsmen(one_count_each(histories)))
+        write_changes(draft, changes.differences(stored, fresh))
     return draft.publish()
 
 

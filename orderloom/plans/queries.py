@@ -11,15 +11,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import BATCH_TIME
-from orderloom.mart.orders import order_tables
+from orderloom.mart.orders import OrderTables, order_tables
 from orderloom.operators.joins import union_labelled
 from orderloom.plans.mart_catch_up import catch_up
+from orderloom.plans.mart_takeover import take_over_mart, takeover_report
 from orderloom.plans.mart_update import build_mart
 from orderloom.plans.warehouse_load import WarehouseLoad, load_summary
-from orderloom.schemas import F_ORDER, MART
-from orderloom.sources.tables import open_tables
+from orderloom.schemas import F_ORDER, LEGACY_LOG, LEGACY_MART, MART
+from orderloom.sources.tables import check_types, open_tables
 from orderloom.storage.store import Store
-from orderloom.warehouse.facts import MERGED_FACTS, with_dimensions
+from orderloom.warehouse.facts import latest_merge, with_dimensions
 
 _CRAFTSMAN = ("craftsman_name", "craftsman_email", "craftsman_address")
 _CUSTOMER = ("customer_name", "customer_email", "customer_address")
@@ -37,9 +38,9 @@ def warehouse_load(
     """
     tables = open_tables(spark, folder)
     warehouse = WarehouseLoad(tables, Store(spark, output), batch_time, initial=tables).run()
-    return with_dimensions(warehouse.read(MERGED_FACTS), warehouse).selectExpr(
+    return with_dimensions(latest_merge(warehouse), warehouse).selectExpr(
         "order_id",
-        "if(action = 'inserted', NULL, order_id) AS stored_order_id",
+        "stored_order_id",
         "action",
         *_CRAFTSMAN,
         *("product_name", "product_type", "product_price"),
@@ -92,6 +93,18 @@ def mart_build(spark: SparkSession, folder: str, output: str | None = None) -> D
     return build_mart(order_tables(spark, folder), Store(spark, output)).read(MART)
 
 
+def mart_takeover(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Take over the mart that another job has left in `legacy_mart`: right in every row, under the ids that it had.
+
+    `action` says whether a row was kept, corrected or inserted. Doubled and surplus rows are published aside, and
+    the entries of `legacy_mart_log` go on as the load log, so that `update-mart` can follow.
+    """
+    tables = open_tables(spark, folder)
+    check_types(tables, (LEGACY_MART, LEGACY_LOG))
+    old_mart, old_log = tables.read(LEGACY_MART), tables.read(LEGACY_LOG)
+    return takeover_report(take_over_mart(old_mart, old_log, OrderTables.of(tables), Store(spark, output)))
+
+
 def mart_batch_replay(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Catch the mart up quarter by quarter over the warehouse's load history, and report on each increment.
 

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.dates import as_utc
 from orderloom.operators.joins import union_labelled
 from orderloom.operators.numbering import largest_id
-from orderloom.schemas import ACTION, F_ORDER, STAGING, STAGING_REJECTS, Table, extended
+from orderloom.schemas import F_ORDER, STAGING, STAGING_REJECTS, Table
 from orderloom.session import run_together
 from orderloom.sources import staging
-from orderloom.sources.tables import Tables, check_types
+from orderloom.sources.tables import CatalogTables, Tables, check_types
+from orderloom.storage import upkeep
 from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import Aside, Draft, Snapshot, Store
 from orderloom.warehouse.dimensions import DIMENSIONS, Dimension, load_dimension
-from orderloom.warehouse.facts import MERGED_FACTS, build_facts, key_ids, merge_facts
+from orderloom.warehouse.facts import build_facts, key_ids, latest_merge, merge_facts, write_merged
 
 WAREHOUSE_TABLES = (*(dimension.table for dimension in DIMENSIONS), F_ORDER)
 
@@ -30,13 +32,14 @@ class WarehouseLoad:
     While the store is empty the load starts from the tables of `initial`, which it only reads, or
     else from nothing. Readers see nothing of a load before it is complete. Started again with the
     same batch time, a load that stopped carries on after its last finished step, with the same ids.
+    New ids count on without gaps. Tables that have `catalog_names` are shown under these from then on.
     """
 
     sources: Tables
     store: Store
     batch_time: datetime
     initial: Tables | None = None
-    consecutive_ids: bool = False
+    catalog_names: Mapping[str, str] = field(default_factory=dict)
 
     def run(self) -> Snapshot:
         return self.run_through("facts").publish()
@@ -46,6 +49,7 @@ class WarehouseLoad:
         steps = {"staging": self._stage, "dimensions": self._merge_dimensions, "facts": self._merge_facts}
         wanted = list(steps)[: list(steps).index(last_step) + 1]
         draft = self.store.draft(run=f"load-{as_utc(self.batch_time):%Y%m%dT%H%M%S%f}")
+        upkeep.name_tables(draft, self.catalog_names)
         for name in wanted:
             if name not in draft.finished_steps:
                 with scratch_scope(self.store.spark):
@@ -74,21 +78,31 @@ class WarehouseLoad:
             stored = self._stored(draft, dimension.table)
             # Some facts refer to ids that no dimension row has. A new row must not inherit those facts.
             last_id = largest_id(dimension.id, stored, facts)
-            load_dimension(draft, staged, stored, dimension, self.batch_time, last_id, self.consecutive_ids)
+            load_dimension(draft, staged, stored, dimension, self.batch_time, last_id)
 
         run_together(draft.spark, [partial(merge, dimension) for dimension in DIMENSIONS])
 
     def _merge_facts(self, draft: Draft) -> None:
         stored, incoming = self._stored(draft, F_ORDER), build_facts(draft.read(STAGING), key_ids(draft))
         merged = merge_facts(stored, incoming, self.batch_time, largest_id("order_id", stored))
-        draft.replace(MERGED_FACTS, merged)
+        write_merged(draft, merged, into_own_facts=True)
+
+
+def catalog_load(spark: SparkSession, names: Mapping[str, str], store: Store, batch_time: datetime) -> WarehouseLoad:
+    """A load that reads sources and warehouse by the catalog names given for them, and publishes under the same.
+
+    It is refused here, before anything is written, if a table is missing or has other column types.
+    """
+    tables = CatalogTables(spark, names=names)
+    check_types(tables, (*staging.SOURCE_TABLES, *WAREHOUSE_TABLES))
+    published_as = {table.name: tables.full_name(table) for table in WAREHOUSE_TABLES}
+    return WarehouseLoad(tables, store, batch_time, initial=tables, catalog_names=published_as)
 
 
 def load_summary(warehouse: Snapshot) -> DataFrame:
     """Per table of a version that a load has published: its size, and what that load did with its rows."""
     counts = [f"count_if(action = '{action}') AS {action}_rows" for action in ("inserted", "updated", "kept")]
-    summaries = {
-        table.name: warehouse.read(extended(table, ACTION)).selectExpr("count(*) AS row_count", *counts)
-        for table in WAREHOUSE_TABLES
-    }
+    tables = {each.table.name: warehouse.read(each.merged_table) for each in DIMENSIONS}
+    tables[F_ORDER.name] = latest_merge(warehouse)
+    summaries = {name: rows.selectExpr("count(*) AS row_count", *counts) for name, rows in tables.items()}
     return union_labelled("table_name", summaries)

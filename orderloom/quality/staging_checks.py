@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from orderloom.functions.rows import exprs, names_where
 from orderloom.functions.status import CLEAN_STATUS
-from orderloom.operators.joins import Lookup, look_up
-from orderloom.operators.skew import key_hash
-from orderloom.schemas import STAGING
+from orderloom.operators.joins import READING_TASK, Lookup, matching
+from orderloom.operators.skew import key_hash, reusable
 from orderloom.sources.staging import IS_REJECTED, SOURCES, narrowed
 from orderloom.storage.scratch import materialize
 from orderloom.warehouse.entities import ENTITY_KEY, variants
@@ -51,9 +50,11 @@ def fact_conflicts(delivered: DataFrame) -> DataFrame:
     Several distinct counts multiply the rows that they shuffle. Keys that stand on one row only,
     which is most of them, are therefore ruled out first by their hashes alone.
     """
-    orders = delivered.where(f"NOT {IS_REJECTED}").selectExpr(*STAGING.columns, f"{key_hash(NATURAL_FACT_KEY)} AS hash")
+    compared = [*NATURAL_FACT_KEY, "order_id", "order_completion_date", "order_status"]
+    sound = narrowed(delivered.where(f"NOT {IS_REJECTED}"), compared)
+    orders = reusable(sound.selectExpr("*", f"{key_hash(NATURAL_FACT_KEY)} AS hash"))
     repeated = materialize(orders.groupBy("hash").count().where("count > 1").select("hash"))
-    staged = look_up(orders, Lookup(repeated, ["hash"], "left_semi"), spread_by=["order_id"]).distinct()
+    staged = matching(orders, Lookup(repeated, ["hash"], "left_semi"), spread_by=["order_id", READING_TASK]).distinct()
     figures = exprs(
         "count(*) AS row_count",
         "count(DISTINCT order_id) AS order_id_count",

@@ -5,7 +5,7 @@ A field that is not nullable is required: a write that would store a null in it
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -35,7 +35,9 @@ class Table:
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    # The table is stored in one folder per month of this column, a day or a month as yyyy-MM.
+    month_from: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -50,13 +52,13 @@ def required(name: str, data_type: DataType, comment: str | None = None) -> Stru
     return StructField(name, data_type, False, {"comment": comment} if comment else None)
 
 
-def declare(name: str, *fields: StructField, key: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()) -> Table:
-    return Table(name, StructType(list(fields)), key, partition_by)
+def declare(name: str, *fields: StructField, **layout) -> Table:
+    return Table(name, StructType(list(fields)), **layout)
 
 
 def extended(table: Table, *fields: StructField) -> Table:
     """The same table with audit columns, which readers of the plain declaration don't see."""
-    return declare(table.name, *table.schema, *fields, key=table.key, partition_by=table.partition_by)
+    return replace(table, schema=StructType([*table.schema, *fields]))
 
 
 ORDER_ID = optional("order_id", BIGINT)
@@ -122,7 +124,14 @@ _DIMENSION_IDS = (
     required("customer_id", BIGINT),
 )
 F_ORDER = declare(
-    "f_order", required("order_id", BIGINT), *_DIMENSION_IDS, *ORDER_DETAILS, LOAD_TIME, key=("order_id",)
+    "f_order",
+    required("order_id", BIGINT),
+    *_DIMENSION_IDS,
+    *ORDER_DETAILS,
+    LOAD_TIME,
+    key=("order_id",),
+    month_from="order_created_date",
+    sort_by=("load_dttm",),
 )
 INCOMING_FACTS = declare("incoming_facts", optional("source_order_id", BIGINT), *_DIMENSION_IDS, *ORDER_DETAILS)
 
@@ -150,7 +159,8 @@ MART = declare(
     required("count_order_not_done", BIGINT, "Orders of the month with any status but done"),
     required("report_period", TEXT, "Month in which the orders were placed, as yyyy-MM"),
     key=MART_KEY,
-    partition_by=("report_period",),
+    month_from="report_period",
+    sort_by=("customer_id",),
 )
 MART_REJECTS = declare(
     "mart_rejects",
@@ -166,6 +176,16 @@ LOAD_LOG = declare(
     required("id", BIGINT, "Number of the mart update"),
     required("load_dttm", INSTANT, "The mart holds everything that was loaded up to this time"),
 )
+# A mart and its log as another job has left them.
+LEGACY_MART = declare("legacy_mart", *MART.schema)
+LEGACY_LOG = declare("legacy_mart_log", *LOAD_LOG.schema)
+CRAFTSMAN_COUNTS = declare(
+    "mart_craftsman_counts",
+    required("customer_id", BIGINT),
+    optional("month", DATE, "First day of the month; empty for undated orders"),
+    required("craftsman_id", BIGINT),
+    required("order_count", BIGINT, "Orders, or a correction to their number; add up the rows"),
+)
 # The orders that a stream has brought to the mart so far.
 PRICED_ORDERS = declare(
     "mart_priced_orders",
@@ -173,6 +193,7 @@ PRICED_ORDERS = declare(
     optional("product_type", TEXT),
     optional("product_price", PRICE),
     required("product_load_dttm", INSTANT),
+    month_from="order_created_date",
 )
 # The months in the latest update's delta. A job that changes the mart in another way leaves this table out.
 TOUCHED_MONTHS = declare(

@@ -38,5 +38,5 @@ def staging_rejects(spark: SparkSession, folder: str, output: str | None = None)
     An order needs its day and the natural keys of its craftsman, product and customer. Empty text is a value, and a
     product may go without a description.
     """
-    rejected = staging.staged_rows(open_tables(spark, folder)).where(staging.IS_REJECTED)
+    rejected = staging.rejected_rows(open_tables(spark, folder))
     return publish_table(STAGING_REJECTS.name, staging.with_reject_reasons(rejected), output)

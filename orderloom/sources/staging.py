@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from orderloom import schemas
 from orderloom.functions.rows import any_null, named, null_names, row_fingerprint
-from orderloom.operators.joins import Lookup, look_up, union_all, union_labelled
+from orderloom.operators.joins import READING_TASK, Lookup, look_up, sieved, union_all, union_labelled
 from orderloom.schemas import STAGING, Table
 from orderloom.sources.tables import Tables
 
@@ -37,6 +37,8 @@ class Source:
 
 
 LISTING_KEY = ("product_id", "craftsman_id")
+# How to deal out a source's orders in a salted join: their ids can repeat.
+BY_ORDER_AND_TASK = ("order_id", READING_TASK)
 
 SRC1 = Source("src1", schemas.SRC1_ORDERS)
 SRC2 = Source("src2", schemas.SRC2_ORDERS, (SourceLookup(schemas.SRC2_LISTINGS, LISTING_KEY),))
@@ -69,11 +71,8 @@ def conform(tables: Tables, source: Source, columns: Sequence[str] = STAGING_COL
     A lookup is cut down to the columns wanted and rid of its repeats before the join, where they
     would multiply the orders.
     """
-    lookups = []
-    for table, on in source.lookups:
-        wanted = [column for column in table.columns if column in on or column in columns]
-        lookups.append(Lookup(tables.read(table).selectExpr(*wanted).distinct(), on))
-    return look_up(tables.read(source.orders), *lookups, spread_by=["order_id"]).selectExpr(*columns)
+    lookups = _lookups(tables, source, columns)
+    return look_up(tables.read(source.orders), *lookups, spread_by=BY_ORDER_AND_TASK).selectExpr(*columns)
 
 
 def delivered_rows(tables: Tables, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
@@ -89,6 +88,22 @@ def staged_rows(tables: Tables) -> DataFrame:
     return union_all([conform(tables, source) for source in SOURCES]).distinct()
 
 
+def rejected_rows(tables: Tables) -> DataFrame:
+    """The `staged_rows` that cannot become facts. Sound orders with sound lookup rows aren't even joined."""
+
+    def lacks_a_value(table: Table) -> str:
+        return any_null(column for column in REQUIRED_FOR_FACT if column in table.columns)
+
+    def rejected(source: Source) -> DataFrame:
+        flawed = [Lookup(tables.read(table).where(lacks_a_value(table)), on) for table, on in source.lookups]
+        suspects = sieved(tables.read(source.orders), *flawed, besides=lacks_a_value(source.orders))
+        lookups = _lookups(tables, source, STAGING_COLUMNS)
+        joined = look_up(suspects, *lookups, spread_by=BY_ORDER_AND_TASK, compute_once=True)
+        return joined.where(IS_REJECTED).selectExpr(*STAGING_COLUMNS)
+
+    return union_all([rejected(source) for source in SOURCES]).distinct()
+
+
 def narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of order rows, and a `row_fingerprint` of the others, so that different rows stay different."""
     others = [column for column in rows.columns if column in STAGING_COLUMNS and column not in columns]
@@ -98,3 +113,10 @@ def narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_reject_reasons(staged: DataFrame) -> DataFrame:
     """Add `null_columns`, which is empty for an order that can become a fact."""
     return staged.selectExpr("*", f"{null_names(REQUIRED_FOR_FACT)} AS null_columns")
+
+
+def _lookups(tables: Tables, source: Source, columns: Sequence[str]) -> list[Lookup]:
+    return [
+        Lookup(tables.read(table).select([name for name in table.columns if name in (*on, *columns)]).distinct(), on)
+        for table, on in source.lookups
+    ]

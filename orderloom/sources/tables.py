@@ -62,7 +62,7 @@ class CatalogTables:
     """
 
     spark: SparkSession
-    namespace: str
+    namespace: str = "default"
     names: Mapping[str, str] = field(default_factory=dict)
 
     def __contains__(self, table: Table) -> bool:
@@ -72,10 +72,15 @@ class CatalogTables:
         return self.names.get(table.name, f"{self.namespace}.{table.name}")
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.table(self.full_name(table)).select(*table.columns).to(table.schema.toNullable())
+        return self._open(table).select(*table.columns).to(table.schema.toNullable())
 
     def stored_schema(self, table: Table) -> StructType:
-        return self.spark.table(self.full_name(table)).schema
+        return self._open(table).schema
+
+    def _open(self, table: Table) -> DataFrame:
+        if table not in self:
+            raise MissingTableError(f"The catalog has no table {self.full_name(table)} to read {table.name} from.")
+        return self.spark.table(self.full_name(table))
 
 
 @dataclass(frozen=True)
@@ -101,16 +106,16 @@ class SeveralPlaces:
         raise MissingTableError(f"None of the given locations has a table {table.name}.")
 
 
-def open_tables(spark: SparkSession, location: str) -> Tables:
+def open_tables(spark: SparkSession, location: str, names: Mapping[str, str] | None = None) -> Tables:
     """The newest version that a job has published in a folder, or else the folder's plain Parquet tables.
 
-    `catalog:<namespace>` opens the tables of a catalog instead. Several locations, such as the exports
-    and the published warehouse, can be joined by commas.
+    `catalog:<namespace>` opens the tables of a catalog instead, where `names` can give any of them
+    a full name of its own. Several locations, such as the exports and the warehouse, can be joined by commas.
     """
     if "," in location:
-        return SeveralPlaces(spark, [open_tables(spark, each) for each in location.split(",")])
+        return SeveralPlaces(spark, [open_tables(spark, each, names) for each in location.split(",")])
     if location.startswith(CATALOG_PREFIX):
-        return CatalogTables(spark, location.removeprefix(CATALOG_PREFIX))
+        return CatalogTables(spark, location.removeprefix(CATALOG_PREFIX), names or {})
     published = Store(spark, location).snapshot()
     return published if published.version else ParquetFolder(spark, location)
 

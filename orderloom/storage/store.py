@@ -4,17 +4,19 @@ Plain Parquet has neither MERGE nor transactions. A job therefore writes only ne
 adds one small file that lists the folders of each table::
 
     <root>/_versions/00000002.json
-    <root>/<table>/<folder>/part-....parquet
+    <root>/<table>/<folder>/period=2024-03/part-....parquet
 
 Readers follow the newest list, so they see all of a run or nothing of it, and earlier versions stay
-readable. An update writes just its own rows, as a patch that readers lay over the table.
+readable. An update writes just its own rows, as a patch that readers lay over the table. A table
+that is declared by month is read, replaced and compacted by month. Its files hold all its columns.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -22,22 +24,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.dates import UNDATED, period_of
 from orderloom.functions.rows import any_of, exprs, listed
 from orderloom.operators.joins import Lookup, join
-from orderloom.operators.skew import input_bytes
-from orderloom.schemas import Table
+from orderloom.schemas import TEXT, Table
 from orderloom.session import empty_frame
-from orderloom.storage import files
+from orderloom.storage import catalog, files
 from orderloom.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 RowFilter = Callable[[DataFrame], DataFrame]
+# Months as `months_in` gives them; None stands for all.
+Months = Collection[str] | None
 
-# Reads slow down as patches pile up, so a table is rewritten once it has more than this many.
+# Reads slow down as patches pile up, so a month is rewritten once it has more than this many.
 MAX_PATCHES = 8
-# With less input than this, partitioning a table would only give tiny files.
-PARTITION_FROM_BYTES = 2**30
+# The property that maps tables to the catalog names which every version is shown under.
+CATALOG_NAMES = "catalog_names"
+# The one month of a table that isn't stored by month.
+_WHOLE = "all"
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -74,34 +80,36 @@ class Snapshot:
     def describe(self, name: str) -> Table:
         """A stored table's declaration, comments included, for readers that know only its name."""
         entry = self._entry(name)
-        return Table(name, StructType.fromJson(entry["schema"]), tuple(entry["key"]), tuple(entry["partition_by"]))
+        layout = entry.get("month_from"), tuple(entry.get("sort_by", ()))
+        return Table(name, StructType.fromJson(entry["schema"]), tuple(entry["key"]), *layout)
 
     def stored_schema(self, table: Table) -> StructType:
         return self.describe(table.name).schema
 
-    def read(self, table: Table, only: RowFilter | None = None) -> DataFrame:
-        """The table's rows, or those that `only` keeps.
+    def read(self, table: Table, only: RowFilter | None = None, months: Months = None) -> DataFrame:
+        """The table's rows, or those of some months that `only` keeps.
 
         That filter is applied before patches are laid over the table, which then costs little.
         It may thus depend only on columns that no update changes.
         """
         entry = self._entry(table.name)
         only = only or (lambda rows: rows)
-        rows = only(self._scan(table.schema, entry["folders"]))
-        if not entry["patches"]:
+        folders, patched = (_of_months(entry[kind], months) for kind in ("folders", "patches"))
+        rows = only(self._scan(table.schema, folders))
+        if not patched:
             return rows
         patch_schema = StructType([*table.schema]).add("_patch", "integer").add("_removed", "boolean")
-        patches = only(self._scan(patch_schema, entry["patches"]))
+        patches = only(self._scan(patch_schema, patched))
         nullable = [column for column in table.key if table.schema[column].nullable]
         untouched = join(rows, Lookup(patches.select(*table.key), table.key, "left_anti", nullable))
-        if len(entry["patches"]) > 1:
+        if len(patched) > len(set(map(month_of_folder, patched))):
             newest = f"max(_patch) OVER (PARTITION BY {listed(table.key)}) AS _newest"
             patches = patches.selectExpr("*", newest).where("_patch = _newest")
         return patches.where("NOT _removed").selectExpr(*table.columns).unionByName(untouched)
 
-    def read_or_empty(self, table: Table, only: RowFilter | None = None) -> DataFrame:
+    def read_or_empty(self, table: Table, only: RowFilter | None = None, months: Months = None) -> DataFrame:
         """For a job's own tables, which don't exist before its first run."""
-        return self.read(table, only) if table in self else empty_frame(self.spark, table.schema)
+        return self.read(table, only, months) if table in self else empty_frame(self.spark, table.schema)
 
     def read_with_replaced(self, table: Table) -> DataFrame:
         """The table's rows and those that patches replace. A plain scan, and enough to find the largest id."""
@@ -125,16 +133,22 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while a job writes it. Only the job itself sees it until `publish`.
 
-    No write shuffles its rows, so ids that `with_new_ids` has handed out are stored as they are.
+    Writing by month gathers each month's rows in well-sized tasks, unless they are `gathered` already.
     """
 
     run: str | None = None
     finished_steps: list[str] = field(default_factory=list)
 
-    def replace(self, table: Table, rows: DataFrame, aside: Aside | None = None, layout: Sequence[str] = ()) -> None:
-        """Write a table anew. `layout` names its partition columns; see `laid_out`."""
-        for target, folders in self._write(table, _as_declared(rows, table, aside), aside, layout).items():
-            self.tables[target.name] = _new_entry(target, folders)
+    def replace(
+        self, table: Table, rows: DataFrame, aside: Aside | None = None, months: Months = None, gathered: bool = False
+    ) -> None:
+        """Write a table anew, or only the `months` to which the rows belong."""
+        for target, folders in self._write(table, _as_declared(rows, table, aside), aside, gathered).items():
+            earlier, entry = self.tables.get(target.name, {}), _new_entry(target, folders)
+            for kind in ("folders", "patches"):
+                replaced = set(_of_months(earlier.get(kind, []), months))
+                entry[kind] += [folder for folder in earlier.get(kind, []) if folder not in replaced]
+            self.tables[target.name] = entry
 
     def append(self, table: Table, rows: DataFrame, aside: Aside | None = None) -> DataFrame:
         """Add rows to a table, and return them as stored."""
@@ -143,26 +157,28 @@ class Draft(Snapshot):
             self._extend(target, "folders", folders)
         return self._scan(table.schema, written[table])
 
-    def upsert(self, table: Table, rows: DataFrame, aside: Aside | None = None, removed: str = "false") -> None:
+    def upsert(
+        self, table: Table, rows: DataFrame, aside: Aside | None = None, removed: str = "false", gathered: bool = False
+    ) -> None:
         """Insert or replace rows by the table's key, and delete those for which `removed` holds.
 
         `rows` has at most one row per key. A row that is to be deleted needs no values but its key.
         """
         if table not in self:
-            self.replace(table, rows.where(f"NOT ({removed})"), aside)
+            self.replace(table, rows.where(f"NOT ({removed})"), aside, gathered=gathered)
             return
         number = self.properties["patches_written"] = self.properties.get("patches_written", 0) + 1
         marks = (f"{number} AS _patch", f"{removed} AS _removed")
         patch = _as_declared(rows, table, aside, marks, unchecked=removed)
-        for target, folders in self._write(table, patch, aside).items():
+        for target, folders in self._write(table, patch, aside, gathered).items():
             self._extend(target, "patches", folders)
-            if len(self.tables[target.name]["patches"]) > MAX_PATCHES:
-                self.compact(target)
+            patches = Counter(map(month_of_folder, self.tables[target.name]["patches"]))
+            if crowded := [month for month, count in patches.items() if count > MAX_PATCHES]:
+                self.compact(target, crowded)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table into one folder, with the same rows."""
-        rows, layout = laid_out(table, self.read(table))
-        self.replace(table, rows, layout=layout)
+    def compact(self, table: Table, months: Months = None) -> None:
+        """Rewrite each of these months into one folder, with the same rows."""
+        self.replace(table, self.read(table, months=months), months=months)
 
     def drop(self, *tables: Table) -> None:
         """Leave tables out of this version. Their files stay for the earlier ones."""
@@ -179,19 +195,28 @@ class Draft(Snapshot):
     def publish(self) -> Snapshot:
         self._save(f"{self.root}/_versions/{self.version:08d}.json")
         log.info("Published version %d of %s.", self.version, self.root)
+        for table, name in self.properties.get(CATALOG_NAMES, {}).items():
+            catalog.point_view(self.spark, name, self.root, self._entry(table))
         return Snapshot(self.spark, self.root, self.version, dict(self.tables), dict(self.properties))
 
     def _write(
-        self, table: Table, declared: DataFrame, aside: Aside | None, layout: Sequence[str] = ()
+        self, table: Table, declared: DataFrame, aside: Aside | None, gathered: bool = False
     ) -> dict[Table, list[str]]:
-        """Write rows from `_as_declared` to a new folder, and return each table concerned with its part of it."""
-        folder = f"{table.name}/{files.unique_name()}"
-        declared.write.parquet(f"{self.root}/{folder}", partitionBy=["quarantined", *layout] if aside else list(layout))
-        if not aside:
-            return {table: [folder]}
-        written = files.list_names(self.spark, f"{self.root}/{folder}")
-        parts = ((table, "quarantined=false"), (aside.table, "quarantined=true"))
-        return {target: [f"{folder}/{part}"] if part in written else [] for target, part in parts}
+        """Write rows from `_as_declared` to a new folder, and return each table concerned with its parts of it."""
+        folder, levels = f"{table.name}/{files.unique_name()}", ["quarantined"] if aside else []
+        if table.month_from:
+            levels.append("period")
+            period = f"if(quarantined, '{_WHOLE}', {_period(table)})" if aside else _period(table)
+            declared = declared.selectExpr("*", f"{period} AS period")
+            declared = declared if gathered else declared.hint("rebalance", "period")
+            declared = declared.sortWithinPartitions(*levels, *table.sort_by)
+        declared.write.parquet(f"{self.root}/{folder}", partitionBy=levels)
+        parts = [folder]
+        for level in levels:
+            below = ((part, name) for part in parts for name in files.list_names(self.spark, f"{self.root}/{part}"))
+            parts = [f"{part}/{name}" for part, name in below if name.startswith(f"{level}=")]
+        set_aside = [part for part in parts if "/quarantined=true" in part]
+        return {table: [part for part in parts if part not in set_aside]} | ({aside.table: set_aside} if aside else {})
 
     def _extend(self, table: Table, kind: str, folders: list[str]) -> None:
         entry = self.tables.get(table.name) or _new_entry(table, [])
@@ -257,16 +282,27 @@ def publish_table(name: str, rows: DataFrame, output: str | None = None) -> Data
     return draft.publish().read(table)
 
 
-def laid_out(table: Table, rows: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
-    """The rows to write and the `layout` to write them in: by partition if they are many, in well-sized files."""
-    if table.partition_by and input_bytes(rows) >= PARTITION_FROM_BYTES:
-        return rows.hint("rebalance", *table.partition_by), table.partition_by
-    return rows, ()
+def months_in(table: Table, rows: DataFrame) -> list[str]:
+    """The months of a table to which these rows belong. The calendar bounds their number."""
+    return sorted(month for (month,) in rows.selectExpr(_period(table)).distinct().collect())
+
+
+def month_of_folder(folder: str) -> str:
+    return folder.partition("/period=")[2] or _WHOLE
+
+
+def _of_months(folders: list[str], months: Months) -> list[str]:
+    return [folder for folder in folders if months is None or month_of_folder(folder) in months]
+
+
+def _period(table: Table) -> str:
+    is_text = table.schema[table.month_from].dataType == TEXT
+    return f"coalesce({table.month_from if is_text else period_of(table.month_from)}, '{UNDATED}')"
 
 
 def _new_entry(table: Table, folders: list[str]) -> dict:
-    declared = {"schema": table.schema.jsonValue(), "key": table.key, "partition_by": table.partition_by}
-    return {**declared, "folders": folders, "patches": []}
+    layout = {"key": table.key, "month_from": table.month_from, "sort_by": table.sort_by}
+    return {"schema": table.schema.jsonValue(), **layout, "folders": folders, "patches": []}
 
 
 def _progress_folder(root: str, version: int, run: str | None) -> str:

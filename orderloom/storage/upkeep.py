@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
-from orderloom.storage import files
-from orderloom.storage.store import Snapshot, Store
+from collections import Counter
+from collections.abc import Mapping
+
+from orderloom.storage import catalog, files
+from orderloom.storage.store import CATALOG_NAMES, Draft, Snapshot, Store, month_of_folder
 
 
 def compact(store: Store) -> Snapshot:
-    """Rewrite each table that updates or micro-batches have spread over several folders. No row changes."""
+    """Rewrite the tables or months that updates or micro-batches have spread over several folders. No row changes."""
+    draft = store.draft()
+    before = dict(draft.tables)
+    for name, entry in before.items():
+        folders = Counter(map(month_of_folder, entry["folders"]))
+        patched = set(map(month_of_folder, entry["patches"]))
+        if scattered := patched | {month for month, count in folders.items() if count > 1}:
+            draft.compact(draft.describe(name), scattered)
+    return store.snapshot() if draft.tables == before else draft.publish()
+
+
+def name_tables(draft: Draft, names: Mapping[str, str]) -> None:
+    """Have this version and all later ones shown in the catalog, each table under the name given for it."""
+    catalog.check_names(draft.spark, names.values())
+    draft.properties[CATALOG_NAMES] = {**draft.properties.get(CATALOG_NAMES, {}), **names}
+
+
+def register(store: Store, names: Mapping[str, str]) -> Snapshot:
+    """Put published tables into the catalog now, with their column comments; see `name_tables`."""
     draft = store.draft()
-    scattered = [name for name, entry in draft.tables.items() if entry["patches"] or len(entry["folders"]) > 1]
-    for name in scattered:
-        draft.compact(draft.describe(name))
-    return draft.publish() if scattered else store.snapshot()
+    name_tables(draft, {draft.describe(table).name: name for table, name in names.items()})
+    return draft.publish()
 
 
 def expired_folders(store: Store, keep_versions: int) -> list[str]:

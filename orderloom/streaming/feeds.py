@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from orderloom.functions.rows import row_digest
+from orderloom.operators.joins import Lookup, sieved
+from orderloom.operators.skew import reusable
+from orderloom.schemas import DATE, declare, optional, required
+from orderloom.storage.scratch import materialize
+from orderloom.storage.store import Draft, months_in
+
+_DAY = "order_created_date"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -14,22 +20,20 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its repeats arrive. The state holds a SHA-256 per row."""
-    marked = without_nearby_repeats(stream).selectExpr("*", f"{row_digest(stream.columns)} AS _digest")
-    return marked.dropDuplicates(["_digest"]).drop("_digest")
-
-
-def without_nearby_repeats(stream: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch of some thousand rows, where they are read.
+def first_arrivals(draft: Draft, name: str, batch: DataFrame) -> DataFrame:
+    """The distinct rows of a micro-batch that no earlier one has brought under this name.
 
-    On a stream, `dropDuplicates` combines nothing before its shuffle, so a mass of copies of one
-    row would all travel to the same task.
+    Rows are remembered by their SHA-256, which is published with the batch's other changes. A repeat
+    has its original's order day, so only the digests of the batch's own months are read. Unlike a
+    stream's `dropDuplicates`, a batch's `distinct` reduces a mass of copies before the shuffle.
     """
-
-    def distinct(batches):
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema.toNullable())
+    seen = declare(f"{name}_seen", required("_digest", BinaryType()))
+    months = None
+    if _DAY in batch.columns:
+        seen = declare(seen.name, *seen.schema, optional(_DAY, DATE), month_from=_DAY)
+        months = months_in(seen, batch)
+    rows = reusable(batch.distinct().selectExpr("*", f"{row_digest(batch.columns)} AS _digest"))
+    earlier = sieved(draft.read_or_empty(seen, months=months), Lookup(rows, ["_digest"]))
+    new = materialize(rows.join(earlier, "_digest", "left_anti"))
+    draft.append(seen, new)
+    return new.select(*batch.columns)

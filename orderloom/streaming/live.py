@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from orderloom import schemas
 from orderloom.schemas import Table
 from orderloom.sources.tables import Tables
-from orderloom.storage.store import Store
 from orderloom.streaming import merges, monitors, staging
 from orderloom.streaming.feeds import read_stream
 from orderloom.streaming.sink import StreamJob
@@ -24,56 +23,46 @@ class LiveInputs:
     landing: str
     tables: Tables
     files_per_batch: int = 1000
-    # See `staging.listing_shards`.
-    other_shards: int = 1
 
     def stream(self, table: Table) -> DataFrame:
-        return read_stream(self.tables.spark, self._folder(table), table.schema, self.files_per_batch)
+        folder = f"{self.landing.rstrip('/')}/{table.name}"
+        return read_stream(self.tables.spark, folder, table.schema, self.files_per_batch)
 
-    def landed_so_far(self, table: Table) -> DataFrame:
-        return self.tables.spark.read.schema(table.schema).parquet(self._folder(table))
 
-    def _folder(self, table: Table) -> str:
-        return f"{self.landing.rstrip('/')}/{table.name}"
-
-
-def _stage_ext(inputs: LiveInputs, store: Store) -> StreamJob:
+def _stage_ext(inputs: LiveInputs) -> StreamJob:
     return staging.stage_with_customers(inputs.stream(schemas.EXT_ORDERS), inputs.tables.read(schemas.EXT_CUSTOMERS))
 
 
-def _stage_src2(inputs: LiveInputs, store: Store) -> StreamJob:
-    shards = staging.listing_shards(store, inputs.landed_so_far(schemas.SRC2_ORDERS), inputs.other_shards)
-    orders, listings = inputs.stream(schemas.SRC2_ORDERS), inputs.stream(schemas.SRC2_LISTINGS)
-    return staging.stage_with_listings(orders, listings, *shards)
+def _stage_src2(inputs: LiveInputs) -> StreamJob:
+    return staging.stage_with_listings(inputs.stream(schemas.SRC2_ORDERS), inputs.stream(schemas.SRC2_LISTINGS))
 
 
-def _merge_into(dimension: Dimension) -> Callable[[LiveInputs, Store], StreamJob]:
-    def job(inputs: LiveInputs, store: Store) -> StreamJob:
+def _merge_into(dimension: Dimension) -> Callable[[LiveInputs], StreamJob]:
+    def job(inputs: LiveInputs) -> StreamJob:
         initial = inputs.tables.read(dimension.table)
         return merges.merge_into_dimension(inputs.stream(schemas.SRC1_ORDERS), initial, dimension)
 
     return job
 
 
-def _merge_facts(inputs: LiveInputs, store: Store) -> StreamJob:
+def _merge_facts(inputs: LiveInputs) -> StreamJob:
     return merges.merge_into_facts(inputs.stream(schemas.SRC1_ORDERS), inputs.tables)
 
 
-def _refresh_mart(inputs: LiveInputs, store: Store) -> StreamJob:
+def _refresh_mart(inputs: LiveInputs) -> StreamJob:
     customers, products = inputs.tables.read(schemas.D_CUSTOMER), inputs.tables.read(schemas.D_PRODUCT)
     return merges.refresh_mart(inputs.stream(schemas.F_ORDER), customers, products)
 
 
-def _count_statuses(inputs: LiveInputs, store: Store) -> StreamJob:
+def _count_statuses(inputs: LiveInputs) -> StreamJob:
     return monitors.count_daily_statuses(inputs.stream(schemas.F_ORDER), inputs.tables.read(schemas.D_PRODUCT))
 
 
-def _watch_ext(inputs: LiveInputs, store: Store) -> StreamJob:
+def _watch_ext(inputs: LiveInputs) -> StreamJob:
     return monitors.watch_source_quality(inputs.stream(schemas.EXT_ORDERS))
 
 
-# Each builds its job for the store that it will publish in.
-LIVE_JOBS: dict[str, Callable[[LiveInputs, Store], StreamJob]] = {
+LIVE_JOBS: dict[str, Callable[[LiveInputs], StreamJob]] = {
     "stage-ext": _stage_ext,
     "stage-src2": _stage_src2,
     **{f"merge-{dimension.entity}": _merge_into(dimension) for dimension in DIMENSIONS},

@@ -1,35 +1,41 @@
 """Keeping a dimension, the facts and the mart current from a stream.
 
 Each job hands the keys that a micro-batch touches to the batch code and writes only their rows.
+Of the orders and facts so far, it reads only the batch's own months.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.dates import ORDER_MONTH
 from orderloom.mart.orders import with_products
 from orderloom.mart.refresh import refresh_months
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import READING_TASK, Lookup, matching
 from orderloom.operators.numbering import largest_id
 from orderloom.operators.skew import reusable
-from orderloom.schemas import F_ORDER, INCOMING_FACTS, PRICED_ORDERS, TOUCHED_MONTHS
+from orderloom.schemas import F_ORDER, INCOMING_FACTS, PRICED_ORDERS, STAGING, TOUCHED_MONTHS
 from orderloom.sources.tables import Tables
 from orderloom.storage.scratch import materialize
-from orderloom.storage.store import Draft
+from orderloom.storage.store import Draft, months_in
 from orderloom.streaming.feeds import first_arrivals
 from orderloom.streaming.sink import StreamJob
 from orderloom.warehouse.dimensions import Dimension, latest_offers, merge_dimension
-from orderloom.warehouse.facts import FACT_KEY, HELD_BACK, build_or_hold_back, clean_statuses, key_ids, merge_facts
+from orderloom.warehouse.facts import FACT_KEY, HELD_BACK, build_or_hold_back, changed_facts, clean_statuses, key_ids
 
 # Gives the load time of a micro-batch.
 Clock = Callable[[], datetime]
 WALL_CLOCK: Clock = partial(datetime.now, timezone.utc)
 
+ARRIVED_FACTS = replace(INCOMING_FACTS, month_from="order_created_date")
+_LAST_FACT_ID = f"{F_ORDER.name}.last_id"
+
 
 def merge_into_dimension(
     orders: DataFrame, initial: DataFrame, dimension: Dimension, clock: Clock = WALL_CLOCK
@@ -42,7 +48,7 @@ def merge_into_dimension(
     def merge(draft: Draft, batch: DataFrame) -> None:
         offers = materialize(batch)
         with_offer = dimension.by_key(offers, "left_semi")
-        stored = draft.read(dimension.table, only=lambda rows: look_up(rows, with_offer, spread_by=[dimension.id]))
+        stored = draft.read(dimension.table, only=lambda rows: matching(rows, with_offer, spread_by=[dimension.id]))
         last_id = largest_id(dimension.id, draft.read_with_replaced(dimension.table))
         merged = merge_dimension(reusable(stored), offers, dimension, clock(), last_id)
         draft.upsert(dimension.table, merged.where("action <> 'kept'"))
@@ -60,16 +66,25 @@ def merge_into_facts(orders: DataFrame, warehouse: Tables, clock: Clock = WALL_C
     ids = key_ids(warehouse)
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append(INCOMING_FACTS, build_or_hold_back(batch, ids, compute_once=True), HELD_BACK)
+        resolved = build_or_hold_back(first_arrivals(draft, STAGING.name, batch), ids)
+        arrived = draft.append(ARRIVED_FACTS, resolved, HELD_BACK)
         touched = Lookup(arrived.select(*FACT_KEY).distinct(), FACT_KEY, "left_semi")
-        stored = draft.read(F_ORDER, only=lambda rows: look_up(rows, touched, spread_by=["order_id"]))
-        incoming = look_up(draft.read(INCOMING_FACTS), touched, spread_by=["source_order_id"])
-        last_id = largest_id("order_id", draft.read_with_replaced(F_ORDER))
-        merged = merge_facts(reusable(stored), incoming, clock(), last_id)
-        draft.upsert(F_ORDER, merged.where("action <> 'kept'"))
+        months = months_in(ARRIVED_FACTS, arrived)
+        stored = draft.read(F_ORDER, lambda rows: matching(rows, touched, spread_by=["order_id"]), months)
+        so_far = draft.read(ARRIVED_FACTS, months=months)
+        incoming = matching(so_far, touched, spread_by=["source_order_id", READING_TASK])
+        if _LAST_FACT_ID not in draft.properties:
+            note_last_id(draft, draft.read_with_replaced(F_ORDER))
+        changed = changed_facts(reusable(stored), incoming, clock(), F.lit(draft.properties[_LAST_FACT_ID]))
+        draft.upsert(F_ORDER, changed)
+        note_last_id(draft, changed)
+
+    def note_last_id(draft: Draft, facts: DataFrame) -> None:
+        largest = f"greatest(max(order_id), {draft.properties.get(_LAST_FACT_ID, 0)})"
+        draft.properties[_LAST_FACT_ID] = facts.selectExpr(largest).first()[0]
 
     initial = [(F_ORDER, clean_statuses(warehouse.read(F_ORDER)))]
-    return StreamJob("merge_into_facts", first_arrivals(orders), merge, initial=initial)
+    return StreamJob("merge_into_facts", orders, merge, initial=initial)
 
 
 def refresh_mart(facts: DataFrame, customers: DataFrame, products: DataFrame) -> StreamJob:
@@ -81,7 +96,7 @@ def refresh_mart(facts: DataFrame, customers: DataFrame, products: DataFrame) ->
     def refresh(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append(PRICED_ORDERS, with_products(batch, products))
         touched = reusable(arrived.selectExpr("customer_id", f"{ORDER_MONTH} AS month").distinct())
-        refresh_months(draft, touched, draft.read(PRICED_ORDERS), customers)
+        refresh_months(draft, touched, draft.read(PRICED_ORDERS, months=months_in(PRICED_ORDERS, arrived)), customers)
         draft.drop(TOUCHED_MONTHS)
 
     return StreamJob("refresh_mart", facts, refresh)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderloom.functions.dates import period_of, utc_date
+from orderloom.functions.dates import ORDER_MONTH, period_of, utc_date
 from orderloom.functions.money import platform_earnings, total_or_zero
 from orderloom.functions.rows import exprs, named
 from orderloom.functions.status import CLEAN_STATUS, IS_NONSTANDARD
@@ -12,7 +12,7 @@ from orderloom.mart.orders import with_products
 from orderloom.quality.source_checks import LACKS_A_VALUE
 from orderloom.schemas import BIGINT, DATE, TEXT, TOTAL, declare, optional, required
 from orderloom.storage.store import Draft
-from orderloom.streaming.feeds import without_nearby_repeats
+from orderloom.streaming.feeds import first_arrivals
 from orderloom.streaming.sink import StreamJob
 
 DAILY_STATUS_COUNTS = declare(
@@ -55,19 +55,17 @@ def count_daily_statuses(facts: DataFrame, products: DataFrame) -> StreamJob:
 def watch_source_quality(orders: DataFrame) -> StreamJob:
     """Keep a report of missing values, repeated order ids and odd statuses per order month.
 
-    A stream has no exact distinct count. Each id's first arrival is therefore counted beside the rows.
+    Every row counts as a repeat of its id, and each id's first arrival in a month takes one off again.
     """
     period = f"{period_of('order_created_date')} AS report_period"
-    rows = orders.selectExpr(period, "true AS is_row", f"{LACKS_A_VALUE} AS has_null", f"{IS_NONSTANDARD} AS is_odd")
-    ids = without_nearby_repeats(orders.selectExpr(period, "order_id"))
-    new_ids = ids.dropDuplicates().selectExpr("report_period", "false AS is_row")
-    counts = exprs(
-        "count_if(is_row) AS row_count",
-        "count_if(has_null) AS rows_with_nulls",
-        "count_if(is_row) - count_if(NOT is_row) AS repeated_id_rows",
-        "count_if(is_odd) AS nonstandard_statuses",
-    )
-    report = rows.unionByName(new_ids, allowMissingColumns=True).groupBy("report_period").agg(*counts)
-    return StreamJob(
-        "watch_source_quality", report, lambda draft, batch: draft.replace(SOURCE_QUALITY, batch), "complete"
-    )
+    counts = SOURCE_QUALITY.columns[1:]
+
+    def add(draft: Draft, batch: DataFrame) -> None:
+        ids = batch.selectExpr("order_id", f"{ORDER_MONTH} AS order_created_date")
+        new_ids = first_arrivals(draft, "order_ids", ids).selectExpr(period, "0", "0", "-1", "0")
+        rows = batch.selectExpr(period, "1", f"if({LACKS_A_VALUE}, 1, 0)", "1", f"if({IS_NONSTANDARD}, 1, 0)")
+        together = draft.read_or_empty(SOURCE_QUALITY).union(rows).union(new_ids)
+        sums = exprs(*(f"sum({count}) AS {count}" for count in counts))
+        draft.replace(SOURCE_QUALITY, together.groupBy("report_period").agg(*sums))
+
+    return StreamJob("watch_source_quality", orders, add)

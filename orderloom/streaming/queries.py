@@ -36,10 +36,7 @@ def stream_source_halves_join(spark: SparkSession, folder: str, output: str | No
 
     Either half waits for the other without a time limit, so the result is that of the batch join.
     """
-    orders, listings = read_tables(spark, folder, *SRC2.tables)
-    store = Store(spark, output)
-    shards = staging.listing_shards(store, orders)
-    published = replay(store, lambda *streams: staging.stage_with_listings(*streams, *shards), orders, listings)
+    published = replay(Store(spark, output), staging.stage_with_listings, *read_tables(spark, folder, *SRC2.tables))
     return published.read_or_empty(STAGING)
 
 

@@ -22,8 +22,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One RocksDB instance per partition of a join instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # A stream copies the session's settings as it starts, so two must not change these at the same time.
 _starting = threading.Lock()
@@ -33,7 +31,7 @@ _starting = threading.Lock()
 class StreamJob:
     """A stream, and how each of its micro-batches changes the tables of a store.
 
-    `apply` must read the whole batch exactly once, as that is what commits the stream's state.
+    Of a stream with state, `apply` must read the whole batch exactly once, as that is what commits it.
     A batch's number is published together with its changes. If a stop makes Spark deliver the batch
     again, it is recognised and skipped. Spark's checkpoint lies in the store, so starting the same
     job on the same store resumes it. The `initial` tables are published once, before the first batch.

@@ -1,62 +1,73 @@
-"""Staging a source's orders as they arrive."""
+"""Staging a source's orders as they arrive.
 
-from __future__ import annotations
+Joins happen per batch, where the keys that are hot in that very batch can be salted. A stateful
+join would have to know them before the first row.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from orderloom.functions.rows import none_null
 from orderloom.functions.status import CLEAN_STATUS
-from orderloom.operators.joins import Lookup, look_up, salted_join
-from orderloom.operators.skew import hot_keys
-from orderloom.schemas import EXT_ORDERS, STAGING, declare
-from orderloom.sources.staging import LISTING_KEY
-from orderloom.storage.store import Aside, Draft, Store
+from orderloom.operators.joins import Lookup, look_up, sieved
+from orderloom.operators.skew import reusable
+from orderloom.schemas import EXT_ORDERS, SRC2_LISTINGS, SRC2_ORDERS, STAGING, declare
+from orderloom.sources.staging import BY_ORDER_AND_TASK, LISTING_KEY
+from orderloom.storage.store import Aside, Draft
 from orderloom.streaming.feeds import first_arrivals
 from orderloom.streaming.sink import StreamJob
 
 ORDERS_WITHOUT_CUSTOMER = declare("orders_without_customer", *EXT_ORDERS.schema)
+ARRIVED_LISTINGS = declare("arrived_listings", *SRC2_LISTINGS.schema)
+ORDERS_AFTER_LISTING = declare("orders_after_their_listing", *SRC2_ORDERS.schema)
+ORDERS_BEFORE_LISTING = declare("orders_before_their_listing", *SRC2_ORDERS.schema)
 
 
 def stage_with_customers(orders: DataFrame, customers: DataFrame) -> StreamJob:
-    """Append each new order to the staging table, with its customer from a table that stands still.
-
-    The join happens per batch, where the customers that are hot in that very batch can be salted.
-    """
+    """Append each new order to the staging table, with its customer from a table that stands still."""
     known = Lookup(customers.distinct().selectExpr("*", "true AS is_known"), ["customer_id"], "left")
     status = f"if(is_known, {CLEAN_STATUS}, order_status) AS order_status"
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        rows = look_up(batch, known, spread_by=["order_id"], compute_once=True)
+        rows = look_up(first_arrivals(draft, EXT_ORDERS.name, batch), known, spread_by=BY_ORDER_AND_TASK)
         cleaned = rows.selectExpr("* EXCEPT (order_status)", status)
         draft.append(STAGING, cleaned, Aside(ORDERS_WITHOUT_CUSTOMER, "is_known IS NULL"))
 
-    return StreamJob("stage_with_customers", first_arrivals(orders), append)
+    return StreamJob("stage_with_customers", orders, append)
 
 
-def stage_with_listings(
-    orders: DataFrame, listings: DataFrame, shards: Mapping[int, int], other_shards: int = 1
-) -> StreamJob:
+def stage_with_listings(orders: DataFrame, listings: DataFrame) -> StreamJob:
     """Append each order with each of its listings to the staging table, whichever of the two arrives first.
 
-    Take the last two arguments from `listing_shards`.
-    """
-    orders, listings = (first_arrivals(half.where(none_null(LISTING_KEY))) for half in (orders, listings))
-    matched = salted_join(orders, Lookup(listings, LISTING_KEY), shards, ["order_id"], other_shards)
-    return StreamJob("stage_with_listings", matched, lambda draft, batch: draft.append(STAGING, batch))
-
-
-def listing_shards(store: Store, past_orders: DataFrame, other_shards: int = 1) -> tuple[dict[int, int], int]:
-    """Over how many state keys the orders of each bestseller so far are spread, and those of any other listing.
-
-    A join's state cannot be redistributed, so the store keeps the first answer. Raise `other_shards`
-    at the first start if the past doesn't show what will sell; each shard holds a copy of the listing.
+    New orders meet all listings so far, and new listings the orders that came before any listing of
+    theirs. The other earlier orders are read only when a known listing comes again with other values.
     """
 
-    def decide() -> dict:
-        hot = hot_keys(past_orders, LISTING_KEY)[0]
-        return {"hot": [[key, max(count, other_shards)] for key, count in hot.items()], "other": other_shards}
-
-    chosen = store.decide_once("stage_with_listings.shards", decide)
-    return dict(chosen["hot"]), chosen["other"]
+    def append(draft: Draft, batch: DataFrame) -> None:
+        new_orders, new_listings = (
+            first_arrivals(draft, half, batch.select(f"{half}.*").where(none_null(LISTING_KEY)))
+            for half in batch.columns
+        )
+        arriving = Lookup(new_listings, LISTING_KEY)
+        earlier_orders = sieved(draft.read_or_empty(ORDERS_BEFORE_LISTING), arriving)
+        relisted = sieved(draft.read_or_empty(ARRIVED_LISTINGS), arriving).select(*LISTING_KEY)
+        relisted = reusable(relisted.intersect(new_listings.select(*LISTING_KEY)))
+        if not relisted.isEmpty():
+            served = sieved(draft.read(ORDERS_AFTER_LISTING), Lookup(relisted, LISTING_KEY))
+            earlier_orders = earlier_orders.union(served)
+        caught_up = look_up(earlier_orders, arriving, spread_by=BY_ORDER_AND_TASK, compute_once=True)
+
+        draft.append(ARRIVED_LISTINGS, new_listings)
+        ordered = reusable(sieved(draft.read(ARRIVED_LISTINGS), Lookup(new_orders, LISTING_KEY)))
+        matched = look_up(new_orders, Lookup(ordered, LISTING_KEY), spread_by=BY_ORDER_AND_TASK)
+        draft.append(STAGING, matched.unionByName(caught_up))
+
+        listed = Lookup(ordered.selectExpr(*LISTING_KEY, "true AS is_listed").distinct(), LISTING_KEY, "left")
+        marked = look_up(new_orders, listed, spread_by=BY_ORDER_AND_TASK)
+        draft.append(ORDERS_AFTER_LISTING, marked, Aside(ORDERS_BEFORE_LISTING, "is_listed IS NULL"))
+
+    halves = orders.selectExpr(f"struct(*) AS {SRC2_ORDERS.name}").unionByName(
+        listings.selectExpr(f"struct(*) AS {SRC2_LISTINGS.name}"), allowMissingColumns=True
+    )
+    return StreamJob("stage_with_listings", halves, append)

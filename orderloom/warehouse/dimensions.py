@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import instant
 from orderloom.functions.rows import all_of, exprs, listed, none_null, null_names
 from orderloom.operators.joins import JoinType, Lookup, join, look_up
-from orderloom.operators.numbering import number_in_order, with_new_ids
+from orderloom.operators.numbering import with_new_ids
 from orderloom.schemas import (
     ACTION,
     D_CRAFTSMAN,
@@ -89,19 +89,13 @@ DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 
 
 def load_dimension(
-    draft: Draft,
-    orders: DataFrame,
-    stored: DataFrame,
-    dimension: Dimension,
-    batch_time: datetime,
-    last_id: Column,
-    consecutive: bool = False,
+    draft: Draft, orders: DataFrame, stored: DataFrame, dimension: Dimension, batch_time: datetime, last_id: Column
 ) -> None:
     """Write what order rows offer a dimension, those that lack its key, and then the merged dimension."""
     skipped = Aside(dimension.skipped_table, f"NOT {dimension.has_key}")
     draft.replace(dimension.candidates_table, candidates(orders, dimension), skipped)
     offers = latest_offers(draft.read(dimension.candidates_table), dimension)
-    draft.replace(dimension.merged_table, merge_dimension(stored, offers, dimension, batch_time, last_id, consecutive))
+    draft.replace(dimension.merged_table, merge_dimension(stored, offers, dimension, batch_time, last_id))
 
 
 def candidates(orders: DataFrame, dimension: Dimension) -> DataFrame:
@@ -134,24 +128,13 @@ def unknown_offers(offers: DataFrame, stored: DataFrame, dimension: Dimension) -
     return join(offers, dimension.by_key(stored.select(*dimension.key).distinct(), "left_anti"))
 
 
-def consecutive_ids(new_rows: DataFrame, dimension: Dimension, last_id: Column) -> DataFrame:
-    """Number new rows on from `last_id` in the order of their keys, so that every attempt gives the same ids."""
-    numbered = number_in_order(new_rows, dimension.key, dimension.id)
-    return numbered.withColumn(dimension.id, F.col(dimension.id) + last_id)
-
-
 def merge_dimension(
-    stored: DataFrame,
-    offers: DataFrame,
-    dimension: Dimension,
-    batch_time: datetime,
-    last_id: Column,
-    consecutive: bool = False,
+    stored: DataFrame, offers: DataFrame, dimension: Dimension, batch_time: datetime, last_id: Column
 ) -> DataFrame:
-    """The dimension after taking `latest_offers`, with an `action` on each row. Write it before using its ids.
+    """The dimension after taking `latest_offers`, with an `action` on each row.
 
     Only rows that really change get the batch time, so that the mart sees only those as new.
-    `offers` is read twice. New ids lie above `last_id`; `consecutive` ones cost a sort of the new keys.
+    `offers` is read twice. New rows count on from `last_id` in the order of their keys.
     """
     packed = offers.selectExpr(*dimension.key, f"struct({listed(dimension.attributes)}) AS offer")
     same = all_of(f"{column} <=> offer.{column}" for column in dimension.attributes)
@@ -164,9 +147,5 @@ def merge_dimension(
         f"if({differs}, 'updated', 'kept') AS action",
     )
 
-    new = unknown_offers(offers, stored, dimension)
-    if consecutive:
-        new = consecutive_ids(new, dimension, F.greatest(last_id, F.lit(0)))
-    else:
-        new = with_new_ids(new, dimension.id, last_id)
+    new = with_new_ids(unknown_offers(offers, stored, dimension), dimension.id, last_id, dimension.key)
     return existing.unionByName(new.selectExpr("*", f"{instant(batch_time)} AS load_dttm", "'inserted' AS action"))

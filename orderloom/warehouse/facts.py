@@ -3,19 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from orderloom.functions.dates import instant
+from orderloom.functions.dates import instant, placed_in
 from orderloom.functions.rows import exprs, names_where
 from orderloom.functions.status import CLEAN_STATUS, HAS_OLD_SPELLING
-from orderloom.operators.joins import JoinType, Lookup, look_up, union_all
+from orderloom.operators.joins import READING_TASK, JoinType, Lookup, look_up, union_all
 from orderloom.operators.numbering import numbered_parts, with_new_ids
 from orderloom.operators.skew import reusable
-from orderloom.schemas import ACTION, F_ORDER, INCOMING_FACTS, ORDER_DETAILS, STAGING, TEXT, declare, extended, required
+from orderloom.schemas import (
+    ACTION,
+    BIGINT,
+    F_ORDER,
+    INCOMING_FACTS,
+    ORDER_DETAILS,
+    STAGING,
+    TEXT,
+    declare,
+    extended,
+    optional,
+    required,
+)
 from orderloom.sources.tables import Tables
-from orderloom.storage.store import Aside
+from orderloom.storage.scratch import materialize
+from orderloom.storage.store import Aside, Draft, Snapshot, months_in
 from orderloom.warehouse.dimensions import CRAFTSMAN, CUSTOMER, DIMENSIONS, PRODUCT, Dimension, surviving_ids
 
 # Each source numbers its own orders, so an order is recognised by these columns instead of its id.
@@ -25,12 +40,14 @@ NATURAL_KEYS = tuple(column for dimension in DIMENSIONS for column in dimension.
 # The fact key as the sources describe it.
 NATURAL_FACT_KEY = (*NATURAL_KEYS, "order_created_date")
 
-MERGED_FACTS = extended(F_ORDER, ACTION)
+MERGED_FACTS = extended(F_ORDER, ACTION, required("merged_in", BIGINT, "Version whose merge the action belongs to"))
+_LATEST_MERGE = f"{F_ORDER.name}.merged_in"
 HELD_BACK_ORDERS = declare(
     "held_back_orders",
     INCOMING_FACTS.schema["source_order_id"],
     *ORDER_DETAILS,
     *(STAGING.schema[column] for column in NATURAL_KEYS),
+    optional("product_id", BIGINT, "The product, if it was found; its description is then left out"),
     required("unresolved", TEXT, "Parts of the fact key that could not be found, joined by commas"),
 )
 HELD_BACK = Aside(HELD_BACK_ORDERS, "unresolved <> ''")
@@ -71,37 +88,52 @@ def pair_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     go through one shuffle together, and are numbered and paired where they land.
     """
     state = ["order_completion_date", f"{CLEAN_STATUS} AS order_status"]
-    both = stored.selectExpr(*FACT_KEY, "order_id", *state, "load_dttm", "true AS is_stored").union(
-        reusable(incoming).selectExpr(*FACT_KEY, "source_order_id", *state, "NULL", "false")
+    both = stored.selectExpr(*FACT_KEY, "order_id", *state, "true AS is_stored").union(
+        reusable(incoming).selectExpr(*FACT_KEY, "source_order_id", *state, "false")
     )
     order = ["order_id", "order_completion_date", "order_status"]
     pair = exprs(
         "max(order_id) FILTER (WHERE is_stored) AS order_id",
-        "max(load_dttm) AS load_dttm",
         "max(struct(order_completion_date, order_status)) FILTER (WHERE is_stored) AS old",
         "max(struct(order_completion_date, order_status)) FILTER (WHERE NOT is_stored) AS new",
-        "max(serial) FILTER (WHERE NOT is_stored) AS serial",
     )
     parts = numbered_parts(both, FACT_KEY, order, "turn", apart=["is_stored"])
-    return union_all([part.groupBy(*_TURN).agg(*pair).sortWithinPartitions(*_TURN) for part in parts])
+    return union_all([part.groupBy(*_TURN).agg(*pair) for part in parts])
 
 
-def merge_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime, last_id: Column) -> DataFrame:
-    """The fact table after taking the incoming facts, with an `action` on each row. Nothing is deleted.
+def changed_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime, last_id: Column) -> DataFrame:
+    """The facts that a merge inserts or updates, with that `action`.
 
-    A key's new facts get their ids in turn, because the next merge pairs them off by these ids.
+    New facts count on from `last_id` by their key and turn, because the next merge pairs them off by these ids.
     """
-    kept = "new IS NULL OR new <=> old"
-    merged = pair_facts(stored, incoming).selectExpr(
-        "order_id",
-        *FACT_KEY,
-        "coalesce(new, old).order_completion_date AS order_completion_date",
-        "coalesce(new, old).order_status AS order_status",
-        f"if({kept}, load_dttm, {instant(batch_time)}) AS load_dttm",
-        f"CASE WHEN {kept} THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS action",
-        "serial",
-    )
-    return with_new_ids(merged, "order_id", last_id, serial="serial").drop("serial")
+    changed = pair_facts(stored, incoming).where("new IS NOT NULL AND NOT new <=> old")
+    rows = changed.selectExpr("order_id", *_TURN, "new.*", "if(old IS NULL, 'inserted', 'updated') AS action")
+    numbered = with_new_ids(materialize(rows), "order_id", last_id, _TURN)
+    return numbered.selectExpr("* EXCEPT (turn)", f"{instant(batch_time)} AS load_dttm")
+
+
+def merge_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime, last_id: Column) -> DataFrame:
+    """The fact table after taking the incoming facts, with an `action` on each row. Nothing is deleted."""
+    changed = changed_facts(stored, incoming, batch_time, last_id)
+    kept = clean_statuses(stored).join(changed.where("action = 'updated'"), "order_id", "left_anti")
+    return kept.selectExpr(*F_ORDER.columns, "'kept' AS action").unionByName(changed)
+
+
+def write_merged(draft: Draft, merged: DataFrame, into_own_facts: bool = False) -> None:
+    """Store the result of `merge_facts`. If it went into the draft's own facts, only changed months are rewritten."""
+    months = None
+    if into_own_facts and _LATEST_MERGE in draft.properties:
+        months = months_in(F_ORDER, merged.where("action <> 'kept'"))
+        merged = merged.where(placed_in(months))
+    draft.replace(MERGED_FACTS, merged.selectExpr("*", f"{draft.version} AS merged_in"), months=months)
+    draft.properties[_LATEST_MERGE] = draft.version
+
+
+def latest_merge(published: Snapshot) -> DataFrame:
+    """The facts with the `action` of the latest merge, and their `stored_order_id` before it."""
+    action = f"if(merged_in = {published.properties[_LATEST_MERGE]}, action, 'kept')"
+    stored_id = f"if({action} = 'inserted', NULL, order_id) AS stored_order_id"
+    return published.read(MERGED_FACTS).selectExpr(*F_ORDER.columns, stored_id, f"{action} AS action")
 
 
 def clean_statuses(facts: DataFrame) -> DataFrame:
@@ -124,5 +156,10 @@ def _resolve(staged: DataFrame, ids: KeyIds, how: JoinType, compute_once: bool)
     orders = staged.selectExpr(
         "order_id AS source_order_id", *NATURAL_FACT_KEY, "order_completion_date", f"{CLEAN_STATUS} AS order_status"
     )
-    lookups = [dimension.by_key(table, how) for dimension, table in ids.items()]
-    return look_up(orders, *lookups, spread_by=["source_order_id"], compute_once=compute_once)
+    lookups = {dimension: dimension.by_key(table, how) for dimension, table in ids.items()}
+    lookups[PRODUCT] = replace(lookups[PRODUCT], then=_without_known_descriptions)
+    return look_up(orders, *lookups.values(), spread_by=["source_order_id", READING_TASK], compute_once=compute_once)
+
+
+def _without_known_descriptions(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("product_description", F.expr("if(product_id IS NULL, product_description, NULL)"))

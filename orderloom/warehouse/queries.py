@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import BATCH_TIME
-from orderloom.operators.numbering import largest_id
+from orderloom.operators.numbering import largest_id, with_new_ids
 from orderloom.schemas import D_PRODUCT, F_ORDER, INCOMING_FACTS
 from orderloom.sources.staging import delivered_rows, staged_rows
 from orderloom.sources.tables import open_tables, read_tables
@@ -74,7 +74,7 @@ def dim_key_assign(spark: SparkSession, folder: str) -> DataFrame:
     stored = tables.read(D_PRODUCT)
     keys = delivered_rows(tables, PRODUCT.key).where(PRODUCT.has_key).select(*PRODUCT.key).distinct()
     new = dimensions.unknown_offers(keys, stored, PRODUCT)
-    return dimensions.consecutive_ids(new, PRODUCT, largest_id(PRODUCT.id, stored)).select(PRODUCT.id, *PRODUCT.key)
+    return with_new_ids(new, PRODUCT.id, largest_id(PRODUCT.id, stored), PRODUCT.key).select(PRODUCT.id, *PRODUCT.key)
 
 
 def fact_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -104,10 +104,8 @@ def fact_merge(
     draft = Store(spark, output).draft()
     with scratch_scope(spark):
         incoming = facts.build_facts(staged_rows(tables), facts.key_ids(tables), compute_once=True)
-        merged = facts.merge_facts(stored, incoming, batch_time, largest_id("order_id", stored))
-        draft.replace(facts.MERGED_FACTS, merged)
-    stored_id = "if(action = 'inserted', NULL, order_id) AS stored_order_id"
-    return draft.publish().read(facts.MERGED_FACTS).selectExpr(*F_ORDER.columns, stored_id, "action")
+        facts.write_merged(draft, facts.merge_facts(stored, incoming, batch_time, largest_id("order_id", stored)))
+    return facts.latest_merge(draft.publish())
 
 
 def fact_status_cleanup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

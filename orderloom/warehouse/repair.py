@@ -51,7 +51,7 @@ def repoint_facts(facts: DataFrame, folds: Mapping[str, DataFrame]) -> DataFrame
 def repair_duplicates(warehouse: Tables, store: Store, repair_time: datetime) -> Snapshot:
     """Publish the four tables with one dimension row per natural key. No fact is added or lost.
 
-    Rebuild the mart afterwards: a folded customer leaves no load time behind that an update could find.
+    The next mart update moves a folded customer's orders to the surviving one.
     """
     draft = store.draft()
     with scratch_scope(store.spark):

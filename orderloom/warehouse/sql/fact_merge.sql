@@ -1,4 +1,3 @@
--- All but order_id, which is free for new rows.
 WITH
 earlier AS (
     SELECT *, row_number() OVER (
@@ -12,6 +11,8 @@ incoming AS (
     FROM {fact_build}
 )
 SELECT
+    coalesce(e.order_id, (SELECT greatest(max(order_id), 0) FROM f_order) + row_number() OVER (
+        PARTITION BY e.order_id ORDER BY product_id, craftsman_id, customer_id, order_created_date, turn)) AS order_id,
     product_id, craftsman_id, customer_id, order_created_date,
     if(arrived, i.order_completion_date, e.order_completion_date) AS order_completion_date,
     if(arrived, i.order_status, e.order_status) AS order_status,

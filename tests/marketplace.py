@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderloom.defaults import BATCH_TIME, WATERMARK
 from orderloom.plans.warehouse_load import WAREHOUSE_TABLES
-from orderloom.schemas import Table
+from orderloom.schemas import LEGACY_LOG, LEGACY_MART, Table
 from orderloom.sources.staging import SOURCE_TABLES
 
 MICROSECOND = timedelta(microseconds=1)
@@ -46,6 +46,21 @@ PLAIN_ROW = {
     "customer_birthday": date(1990, 3, 4),
     "customer_email": "bo@example.test",
     "load_dttm": utc(2024, 3, 10, 3),
+    # The mart's row for just this order.
+    "id": 1,
+    "total_spent": Decimal("10.00"),
+    "platform_earnings": Decimal("1.00"),
+    "count_order": 1,
+    "avg_order_price": Decimal("10.00"),
+    "median_time_order_completed": Decimal("4.0"),
+    "top_product_category": "ceramics",
+    "top_craftsman_id": 1,
+    "count_order_created": 0,
+    "count_order_in_progress": 0,
+    "count_order_delivery": 0,
+    "count_order_done": 1,
+    "count_order_not_done": 0,
+    "report_period": "2024-03",
 }
 
 
@@ -59,9 +74,9 @@ def frame(spark: SparkSession, table: Table, *rows: dict) -> DataFrame:
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write all twelve tables into the folder; those that aren't given are empty."""
+    """Write all tables into the folder; those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in (*SOURCE_TABLES, *WAREHOUSE_TABLES):
+    for table in (*SOURCE_TABLES, *WAREHOUSE_TABLES, LEGACY_MART, LEGACY_LOG):
         pq.write_table(arrow_table(table, rows.pop(table.name, [])), folder / f"{table.name}.parquet")
     assert not rows, f"unknown tables: {list(rows)}"
     return str(folder)
@@ -156,4 +171,10 @@ def awkward_marketplace(seed: int, orders: int = 240, members: int = 48) -> dict
         "ext_customers": lookup("customer"),
         **{f"d_{entity}": dimension(entity) for entity in _ENTITIES},
         "f_order": [row | {"order_id": number} for number, row in enumerate(facts, -3)],
+        "legacy_mart": [
+            {"id": 2 * number, "customer_id": row["customer_id"], "report_period": f"{row['order_created_date']:%Y-%m}"}
+            for number, row in enumerate(facts[:orders], 1)
+            if row["order_created_date"]
+        ],
+        "legacy_mart_log": [{"id": 1, "load_dttm": WATERMARK}, {"id": 2}],
     }

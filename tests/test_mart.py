@@ -15,12 +15,16 @@ from orderloom.mart.orders import OrderTables, order_tables
 from orderloom.mart.report import REPORT_COLUMNS, mart_rows, rejected_rows
 from orderloom.plans import mart_catch_up
 from orderloom.plans.mart_update import advance_watermark, backfill_months, build_mart, prepare_update, update_mart
-from orderloom.schemas import D_CUSTOMER, D_PRODUCT, F_ORDER, LOAD_LOG, MART, MART_REJECTS
+from orderloom.schemas import CRAFTSMAN_COUNTS, D_CUSTOMER, D_PRODUCT, F_ORDER, LOAD_LOG, MART, MART_REJECTS
 from orderloom.session import temporary_settings
+from orderloom.sources.tables import open_tables
 from orderloom.statements import statement
 from orderloom.storage import store as store_module
 from orderloom.storage import upkeep
+from orderloom.storage.store import Store
+from orderloom.warehouse.repair import repair_duplicates
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.conftest import large_data_paths
 from tests.marketplace import MICROSECOND, PLAIN_ROW, awkward_marketplace, frame, numbered, utc, write_tables
 
 LOADED = PLAIN_ROW["load_dttm"]
@@ -99,8 +103,7 @@ def test_the_built_mart_has_its_declared_types_and_comments_and_a_first_watermar
     assert_rows(built.read(LOAD_LOG), "id load_dttm", (1, LATER["load_dttm"]))
 
 
-def test_a_build_that_finds_no_orders_in_large_tables_gives_an_empty_mart(spark, store, as_if_large, monkeypatch):
-    monkeypatch.setattr(store_module, "PARTITION_FROM_BYTES", 0)
+def test_a_build_that_finds_no_orders_in_large_tables_gives_an_empty_mart(spark, store, as_if_large):
     built = build_mart(warehouse(spark, {"product_id": 9}), store)
     assert_rows(history.control_totals(built), "mart_rows log_entries watermark", (0, 1, NEVER_LOADED))
 
@@ -145,6 +148,43 @@ def test_a_month_leaves_the_mart_while_it_lacks_a_value_and_returns_under_a_new_
     assert_rows(restored.read(MART_REJECTS), "null_columns")
 
 
+def test_ids_and_folders_are_the_same_for_small_and_large_tables(spark, tmp_path):
+    def built_and_updated(name: str) -> tuple:
+        store = Store(spark, str(tmp_path / name))
+        orders = [APRIL, {}, {"order_created_date": None}, LATER | {"customer_id": 2}]
+        tables = warehouse(spark, *orders, customers=[{}, {"customer_id": 2}])
+        build_mart(tables, store, as_of=LOADED)
+        published = update_mart(tables, store)
+        return ids_of(published), {path.split("/")[-2] for path in published.read(MART).inputFiles()}
+
+    expected = {(1, "2024-03"): 1, (1, "2024-04"): 2, (2, "2024-03"): 3}, {"period=2024-03", "period=2024-04"}
+    assert built_and_updated("small") == expected
+    with large_data_paths(spark):
+        assert built_and_updated("large") == expected
+
+
+def test_an_update_after_a_repair_equals_a_rebuild(spark, store, tmp_path):
+    twins = {"d_customer": [{}, {"customer_id": 2}], "d_craftsman": [{}, {"craftsman_id": 2}], "d_product": [{}]}
+    folded = {"customer_id": 2}
+    facts = numbered({"craftsman_id": 2}, folded, folded | APRIL, folded | {"order_created_date": None})
+    given = open_tables(spark, write_tables(tmp_path / "in", f_order=facts, **twins))
+    build_mart(OrderTables.of(given), store)
+    repaired = OrderTables.of(repair_duplicates(given, Store(spark, str(tmp_path / "repaired")), utc(2025, 1, 1)))
+    updated = update_mart(repaired, store)
+    assert_rows(history.drift(updated, repaired), "customer_id")
+    assert_rows(updated.read(MART), "customer_id count_order top_craftsman_id", (1, 2, 1), (1, 1, 1))
+    assert_rows(updated.read(MART_REJECTS), "customer_id report_period", (1, None))
+
+
+def test_a_mart_that_was_published_without_its_counts_gets_them_in_the_next_update(spark, store):
+    build_mart(warehouse(spark, {}, {}), store)
+    draft = store.draft()
+    draft.drop(CRAFTSMAN_COUNTS)
+    draft.publish()
+    updated = update_mart(warehouse(spark, {}, {}, LATER | APRIL | {"craftsman_id": 2}), store)
+    assert_rows(updated.read(MART), "top_craftsman_id", (1,), (1,))
+
+
 def test_an_update_is_invisible_until_committed_and_an_idle_one_keeps_the_watermark(spark, store):
     assert current_watermark(store.snapshot()) == NEVER_LOADED
     update_mart(warehouse(spark, {}), store)
@@ -207,7 +247,6 @@ def test_few_changes_in_large_dimensions_are_all_found(spark, store, tmp_path):
 
 
 def test_after_every_update_of_a_partitioned_mart_it_equals_a_full_build(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "PARTITION_FROM_BYTES", 0)
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
     chance = random.Random(1)
     names = (F_ORDER.name, D_CUSTOMER.name, D_PRODUCT.name)
@@ -235,5 +274,5 @@ def test_after_every_update_of_a_partitioned_mart_it_equals_a_full_build(spark,
         earlier = updated
 
     compacted = upkeep.compact(store).read(MART)
-    assert all("/report_period=" in path for path in compacted.inputFiles())
+    assert all("/period=20" in path for path in compacted.inputFiles())
     assert rows_of(compacted, "id", *REPORT_COLUMNS) == rows_of(earlier.read(MART))

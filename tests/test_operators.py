@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import row_digest, row_fingerprint
 from orderloom.operators import components as graph
-from orderloom.operators.joins import Lookup, join, look_up
+from orderloom.operators import joins
+from orderloom.operators.joins import READING_TASK, Lookup, join, look_up, sieved
 from orderloom.operators.numbering import largest_id, number_in_order, numbered_parts, with_new_ids
 from orderloom.operators.ranking import leader, leaders_with_ties
 from orderloom.operators.skew import SHARDS_PER_PARTITION, hot_keys
@@ -66,6 +67,27 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, as_if_large, fixed_part
     assert largest_task(look_up(skewed, lookup, spread_by=["id"])) < ROWS / 5
 
 
+def test_a_mass_of_copies_is_spread_by_the_tasks_that_read_it(spark, as_if_large, fixed_partitions):
+    copies = spark.range(0, ROWS, 1, 32).selectExpr("id * 0 AS key")
+    lookup = Lookup(spark.range(9).selectExpr("id AS key"), ["key"])
+    assert largest_task(look_up(copies, lookup, spread_by=["key", READING_TASK])) < ROWS / 3
+
+
+def test_hot_keys_are_found_with_very_many_shuffle_partitions(spark, as_if_large, skewed):
+    many = {"spark.sql.shuffle.partitions": "40000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with temporary_settings(spark, many):
+        assert len(hot_keys(skewed, ["key"])[0]) == 2
+
+
+@pytest.mark.parametrize("words", [2, joins.SIEVE_WORDS])
+def test_a_sieve_of_any_size_loses_no_row_and_stops_most_others(spark, as_if_large, skewed, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    lookups = Lookup(table(spark, key=[2, 5, None]), ["key"]), Lookup(table(spark, id=[8]), ["id"])
+    passed = {row for (row,) in rows_of(sieved(skewed, *lookups, besides="id = 11"), "id")}
+    wanted = {2, 5, 8, 11, *range(1, ROWS, 6)}
+    assert wanted <= passed and len(passed - wanted) < ROWS / 16
+
+
 def test_salting_refuses_keys_of_different_types(spark, as_if_large, skewed):
     with pytest.raises(TypeError, match="key"):
         look_up(skewed, Lookup(spark.range(5).selectExpr("int(id) AS key"), ["key"]))
@@ -89,10 +111,10 @@ def test_hot_and_ordinary_keys_are_numbered_alike(as_if_large, fixed_partitions,
     assert set(rows_of(hot, "key")) == {(0,), (None,)}
 
 
-def test_new_ids_are_distinct_and_leave_given_ids_alone(spark):
+def test_new_ids_are_consecutive_and_leave_given_ids_alone(spark):
     rows = spark.range(0, 100, 1, 4).selectExpr("id AS row", "if(id % 2 = 0, id, NULL) AS id")
-    ids = dict(rows_of(with_new_ids(rows, "id", largest_id("id", rows, spark.range(500)))).keys())
-    assert all(given == row if row % 2 == 0 else given > 499 for row, given in ids.items())
+    ids = dict(rows_of(with_new_ids(rows, "id", largest_id("id", rows, spark.range(500)), ["row"])).keys())
+    assert all(given == row if row % 2 == 0 else given == 500 + row // 2 for row, given in ids.items())
     assert len(set(ids.values())) == 100
 
 
@@ -104,7 +126,7 @@ def test_new_ids_stay_distinct_when_tasks_are_lost(spark):
             raise ConnectionError("The task's executor is gone.")
 
     rows = spark.range(0, 400, 1, 4).mapInArrow(lose_every_other_task, "id bigint")
-    stored = rows_of(materialize(with_new_ids(rows, "new_id", F.lit(-7))))
+    stored = rows_of(materialize(with_new_ids(rows, "new_id", F.lit(-7), ["id"])))
     assert sorted(row for row, _ in stored.elements()) == list(range(400))
     assert len({new_id for _, new_id in stored if new_id > 0}) == 400
 

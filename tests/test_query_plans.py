@@ -10,19 +10,22 @@ import pytest
 from pyspark.sql import DataFrame
 
 from orderloom.defaults import BATCH_TIME, WATERMARK
+from orderloom.functions.dates import placed_in
 from orderloom.mart import changes, delta, report
 from orderloom.mart.orders import OrderTables
 from orderloom.operators.joins import Lookup, look_up
 from orderloom.operators.numbering import largest_id
 from orderloom.plans.mart_update import build_mart
 from orderloom.quality.source_checks import null_rows
-from orderloom.schemas import D_PRODUCT, EXT_ORDERS, F_ORDER
+from orderloom.schemas import D_PRODUCT, EXT_ORDERS, F_ORDER, SRC1_ORDERS
 from orderloom.session import temporary_settings
+from orderloom.sources import staging
 from orderloom.sources.staging import delivered_rows, staged_rows
 from orderloom.sources.tables import open_tables
 from orderloom.warehouse import dimensions, facts
 from orderloom.warehouse.dimensions import CUSTOMER, PRODUCT
 from tests.comparing import assert_rows
+from tests.marketplace import numbered, write_tables
 
 
 @pytest.fixture
@@ -70,9 +73,45 @@ def touched_months(tables):
 def test_no_table_goes_through_one_task_a_broadcast_or_python(as_if_large, tables, step):
     plan = plan_of(step(tables))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
-    # Only the shard counts and offsets of hot keys may be broadcast.
+    # Only sieves, and the shard counts and offsets of hot keys, may be broadcast.
     for broadcast in re.findall(r"BroadcastExchange.*\n(.*)", plan):
-        assert re.search(r"_shards#|_start#|min\(serial#", broadcast), broadcast
+        assert re.search(r"_shards#|_(word|bits)_\d#|min\(serial#", broadcast), broadcast
+
+
+def test_a_later_filter_reaches_the_scan_below_a_salted_join(as_if_large, tables):
+    plan = plan_of(OrderTables.of(tables).priced().where(placed_in(["2024-09", "2024-10"])))
+    assert "_shard#" in plan
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_created_date,2024-09-01\)", plan)
+
+
+def test_the_delta_is_found_by_filtered_scans_and_an_empty_one_reads_no_old_fact(as_if_large, tables):
+    plan = plan_of(delta.candidate_facts(OrderTables.of(tables), WATERMARK))
+    assert all("(load_dttm,2024-11-15" in scan for scan in re.findall(r"PushedFilters: (.*)", plan))
+    assert all("partial_bit_or" in shuffled for shuffled in re.findall(r"\nExchange .*\n(.*)", plan))
+    idle = plan_of(delta.candidate_facts(OrderTables.of(tables), BATCH_TIME))
+    assert idle.count("FileScan") == 1 and "GreaterThan(load_dttm" in idle and "Exchange" not in idle
+
+
+def test_sound_orders_are_left_out_before_rejected_ones_are_joined(spark, as_if_large, tmp_path, monkeypatch):
+    orders = numbered({"product_price": None}, {"customer_id": 2}, *[{}] * 50)
+    customers = [{}, {"customer_id": 2, "customer_name": None}]
+    folder = write_tables(tmp_path, ext_products_orders=orders, ext_customers=customers)
+    joined = []
+
+    def counting_look_up(rows, *lookups, **options):
+        joined.append(rows.count())
+        return look_up(rows, *lookups, **options)
+
+    monkeypatch.setattr(staging, "look_up", counting_look_up)
+    assert_rows(staging.rejected_rows(open_tables(spark, folder)), "order_id", (1,), (2,))
+    assert sum(joined) == 2
+
+
+def test_an_order_whose_product_is_found_carries_no_description_on(as_if_large, tables):
+    orders = facts.build_or_hold_back(tables.read(SRC1_ORDERS), facts.key_ids(tables))
+    plan = plan_of(orders)
+    assert plan.count("Exchange hashpartitioning", 0, plan.index("if (isnull(product_id")) == 2
+    assert orders.where("product_id IS NOT NULL AND product_description IS NOT NULL").isEmpty()
 
 
 @pytest.mark.parametrize("null_safe", [(), ("key",)])

@@ -85,6 +85,20 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(spark,
         assert len(published.tables[ITEMS.name]["patches"]) <= 3
 
 
+def test_twenty_upserts_into_one_month_rewrite_no_other(spark, store):
+    table = declare("by_month", *ITEMS.schema, optional("month", TEXT), key=("id",), month_from="month")
+    draft = store.draft()
+    rows = spark.sql("VALUES (1, 'a', '2024-01'), (2, 'b', NULL), (3, 'c', '2024-02') AS rows(id, name, month)")
+    draft.replace(table, rows)
+    others = {folder for folder in draft.tables[table.name]["folders"] if not folder.endswith("2024-02")}
+    for step in range(20):
+        draft.upsert(table, spark.sql(f"SELECT 3 AS id, 'step {step}' AS name, '2024-02' AS month"))
+    entry = draft.tables[table.name]
+    assert len(others) == 2 and others < set(entry["folders"]) and len(entry["patches"]) <= store_module.MAX_PATCHES
+    assert_rows(draft.read(table), "id name", (1, "a"), (2, "b"), (3, "step 19"))
+    assert all("period=undated" in path for path in draft.read(table, months=["undated"]).inputFiles())
+
+
 def test_a_decision_is_made_only_once(store):
     assert [store.decide_once("shards", lambda: choice) for choice in (4, 8)] == [4, 4]
 

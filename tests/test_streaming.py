@@ -6,6 +6,7 @@ All people and addresses here are made up.
 from __future__ import annotations
 
 import itertools
+import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -21,7 +22,7 @@ from orderloom.sources.tables import open_tables
 from orderloom.statements import statement
 from orderloom.storage.store import Draft, Snapshot, Store
 from orderloom.streaming import monitors, queries, staging
-from orderloom.streaming.feeds import without_nearby_repeats
+from orderloom.streaming.feeds import first_arrivals
 from orderloom.streaming.live import LIVE_JOBS, LiveInputs
 from orderloom.warehouse.facts import HELD_BACK_ORDERS
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -44,9 +45,8 @@ class LiveJob:
         (folder / "_writing").rename(folder / f"{next(self.file_numbers)}.parquet")
         return self
 
-    def run(self, other_shards: int = 1) -> Snapshot:
-        inputs = LiveInputs(str(self.landing), self.tables, other_shards=other_shards)
-        return LIVE_JOBS[self.name](inputs, self.store).run(self.store, state_partitions=2)
+    def run(self) -> Snapshot:
+        return LIVE_JOBS[self.name](LiveInputs(str(self.landing), self.tables)).run(self.store, state_partitions=2)
 
 
 def test_staging_drops_a_repeat_from_an_earlier_run_but_not_another_spelling(store, tmp_path):
@@ -58,25 +58,51 @@ def test_staging_drops_a_repeat_from_an_earlier_run_but_not_another_spelling(sto
     assert_rows(published.read(staging.ORDERS_WITHOUT_CUSTOMER), "order_id customer_id", (2, 9), (1, None))
 
 
-def test_a_mass_of_copies_is_reduced_before_the_shuffle(spark):
+def test_a_mass_of_copies_arrives_once_and_never_again(spark, store):
     rows = spark.range(0, 9000, 1, 2).selectExpr("if(id % 3 = 0, NULL, id) AS id", "if(id % 6 = 0, '', NULL) AS text")
-    assert rows_of(without_nearby_repeats(rows)) == dict.fromkeys(rows_of(rows), 1) | {(None, ""): 2, (None, None): 2}
+    draft = store.draft()
+    assert rows_of(first_arrivals(draft, "rows", rows)) == dict.fromkeys(rows_of(rows), 1)
+    assert first_arrivals(draft, "rows", rows).isEmpty()
+
+
+def test_a_batch_reads_the_digests_of_its_own_months_only(spark, store):
+    draft = store.draft()
+    first_arrivals(draft, "orders", frame(spark, STAGING, {}, {"order_created_date": date(2023, 1, 1)}))
+    draft.tables["orders_seen"]["folders"][0] = "unreadable/period=2023-01"
+    assert_rows(first_arrivals(draft, "orders", frame(spark, STAGING, {}, {"order_id": 2})), "order_id", (2,))
+
+
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_no_stream_runs_python(store, tmp_path, name):
+    job = LiveJob(name, store, tmp_path)
+    for table in (schemas.SRC1_ORDERS, schemas.SRC2_ORDERS, schemas.SRC2_LISTINGS, schemas.EXT_ORDERS, F_ORDER):
+        job.land(table)
+    rows = LIVE_JOBS[name](LiveInputs(str(job.landing), job.tables)).rows
+    assert not re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().analyzed().toString())
 
 
 def test_orders_and_listings_wait_for_each_other_across_runs(store, tmp_path):
     job = LiveJob("stage-src2", store, tmp_path)
     job.land(schemas.SRC2_ORDERS, *numbered(*[{}] * 20)).land(schemas.SRC2_LISTINGS, {"product_id": 2})
-    assert_rows(job.run(other_shards=4).read(STAGING), "order_id")
+    assert_rows(job.run().read(STAGING), "order_id")
 
     job.land(schemas.SRC2_ORDERS, {}, {"order_id": 21, "product_id": 2}).land(schemas.SRC2_LISTINGS, {}, {})
-    # The waiting orders lie in four shards, so this run has to keep to four.
-    assert_rows(job.run(other_shards=1).read(STAGING), "order_id", *((number,) for number in range(1, 22)))
+    assert_rows(job.run().read(STAGING), "order_id", *((number,) for number in range(1, 22)))
+
+    repriced = [{"product_id": product, "product_price": Decimal(12)} for product in (1, 2)]
+    staged = job.land(schemas.SRC2_LISTINGS, *repriced).run().read(STAGING)
+    assert rows_of(staged, "product_price") == {(10,): 21, (12,): 21}
 
 
-def test_a_bestseller_is_spread_over_more_state_keys_than_other_listings(spark, store, as_if_large):
-    orders = frame(spark, schemas.SRC2_ORDERS, *({"product_id": max(number - 100, 0)} for number in range(300)))
-    hot, others = staging.listing_shards(store, orders)
-    assert (len(hot), others) == (1, 1) and min(hot.values()) > 8
+def test_a_bestseller_that_nothing_foretold_is_staged_by_several_tasks(spark, store, tmp_path, as_if_large):
+    job = LiveJob("stage-src2", store, tmp_path)
+    for table in (schemas.SRC2_ORDERS, schemas.SRC2_LISTINGS):
+        (job.landing / table.name).mkdir(parents=True)
+    running = LIVE_JOBS[job.name](LiveInputs(str(job.landing), job.tables))
+    running.run(store)
+    job.land(schemas.SRC2_ORDERS, *numbered(*[{}] * 400)).land(schemas.SRC2_LISTINGS, {})
+    by_task = rows_of(running.run(store).read(STAGING).selectExpr("input_file_name()"))
+    assert by_task.total() == 400 and max(by_task.values()) < 120
 
 
 def test_a_late_order_does_not_bring_back_an_old_address(store, tmp_path):
@@ -99,7 +125,7 @@ def test_a_streamed_product_without_a_description_is_inserted_once_and_then_upda
 
 def test_a_job_with_an_interval_keeps_taking_what_lands(store, tmp_path):
     job = LiveJob("count-statuses", store, tmp_path).land(F_ORDER, {})
-    running = LIVE_JOBS[job.name](LiveInputs(str(job.landing), job.tables), store).start(store, "100 milliseconds")
+    running = LIVE_JOBS[job.name](LiveInputs(str(job.landing), job.tables)).start(store, "100 milliseconds")
     try:
         running.processAllAvailable()
         job.land(F_ORDER, {"order_id": 2})

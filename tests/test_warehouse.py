@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from orderloom.defaults import BATCH_TIME
 from orderloom.plans import warehouse_load
 from orderloom.plans.queries import warehouse_first_load
-from orderloom.plans.warehouse_load import WAREHOUSE_TABLES, WarehouseLoad
+from orderloom.plans.warehouse_load import WAREHOUSE_TABLES, WarehouseLoad, load_summary
 from orderloom.schemas import D_CUSTOMER, D_PRODUCT, F_ORDER, INCOMING_FACTS, STAGING, STAGING_REJECTS
 from orderloom.sources.tables import open_tables
 from orderloom.storage.scratch import materialize
+from orderloom.storage.store import Store, month_of_folder
 from orderloom.warehouse.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, latest_offers, merge_dimension
 from orderloom.warehouse.facts import HELD_BACK_ORDERS, merge_facts
 from orderloom.warehouse.queries import fact_build
 from orderloom.warehouse.repair import REPAIRED_FACTS, repair_duplicates
 from tests.comparing import assert_rows, rows_of
+from tests.conftest import large_data_paths
 from tests.marketplace import PLAIN_ROW, frame, numbered, write_tables
 
 LOADED = PLAIN_ROW["load_dttm"]
@@ -106,7 +108,7 @@ def test_orders_that_do_not_resolve_are_held_back_with_the_reason(spark, store,
 def test_a_load_sets_incomplete_orders_aside_and_reuses_no_id_of_an_orphan_fact(spark, store, tmp_path):
     orders = numbered({"product_price": None}, {"customer_name": "Al Early"})
     tables = open_tables(spark, write_tables(tmp_path / "in", src1_orders_wide=orders, f_order=[{"customer_id": 50}]))
-    loaded = WarehouseLoad(tables, store, BATCH_TIME, initial=tables, consecutive_ids=True).run()
+    loaded = WarehouseLoad(tables, store, BATCH_TIME, initial=tables).run()
     assert_rows(loaded.read(D_CUSTOMER), "customer_id customer_name", (51, "Al Early"), (52, "Bo Buyer"))
     assert_rows(loaded.read(F_ORDER), "customer_id", (50,), (51,))
     for quarantine in (STAGING_REJECTS, PRODUCT.skipped_table):
@@ -124,6 +126,31 @@ def test_a_first_load_gives_each_natural_key_one_id_and_a_second_changes_nothing
     assert contents(second) == contents(first)
 
 
+def test_ids_and_folders_are_the_same_for_small_and_large_tables(spark, awkward_folder, tmp_path):
+    def loaded(name: str) -> tuple:
+        tables = open_tables(spark, awkward_folder)
+        published = WarehouseLoad(tables, Store(spark, str(tmp_path / name)), BATCH_TIME, initial=tables).run()
+        return contents(published), sorted(map(month_of_folder, published.tables[F_ORDER.name]["folders"]))
+
+    small = loaded("small")
+    with large_data_paths(spark):
+        assert loaded("large") == small
+
+
+def test_a_later_load_rewrites_only_the_months_that_it_changes(spark, store, tmp_path):
+    def loaded(batch_time, *orders):
+        folder = write_tables(tmp_path / f"{batch_time:%Y}", src1_orders_wide=numbered(*orders))
+        return WarehouseLoad(open_tables(spark, folder), store, batch_time).run()
+
+    april = {"order_created_date": date(2024, 4, 30)}
+    before = loaded(LOADED, {}, april, april)
+    after = loaded(BATCH_TIME, {}, april, april | {"order_status": "lost"})
+    rewritten = set(after.tables[F_ORDER.name]["folders"]) - set(before.tables[F_ORDER.name]["folders"])
+    assert [month_of_folder(folder) for folder in rewritten] == ["2024-04"]
+    assert_rows(after.read(F_ORDER), "order_id order_status", (1, "done"), (2, "done"), (3, "lost"))
+    assert_rows(load_summary(after).where("table_name = 'f_order'"), "inserted_rows updated_rows kept_rows", (0, 1, 2))
+
+
 def test_a_failed_load_is_invisible_and_its_restart_repeats_no_finished_step(spark, store, tmp_path, monkeypatch):
     def fail(*arguments):
         raise ConnectionError("The cluster is gone.")
