@@ -11,32 +11,45 @@ from orderloom.functions.rows import any_of, exprs, stacked
 from orderloom.functions.status import stage_of
 from orderloom.mart.orders import OrderTables
 from orderloom.mart.report import REJECTED, customer_months
-from orderloom.operators.joins import union_labelled
-from orderloom.quality.staging_checks import IN_SOURCES, with_source_flags
-from orderloom.sources.staging import IS_REJECTED, SOURCES, conform, delivered_rows
+from orderloom.operators.joins import Lookup, look_up, union_labelled
+from orderloom.sources.staging import BY_ORDER_AND_TASK, IS_REJECTED, SOURCES, Source, delivered_rows, narrowed
 from orderloom.sources.tables import Tables
 
 
 def source_row_fates(tables: Tables) -> DataFrame:
-    """Per source: its exported rows, those that its lookups drop, and what becomes of the distinct rest.
+    """Per source: exported + multiplied = dropped + repeated + shared + rejected + fact rows.
 
-    A distinct row is shared with an earlier source, or rejected, or else becomes one fact.
+    The first three come from the keys of the source's tables, and the others from its joined rows.
+    None is worked out from the rest, so that the balance is a real check. Of a distinct row's copies
+    all but one are repeated; that one is shared with an earlier source, or rejected, or becomes a fact.
     """
-    exported = {source.name: tables.read(source.orders).selectExpr("count(*) AS exported") for source in SOURCES}
-    matched = {source.name: conform(tables, source, ["order_id"]).selectExpr("count(*) AS kept") for source in SOURCES}
+    delivered = delivered_rows(tables).selectExpr("*", f"{IS_REJECTED} AS is_rejected")
+    rows = narrowed(delivered, ["source", "is_rejected"])
+    copies = exprs(*(f"count_if(source = '{source.name}') AS {source.name}" for source in SOURCES))
+    staged = rows.groupBy(*rows.drop("source").columns).agg(*copies)
 
     fates = []
-    for place, (source, has_row) in enumerate(zip(SOURCES, IN_SOURCES)):
-        shared = any_of(["false", *IN_SOURCES[:place]])
+    for place, source in enumerate(SOURCES):
+        shared = any_of(["false", *(f"{earlier.name} > 0" for earlier in SOURCES[:place])])
         cases = ("true", shared, f"NOT {shared} AND is_rejected", f"NOT {shared} AND NOT is_rejected")
-        fates.append([f"'{source.name}'", *(f"count_if({has_row} AND {case})" for case in cases)])
-    counts = ["distinct_rows", "shared_rows", "rejected_rows", "fact_rows"]
-    staged = with_source_flags(delivered_rows(tables).selectExpr("*", f"{IS_REJECTED} AS is_rejected"), "is_rejected")
-    return (
-        staged.selectExpr(stacked(fates, ["source", *counts]))
-        .join(union_labelled("source", exported), "source")
-        .join(union_labelled("source", matched), "source")
-        .selectExpr("source", "exported AS exported_rows", "exported - kept AS dropped_rows", *counts)
+        repeated = f"coalesce(sum(greatest({source.name} - 1, 0)), 0)"
+        fates.append([f"'{source.name}'", repeated, *(f"count_if({source.name} > 0 AND {case})" for case in cases)])
+    counts = ["repeated_rows", "distinct_rows", "shared_rows", "rejected_rows", "fact_rows"]
+    joins = union_labelled("source", {source.name: _join_effects(tables, source) for source in SOURCES})
+    return joins.join(staged.selectExpr(stacked(fates, ["source", *counts])), "source")
+
+
+def _join_effects(tables: Tables, source: Source) -> DataFrame:
+    """One row: a source's exported orders, those without a lookup row, and the rows that ambiguous lookups add."""
+    lookups = [
+        Lookup(tables.read(table).distinct().groupBy(*on).agg(F.expr(f"count(*) AS {table.name}")), on, "left")
+        for table, on in source.lookups
+    ]
+    matches = " * ".join(["1L", *(f"coalesce({table.name}, 0)" for table, _ in source.lookups)])
+    return look_up(tables.read(source.orders), *lookups, spread_by=BY_ORDER_AND_TASK).selectExpr(
+        "count(*) AS exported_rows",
+        f"coalesce(sum(greatest({matches} - 1, 0)), 0) AS multiplied_rows",
+        f"count_if({matches} = 0) AS dropped_rows",
     )
 
 

@@ -171,9 +171,10 @@ def source_warehouse_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
-    """What becomes of each source's exported rows: dropped, shared with another source, rejected or made facts.
+    """What becomes of each source's exported rows: dropped, repeated, shared, rejected or made facts.
 
-    One row per source. Their `fact_rows` add up to the size of a warehouse that is loaded from nothing.
+    One row per source, in which these five add up to its exported rows plus those that ambiguous lookups multiply.
+    The sources' `fact_rows` add up to the size of a warehouse that is loaded from nothing.
     """
     return accounting.source_row_fates(open_tables(spark, folder))
 

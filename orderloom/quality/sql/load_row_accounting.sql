@@ -13,11 +13,12 @@ exported AS (
     UNION ALL
     SELECT 'ext', EXISTS (SELECT 1 FROM ext_customers WHERE customer_id = o.customer_id) FROM ext_products_orders AS o
 ),
+joined AS {delivered_rows},
 own_rows AS (
     SELECT DISTINCT source, struct_pack(*COLUMNS(* EXCLUDE (source))) AS content,
         order_created_date IS NULL OR craftsman_name IS NULL OR craftsman_email IS NULL OR product_name IS NULL
             OR product_price IS NULL OR customer_name IS NULL OR customer_email IS NULL AS rejected
-    FROM {delivered_rows}
+    FROM joined
 ),
 fates AS (
     SELECT source, rejected, place > min(place) OVER (PARTITION BY content) AS shared
@@ -26,6 +27,10 @@ fates AS (
 SELECT
     source,
     (SELECT count(*) FROM exported WHERE source = s.source) AS exported_rows,
+    (SELECT count(*) FROM joined WHERE source = s.source)
+        - (SELECT count(*) FROM exported WHERE source = s.source AND kept) AS multiplied_rows,
+    (SELECT count(*) FROM joined WHERE source = s.source)
+        - (SELECT count(*) FROM fates WHERE source = s.source) AS repeated_rows,
     (SELECT count(*) FROM exported WHERE source = s.source AND NOT kept) AS dropped_rows,
     (SELECT count(*) FROM fates WHERE source = s.source) AS distinct_rows,
     (SELECT count(*) FROM fates WHERE source = s.source AND shared) AS shared_rows,
