@@ -3,7 +3,7 @@
 This is the model of Fellegi and Sunter ("A theory for record linkage", 1969), fitted by expectation
 maximisation. Two records are described by the set of fields on which they agree. The model needs
 only the number of pairs for each set, and these follow exactly from the sizes of groups, so it learns
-from all pairs without forming any. The smallest sets that prove a match then serve as join keys.
+from all pairs without forming any. The sets that prove a match then serve as join keys.
 """
 
 from __future__ import annotations
@@ -40,21 +40,21 @@ _CONTAINS = (_FIELD_SETS[:, None] >> np.arange(len(FIELDS))) & 1
 def link_records(customers_by_source: Mapping[str, DataFrame], threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """One row per distinct customer record, with its `person_id` and its strongest link.
 
-    `person_id` is the smallest `record_id` that a chain of matches reaches. `score` is the probability
-    that the record and `matched_record_id` are one person; both are null for a record without a match.
+    `person_id` is the smallest `record_id` that a chain of matches reaches. `matched_record_id` is
+    the partner with the highest `log_odds` of being the same person, an exact twin before any other.
+    `score` is that as a probability. All three are null for a record without a match.
     """
     delivered = union_all(
         [rows.selectExpr(f"'{source}' AS source", *RECORD_COLUMNS[1:]) for source, rows in customers_by_source.items()]
     )
     records = number_in_order(_with_profile(delivered.distinct()), RECORD_COLUMNS, "node")
-    probabilities = match_probabilities(count_pairs(records))
-    matches = materialize(_scored_links(records, probabilities, threshold))
+    matches = materialize(_scored_links(records, match_log_odds(count_pairs(records)), threshold))
 
     ends = [("node", "neighbour"), ("neighbour", "node")]
     strongest = (
-        matches.selectExpr("score", "agreeing_fields", stacked(ends, ["node", "partner"]))
+        matches.selectExpr("is_twin", "log_odds", "agreeing_fields", stacked(ends, ["node", "partner"]))
         .groupBy("node")
-        .agg(F.expr("min(struct(-score AS negated, partner, agreeing_fields)) AS link"))
+        .agg(F.expr("min(struct(NOT is_twin, -log_odds AS negated, partner, agreeing_fields)) AS link"))
     )
     persons = with_component_totals(
         components(records.select("node"), matches.select("node", "neighbour")), "min(node) AS person_id"
@@ -68,7 +68,8 @@ def link_records(customers_by_source: Mapping[str, DataFrame], threshold: float
             "person_id",
             "link.partner AS matched_record_id",
             "link.agreeing_fields",
-            "-link.negated AS score",
+            "1 / (1 + exp(link.negated)) AS score",
+            "-link.negated AS log_odds",
         )
     )
 
@@ -90,8 +91,8 @@ def count_pairs(records: DataFrame) -> np.ndarray:
     return np.array(exactly, dtype=float).clip(min=0)
 
 
-def match_probabilities(pair_counts: np.ndarray) -> np.ndarray:
-    """For each set of fields, the probability that a pair which agrees on exactly those is one person."""
+def match_log_odds(pair_counts: np.ndarray) -> np.ndarray:
+    """For each set of fields, the log-odds that a pair which agrees on exactly those is one person."""
 
     def expected_pairs(share: np.ndarray, prior_agreement: float) -> np.ndarray:
         """How a class with that share of each set would spread over the sets, were fields independent."""
@@ -103,18 +104,18 @@ def match_probabilities(pair_counts: np.ndarray) -> np.ndarray:
     for _ in range(EM_STEPS):
         matches, others = expected_pairs(probabilities, 0.9), expected_pairs(1 - probabilities, 0.1)
         probabilities = matches / (matches + others)
-    return probabilities
+    return np.log(matches) - np.log(others)
 
 
-def matching_rules(probabilities: np.ndarray, threshold: float) -> list[int]:
-    """The smallest sets of two or more fields on which agreement makes a match, whatever the other fields say."""
+def matching_rules(log_odds: np.ndarray, threshold: float) -> list[int]:
+    """The sets of two or more fields on which agreement makes a match, whatever the other fields say."""
     personal = sum(1 << FIELDS.index(name) for name in PERSONAL_FIELDS)
-    proving = [
+    probabilities = 1 / (1 + np.exp(-log_odds))
+    return [
         own
         for own in _FIELD_SETS.tolist()
         if own & personal and own.bit_count() > 1 and probabilities[_FIELD_SETS & own == own].min() >= threshold
     ]
-    return [own for own in proving if not any(other != own and other & own == other for other in proving)]
 
 
 def _with_profile(records: DataFrame) -> DataFrame:
@@ -142,18 +143,29 @@ def _set_values(records: DataFrame, field_sets: list[int] | np.ndarray) -> DataF
     )
 
 
-def _scored_links(records: DataFrame, probabilities: np.ndarray, threshold: float) -> DataFrame:
-    """Tie each record to the first that shares a rule's fields, and score the two on their actual values."""
-    keyed = _set_values(records, matching_rules(probabilities, threshold)).select("node", "field_set", "value")
+def _scored_links(records: DataFrame, log_odds: np.ndarray, threshold: float) -> DataFrame:
+    """Tie each record to its first exact twin and to the first that shares a rule's fields, and score the links.
+
+    Whatever fields a record shares with its best partner are a rule, so one of its links shares them too.
+    """
+    rules = matching_rules(log_odds, threshold)
+    details = f"xxhash64(to_json(struct({listed(RECORD_COLUMNS[2:])})))"
+    described = records.selectExpr("node", "profile", f"{details} AS details")
+    twins = described.selectExpr("node", "-1 AS field_set", "details AS value")
+    keyed = _set_values(records, rules).select(*twins.columns).union(twins)
     compared = look_up(
         reusable(links_by_key(keyed, ["field_set", "value"]).distinct()),
-        Lookup(records.select("node", "profile"), ["node"]),
-        Lookup(records.selectExpr("node AS neighbour", "profile AS other"), ["neighbour"]),
+        Lookup(described, ["node"]),
+        Lookup(described.toDF("neighbour", "other", "other_details"), ["neighbour"]),
         spread_by=["node"],
     )
     agrees = {name: f"profile.{name} = other.{name}" for name in FIELDS}
     field_set = " + ".join(f"if({agrees[name]}, {1 << bit}, 0)" for bit, name in enumerate(FIELDS))
-    scores = listed(f"{probability:.6f}D" for probability in probabilities)
+    proving = listed(f"{odds!r}D" if own in rules else "double(NULL)" for own, odds in enumerate(log_odds.tolist()))
     return compared.selectExpr(
-        "node", "neighbour", f"{names_where(agrees)} AS agreeing_fields", f"array({scores})[{field_set}] AS score"
-    ).where(f"score >= {threshold}")
+        "node",
+        "neighbour",
+        "details = other_details AS is_twin",
+        f"{names_where(agrees)} AS agreeing_fields",
+        f"array({proving})[{field_set}] AS log_odds",
+    ).where("log_odds IS NOT NULL")

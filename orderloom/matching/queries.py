@@ -42,7 +42,7 @@ def customer_record_linkage(spark: SparkSession, folder: str, threshold: float =
     """The sources' customer records grouped into persons by a model that is learned from them, with match scores.
 
     One row per distinct record, with its `person_id`, its best match, the fields on which the two agree, and the
-    probability that they are one person. No labels are needed; see `linkage`.
+    probability and log-odds that they are one person. No labels are needed; see `linkage`.
     """
     tables = open_tables(spark, folder)
     customers = {

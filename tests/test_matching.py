@@ -110,9 +110,20 @@ def test_linkage_finds_the_people_behind_changed_records_and_keeps_households_ap
     assert len(true & found) >= 0.95 * len(true)
 
 
+def test_the_best_match_is_an_exact_twin_or_else_agrees_on_the_most(spark):
+    person = {"customer_name": "Zed Last", "customer_email": "zed@example.test", "customer_address": "9 End Road"}
+    weaker, respelt = {"customer_email": "z@example.test"}, {"customer_name": "ZED LAST"}
+    family = [person | row | {"customer_id": number} for number, row in enumerate([weaker, respelt, {}, {}], -4)]
+    linked = linkage.link_records({"ext": frame(spark, EXT_CUSTOMERS, *invented_records(people=300), *family)})
+    matches = sorted(rows_of(linked.where("customer_id < 0"), "record_id", "matched_record_id", "log_odds"))
+    assert [match[:2] for match in matches] == [(1, 2), (2, 3), (3, 4), (4, 3)]
+    assert matches[0][2] < matches[1][2] == matches[2][2]
+
+
 def test_linkage_returns_each_record_once_with_a_partner_of_the_same_person(spark, folder):
     linked = customer_record_linkage(spark, folder)
-    connection = assert_matches_sql(linked, statement("customer_records"), folder, ["agreeing_fields", "score"])
+    unstated = ["agreeing_fields", "score", "log_odds"]
+    connection = assert_matches_sql(linked, statement("customer_records"), folder, unstated)
     assert_distinct_ids(connection, "record_id")
     rows = rows_of(linked, "record_id", "person_id", "matched_record_id", "score")
     person_of = {record: person for record, person, *_ in rows}
