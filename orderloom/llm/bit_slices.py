@@ -63,7 +63,7 @@ def _scan(
     counters = [np.full(len(queries), _ALL * (start >> digit & 1), dtype=np.uint64) for digit in range(digits)]
     surviving = np.arange(len(queries))
     for plane in range(0, 64, 2):
-        one, other = (planes[bit][blocks] ^ (queries >> np.uint64(bit) & np.uint64(1)) * _ALL for bit in (plane, plane + 1))
+        one, other = (planes[bit][blocks] ^ (queries >> bit & 1) * _ALL for bit in (plane, plane + 1))
         # A carry-save adder takes in two planes and passes on a single carry.
         either = one ^ other
         carry = one & other | either & counters[0]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,6 +24,8 @@ from orderloom.storage.scratch import materialize, new_folder, scratch_folder, s
 Batches = Iterable[pa.RecordBatch]
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Settings of glibc's allocator by their numbers: M_MMAP_MAX, and M_TRIM_THRESHOLD in bytes.
+_KEEP_FREED_MEMORY = {-4: 0, -1: 256 * 2**20}
 
 
 def settle(frame: DataFrame, folder: str | None = None) -> DataFrame:
@@ -40,7 +44,7 @@ def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function of this library, which executors need not have installed."""
     _ship_library(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(partial(_in_worker, function), schema)
 
 
 def bounded(batches: Batches, column: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -83,6 +87,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, indices, bounds
 
 
+def _in_worker(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Let each batch reuse the memory of the one before.
+
+    By default every large array is mapped afresh, and faulting its pages in can cost more than the work on it.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        for setting, value in _KEEP_FREED_MEMORY.items():
+            ctypes.CDLL(None).mallopt(setting, value)
+        pa.set_memory_pool(pa.system_memory_pool())
+    return function(batches)
+
+
 @cache
 def _ship_library(spark: SparkSession) -> None:
     library = Path(__file__).parents[1]

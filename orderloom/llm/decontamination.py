@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import exprs, listed
 from orderloom.llm.cluster import settle, settle_alone
 from orderloom.llm.documents import DOCUMENT_KEY, computed_once, with_window_hashes, wrapped
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import READING_TASK, Lookup, look_up, sieved
 
 # Numbers with their separators, words, and the currency or percent signs that touch a number.
 _TOKEN = r"[a-zA-Z\p{L}\p{M}]+|\p{N}++(?:[.,]\p{N}++)*+|\p{Sc}(?=\p{N})|(?<=\p{N})[%°\p{Sc}]"
@@ -127,8 +127,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
 
 
 def _item_forms(benchmark: DataFrame) -> DataFrame:
-    """Each distinct item as written, in lower case with either first letter, and in capitals."""
-    forms = "text, lower(text), upper(text), lower(left(text, 1)) || substr(text, 2), upper(left(text, 1)) || substr(text, 2)"
+    """Each distinct item as written, in lower case, in capitals, and with its first letter in either case."""
+    recased = (f"{case}(text), {case}(left(text, 1)) || substr(text, 2)" for case in ("lower", "upper"))
+    forms = listed(["text", *recased])
     items = benchmark.selectExpr("item_id", "string(text) AS text").where("text <> ''")
     spelt = items.selectExpr("item_id", f"explode(array({forms})) AS text")
     distinct = spelt.groupBy("text").agg(F.collect_set("item_id").alias("item_ids"))
@@ -140,18 +141,21 @@ def _alignments(texts: DataFrame, forms: DataFrame, rules: LeakRules) -> DataFra
     windows = _with_windows(forms, rules).selectExpr("form", "template", "posexplode(windows) AS (item_start, hash)")
     literals = f"size(filter(slice(template, item_start + 1, {rules.window}), token -> NOT startswith(token, '<')))"
     index = windows.where(f"{literals} >= {rules.min_literals}")
-    index = settle(index.selectExpr("hash", "form", "item_start", f"least(size(template), {rules.min_tokens}) AS needed"))
+    needed = f"least(size(template), {rules.min_tokens}) AS needed"
+    index = settle(index.selectExpr("hash", "form", "item_start", needed))
 
-    probes = _with_windows(with_template(texts), rules).selectExpr(*DOCUMENT_KEY, "posexplode(windows) AS (start, hash)")
+    probes = _with_windows(with_template(texts), rules)
+    probes = probes.selectExpr(*DOCUMENT_KEY, "posexplode(windows) AS (start, hash)")
     if index.count() <= MAX_BROADCAST_WINDOWS:
         hits = probes.join(F.broadcast(index), "hash")
     else:
-        hits = look_up(probes, Lookup(index, ["hash"]), spread_by=[*DOCUMENT_KEY, "start"])
+        hits = look_up(probes, Lookup(index, ["hash"]), spread_by=[*DOCUMENT_KEY, "start", READING_TASK])
     aligned = hits.groupBy(*DOCUMENT_KEY, "form", "needed", F.expr("start - item_start AS shift")).agg(
         F.expr("sort_array(collect_set(item_start)) AS starts")
     )
     promising = aligned.where(f"size({_covered('starts', rules)}) >= needed")
-    return promising.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(form, needed, shift, starts)) AS alignments"))
+    gathered = F.expr("collect_list(struct(form, needed, shift, starts)) AS alignments")
+    return promising.groupBy(*DOCUMENT_KEY).agg(gathered)
 
 
 def _covered(starts: str, rules: LeakRules) -> str:
@@ -165,18 +169,22 @@ def _checked(alignments: DataFrame, texts: DataFrame, forms: DataFrame, rules: L
     two of its names become one. Windows with an inconsistent slot don't count.
     """
     span = f"one.shift + one.starts[0] + 1, array_max(one.starts) - one.starts[0] + {rules.window}"
-    passage = f"struct(one.form, one.needed, one.starts, slice(tokens, {span}) AS found, slice(template, {span}) AS shape)"
-    passages = with_template(texts.join(alignments, DOCUMENT_KEY)).selectExpr(
+    excerpts = f"slice(tokens, {span}) AS found, slice(template, {span}) AS shape"
+    passage = f"struct(one.form, one.needed, one.starts, {excerpts})"
+    suspects = sieved(texts, Lookup(alignments, DOCUMENT_KEY)).join(alignments, DOCUMENT_KEY)
+    passages = with_template(suspects).selectExpr(
         *DOCUMENT_KEY, f"inline(transform(alignments, one -> {passage}))"
     )
-    pairs = look_up(settle(passages), Lookup(forms, ["form"]), spread_by=DOCUMENT_KEY)
+    pairs = look_up(settle(passages), Lookup(forms, ["form"]), spread_by=[*DOCUMENT_KEY, READING_TASK])
 
     slot = "struct(at, template[at] AS kind, lower(tokens[at]) AS was, lower(found[at - starts[0]]) AS now)"
     places = f"filter({_covered('starts', rules)}, at -> startswith(template[at], '<'))"
     pairs = computed_once(pairs, slots=f"transform({places}, at -> {slot})")
-    clash = "one.kind = other.kind AND if(one.was = other.was, one.now <> other.now, one.kind = '<name>' AND one.now = other.now)"
-    pairs = computed_once(pairs, broken=f"filter(slots, one -> one.was <> one.now AND exists(slots, other -> {clash})).at")
+    clash = "if(one.was = other.was, one.now <> other.now, one.kind = '<name>' AND one.now = other.now)"
+    is_broken = f"one.was <> one.now AND exists(slots, other -> one.kind = other.kind AND {clash})"
+    pairs = computed_once(pairs, broken=f"filter(slots, one -> {is_broken}).at")
     equal = f"slice(template, start + 1, {rules.window}) = slice(shape, start - starts[0] + 1, {rules.window})"
-    sound = f"filter(starts, start -> {equal} AND NOT exists(broken, at -> at - start BETWEEN 0 AND {rules.window - 1}))"
-    pairs = computed_once(pairs, covered=f"size({_covered(sound, rules)})", exchanged="exists(slots, one -> one.was <> one.now)")
+    spoilt = f"exists(broken, at -> at - start BETWEEN 0 AND {rules.window - 1})"
+    covered = _covered(f"filter(starts, start -> {equal} AND NOT {spoilt})", rules)
+    pairs = computed_once(pairs, covered=f"size({covered})", exchanged="exists(slots, one -> one.was <> one.now)")
     return pairs.where("covered >= needed")

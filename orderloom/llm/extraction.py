@@ -57,7 +57,8 @@ def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> Dat
     pass through, repeated rows get equal results, other columns are ignored, and an empty table gives
     no rows. Nothing is shuffled.
     """
-    selected = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "coalesce(string(html), '') AS html")
+    html = "coalesce(string(html), '') AS html"
+    selected = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", html)
     extracted = map_batches(selected, partial(_extract, model=model), "page_id long, url string, text string")
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
 
@@ -128,7 +129,8 @@ def _smoothness(blocks: Sequence[Block], model: BlockModel) -> Iterator[tuple[in
     for place, block in enumerate(blocks):
         if place:
             steps = _steps_between(blocks[place - 1].element, block.element)
-            yield place - 1, place, round(_CAPACITY_SCALE * (model.adjacency + model.proximity / 2 ** max(steps - 2, 0)))
+            cost = model.adjacency + model.proximity / 2 ** max(steps - 2, 0)
+            yield place - 1, place, round(_CAPACITY_SCALE * cost)
         sibling = last_child.get(block.element.parent, place)
         if sibling < place - 1:
             yield sibling, place, round(_CAPACITY_SCALE * model.proximity)

@@ -17,7 +17,7 @@ from orderloom.llm.simhash import near_duplicate_groups
 from orderloom.llm.toxicity import fit_toxicity, score_toxicity
 from orderloom.llm.vocabulary import encode_corpus
 from orderloom.llm.warc import PAGE_ID_FIELD, read_warc, write_warc
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import READING_TASK, Lookup, look_up
 from orderloom.storage.scratch import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -51,7 +51,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     responses = records.where("record_type IS DISTINCT FROM 'revisit'")
     stored = responses.selectExpr("response_id", "page_id AS refers_to", "payload_bytes", "payload_digest").distinct()
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    resolved = look_up(revisits, Lookup(stored, ["response_id"], "left"), spread_by=["page_id"])
+    resolved = look_up(revisits, Lookup(stored, ["response_id"], "left"), spread_by=["page_id", READING_TASK])
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "segments", "problem"
     )

@@ -22,7 +22,7 @@ from orderloom.llm.bit_slices import close_pairs
 from orderloom.llm.cluster import Batches, map_batches, run_bounds, settle, settle_alone
 from orderloom.llm.documents import DOCUMENT_KEY, wrapped
 from orderloom.operators.components import components
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import READING_TASK, Lookup, look_up
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -114,7 +114,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_side:
         return named.selectExpr("node AS fingerprint", "first")
 
     groups = settle_alone(docs.sparkSession, firsts_of_groups)
-    return look_up(printed, Lookup(groups, ["fingerprint"]), spread_by=DOCUMENT_KEY)
+    return look_up(printed, Lookup(groups, ["fingerprint"]), spread_by=[*DOCUMENT_KEY, READING_TASK])
 
 
 def _add_fingerprints(batches: Batches, shingle_words: int) -> Batches:

@@ -28,8 +28,8 @@ from orderloom.functions.rows import exprs, listed
 from orderloom.llm.cluster import Batches, bounded, map_batches, ranges, settle, split_words
 from orderloom.storage.scratch import scratch_scope
 
-# A word is spelt as the codes of these beginnings and of itself.
-STEM_LENGTHS = (3, 4, 6)
+# A word is spelt as the codes of these beginnings, zero for those that it doesn't go beyond, and of itself.
+STEM_LENGTHS = (3, 4, 5, 7)
 _CODES_PER_WORD = len(STEM_LENGTHS) + 1
 _PUNCTUATION = string.punctuation + "“”„‘’«»…–—¡¿"
 # Zstandard stores a window as it is unless compressing gains a few bytes. These zeros see to that.
@@ -37,7 +37,7 @@ _PADDING_CODES = 4
 # Differences in length are counted up to this many bytes either way.
 _LARGEST_GAIN = 48
 _WINDOW_THRESHOLDS = range(1, 13)
-_TEXT_BYTES_AT_ONCE = 2 * 2**20
+_TEXT_BYTES_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     share a fold and count once. Null ids and labels teach nothing, and an id with both labels is
     toxic. Without examples the model takes every text to be ordinary.
     """
-    labelled = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
+    labelled = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
     sample = F.broadcast(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
     with scratch_scope(docs.sparkSession):
         schema = "text string, toxic boolean, likeness long"
@@ -113,7 +113,8 @@ def window_gains(texts: pa.Array, dictionaries: Dictionaries, window_words: int)
     windows = np.pad(cells.reshape(-1, window_words * _CODES_PER_WORD), [(0, 0), (0, _PADDING_CODES)])
     gains = _compressed_lengths(windows, dictionaries.ordinary) - _compressed_lengths(windows, dictionaries.toxic)
     histograms = np.zeros((len(texts), 2 * _LARGEST_GAIN + 1), dtype=np.int32)
-    np.add.at(histograms, (np.repeat(np.arange(len(texts)), counts), gains.clip(-_LARGEST_GAIN, _LARGEST_GAIN) + _LARGEST_GAIN), 1)
+    bins = gains.clip(-_LARGEST_GAIN, _LARGEST_GAIN) + _LARGEST_GAIN
+    np.add.at(histograms, (np.repeat(np.arange(len(texts)), counts), bins), 1)
     return histograms
 
 
@@ -130,6 +131,7 @@ def _spelt(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         part = part.cast(pa.binary()).dictionary_encode()
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, part.dictionary.to_pylist(), repeat(place)), dtype="<u8")
         codes[:, place] = hashes[part.indices.to_numpy()]
+    codes[:, :-1] *= pc.utf8_length(words).to_numpy()[:, None] > STEM_LENGTHS
     return codes[indices], bounds
 
 
@@ -147,14 +149,14 @@ def _add_likeness(batches: Batches) -> Batches:
     """Add a min-hash of the pairs of words, which near copies mostly share."""
     for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
         codes, bounds = _spelt(batch["text"])
-        pairs = codes[:-1, -1] * np.uint64(31) + codes[1:, -1]
-        likeness = [pairs[start : max(end - 1, start)].min(initial=codes[start, -1] if end > start else 0) for start, end in pairwise(bounds)]
-        yield batch.append_column("likeness", pa.array(np.array(likeness, dtype=np.uint64).view(np.int64)))
+        texts = (codes[start:end, -1].view(np.int64) for start, end in pairwise(bounds))
+        likeness = [(31 * words + np.roll(words, 1)).min(initial=2**63 - 1) for words in texts]
+        yield batch.append_column("likeness", pa.array(likeness, pa.int64()))
 
 
 def _count_codes(batches: Batches, folds: int) -> Batches:
     """In how many ordinary and toxic documents of each fold a code occurs."""
-    for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+    for batch in bounded(batches, "text", folds * _TEXT_BYTES_AT_ONCE):
         codes, bounds = _spelt(batch["text"])
         per_text = [pc.unique(codes[start:end].ravel().view(np.int64)) for start, end in pairwise(bounds)]
         groups = batch["toxic"].to_numpy(zero_copy_only=False) * folds + batch["fold"].to_numpy()
@@ -178,9 +180,11 @@ def _train_dictionaries(examples: DataFrame, training: Training) -> list[Diction
     totals = counts.agg(F.count("*").alias("codes"), *sums).first().asDict()
 
     def candidate(left_out: int, own: str, other: str) -> str:
-        here, there = ([f"{label}_{fold}" for fold in range(training.folds) if fold != left_out] for label in (own, other))
+        folds = [fold for fold in range(training.folds) if fold != left_out]
+        here, there = ([f"{label}_{fold}" for fold in folds] for label in (own, other))
         share = (sum(map(totals.get, here)) + 1) / (sum(map(totals.get, here + there)) + 2)
-        return f"struct({left_out} AS left_out, '{own}' AS label, {' + '.join(here)} AS here, {' + '.join(there)} AS there, {share}D AS share)"
+        uses = f"{' + '.join(here)} AS here, {' + '.join(there)} AS there"
+        return f"struct({left_out} AS left_out, '{own}' AS label, {uses}, {share}D AS share)"
 
     sides = (("toxic", "ordinary"), ("ordinary", "toxic"))
     candidates = listed(candidate(left_out, *side) for left_out in range(training.folds + 1) for side in sides)
@@ -188,10 +192,14 @@ def _train_dictionaries(examples: DataFrame, training: Training) -> list[Diction
         f"here / share > {training.min_contrast}D * there / (1 - share)"
     )
     # The log-likelihood ratio against "equally frequent in both". Among n codes, chance alone reaches about ln n.
-    surprise = "here * ln(here / share / (here + there)) + if(there > 0, there * ln(there / (1 - share) / (here + there)), 0)"
-    telling = contrasting.selectExpr("*", f"{surprise} AS surprise").where(f"surprise > {math.log(totals['codes'] + 1) - 2}D")
+    surprise = (
+        "here * ln(here / share / (here + there)) + if(there > 0, there * ln(there / (1 - share) / (here + there)), 0)"
+    )
+    by_chance = math.log(totals["codes"] + 1) - 2
+    telling = contrasting.selectExpr("*", f"{surprise} AS surprise").where(f"surprise > {by_chance}D")
     rank = "row_number() OVER (PARTITION BY left_out, label ORDER BY surprise DESC, code)"
-    chosen = telling.selectExpr("left_out", "label", f"{rank} AS rank", "code").where(f"rank <= {training.dictionary_codes}")
+    ranked = telling.selectExpr("left_out", "label", f"{rank} AS rank", "code")
+    chosen = ranked.where(f"rank <= {training.dictionary_codes}")
 
     contents = [{"toxic": bytearray(), "ordinary": bytearray()} for _ in range(training.folds + 1)]
     # The most telling codes go last, where referring to them is cheapest.

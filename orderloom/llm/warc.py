@@ -20,7 +20,7 @@ from orderloom.llm import warc_format
 from orderloom.llm.cluster import Batches, map_batches, settle, settle_alone
 from orderloom.llm.documents import computed_once
 from orderloom.llm.warc_format import Record
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import READING_TASK, Lookup, look_up
 from orderloom.storage import files
 
 PAGE_ID_FIELD = "Page-ID"
@@ -35,7 +35,12 @@ _SEGMENTS = pa.schema(
     {"origin": pa.string(), "number": pa.int64(), "total": pa.int64(), "head": pa.string(), "block": pa.binary()}
 )
 _RECORDS = pa.schema(
-    {"fields": pa.map_(pa.string(), pa.string()), "segments": pa.int32(), "problem": pa.string(), "payload": pa.binary()}
+    {
+        "fields": pa.map_(pa.string(), pa.string()),
+        "segments": pa.int32(),
+        "problem": pa.string(),
+        "payload": pa.binary(),
+    }
 )
 
 
@@ -58,7 +63,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, layout: Arc
     space in one is percent-encoded. Other columns are ignored, and an empty table gives no records.
     """
     spark = pages.sparkSession
-    captures = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(html, '')) AS payload")
+    payload = "binary(coalesce(html, '')) AS payload"
+    captures = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", payload)
     captures = captures.selectExpr("*", "sha2(payload, 256) AS digest")
     captures = captures.selectExpr("*", "md5(to_json(struct(page_id, url, digest))) AS capture")
     revisits = settle_alone(spark, lambda: _revisits(captures, layout))
@@ -106,7 +112,8 @@ def reassemble(segments: DataFrame) -> DataFrame:
     )
     problem = """CASE
         WHEN size(array_distinct(parts.number)) < size(parts) THEN 'conflicting_segments'
-        WHEN NOT parts.number <=> sequence(1L, size(parts)) OR element_at(parts, -1).total IS NULL THEN 'missing_segment'
+        WHEN NOT parts.number <=> sequence(1L, size(parts)) OR element_at(parts, -1).total IS NULL
+            THEN 'missing_segment'
         WHEN aggregate(parts.block, 0L, (sum, block) -> sum + length(block)) <> element_at(parts, -1).total
             THEN 'wrong_total_length' END"""
     checked = computed_once(grouped, problem=problem)
@@ -116,11 +123,12 @@ def reassemble(segments: DataFrame) -> DataFrame:
 
 def _revisits(captures: DataFrame, layout: ArchiveLayout) -> DataFrame:
     """For each capture that repeats a payload, the capture that stores it. Only digests are shuffled."""
-    large = settle(captures.where(f"length(payload) >= {layout.min_revisit_bytes}").select("page_id", "capture", "digest"))
+    large = captures.where(f"length(payload) >= {layout.min_revisit_bytes}")
+    large = settle(large.select("page_id", "capture", "digest"))
     groups = large.groupBy("digest").agg(
         *exprs("min(struct(page_id IS NULL, page_id, capture)).capture AS stored_by", "count(*) AS copies")
     )
-    repeats = look_up(large, Lookup(groups.where("copies > 1"), ["digest"]), spread_by=["capture"])
+    repeats = look_up(large, Lookup(groups.where("copies > 1"), ["digest"]), spread_by=["capture", READING_TASK])
     return repeats.where("capture <> stored_by").select("capture", "stored_by").distinct()
 
 
@@ -185,7 +193,8 @@ def _whole_records(batches: Batches) -> Batches:
 
 def _segments(batches: Batches) -> Batches:
     def described(fields: dict[str, str], record: Record) -> tuple:
-        number, total = (warc_format.whole_number(fields.get(f"warc-segment-{name}")) for name in ("number", "total-length"))
+        number = warc_format.whole_number(fields["warc-segment-number"])
+        total = warc_format.whole_number(fields.get("warc-segment-total-length"))
         return _origin(fields, record), number, total, record.head, record.block
 
     return _batched((described(*found) for found in _stored(batches) if _origin(*found)), _SEGMENTS)
