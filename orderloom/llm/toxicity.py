@@ -35,8 +35,11 @@ _PUNCTUATION = string.punctuation + "“”„‘’«»…–—¡¿"
 # Zstandard stores a window as it is unless compressing gains a few bytes. These zeros see to that.
 _PADDING_CODES = 4
 # Differences in length are counted up to this many bytes either way.
-_LARGEST_GAIN = 48
+_LARGEST_GAIN = 64
+_GAINS = np.arange(-_LARGEST_GAIN, _LARGEST_GAIN + 1)
 _WINDOW_THRESHOLDS = range(1, 13)
+# A window is flagrant if it gains half as much again as any window of this share of the ordinary documents.
+_ORDINARY_SHARE = 0.999
 _TEXT_BYTES_AT_ONCE = 2**19
 
 
@@ -60,11 +63,16 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A window counts if its lengths differ by `window_threshold` bytes. `weights` turn such windows into log-odds."""
+    """A window counts if its lengths differ by `window_threshold` bytes. `weights` turn such windows into log-odds.
+
+    Windows that gain `flagrant_threshold` bytes are also scored by themselves, so that no amount of
+    ordinary text around them can hide them.
+    """
 
     dictionaries: Dictionaries
     window_words: int
     window_threshold: int
+    flagrant_threshold: int
     weights: Sequence[float]
 
 
@@ -89,7 +97,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     rows, copies = np.unique(np.column_stack([unseen["toxic"].to_numpy(), gains]), axis=0, return_counts=True)
     fits = {limit: _logistic_fit(_evidence(rows[:, 1:], limit), rows[:, 0], copies) for limit in _WINDOW_THRESHOLDS}
     best = min(fits, key=lambda limit: fits[limit][0])
-    return ToxicityModel(dictionaries, training.window_words, best, fits[best][1].tolist())
+    highest = ((gains[~unseen["toxic"].to_numpy()] > 0) * _GAINS).max(axis=1)
+    flagrant = min(math.ceil(1.5 * np.quantile([0, *highest], _ORDINARY_SHARE)) + best, _LARGEST_GAIN)
+    return ToxicityModel(dictionaries, training.window_words, best, flagrant, fits[best][1].tolist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -218,9 +228,8 @@ def _measure_unseen(batches: Batches, without_fold: Sequence[Dictionaries], wind
 
 def _evidence(gains: np.ndarray, threshold: int) -> np.ndarray:
     """What the calibration weighs: a constant, length, and the windows and bytes that speak for either class."""
-    sizes = np.arange(-_LARGEST_GAIN, _LARGEST_GAIN + 1)
-    toxic, ordinary = sizes >= threshold, sizes <= -threshold
-    amounts = gains @ np.array([np.ones_like(sizes), toxic, toxic * sizes, ordinary * -sizes]).T
+    toxic, ordinary = _GAINS >= threshold, _GAINS <= -threshold
+    amounts = gains @ np.array([np.ones_like(_GAINS), toxic, toxic * _GAINS, ordinary * -_GAINS]).T
     return np.column_stack([np.ones(len(gains)), np.log1p(amounts)])
 
 
@@ -249,11 +258,16 @@ def _logistic_fit(evidence: np.ndarray, labels: np.ndarray, copies: np.ndarray)
 def _score(batches: Batches, model: ToxicityModel) -> Batches:
     for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
         gains = window_gains(batch["text"], model.dictionaries, model.window_words)
+        whole, flagrant = (
+            _probability(_evidence(some, model.window_threshold), model.weights)
+            for some in (gains, gains * (_GAINS >= model.flagrant_threshold))
+        )
+        has_flagrant = gains[:, _GAINS >= model.flagrant_threshold].any(axis=1)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "score": _probability(_evidence(gains, model.window_threshold), model.weights),
+                "score": np.maximum(whole, flagrant * has_flagrant),
                 "n_windows": gains.sum(axis=1),
-                "toxic_windows": gains[:, _LARGEST_GAIN + model.window_threshold :].sum(axis=1),
+                "toxic_windows": gains[:, _GAINS >= model.window_threshold].sum(axis=1),
             }
         )
