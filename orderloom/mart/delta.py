@@ -53,18 +53,6 @@ def touched_months(tables: OrderTables, watermark: datetime) -> DataFrame:
     return months.agg(*exprs("count(*) AS delta_orders", f"max({READY_TIME}) AS latest_load"))
 
 
-def orphaned_months(stored: DataFrame, customers: DataFrame, watermark: datetime) -> DataFrame:
-    """The stored months of customers who are gone, in the columns of `touched_months`.
-
-    A customer who was folded into another or deleted leaves no load time behind, so ids are compared.
-    """
-    periods = stored.groupBy("customer_id").agg(*exprs("collect_list(struct(report_period)) AS periods"))
-    gone = periods.join(customers, "customer_id", "left_anti").selectExpr("customer_id", "inline(periods)")
-    return gone.selectExpr(
-        "customer_id", "date(report_period) AS month", "0L AS delta_orders", f"{instant(watermark)} AS latest_load"
-    )
-
-
 def delta_summary(tables: OrderTables, watermark: datetime) -> DataFrame:
     """One row: the delta's size, its latest load times and the watermark that follows from them."""
     return delta_orders(tables, watermark).selectExpr(

@@ -7,21 +7,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 
 from orderloom.functions.dates import UNDATED, as_utc, day_literal, from_micros, period_of, period_start, placed_in
 from orderloom.functions.rows import exprs
 from orderloom.mart import changes
-from orderloom.mart.delta import delta_summary, orphaned_months, touched_months
+from orderloom.mart.delta import delta_summary, touched_months
 from orderloom.mart.favourites import favourite_craftsmen, one_count_each, recount
 from orderloom.mart.load_log import as_watermark, current_watermark, log_watermark
 from orderloom.mart.orders import OrderTables, with_products
 from orderloom.mart.refresh import ensure_counts, refresh_months
 from orderloom.mart.report import customer_months
+from orderloom.mart.roster import note_customers, orphaned_months
 from orderloom.mart.writing import all_months, write_all_months, write_changes
 from orderloom.operators.skew import reusable
 from orderloom.schemas import LOAD_LOG, MART, TOUCHED_MONTHS, Table
+from orderloom.session import run_together
 from orderloom.storage.scratch import scratch_scope
 from orderloom.storage.store import Draft, Snapshot, Store
 
@@ -48,8 +51,12 @@ def build_mart(tables: OrderTables, store: Store, as_of: datetime | None = None)
     """Replace the mart and start a new load log, from all orders or from those ready at `as_of`."""
     draft = store.draft()
     draft.drop(LOAD_LOG, TOUCHED_MONTHS)
+
+    def write_rows() -> datetime:
+        return write_all_months(draft, all_months(draft, tables.as_of(as_of) if as_of else tables))
+
     with scratch_scope(store.spark):
-        latest_load = write_all_months(draft, all_months(draft, tables.as_of(as_of) if as_of else tables))
+        latest_load, _ = run_together(store.spark, [write_rows, partial(note_customers, draft, tables.customers)])
     log_watermark(draft, as_of or latest_load)
     return draft.publish()
 
@@ -70,7 +77,7 @@ def prepare_update(tables: OrderTables, store: Store, redo_after: datetime | Non
         f"collect_set(coalesce({period_of('month')}, '{UNDATED}')) AS periods",
     )
     with scratch_scope(store.spark):
-        orphaned = orphaned_months(changes.stored_months(draft), tables.customers, since)
+        orphaned = orphaned_months(draft, tables.customers, since)
         draft.replace(TOUCHED_MONTHS, touched_months(tables, since).union(orphaned).observe(found, *extent))
         latest, periods = as_watermark(found.get["latest"]), found.get["periods"]
         if periods or MART not in draft:

@@ -30,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task writes a table and its quarantine side by side, instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Listing a few years of monthly folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Spark's default, INT96, carries no statistics, so "loaded after" filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
