@@ -26,6 +26,8 @@ PRICE = DecimalType(10, 2)
 AMOUNT = DecimalType(15, 2)
 TOTAL = DecimalType(20, 2)
 DAYS = DecimalType(10, 1)
+# The metadata key that marks an audit column.
+AUDIT = "audit"
 
 
 @dataclass(frozen=True)
@@ -57,8 +59,9 @@ def declare(name: str, *fields: StructField, **layout) -> Table:
 
 
 def extended(table: Table, *fields: StructField) -> Table:
-    """The same table with audit columns, which readers of the plain declaration don't see."""
-    return replace(table, schema=StructType([*table.schema, *fields]))
+    """The same table with audit columns, which readers of the plain declaration or the catalog don't see."""
+    audit = (StructField(each.name, each.dataType, each.nullable, {**each.metadata, AUDIT: True}) for each in fields)
+    return replace(table, schema=StructType([*table.schema, *audit]))
 
 
 ORDER_ID = optional("order_id", BIGINT)

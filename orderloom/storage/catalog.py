@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from orderloom.functions.rows import all_of, listed
+from orderloom.schemas import AUDIT
 from orderloom.storage import files
 
 # An external table whose name a view takes over stays in the catalog with this ending.
@@ -35,7 +36,7 @@ def point_view(spark: SparkSession, name: str, root: str, entry: dict) -> None:
     if _kind_of(spark, name) == "EXTERNAL":
         spark.sql(f"ALTER TABLE {name} RENAME TO {name}{TAKEN_OVER}")
     system, location = files.locate(spark, root)
-    schema = StructType.fromJson(entry["schema"])
+    schema = StructType([column for column in StructType.fromJson(entry["schema"]) if AUDIT not in column.metadata])
     query = _query(system.makeQualified(location).toString(), schema, entry)
     spark.sql(f"CREATE OR REPLACE VIEW {name} ({listed(map(_declared, schema))}) AS {query}")
 

@@ -75,6 +75,7 @@ def test_a_load_reads_by_mapped_names_and_publishes_consecutive_ids_under_them(s
 
     catalog_load(spark, names, store, BATCH_TIME).run()
     assert_rows(spark.table(names["f_order"]), "order_id product_id order_status", *expected)
+    assert all(spark.table(names[table.name]).columns == table.columns for table in WAREHOUSE_TABLES)
     assert_rows(spark.table(names["f_order"] + TAKEN_OVER), "order_id", (40,))
 
     again = f"load --sources catalog:{schema} --warehouse {store.root} --batch-time {BATCH_TIME.date() + timedelta(1)}"
