@@ -69,16 +69,17 @@ def sieved(rows: DataFrame, *lookups: Lookup, besides: str = "false") -> DataFra
     """
     if is_small(rows):
         return rows
-    marked, passes = rows, [besides]
-    for place, lookup in enumerate(lookups):
-        _check_key_types(rows, lookup)
-        word, bit = f"pmod(shiftright({key_hash(lookup.on)}, 6), {SIEVE_WORDS})", f"int({key_hash(lookup.on)} & 63)"
-        bitmap = lookup.table.groupBy(F.expr(f"{word} AS _word_{place}")).agg(
-            F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits_{place}")
-        )
-        marked = marked.join(F.broadcast(bitmap), F.expr(f"{word} = _word_{place}"), "left")
-        passes.append(f"getbit(_bits_{place}, {bit}) = 1")
-    return marked.where(any_of(passes)).select(*rows.columns)
+    marked, passes = _with_sieves(rows, lookups)
+    return marked.where(any_of([passes, besides])).select(*rows.columns)
+
+
+def join_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join in which few rows have a partner. The rows are read twice, but only those few are shuffled."""
+    if is_small(rows) or is_small(table):
+        return rows.join(table, list(on), "left")
+    marked, passes = _with_sieves(rows, [Lookup(table, on)])
+    likely, others = (marked.where(f"{passes} IS {outcome}").select(*rows.columns) for outcome in ("TRUE", "NOT TRUE"))
+    return likely.join(table, list(on), "left").unionByName(others, allowMissingColumns=True)
 
 
 def matching(rows: DataFrame, selective: Lookup, *further: Lookup, spread_by: Sequence[str]) -> DataFrame:
@@ -128,6 +129,20 @@ def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([frame.selectExpr(f"'{label}' AS {column}", "*") for label, frame in frames.items()])
 
 
+def _with_sieves(rows: DataFrame, lookups: Sequence[Lookup]) -> tuple[DataFrame, str]:
+    """The rows with their word of each lookup's bitmap, and the condition that one of these lets them pass."""
+    marked, passes = rows, ["false"]
+    for place, lookup in enumerate(lookups):
+        _check_key_types(rows, lookup)
+        word, bit = f"pmod(shiftright({key_hash(lookup.on)}, 6), {SIEVE_WORDS})", f"int({key_hash(lookup.on)} & 63)"
+        bitmap = lookup.table.groupBy(F.expr(f"{word} AS _word_{place}")).agg(
+            F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits_{place}")
+        )
+        marked = marked.join(F.broadcast(bitmap), F.expr(f"{word} = _word_{place}"), "left")
+        passes.append(f"getbit(_bits_{place}, {bit}) = 1")
+    return marked, any_of(passes)
+
+
 def _cut_to(lookup: Lookup, rows: DataFrame) -> Lookup:
     wanted = replace(lookup, table=rows.select(*lookup.on), how="left_semi", then=None)
     return replace(lookup, table=join(lookup.table, wanted))

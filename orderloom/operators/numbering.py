@@ -31,7 +31,12 @@ def with_new_ids(rows: DataFrame, column: str, after: Column, order: Sequence[st
     if column not in rows.columns:
         rows = rows.selectExpr("*", f"bigint(NULL) AS {column}")
     marked = rows.selectExpr("*", f"NOT ({column} IS NULL AND {wanted}) AS _passed_over")
-    numbered = number_in_order(marked, ["_passed_over", *order], "_number")
+    order = ["_passed_over", *order]
+    if is_small(rows):
+        # Rows few enough to be broadcast get the same numbers from one task, in a third of the jobs.
+        numbered = marked.selectExpr("*", f"row_number() OVER (ORDER BY {listed(order)}) AS _number")
+    else:
+        numbered = number_in_order(marked, order, "_number")
     new_id = F.greatest(after, F.lit(0)) + F.expr("if(_passed_over, NULL, _number)")
     return numbered.withColumn(column, F.coalesce(column, new_id)).drop("_passed_over", "_number")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import row_digest, row_fingerprint
 from orderloom.operators import components as graph
 from orderloom.operators import joins
-from orderloom.operators.joins import READING_TASK, Lookup, join, look_up, sieved
+from orderloom.operators.joins import READING_TASK, Lookup, join, join_few, look_up, sieved
 from orderloom.operators.numbering import largest_id, number_in_order, numbered_parts, with_new_ids
 from orderloom.operators.ranking import leader, leaders_with_ties
 from orderloom.operators.skew import SHARDS_PER_PARTITION, hot_keys
@@ -88,6 +88,12 @@ def test_a_sieve_of_any_size_loses_no_row_and_stops_most_others(spark, as_if_lar
     assert wanted <= passed and len(passed - wanted) < ROWS / 16
 
 
+def test_a_join_of_few_rows_equals_a_plain_left_join(spark, as_if_large, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    names = table(spark, key=[0, None, 2, 5, 5, -1], name=list("abcdef"))
+    assert rows_of(join_few(skewed, names, ["key"])) == rows_of(skewed.join(names, "key", "left"))
+
+
 def test_salting_refuses_keys_of_different_types(spark, as_if_large, skewed):
     with pytest.raises(TypeError, match="key"):
         look_up(skewed, Lookup(spark.range(5).selectExpr("int(id) AS key"), ["key"]))
@@ -118,7 +124,7 @@ def test_new_ids_are_consecutive_and_leave_given_ids_alone(spark):
     assert len(set(ids.values())) == 100
 
 
-def test_new_ids_stay_distinct_when_tasks_are_lost(spark):
+def test_new_ids_stay_distinct_when_tasks_are_lost(spark, as_if_large):
     def lose_every_other_task(batches):
         yield from batches
         task = TaskContext.get()
