@@ -27,27 +27,29 @@ from orderloom.session import number_table
 
 ID_BYTES = 4
 _TEXT_BYTES_AT_ONCE = 8 * 2**20
+# The multiplier of Fibonacci hashing: 2**32 divided by the golden ratio.
+_GOLDEN_RATIO = np.uint32(2654435769)
 # monotonically_increasing_id() holds the number of a row's partition above this many bits.
 _POSITION_BITS = 33
 
 
 @dataclass(frozen=True)
 class Curve:
-    """Tokens are hashed to `features` counts, which are projected to `dimensions` coordinates of `bits` each."""
+    """Tokens are hashed to 2**`feature_bits` counts, and those projected to `dimensions` coordinates of `bits` each."""
 
-    features: int = 1024
+    feature_bits: int = 10
     dimensions: int = 5
     bits: int = 12
     seed: int = 1
 
     def keys(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The Hilbert key of each document, whose ids lie between two neighbouring `bounds`."""
-        directions = np.random.RandomState(self.seed).standard_normal((self.features, self.dimensions))
-        hashed = (ids * np.uint32(2654435761) >> np.uint32(12)) % np.uint32(self.features)
+        directions = np.random.RandomState(self.seed).standard_normal((2**self.feature_bits, self.dimensions))
         points = np.zeros((len(bounds) - 1, self.dimensions))
         for row, (start, end) in enumerate(pairwise(bounds)):
+            hashed = ids[start:end] * _GOLDEN_RATIO >> 32 - self.feature_bits
             # Square roots of the shares make a vector of length one, in which frequent tokens are damped.
-            points[row] = np.sqrt(np.bincount(hashed[start:end], minlength=self.features) / (end - start)) @ directions
+            points[row] = np.sqrt(np.bincount(hashed, minlength=len(directions)) / (end - start)) @ directions
         # The coordinates are standard normal, and this curve spreads such values almost evenly over (0, 1).
         evened = (1 + np.tanh(0.85 * points)) / 2
         return hilbert_keys(np.minimum(evened * 2**self.bits, 2**self.bits - 1), self.bits)
@@ -99,7 +101,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
-    """Join the pieces of `pack_documents` to whole sequences: padded `ids`, and each piece's `doc_ids` and `offsets`."""
+    """Join pieces to whole sequences: their padded `ids`, and each piece's `doc_ids` and `offsets`."""
     gathered = pieces.groupBy("sequence_id").agg(
         *exprs("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces", "sum(length) AS n_tokens")
     )

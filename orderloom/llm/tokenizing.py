@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -17,6 +18,12 @@ _IDS = pa.large_list(pa.uint32())
 _REMEMBERED_WORDS = 1_000_000
 _TEXTS_PER_CALL = 512
 _SPACING_PROBE = "One  two\tthree\n\nfour, 5 's é\r\nend "
+# A word of Latin-1 letters, perhaps at the end of a clause.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_PLAIN_LETTERS = [letter for letter in map(chr, range(256)) if _PLAIN_WORD.fullmatch(letter)]
+_ENDINGS = ["", ".", ","]
+
+Encode = Callable[[Sequence[str]], list[list[int]]]
 
 
 class Encoder:
@@ -30,14 +37,15 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *by_word = self._encoded([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
+        whole, *by_word = self._in_full([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._by_word = whole == list(chain.from_iterable(by_word))
+        self._encode_words = self._shortcut() or self._in_full
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start, followed by their total."""
         if not self._by_word:
-            ids = self._encoded(texts.to_pylist())
+            ids = _encoded(self._in_full, texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words, indices, bounds = split_words(texts.cast(pa.large_string()))
         ids = self._ids_of_words(words).take(indices)
@@ -50,19 +58,42 @@ class Encoder:
         places[among_wanted[known]] = known
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        all_ids = pa.concat_arrays([self._word_ids, self._encoded(words.take(new).to_pylist())])
+        all_ids = pa.concat_arrays([self._word_ids, _encoded(self._encode_words, words.take(new))])
 
         idle = idle[: max(_REMEMBERED_WORDS - len(words), 0)]
         self._words = pa.concat_arrays([words, self._words.take(idle)])
         self._word_ids = all_ids.take(np.concatenate([places, idle]))
         return self._word_ids[: len(words)]
 
-    def _encoded(self, texts: Sequence[str]) -> pa.Array:
-        parts = [pa.array([], _IDS)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            batch = self._tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in batch], _IDS))
-        return pa.concat_arrays(parts)
+    def _in_full(self, texts: Sequence[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _shortcut(self) -> Encode | None:
+        """Hand plain words straight to the tokenizer's model, if a trial with every letter gives the same ids.
+
+        Normalising and splitting take most of the time, and do no more to such a word than respell it.
+        """
+        normalizer, splitter, model = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, self._tokenizer.model
+        if normalizer is None or splitter is None:
+            return None
+        spelling = {
+            ord(letter): "".join(part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(letter)))
+            for letter in _PLAIN_LETTERS
+        }
+        endings = dict(zip(_ENDINGS, self._in_full(_ENDINGS)))
+
+        def ids_of(word: str) -> list[int]:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                return [token.id for token in model.tokenize(plain[1].translate(spelling))] + endings[plain[2]]
+            return self._in_full([word])[0]
+
+        trial = [f"{letter}ab{letter}{ending}" for letter in _PLAIN_LETTERS for ending in _ENDINGS]
+        return (lambda words: list(map(ids_of, words))) if list(map(ids_of, trial)) == self._in_full(trial) else None
+
+
+def _encoded(encode: Encode, texts: pa.Array) -> pa.Array:
+    portions = (texts[start : start + _TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
+    return pa.concat_arrays([pa.array([], _IDS), *(pa.array(encode(portion), _IDS) for portion in portions)])
 
 
 @lru_cache(maxsize=1)
