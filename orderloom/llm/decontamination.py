@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import exprs, listed
 from orderloom.llm.cluster import settle, settle_alone
 from orderloom.llm.documents import DOCUMENT_KEY, computed_once, with_window_hashes, wrapped
-from orderloom.operators.joins import READING_TASK, Lookup, look_up, sieved
+from orderloom.operators.joins import READING_TASK, Lookup, join_few, look_up, sieved
 
 # Numbers with their separators, words, and the currency or percent signs that touch a number.
 _TOKEN = r"[a-zA-Z\p{L}\p{M}]+|\p{N}++(?:[.,]\p{N}++)*+|\p{Sc}(?=\p{N})|(?<=\p{N})[%°\p{Sc}]"
@@ -76,7 +76,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged."""
     rows = wrapped(docs).select(*DOCUMENT_KEY, "original")
-    return rows.join(_leaks(docs, benchmark, rules), DOCUMENT_KEY, "left_anti").select("original.*")
+    judged = join_few(rows, _leaks(docs, benchmark, rules), DOCUMENT_KEY)
+    return judged.where("matched_tokens IS NULL").select("original.*")
 
 
 def with_template(texts: DataFrame) -> DataFrame:

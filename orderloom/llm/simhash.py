@@ -22,7 +22,7 @@ from orderloom.llm.bit_slices import close_pairs
 from orderloom.llm.cluster import Batches, map_batches, run_bounds, settle, settle_alone
 from orderloom.llm.documents import DOCUMENT_KEY, wrapped
 from orderloom.operators.components import components
-from orderloom.operators.joins import READING_TASK, Lookup, look_up
+from orderloom.operators.joins import READING_TASK, Lookup, join_few, look_up, sieved
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -67,14 +67,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, unchanged: one with the smallest id."""
     members = _members(docs, shingle_words, max_distance, TILE_SIDE)
-    firsts = members.where("id_key = first.id_key AND text_key = first.text_key").groupBy(*DOCUMENT_KEY).count()
-    firsts, rows = settle(firsts), wrapped(docs)
-    alone = rows.join(firsts.where("count = 1"), DOCUMENT_KEY, "left_semi").select("original")
-    repeats = firsts.where("count > 1")
-    if repeats.isEmpty():
-        return alone.select("original.*")
-    repeated = rows.join(repeats, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY).select("original")
-    return alone.unionByName(repeated).select("original.*")
+    is_first = F.expr("id_key = first.id_key AND text_key = first.text_key AS is_first")
+    surplus = settle(members.groupBy(*DOCUMENT_KEY, is_first).count().where("count > 1 OR NOT is_first"))
+    rows = wrapped(docs).select(*DOCUMENT_KEY, "original")
+    kept = join_few(rows, surplus, DOCUMENT_KEY).where("count IS NULL").select("original")
+    repeats = surplus.where("is_first")
+    if not repeats.isEmpty():
+        repeated = sieved(rows, Lookup(repeats, DOCUMENT_KEY)).join(repeats, DOCUMENT_KEY, "left_semi")
+        kept = kept.union(repeated.dropDuplicates(DOCUMENT_KEY).select("original"))
+    return kept.select("original.*")
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, tile_side: int = TILE_SIDE) -> DataFrame:

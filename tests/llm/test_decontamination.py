@@ -52,7 +52,7 @@ def test_consistent_exchanges_are_found_and_inconsistent_ones_are_not(spark, mon
     )
 
 
-def test_documents_and_items_without_ids_count_too(spark):
+def test_documents_and_items_without_ids_count_too(spark, as_if_large):
     docs = documents(spark, [(None, QUESTION), (None, prose(1)), (2, None)])
     kept = drop_contaminated(docs, benchmark(spark, [(None, QUESTION)]))
     assert kept.columns == docs.columns

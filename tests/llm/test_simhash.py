@@ -67,7 +67,7 @@ def test_tiles_of_any_size_lose_no_link(spark, as_if_large, tile_side):
     assert groups_of(nodes, edges) == close_groups(nodes)
 
 
-def test_groups_go_by_their_smallest_id_and_keep_one_row(spark):
+def test_groups_go_by_their_smallest_id_and_keep_one_row(spark, as_if_large):
     original = words(prose(1, 600))
     variants = [" ".join(original[:cut] + original[cut + 1 :]).upper() for cut in range(0, 600, 30)]
     rows = [*ODD_ROWS, *enumerate([*variants, "one two", "ONE  two", "a b c d e"]), (None, variants[3])]
