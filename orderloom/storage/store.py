@@ -94,7 +94,7 @@ class Snapshot:
         """
         entry = self._entry(table.name)
         only = only or (lambda rows: rows)
-        folders, patched = (_of_months(entry[kind], months) for kind in ("folders", "patches"))
+        folders, patched = (_of_months(entry, kind, months) for kind in ("folders", "patches"))
         rows = only(self._scan(table.schema, folders))
         if not patched:
             return rows
@@ -102,7 +102,7 @@ class Snapshot:
         patches = only(self._scan(patch_schema, patched))
         nullable = [column for column in table.key if table.schema[column].nullable]
         untouched = join(rows, Lookup(patches.select(*table.key), table.key, "left_anti", nullable))
-        if len(patched) > len(set(map(month_of_folder, patched))):
+        if len(patched) > (len(set(map(month_of_folder, patched))) if entry.get("month_from") else 1):
             newest = f"max(_patch) OVER (PARTITION BY {listed(table.key)}) AS _newest"
             patches = patches.selectExpr("*", newest).where("_patch = _newest")
         return patches.where("NOT _removed").selectExpr(*table.columns).unionByName(untouched)
@@ -124,9 +124,7 @@ class Snapshot:
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
-        # Spark moves partition columns to the end.
-        return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
 
 @dataclass
@@ -146,7 +144,7 @@ class Draft(Snapshot):
         for target, folders in self._write(table, _as_declared(rows, table, aside), aside, gathered).items():
             earlier, entry = self.tables.get(target.name, {}), _new_entry(target, folders)
             for kind in ("folders", "patches"):
-                replaced = set(_of_months(earlier.get(kind, []), months))
+                replaced = set(_of_months(earlier, kind, months))
                 entry[kind] += [folder for folder in earlier.get(kind, []) if folder not in replaced]
             self.tables[target.name] = entry
 
@@ -291,8 +289,10 @@ def month_of_folder(folder: str) -> str:
     return folder.partition("/period=")[2] or _WHOLE
 
 
-def _of_months(folders: list[str], months: Months) -> list[str]:
-    return [folder for folder in folders if months is None or month_of_folder(folder) in months]
+def _of_months(entry: dict, kind: str, months: Months) -> list[str]:
+    """A table that wasn't written by month can only be taken whole."""
+    whole = months is None or not entry.get("month_from")
+    return [folder for folder in entry.get(kind, []) if whole or month_of_folder(folder) in months]
 
 
 def _period(table: Table) -> str:
