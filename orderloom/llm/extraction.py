@@ -7,20 +7,24 @@ tied by edges, so a doubtful block takes the label of its surroundings.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from operator import mul
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderloom.llm.cluster import Batches, bounded, map_batches
 from orderloom.llm.html_blocks import Block, Element, Purpose, text_blocks
 from orderloom.llm.min_cut import source_side
+from orderloom.llm.regression import logistic_fit
 
+_HTML = "coalesce(string(html), '') AS html"
+_COUNTED = ["is_content", "doublings", "is_prose", "link_share", "blocks"]
 _PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 # Wording of legal and consent notices.
 _NOTICE = re.compile(r"©|all rights reserved|privacy policy|terms of (?:use|service)|uses? cookies", re.IGNORECASE)
@@ -28,17 +32,18 @@ _NOTICE = re.compile(r"©|all rights reserved|privacy policy|terms of (?:use|ser
 _CAPACITY_SCALE = 100
 _FARTHEST_RELATIVE = 12
 _HTML_BYTES_AT_ONCE = 8 * 2**20
+# A site's template repeats on all its pages, so blocks are far from independent. However many there
+# are, together they weigh only as much as this many against the weights that a fit starts from.
+_EFFECTIVE_BLOCKS = 20
 
 
 @dataclass(frozen=True)
 class BlockModel:
     """The classifier's weights in log-odds, and what separating two blocks costs in the same unit."""
 
-    bias: float = -4.0
-    per_doubling_of_length: float = 0.6
-    prose_tag: float = 1.5
-    link_share: float = -7.0
-    inside_content: float = 5.0
+    # For a constant, the doublings of a block's length, a prose tag, and the share of its text that is linked.
+    looks: tuple[float, ...] = (-4.0, 0.6, 1.5, -7.0)
+    inside_content: float = 6.0
     # The page marks its content, and the block lies elsewhere.
     outside_content: float = -7.0
     inside_boilerplate: float = -20.0
@@ -49,6 +54,20 @@ class BlockModel:
     proximity: float = 1.5
 
 
+def fit_block_model(pages: DataFrame, start: BlockModel = BlockModel()) -> BlockModel:
+    """Learn what content looks like from the blocks of all pages that label it themselves, by `article` or `nav`, say.
+
+    The weights then serve the pages that don't. Only counts of the few hundred possible `looks` are
+    collected. Without any labelled block, the model stays as it is.
+    """
+    schema = ", ".join(f"{column} double" for column in _COUNTED)
+    counted = map_batches(pages.selectExpr(_HTML), _count_looks, schema).groupBy(*_COUNTED[:-1]).sum("blocks")
+    labels, *looks, blocks = np.array(sorted(counted.collect())).reshape(-1, len(_COUNTED)).T
+    copies = blocks * _EFFECTIVE_BLOCKS / (blocks.sum() + _EFFECTIVE_BLOCKS)
+    _, weights = logistic_fit(np.column_stack([np.ones(len(labels)), *looks]), labels, copies, start.looks)
+    return replace(start, looks=tuple(weights))
+
+
 def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> DataFrame:
     """One row for each input row: `page_id`, `url`, the main `text` of its `html`, and its `n_chars`.
 
@@ -57,8 +76,7 @@ def extract_main_text(pages: DataFrame, model: BlockModel = BlockModel()) -> Dat
     pass through, repeated rows get equal results, other columns are ignored, and an empty table gives
     no rows. Nothing is shuffled.
     """
-    html = "coalesce(string(html), '') AS html"
-    selected = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", html)
+    selected = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", _HTML)
     extracted = map_batches(selected, partial(_extract, model=model), "page_id long, url string, text string")
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
 
@@ -78,6 +96,21 @@ def _extract(batches: Batches, model: BlockModel) -> Batches:
         yield batch.drop_columns("html").append_column("text", texts)
 
 
+def _count_looks(batches: Batches) -> Batches:
+    counts: Counter[tuple] = Counter()
+    for html in (value.as_py() for batch in batches for value in batch["html"]):
+        blocks, elements = text_blocks(html)
+        settings = _settings(blocks, elements)
+        labelled = (block for block in blocks if settings[block.element])
+        counts.update((settings[block.element] is Purpose.CONTENT, *_looks(block)) for block in labelled)
+    rows = np.array([(*kind, count) for kind, count in counts.items()], dtype=float)
+    yield pa.record_batch(list(rows.reshape(-1, len(_COUNTED)).T), names=_COUNTED)
+
+
+def _looks(block: Block) -> tuple[int, bool, float]:
+    return len(block.text).bit_length(), block.element.tag in _PROSE_TAGS, round(block.link_share, 1)
+
+
 def _settings(blocks: Sequence[Block], elements: Sequence[Element]) -> dict[Element | None, Purpose | None]:
     """What each element lies in. Boilerplate holds for all below it; a header is boilerplate except in an article."""
     wrappers = _wrappers(blocks, elements)
@@ -114,8 +147,7 @@ def _wrappers(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Eleme
 
 
 def _log_odds(block: Block, setting: Purpose | None, page_marks_content: bool, model: BlockModel) -> float:
-    odds = model.bias + model.per_doubling_of_length * math.log2(len(block.text)) + model.link_share * block.link_share
-    odds += model.prose_tag * (block.element.tag in _PROSE_TAGS)
+    odds = sum(map(mul, model.looks, (1, *_looks(block))))
     if setting is Purpose.CONTENT:
         return odds + model.inside_content
     if setting is Purpose.BOILERPLATE:

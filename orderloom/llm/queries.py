@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.defaults import BATCH_TIME
 from orderloom.llm.cluster import settle_alone
 from orderloom.llm.decontamination import find_leaks
-from orderloom.llm.extraction import extract_main_text
+from orderloom.llm.extraction import extract_main_text, fit_block_model
 from orderloom.llm.language_model import score_corpus, train_language_model
 from orderloom.llm.line_dedup import dedup_lines
 from orderloom.llm.packing import pack_documents, tokenizer_path
@@ -114,5 +114,6 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every page's article, without menus, adverts, comments and markup."""
-    return extract_main_text(read_table(spark, sf_dir, "pages"))
+    """Every page's article, without menus, adverts, comments and markup, by a classifier fitted on all pages."""
+    pages = read_table(spark, sf_dir, "pages")
+    return extract_main_text(pages, fit_block_model(pages))

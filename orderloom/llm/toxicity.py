@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import exprs, listed
 from orderloom.llm.cluster import Batches, bounded, map_batches, ranges, settle, split_words
+from orderloom.llm.regression import logistic_fit, probability
 from orderloom.storage.scratch import scratch_scope
 
 # A word is spelt as the codes of these beginnings, zero for those that it doesn't go beyond, and of itself.
@@ -40,6 +41,8 @@ _GAINS = np.arange(-_LARGEST_GAIN, _LARGEST_GAIN + 1)
 _WINDOW_THRESHOLDS = range(1, 13)
 # A window is flagrant if it gains half as much again as any window of this share of the ordinary documents.
 _ORDINARY_SHARE = 0.999
+# The weights of `_evidence` before any example: texts are rarely toxic.
+_PRIOR = (-2.0, 0.0, 0.0, 0.0, 0.0)
 _TEXT_BYTES_AT_ONCE = 2**19
 
 
@@ -95,11 +98,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         unseen = map_batches(examples, measure, "toxic boolean, gains array<int>").toArrow()
     gains = pc.list_flatten(unseen["gains"]).to_numpy().reshape(-1, 2 * _LARGEST_GAIN + 1)
     rows, copies = np.unique(np.column_stack([unseen["toxic"].to_numpy(), gains]), axis=0, return_counts=True)
-    fits = {limit: _logistic_fit(_evidence(rows[:, 1:], limit), rows[:, 0], copies) for limit in _WINDOW_THRESHOLDS}
+    toxic, kinds = rows[:, 0], rows[:, 1:]
+    fits = {limit: logistic_fit(_evidence(kinds, limit), toxic, copies, _PRIOR) for limit in _WINDOW_THRESHOLDS}
     best = min(fits, key=lambda limit: fits[limit][0])
     highest = ((gains[~unseen["toxic"].to_numpy()] > 0) * _GAINS).max(axis=1)
     flagrant = min(math.ceil(1.5 * np.quantile([0, *highest], _ORDINARY_SHARE)) + best, _LARGEST_GAIN)
-    return ToxicityModel(dictionaries, training.window_words, best, flagrant, fits[best][1].tolist())
+    return ToxicityModel(dictionaries, training.window_words, best, flagrant, fits[best][1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -233,33 +237,11 @@ def _evidence(gains: np.ndarray, threshold: int) -> np.ndarray:
     return np.column_stack([np.ones(len(gains)), np.log1p(amounts)])
 
 
-def _probability(evidence: np.ndarray, weights: Sequence[float]) -> np.ndarray:
-    return (1 + np.tanh((evidence * weights).sum(axis=1) / 2)) / 2
-
-
-def _logistic_fit(evidence: np.ndarray, labels: np.ndarray, copies: np.ndarray) -> tuple[float, np.ndarray]:
-    """The loss and weights of a logistic regression by Newton's method, drawn gently towards "rarely toxic"."""
-    prior = np.zeros(evidence.shape[1])
-    prior[0] = -2.0
-
-    def loss(weights: np.ndarray) -> float:
-        odds = evidence @ weights
-        return copies @ (np.logaddexp(0, odds) - labels * odds) + ((weights - prior) ** 2).sum() / 2
-
-    weights = prior
-    for _ in range(30):
-        fitted = _probability(evidence, weights)
-        gradient = evidence.T @ (copies * (fitted - labels)) + weights - prior
-        step = np.linalg.solve(evidence.T * (copies * fitted * (1 - fitted)) @ evidence + np.eye(len(prior)), gradient)
-        weights = min((weights - step / shorter for shorter in (1, 4, 16)), key=loss)
-    return loss(weights), weights
-
-
 def _score(batches: Batches, model: ToxicityModel) -> Batches:
     for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
         gains = window_gains(batch["text"], model.dictionaries, model.window_words)
         whole, flagrant = (
-            _probability(_evidence(some, model.window_threshold), model.weights)
+            probability(_evidence(some, model.window_threshold), model.weights)
             for some in (gains, gains * (_GAINS >= model.flagrant_threshold))
         )
         has_flagrant = gains[:, _GAINS >= model.flagrant_threshold].any(axis=1)

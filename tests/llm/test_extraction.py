@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm.extraction import BlockModel, extract_main_text, main_text
+from orderloom.llm.extraction import BlockModel, extract_main_text, fit_block_model, main_text
 from orderloom.llm.min_cut import source_side
-from tests.comparing import assert_rows
+from orderloom.llm.queries import main_texts, read_table
+from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import pages, prose
 
 FIRST, SECOND, OTHER = (prose(seed, 40) for seed in range(3))
@@ -19,6 +22,11 @@ LINKS = "<ul><li><a href='/'>Home</a><li><a href='/about'>About us</a></ul>"
 NODES = st.integers(0, 6)
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, data_dir) -> BlockModel:
+    return fit_block_model(read_table(spark, str(data_dir / "sf0.01"), "pages"))
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(-9, 9), min_size=7, max_size=7), st.lists(st.tuples(NODES, NODES, st.integers(0, 6))))
 def test_the_cut_is_the_cheapest_labelling_with_the_least_content(preferences, edges):
@@ -42,8 +50,8 @@ def test_the_cut_is_the_cheapest_labelling_with_the_least_content(preferences, e
         f"<table><tr><td>{LINKS}<td>{STORY}</table>",
     ],
 )
-def test_the_article_is_all_that_stays(html):
-    assert main_text(html) == TEXT
+def test_the_article_is_all_that_stays(html, fitted):
+    assert main_text(html) == main_text(html, fitted) == TEXT
 
 
 def test_references_are_decoded_once_and_white_space_is_folded():
@@ -70,3 +78,21 @@ def test_every_row_gets_a_result(spark):
     expected = [(page_id, url, text, len(text)) for (page_id, url, _), text in zip(rows, texts)]
     assert_rows(extract_main_text(pages(spark, rows)), "page_id url text n_chars", *expected)
     assert extract_main_text(pages(spark, [])).isEmpty()
+
+
+def test_pages_that_mark_their_content_teach_what_it_looks_like_on_others(spark):
+    verses = "<p>One.<p>Two.<p>Six."
+    teaching = [(number, None, f"<nav>{LINKS}</nav><main>{verses}</main>") for number in range(20)]
+    assert main_text(verses) == ""
+    assert main_text(verses, fit_block_model(pages(spark, teaching))) == "One.\n\nTwo.\n\nSix."
+    assert fit_block_model(pages(spark, [])) == fit_block_model(pages(spark, [(1, None, None)])) == BlockModel()
+
+
+def test_each_sample_page_gives_exactly_the_blocks_of_its_article(spark, data_dir):
+    def article(html: str) -> str:
+        pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+        return "\n\n".join(filter(None, (" ".join(unescape(piece).split()) for piece in pieces)))
+
+    folder = str(data_dir / "sf0.01")
+    given = rows_of(read_table(spark, folder, "pages"), "page_id", "html")
+    assert_rows(main_texts(spark, folder), "page_id text", *((page_id, article(html)) for page_id, html in given))
