@@ -19,10 +19,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.rows import all_of, listed
+from orderloom.functions.rows import all_of, exprs, listed
 from orderloom.llm.cluster import settle, settle_alone
 from orderloom.llm.documents import DOCUMENT_KEY, computed_once, words_of, wrapped
-from orderloom.operators.joins import Lookup, look_up
+from orderloom.operators.joins import Lookup, join_few, look_up, sieved
 
 # A ranked token is its hash, with the logarithm of its frequency in place of the highest byte.
 _HASH_BITS = 56
@@ -31,9 +31,10 @@ _CELLS_PER_PAGE = 4096
 # The bitmap says little about long lines. For every so many tokens their prefix is one longer,
 # and a pair has to share one token more.
 _TOKENS_PER_EXTRA = 96
-# Lines form a crowd if this many of them have the same two neighbouring tokens near the prefix's end.
+# A line is sketched by the smallest hashes of its neighbouring rare tokens, which near copies mostly
+# share. Lines form a crowd if this many have one of these hashes in common.
+_SKETCH_SIZE = 5
 _CROWD_SIZE = 8
-_CROWD_KEYS = 3
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """The input rows with the text of `dedup_lines`, except those in which it leaves no word of some."""
+    """The input rows with the text of `dedup_lines`, except those that it strips of all their words."""
     cleaned = _cleaned(docs, matching).where(r"size(removed_lines) = 0 OR remaining RLIKE r'[^\x20\x09-\x0D]'")
     return cleaned.select(F.col("original").withField("text", F.col("remaining")).alias("row")).select("row.*")
 
@@ -82,26 +83,32 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     rows = wrapped(docs)
     kept = settle_alone(docs.sparkSession, lambda: _kept_lines(rows.select(*DOCUMENT_KEY, "text"), matching))
-    joined = rows.select(*DOCUMENT_KEY, "doc_id", "original").join(kept, DOCUMENT_KEY)
+    joined = join_few(rows.select(*DOCUMENT_KEY, "doc_id", "original"), kept, DOCUMENT_KEY)
     return computed_once(
         computed_once(joined, lines=r"split(original.text, '\n')"),
-        remaining=r"if(lines IS NULL, NULL, array_join(transform(kept, line_no -> lines[line_no]), '\n'))",
+        remaining=r"if(kept IS NULL, original.text, array_join(transform(kept, line_no -> lines[line_no]), '\n'))",
         n_lines="bigint(if(original.text <> '', size(lines), 0))",
-        removed_lines="array_except(sequence(0, greatest(size(lines), 1) - 1), kept)",
+        removed_lines="coalesce(array_except(sequence(0, size(lines) - 1), kept), array())",
     )
 
 
 def _kept_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """For every document, the numbers of the lines that stay."""
+    """For each document that loses a line, the numbers of those that stay."""
     sets = settle(_token_sets(texts, matching))
-    crowded = settle(_verified(_crowd_candidates(sets, matching), sets, texts, matching))
-    marked = sets.join(crowded.withColumn("gone", F.lit(True)), "set_id", "left")
-    standing, gone = marked.where("gone IS NULL"), marked.where("gone")
-    candidates = settle(_prefix_candidates(standing, gone, matching))
-    matched = settle(_verified(candidates, marked, texts, matching, skip="later.gone"))
-    survivors = standing.join(matched, "set_id", "left_anti").select("line.*")
-    everyone = texts.selectExpr(*DOCUMENT_KEY, "int(NULL) AS line_no")
-    return survivors.unionByName(everyone).groupBy(*DOCUMENT_KEY).agg(F.expr("sort_array(collect_list(line_no)) AS kept"))
+    crowded = settle(_verified(_crowd_candidates(sets, matching), texts, matching))
+    standing, gone = (sets.join(crowded, "set_id", how) for how in ("left_anti", "left_semi"))
+    matched = _verified(_with_lines(_prefix_candidates(standing, settle(gone), matching), sets), texts, matching)
+    survivors = sets.join(settle(matched.union(crowded)), "set_id", "left_anti").select("line.*")
+    lengths = texts.selectExpr(*DOCUMENT_KEY, r"size(split(text, '\n')) AS n_lines")
+    by_document = survivors.unionByName(lengths, allowMissingColumns=True).groupBy(*DOCUMENT_KEY)
+    numbers = by_document.agg(*exprs("sort_array(collect_list(line_no)) AS kept", "max(n_lines) AS n_lines"))
+    return numbers.where("size(kept) < n_lines").drop("n_lines")
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each `line`'s place in the corpus, and its `spelling`."""
+    lines = texts.selectExpr(*DOCUMENT_KEY, r"posexplode(split(text, '\n')) AS (line_no, spelling)")
+    return lines.selectExpr(f"struct({listed(DOCUMENT_KEY)}, line_no) AS line", "spelling")
 
 
 def _tokens(text: str) -> str:
@@ -129,30 +136,31 @@ def _cell(token_hash: str, pages: int) -> str:
 
 
 def _token_sets(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The first `line` with each token set, with the set's `size`, rarest tokens and bitmap.
+    """The first `line` with each token set, with the set's `size`, `prefix`, `sketch` and bitmap.
 
     Lines too short to match stand for themselves, with size 0. Ids hold only once this is written.
     """
     pages = -(-matching.rarity_cells // _CELLS_PER_PAGE)
-    lines = texts.selectExpr(*DOCUMENT_KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = computed_once(lines, hashes=f"array_distinct(transform({_tokens('line')}, word -> xxhash64(word)))")
     level = f"rarity[int({_cell('hash', pages)} DIV {_CELLS_PER_PAGE})][int(hash & {_CELLS_PER_PAGE - 1})]"
-    ranked = f"transform(hashes, hash -> shiftleft(bigint({level}), {_HASH_BITS}) | shiftrightunsigned(hash, {64 - _HASH_BITS}))"
-    lines = lines.withColumn("rarity", _rarity_table(texts, pages)).withColumn("ranked", F.expr(ranked)).drop("rarity")
-    lines = computed_once(lines, tokens=f"if(size(hashes) >= {matching.min_tokens}, sort_array(ranked), array())")
+    rank = f"shiftleft(bigint({level}), {_HASH_BITS}) | shiftrightunsigned(hash, {64 - _HASH_BITS})"
+    ranked = f"transform(array_distinct(transform({_tokens('spelling')}, word -> xxhash64(word))), hash -> {rank})"
+    # A lambda cannot hold a subquery, but it can use one through a column that is dropped again.
+    lines = _lines(texts).withColumn("rarity", _rarity_table(texts, pages)).selectExpr("line", f"{ranked} AS ranked")
+    lines = computed_once(lines, tokens=f"if(size(ranked) >= {matching.min_tokens}, sort_array(ranked), array())")
+    neighbours = "transform(slice(tokens, 2, int(size(tokens) * 2 DIV 3)), (token, i) -> hash(tokens[i], token))"
     described = lines.selectExpr(
-        f"struct({listed(DOCUMENT_KEY)}, line_no) AS line",
+        "line",
         "size(tokens) AS size",
-        "if(size(tokens) > 0, xxhash64(tokens), xxhash64(id_key, text_key, line_no)) AS digest",
-        # Each token flips one of 128 bits. `flips` holds both halves folded together, `upper_flips` one.
+        "if(size(tokens) > 0, xxhash64(tokens), xxhash64(line)) AS digest",
+        # Each token flips one of 128 bits. `flips` holds both halves folded together, and `high` one.
         "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) AS flips",
-        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(shiftright(token, 6) & 1, int(token & 63))) AS upper_flips",
-        f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', matching)} + 1), token -> hash(token)) AS rarest",
-    )
-    firsts = described.groupBy("digest", "size", "flips", "upper_flips").agg(F.expr("min(struct(line, rarest)) AS first"))
-    return firsts.selectExpr(
-        "monotonically_increasing_id() AS set_id", "first.*", "size", "flips ^ upper_flips AS low", "upper_flips AS high"
+        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(shiftright(token, 6) & 1, int(token & 63))) AS high",
+        f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', matching)}), token -> hash(token)) AS prefix",
+        f"slice(sort_array({neighbours}), 1, {_SKETCH_SIZE}) AS sketch",
     )
+    first = F.expr("min(struct(line, prefix, sketch)) AS first")
+    firsts = described.groupBy("digest", "size", F.expr("flips ^ high AS low"), "high").agg(first)
+    return firsts.selectExpr("monotonically_increasing_id() AS set_id", "first.*", "size", "low", "high")
 
 
 def _extra(size: str, matching: LineMatching) -> str:
@@ -178,69 +186,62 @@ def _may_match(matching: LineMatching) -> str:
 
 
 def _crowd_candidates(sets: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each member of a crowd, paired with the crowd's earliest line."""
-    keys = listed(
-        f"shiftleft(bigint(try_element_at(rarest, -{back})), 32) ^ try_element_at(rarest, -{back + 1})"
-        for back in range(1, _CROWD_KEYS + 1)
-    )
-    members = sets.selectExpr("struct(line, set_id, size, low, high) AS one", f"explode(array({keys})) AS crowd")
-    members = members.where("crowd IS NOT NULL")
-    crowds = settle(members.groupBy("crowd").count().where(f"count >= {_CROWD_SIZE}").select("crowd"))
-    members = settle(look_up(members, Lookup(crowds, ["crowd"], "left_semi"), spread_by=["one.set_id"]))
-    earliest = members.groupBy("crowd").agg(F.min("one").alias("other"))
-    pairs = look_up(members, Lookup(earliest, ["crowd"]), spread_by=["one.set_id"])
+    """Each `later` member of a crowd, paired with its earliest."""
+    members = sets.selectExpr("line", "set_id", "size", "low", "high", "explode(sketch) AS crowd")
+    crowds = settle(members.groupBy("crowd").count().where(f"count >= {_CROWD_SIZE}"))
+    members = settle(sieved(members, Lookup(crowds, ["crowd"])))
+    described = "struct(line, set_id, size, low, high)"
+    earliest = members.groupBy("crowd").agg(F.expr(f"min({described}) AS other"))
+    pairs = look_up(members, Lookup(earliest, ["crowd"]), spread_by=["set_id"])
+    pairs = pairs.selectExpr(f"{described} AS one", "other")
     hopeful = pairs.where(f"one.set_id <> other.set_id AND {_may_match(matching)}")
-    return hopeful.selectExpr("one.set_id AS one_id", "other.set_id AS other_id").distinct()
+    return hopeful.selectExpr("other.line AS earlier", "one.line AS later", "one.set_id").distinct()
 
 
 def _prefix_candidates(standing: DataFrame, gone: DataFrame, matching: LineMatching) -> DataFrame:
-    """All pairs of sets that pass the filters, except those of which both are gone already."""
+    """The ids of all pairs of sets that pass the filters, unless their later line is gone already."""
     part, whole = matching.ratio
-
-    def postings(sets: DataFrame) -> DataFrame:
-        prefix = f"slice(rarest, 1, {_prefix_length('size', matching)})"
-        return sets.selectExpr("set_id", "size", "low", "high", f"posexplode({prefix}) AS (place, token)")
-
     extra = _extra("least(one.size, other.size)", matching)
     # If at most `extra` shared tokens come before this one, the overlap cannot be larger than this.
     reach = f"least(one.size - one.place, other.size - other.place) + {extra}"
     positional = f"{whole + part}L * ({reach}) >= {part}L * (one.size + other.size)"
-    filters = f"one.token = other.token AND {_may_match(matching)} AND {positional}"
 
-    def meetings(others: DataFrame, distinct: str) -> DataFrame:
-        met = postings(standing).alias("one").join(postings(others).alias("other"), F.expr(f"{distinct} AND {filters}"))
+    def postings(sets: DataFrame) -> DataFrame:
+        return sets.selectExpr("set_id", "line", "size", "low", "high", "posexplode(prefix) AS (place, token)")
+
+    def meetings(ones: DataFrame, others: DataFrame, order: str) -> DataFrame:
+        filters = all_of(["one.token = other.token", order, _may_match(matching), positional])
+        met = ones.alias("one").join(others.alias("other"), F.expr(filters))
         return met.selectExpr("one.set_id AS one_id", "other.set_id AS other_id", f"{extra} AS extra")
 
-    met = meetings(standing, "one.set_id < other.set_id").unionByName(meetings(gone, "one.set_id <> other.set_id"))
+    among_standing = meetings(postings(standing), postings(standing), "one.set_id < other.set_id")
+    near_crowds = sieved(postings(standing), Lookup(postings(gone), ["token"]))
+    met = among_standing.union(meetings(postings(gone), near_crowds, "one.line < other.line"))
     return met.groupBy("one_id", "other_id", "extra").count().where("count > extra").select("one_id", "other_id")
 
 
-def _verified(
-    candidates: DataFrame, sets: DataFrame, texts: DataFrame, matching: LineMatching, skip: str = "false"
-) -> DataFrame:
-    """The `set_id` of the later line of each candidate pair whose words really match, unless `skip` holds for it."""
-    part, whole = matching.ratio
-    details = listed(["line", *(column for column in ("set_id", "gone") if column in sets.columns)])
+def _with_lines(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The `earlier` and `later` line of each pair, with the later's `set_id`."""
     sides = (
-        Lookup(sets.selectExpr(f"set_id AS {side}_id", f"struct({details}) AS {side}"), [f"{side}_id"])
+        Lookup(sets.selectExpr(f"set_id AS {side}_id", f"struct(line, set_id) AS {side}"), [f"{side}_id"])
         for side in ("one", "other")
     )
-    pairs = look_up(candidates, *sides, spread_by=["one_id", "other_id"], compute_once=True)
-    ordered = pairs.selectExpr("least(one, other) AS earlier", "greatest(one, other) AS later")
-    ordered = settle(ordered.where(f"{skip} IS NOT TRUE"))
-
-    needed = ordered.selectExpr("inline(array(earlier, later))").select("line.*", "set_id")
-    wanted = needed.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_set(struct(line_no, set_id)) AS wanted"))
-    found = computed_once(texts.join(settle(wanted), DOCUMENT_KEY), lines=r"split(text, '\n')")
-    spelt = found.selectExpr("inline(transform(wanted, one -> struct(one.set_id, lines[one.line_no] AS spelling)))")
-    spelt = settle(spelt.distinct())
-
-    ids = ordered.selectExpr("earlier.set_id AS earlier_id", "later.set_id AS later_id")
-    spellings = (Lookup(spelt.toDF(f"{side}_id", f"{side}_line"), [f"{side}_id"]) for side in ("earlier", "later"))
+    pairs = look_up(candidates, *sides, spread_by=candidates.columns, compute_once=True)
+    later = "inline(array(greatest(one, other))) AS (later, set_id)"
+    return pairs.selectExpr("least(one, other).line AS earlier", later)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The `set_id` of each pair whose lines' words really match. Only the lines concerned are shuffled."""
+    part, whole = matching.ratio
+    pairs = settle(pairs)
+    needed = Lookup(pairs.selectExpr("explode(array(earlier, later)) AS line"), ["line"])
+    spelt = settle(sieved(_lines(texts), needed).distinct())
+    spellings = (Lookup(spelt.toDF(side, f"{side}_spelling"), [side]) for side in ("earlier", "later"))
     compared = computed_once(
-        look_up(ids, *spellings, spread_by=ids.columns),
-        one=f"array_distinct({_tokens('earlier_line')})",
-        other=f"array_distinct({_tokens('later_line')})",
+        look_up(pairs, *spellings, spread_by=["earlier", "later"]),
+        one=f"array_distinct({_tokens('earlier_spelling')})",
+        other=f"array_distinct({_tokens('later_spelling')})",
     )
     similar = f"{whole + part}L * size(array_intersect(one, other)) >= {part}L * (size(one) + size(other))"
-    return compared.where(similar).selectExpr("later_id AS set_id").distinct()
+    return compared.where(similar).select("set_id").distinct()
