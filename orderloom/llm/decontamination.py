@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import exprs, listed
 from orderloom.llm.cluster import settle, settle_alone
-from orderloom.llm.documents import DOCUMENT_KEY, computed_once, with_window_hashes, wrapped
+from orderloom.llm.documents import DOCUMENT_KEY, computed_once, window_hashes, wrapped
 from orderloom.operators.joins import READING_TASK, Lookup, join_few, look_up, sieved
 
 # Numbers with their separators, words, and the currency or percent signs that touch a number.
@@ -99,11 +99,6 @@ def with_template(texts: DataFrame) -> DataFrame:
     return computed_once(texts, template=f"transform(tokens, (token, i) -> {kind})")
 
 
-def _with_windows(templates: DataFrame, rules: LeakRules) -> DataFrame:
-    hashed = computed_once(templates, hashes="transform(template, token -> xxhash64(token))")
-    return with_window_hashes(hashed, "hashes", rules.window, "windows")
-
-
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row for each contaminated document."""
     texts = wrapped(docs).select(*DOCUMENT_KEY, "text")
@@ -139,14 +134,15 @@ def _item_forms(benchmark: DataFrame) -> DataFrame:
 
 def _alignments(texts: DataFrame, forms: DataFrame, rules: LeakRules) -> DataFrame:
     """Per document, the item forms and shifts under which its equal windows would cover enough."""
-    windows = _with_windows(forms, rules).selectExpr("form", "template", "posexplode(windows) AS (item_start, hash)")
+    hashes = f"posexplode({window_hashes('template', rules.window)})"
+    windows = forms.selectExpr("form", "template", f"{hashes} AS (item_start, hash)")
     literals = f"size(filter(slice(template, item_start + 1, {rules.window}), token -> NOT startswith(token, '<')))"
     index = windows.where(f"{literals} >= {rules.min_literals}")
     needed = f"least(size(template), {rules.min_tokens}) AS needed"
     index = settle(index.selectExpr("hash", "form", "item_start", needed))
 
-    probes = _with_windows(with_template(texts), rules)
-    probes = probes.selectExpr(*DOCUMENT_KEY, "posexplode(windows) AS (start, hash)")
+    probes = with_template(texts).selectExpr(*DOCUMENT_KEY, f"{window_hashes('template', rules.window)} AS windows")
+    probes = probes.selectExpr(*DOCUMENT_KEY, "posexplode_outer(windows) AS (start, hash)")
     if index.count() <= MAX_BROADCAST_WINDOWS:
         hits = probes.join(F.broadcast(index), "hash")
     else:

@@ -42,16 +42,24 @@ def computed_once(frame: DataFrame, **expressions: str | Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*columns))))
 
 
-def with_window_hashes(frame: DataFrame, hashes: str, width: int, name: str) -> DataFrame:
-    """Add the hash of every run of `width` elements of the array column `hashes`, in order.
+def let(body: str, **values: str) -> str:
+    """SQL for `body` with names for values, each of which is evaluated once and may use those before it.
+
+    Unlike `computed_once`, this copies no row, so it suits large intermediate arrays.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def window_hashes(tokens: str, width: int) -> str:
+    """SQL for the hash of every run of `width` tokens, in order.
 
     Runs are doubled in length step by step, which takes log2(width) passes instead of `width`.
     """
-    columns, current, covered = frame.columns, hashes, 1
+    hashes, covered = f"transform({tokens}, token -> xxhash64(token))", 1
     while covered < width:
         step = min(covered, width - covered)
         covered += step
-        doubled = f"transform(slice({current}, {step + 1}, size({current})), (run, i) -> xxhash64({current}[i], run))"
-        current = f"{name}_of_{covered}"
-        frame = computed_once(frame, **{current: doubled})
-    return frame.selectExpr(*columns, f"{current} AS {name}")
+        hashes = let(f"transform(slice(runs, {step + 1}, size(runs)), (run, i) -> xxhash64(runs[i], run))", runs=hashes)
+    return hashes

@@ -1,6 +1,6 @@
 """Quality rules: counts of length and repetition, and how far a text's histograms lie from a language's.
 
-Only built-in SQL functions are used. Scoring is one pass over the documents without a shuffle.
+Only built-in SQL functions are used. Each text is measured in one pass, and no text is shuffled for it.
 """
 
 from __future__ import annotations
@@ -12,12 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.rows import exprs, listed
-from orderloom.llm.documents import computed_once, with_window_hashes, words_of, wrapped
+from orderloom.functions.rows import any_of, exprs, listed
+from orderloom.llm.cluster import settle
+from orderloom.llm.documents import DOCUMENT_KEY, computed_once, let, window_hashes, words_of, wrapped
+from orderloom.operators.joins import join_few
 from orderloom.session import number_table
 
 # Letters without case count as lower case; symbols are whatever fits no other class.
 CHARACTER_CLASSES = ("lower", "space", "upper", "digit", "punctuation", "symbol")
+_LOWER = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+# Java looks up a class of single Latin-1 characters in a table, which is several times as fast as categories.
+_LATIN_LOWER = "".join(letter for letter in map(chr, range(256)) if letter.islower())
 _PUNCTUATION = r"\.,;:!?\x27\x22()\p{Pd}\p{Pi}\p{Pf}¡¿。、，"
 _BREAKS_AND_TABS = r"\x09-\x0D"
 _COUNTED_SYMBOLS = "#*$%&|<>"
@@ -37,6 +42,9 @@ class QualityRules:
     # A histogram of fewer characters or words than these says too little, and is not held against the text.
     char_guard: int = 100
     word_guard: int = 30
+    # A reference holds this many words, and is learnt from no fewer different texts than this.
+    common_words: int = 20
+    min_documents: int = 10
 
 
 @dataclass(frozen=True)
@@ -48,29 +56,17 @@ class LanguageReference:
     word_shares: Mapping[str, float]
 
 
-def fit_references(docs: DataFrame, common_words: int = 20, min_documents: int = 10) -> list[LanguageReference]:
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[LanguageReference]:
     """Learn a reference for each value of `lang` from all its documents, null being a value too.
 
     A language needs `min_documents` different texts and `NOTABLE_SHARE` of all. Junk has little
     pull: class shares are medians over documents, and a widely copied text counts only once.
     """
-    texts = _weighted_texts(docs)
-    shares = (f"round(classes[{place}] / length(text), 3)" for place in range(len(CHARACTER_CLASSES)))
-    medians = listed(f"percentile({share}, 0.5) FILTER (WHERE weight = 1)" for share in shares)
-    by_language = _with_classes(texts).groupBy("lang")
-    summaries = by_language.agg(*exprs(f"array({medians}) AS medians", "count_if(weight = 1) AS documents"))
-    total = texts.where("weight = 1").selectExpr("count(*)").scalar()
-    present = summaries.where(F.col("documents") >= F.greatest(total * NOTABLE_SHARE, F.lit(min_documents)))
-    languages = present.orderBy("lang").limit(round(1 / NOTABLE_SHARE)).collect()
-    word_shares = _commonest_words(texts, [row.lang for row in languages], common_words)
-    return [
-        LanguageReference(row.lang, [median / (sum(row.medians) or 1) for median in row.medians], word_shares[place])
-        for place, row in enumerate(languages)
-    ]
+    return _fitted(docs, rules)[0]
 
 
 def assess_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
+    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """One row for each input row: `doc_id`, its counts, its distances and the verdict `kept`.
 
@@ -83,85 +79,124 @@ def assess_quality(
     - `char_distance`, `word_distance`: Jensen-Shannon distances to it, from 0 to 1, less what chance
       alone gives a text of this length. Each is null below its guard, and without any reference.
 
+    Unless `references` are given, `fit_references` learns them from these very documents.
+
     A null text is an empty one: its counts are zero and it fails. Of equally near references the
     first is taken. Repeated rows get equal results, and an empty table gives no rows.
     """
-    return _assessed(docs, references, rules).drop("original")
+    return _assessed(docs, references, rules).drop(*DOCUMENT_KEY)
 
 
 def keep_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
+    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that `assess_quality` keeps, unchanged."""
-    return _assessed(docs, references, rules).where("kept").select("original.*")
+    rejected = settle(_assessed(docs, references, rules).where("NOT kept").select(*DOCUMENT_KEY, "kept").distinct())
+    rows = wrapped(docs).select(*DOCUMENT_KEY, "original")
+    return join_few(rows, rejected, DOCUMENT_KEY).where("kept IS NULL").select("original.*")
+
+
+def _fitted(docs: DataFrame, rules: QualityRules) -> tuple[list[LanguageReference], DataFrame]:
+    """The references, and the documents as `_measured` for them."""
+    texts = _weighted(wrapped(docs).withColumn("lang", F.col("original.lang").cast("string")))
+    sizes = texts.where("weight = 1 AND text <> ''").groupBy("lang").count()
+    largest = sizes.orderBy(F.desc("count"), "lang").limit(round(1 / NOTABLE_SHARE)).collect()
+    needed = max(rules.min_documents, NOTABLE_SHARE * sum(size for _, size in largest))
+    languages = [language for language, size in largest if size >= needed]
+    places = (F.when(F.col("lang").eqNullSafe(language), place) for place, language in enumerate(languages))
+    texts = texts.withColumn("place", F.coalesce(*places, F.lit(-1)))
+
+    word_shares = _commonest_words(texts.where("place >= 0"), len(languages), rules.common_words)
+    measured = settle(_measured(texts, (word for shares in word_shares for word in shares), rules))
+    shares = (f"round(classes[{place}] / n_chars, 3)" for place in range(len(CHARACTER_CLASSES)))
+    medians = F.array(*exprs(*(f"percentile({share}, 0.5)" for share in shares)))
+    typical = measured.where("place >= 0 AND weight = 1 AND n_chars > 0").groupBy("place").agg(medians)
+    references = [
+        LanguageReference(languages[place], [share / (sum(shares) or 1) for share in shares], word_shares[place])
+        for place, shares in sorted(typical.collect())
+    ]
+    return references, measured
 
 
-def _weighted_texts(docs: DataFrame) -> DataFrame:
-    texts = docs.where("text <> ''").selectExpr("string(lang) AS lang", "text", "xxhash64(text) AS text_hash")
-    widely = F.greatest(texts.selectExpr("count(*)").scalar() * NOTABLE_SHARE, F.lit(2))
-    copied = texts.groupBy("text_hash").count().where(F.col("count") >= widely).collect()
-    copies = F.broadcast(number_table(docs.sparkSession, ["text_hash", "copies"], copied))
-    return texts.join(copies, "text_hash", "left").selectExpr("lang", "text", "1 / coalesce(copies, 1) AS weight")
+def _weighted(texts: DataFrame) -> DataFrame:
+    """Add a `weight`: 1, or for a widely copied text its share among its copies."""
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    counted = texts.groupBy("text_hash").count()
+    widely = F.greatest(counted.selectExpr("sum(count)").scalar() * NOTABLE_SHARE, F.lit(2))
+    copied = counted.where(F.col("count") >= widely).collect()
+    copies = F.broadcast(number_table(texts.sparkSession, ["text_hash", "copies"], copied))
+    weighted = texts.join(copies, "text_hash", "left")
+    return weighted.selectExpr("* EXCEPT (text_hash, copies)", "1 / coalesce(copies, 1) AS weight")
 
 
-def _commonest_words(texts: DataFrame, languages: Sequence[str | None], count: int) -> list[dict[str, float]]:
-    if not languages:
-        return []
-    place = F.coalesce(*(F.when(F.col("lang").eqNullSafe(name), index) for index, name in enumerate(languages)))
-    labelled = texts.withColumn("place", place).where("place IS NOT NULL")
-    # Beside its words, each text yields one null that carries their number.
-    running = computed_once(labelled, words=words_of("text")).selectExpr(
-        "place", "weight", "size(words) AS n_words", "explode(array_append(words, NULL)) AS word"
-    )
-    uses = F.expr("round(sum(if(word IS NULL, n_words, 1) * weight), 3) AS uses")
-    counted = running.groupBy("place", F.lower("word").alias("word")).agg(uses)
+def _commonest_words(texts: DataFrame, languages: int, count: int) -> list[dict[str, float]]:
+    running = texts.selectExpr("place", "weight", f"explode({words_of('lower(text)')}) AS word")
+    counted = running.groupBy("place", "word").agg(F.expr("round(sum(weight), 3) AS uses"))
+    # Each task passes on only its own leading words, so no language's vocabulary meets in one window.
     rank = "row_number() OVER (PARTITION BY place ORDER BY uses DESC, word)"
-    leading = counted.selectExpr("*", f"{rank} AS rank").where(f"rank <= {count + 1}").collect()
-    totals = {row.place: row.uses for row in leading if row.word is None}
-    shares: list[dict[str, float]] = [{} for _ in languages]
-    for row in sorted(leading, key=lambda row: row.rank):
-        if row.word is not None:
-            shares[row.place][row.word] = row.uses / totals[row.place]
+    leading = counted.selectExpr("*", f"{rank} AS rank").where(f"rank <= {count}")
+    totals = counted.groupBy("place").agg(*exprs("string(NULL) AS word", "sum(uses) AS uses", "0 AS rank"))
+    rows = sorted(leading.unionByName(totals).collect(), key=lambda row: row.rank)
+    total = {row.place: row.uses for row in rows if row.word is None}
+    shares: list[dict[str, float]] = [{} for _ in range(languages)]
+    for row in rows[len(total) :]:
+        shares[row.place][row.word] = row.uses / total[row.place]
     return shares
 
 
-def _with_classes(texts: DataFrame) -> DataFrame:
-    """Add `classes`, the counts of the `CHARACTER_CLASSES`, and `unusual`, the text without lower case and blanks."""
-    texts = computed_once(
-        texts,
-        unusual=r"regexp_replace(text, r'[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')",
-        blanks="octet_length(text) - octet_length(replace(text, ' ', ''))",
-    )
-    others = (_BREAKS_AND_TABS + r"\p{Z}", r"\p{Lu}\p{Lt}", r"\p{N}", _PUNCTUATION)
-    texts = computed_once(texts, others=f"array({listed(map(_count_unusual, others))})")
-    lower = "length(text) - length(unusual) - blanks"
-    symbols = "length(unusual) - others[0] - others[1] - others[2] - others[3]"
-    return computed_once(texts, classes=f"array({lower}, blanks + others[0], others[1], others[2], others[3], {symbols})")
+def _character_counts() -> str:
+    """SQL for a struct of a text's `n_chars`, its counts of the `CHARACTER_CLASSES`, `word_chars` and `n_symbols`.
 
+    Lower case and blanks are taken out first, which leaves little for the other classes to be counted in.
+    """
 
-def _count_unusual(characters: str) -> str:
-    return f"length(regexp_replace(unusual, r'[^{characters}]+', ''))"
+    def count(characters: str) -> str:
+        return f"length(regexp_replace(unusual, r'[^{characters}]+', ''))"
+
+    lower = "n_chars - length(unusual) - blanks"
+    symbols = "length(unusual) - others[0] - others[1] - others[2] - others[3]"
+    counts = [
+        "n_chars AS n_chars",
+        f"array({lower}, blanks + others[0], others[1], others[2], others[3], {symbols}) AS classes",
+        f"bigint(n_chars - blanks - {count(_BREAKS_AND_TABS)}) AS word_chars",
+        f"bigint({count(_COUNTED_SYMBOLS)}) AS n_symbols",
+    ]
+    others = (_BREAKS_AND_TABS + r"\p{Z}", r"\p{Lu}\p{Lt}", r"\p{N}", _PUNCTUATION)
+    return let(
+        f"struct({listed(counts)})",
+        n_chars="length(text)",
+        blanks="octet_length(text) - octet_length(replace(text, ' ', ''))",
+        unusual=f"regexp_replace(regexp_replace(text, '[ {_LATIN_LOWER}]+', ''), r'[{_LOWER}]+', '')",
+        others=f"array({listed(map(count, others))})",
+    )
 
 
-def _with_repeats(texts: DataFrame, width: int) -> DataFrame:
-    """Add `n_repeat_words`. Hashes show that most texts repeat no window; the others compare the words themselves."""
-    texts = computed_once(texts, hashes="transform(words, word -> xxhash64(word))")
-    texts = with_window_hashes(texts, "hashes", width, "windows")
-    spelt = f"transform(windows, (hash, i) -> struct(concat_ws(' ', slice(words, i + 1, {width})) AS run, i AS start))"
-    texts = computed_once(texts, runs=f"if(size(array_distinct(windows)) < size(windows), sort_array({spelt}), array())")
+def _repeated_words(width: int) -> str:
+    """SQL over `words`. Only the windows whose hash repeats are spelt out and compared."""
+    # A mark holds half of a window's hash above its position, so one sort of plain numbers finds the suspects.
+    marks = "sort_array(transform(windows, (hash, i) -> shiftleft(hash, 32) | i))"
+    alike = (f"shiftright(mark ^ get(marks, i {side} 1), 32) = 0" for side in "-+")
+    suspects = f"transform(filter(marks, (mark, i) -> {any_of(alike)}), mark -> int(mark & {2**31 - 1}))"
+    # Inside a lambda, `slice` would copy the whole array for every window.
+    run = listed(f"words[start + {step}]" for step in range(width))
+    spelt = f"transform({suspects}, start -> struct(concat_ws(' ', {run}) AS run, start AS start))"
     twice = "filter(runs, (own, i) -> own.run = get(runs, i - 1).run OR own.run = get(runs, i + 1).run)"
-    texts = computed_once(texts, starts=f"sort_array({twice}.start)")
     fresh = f"transform(starts, (start, i) -> least({width}, get(starts, i + 1) - start))"
-    return computed_once(texts, n_repeat_words=f"aggregate({fresh}, 0L, (total, more) -> total + more)")
+    total = f"aggregate({fresh}, 0L, (total, more) -> total + more)"
+    exactly = let(total, marks=marks, runs=f"sort_array({spelt})", starts=f"sort_array({twice}.start)")
+    windows = window_hashes("words", width)
+    return let(f"if(size(array_distinct(windows)) < size(windows), {exactly}, 0L)", windows=windows)
 
 
-def _with_common_counts(texts: DataFrame, common: Iterable[str]) -> DataFrame:
-    """Add `common_counts`, a map from each common word in the text to its number of uses."""
+def _common_counts(common: Iterable[str]) -> str:
+    """SQL for a map from each common word among `words` to its number of uses."""
     spellings = sorted({spelling for word in common for spelling in (word, word.capitalize(), word.upper())})
-    found = F.filter("words", lambda word: word.isin(spellings))
-    texts = computed_once(texts, common=F.split(F.lower(F.concat_ws(" ", found)), " "))
-    counts = "transform(array_distinct(common), word -> (word, size(common) - size(array_remove(common, word))))"
-    return computed_once(texts, common_counts=f"map_from_entries({counts})")
+    literals = listed(["''", *(f"string(X'{spelling.encode().hex()}')" for spelling in spellings)])
+    return let(
+        "map_from_entries(transform(ends, (last, i) -> (found[last], last - coalesce(get(ends, i - 1), -1))))",
+        found=f"sort_array(transform(filter(words, word -> word IN ({literals})), word -> lower(word)))",
+        ends="filter(transform(found, (word, i) -> if(word <=> get(found, i + 1), -1, i)), last -> last >= 0)",
+    )
 
 
 def _distance(counts: Column, total: Column, shares: Sequence[float], guard: int) -> Column:
@@ -169,8 +204,8 @@ def _distance(counts: Column, total: Column, shares: Sequence[float], guard: int
 
     def term(count: Column, expected: Column) -> Column:
         seen = count / total
-        halves = (F.when(side > 0, side * F.log2(2 * side / (seen + expected))).otherwise(0.0) for side in (seen, expected))
-        return sum(halves) / 2
+        mean = (seen + expected) / 2
+        return sum(F.when(side > 0, side * F.log2(side / mean)).otherwise(0.0) for side in (seen, expected)) / 2
 
     terms = F.zip_with(counts, F.lit([float(share) for share in shares]), term)
     divergence = F.aggregate(terms, F.lit(0.0), lambda so_far, more: so_far + more)
@@ -181,42 +216,55 @@ def _distance(counts: Column, total: Column, shares: Sequence[float], guard: int
 def _distances(reference: LanguageReference, rules: QualityRules) -> Column:
     words = F.lit(list(reference.word_shares)).cast("array<string>")
     counts = F.transform(words, lambda word: F.coalesce(F.try_element_at("common_counts", word), F.lit(0)))
-    rest = F.size("words") - F.aggregate(counts, F.lit(0), lambda so_far, more: so_far + more)
+    rest = F.col("n_words") - F.aggregate(counts, F.lit(0), lambda so_far, more: so_far + more)
     word_shares = [*reference.word_shares.values(), max(0.0, 1 - sum(reference.word_shares.values()))]
     return F.struct(
         F.lit(reference.language).cast("string").alias("language"),
         _distance(F.col("classes"), F.col("n_chars"), reference.class_shares, rules.char_guard).alias("char_distance"),
-        _distance(F.array_append(counts, rest), F.size("words"), word_shares, rules.word_guard).alias("word_distance"),
+        _distance(F.array_append(counts, rest), F.col("n_words"), word_shares, rules.word_guard).alias("word_distance"),
     )
 
 
-def _assessed(docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
-    texts = computed_once(
-        wrapped(docs),
-        words=words_of("text"),
-        lines=r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')",
-        n_chars="length(text)",
-    )
-    texts = _with_repeats(_with_classes(texts), rules.repeat_window)
-    texts = _with_common_counts(texts, (word for reference in references for word in reference.word_shares))
+def _measured(texts: DataFrame, common: Iterable[str], rules: QualityRules) -> DataFrame:
+    """Replace each text by its counts."""
+    by_word = [
+        "bigint(size(words)) AS n_words",
+        f"{_repeated_words(rules.repeat_window)} AS n_repeat_words",
+        f"{_common_counts(common)} AS common_counts",
+    ]
+    lines = r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')"
+    return computed_once(
+        texts,
+        by_character=_character_counts(),
+        by_word=let(f"struct({listed(by_word)})", words=words_of("text")),
+        n_dup_lines=let("bigint(size(lines) - size(array_distinct(lines)))", lines=lines),
+    ).select(*texts.drop("text", "original").columns, "by_character.*", "by_word.*", "n_dup_lines")
+
+
+def _assessed(docs: DataFrame, references: Sequence[LanguageReference] | None, rules: QualityRules) -> DataFrame:
+    if references is None:
+        references, texts = _fitted(docs, rules)
+    else:
+        texts = _measured(wrapped(docs), (word for reference in references for word in reference.word_shares), rules)
     fits = F.array(*(_distances(reference, rules) for reference in references))
-    texts = computed_once(texts, fits=fits.cast("array<struct<language:string,char_distance:double,word_distance:double>>"))
+    fit_type = "struct<language:string,char_distance:double,word_distance:double>"
+    texts = computed_once(texts, fits=fits.cast(f"array<{fit_type}>"))
     # How much of its allowance the worse of the two distances uses up.
     strain = f"greatest(fit.char_distance / {rules.max_char_distance}D, fit.word_distance / {rules.max_word_distance}D)"
     texts = computed_once(texts, strains=f"transform(fits, fit -> {strain})")
-    failed = f"size(words) < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent}L * size(words)"
+    failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent}L * n_words"
     texts = computed_once(
         texts, base_failed=failed, nearest="get(fits, int(array_position(strains, array_min(strains))) - 1)"
     )
     return texts.selectExpr(
+        *DOCUMENT_KEY,
         "doc_id",
-        "bigint(size(words)) AS n_words",
-        f"bigint(n_chars - blanks - {_count_unusual(_BREAKS_AND_TABS)}) AS word_chars",
-        f"bigint({_count_unusual(_COUNTED_SYMBOLS)}) AS n_symbols",
-        "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
         "n_repeat_words",
         "base_failed",
         "NOT base_failed AND coalesce(array_min(strains) <= 1, true) AS kept",
         "nearest.*",
-        "original",
     )

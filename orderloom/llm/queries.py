@@ -12,7 +12,7 @@ from orderloom.llm.extraction import extract_main_text, fit_block_model
 from orderloom.llm.language_model import score_corpus, train_language_model
 from orderloom.llm.line_dedup import dedup_lines
 from orderloom.llm.packing import pack_documents, tokenizer_path
-from orderloom.llm.quality import assess_quality, fit_references
+from orderloom.llm.quality import assess_quality
 from orderloom.llm.simhash import near_duplicate_groups
 from orderloom.llm.toxicity import fit_toxicity, score_toxicity
 from orderloom.llm.vocabulary import encode_corpus
@@ -59,8 +59,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts and verdict, against language references learnt from all documents."""
-    docs = read_table(spark, sf_dir, "documents")
-    return assess_quality(docs, fit_references(docs))
+    return assess_quality(read_table(spark, sf_dir, "documents"))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_junk_goes_even_where_its_copies_are_a_third_of_the_corpus(spark):
     spoiled = [(100 + number, text, "en") for number, text in enumerate([*junk, *[junk[0]] * 20])]
     docs = documents(spark, [*clean, *mislabelled, *spoiled, (None, None, None)])
     kept = keep_quality(docs, fit_references(docs))
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and rows_of(keep_quality(docs)) == rows_of(kept)
     assert_rows(kept, "doc_id words", *((number, "extra") for number in range(42)))
 
 
