@@ -15,14 +15,14 @@ from orderloom.llm.cluster import settle_alone
 from orderloom.llm.decontamination import drop_contaminated
 from orderloom.llm.line_dedup import drop_repeated_lines
 from orderloom.llm.packing import pack_documents, tokenizer_path
-from orderloom.llm.quality import fit_references, keep_quality
+from orderloom.llm.quality import keep_quality
 from orderloom.llm.queries import END_ID, TOKENIZER, read_table
 from orderloom.llm.simhash import drop_near_duplicates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or unlike any language. Null and empty texts are too short."""
-    return keep_quality(docs, fit_references(docs))
+    return keep_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
