@@ -10,6 +10,8 @@ from typing import NamedTuple
 import numpy as np
 
 _BYTES_PER_SAMPLE = 64
+# Few enough for their arrays to stay in a processor's cache.
+_SEARCHES_AT_ONCE = 2**14
 
 
 class EliasFano(NamedTuple):
@@ -58,17 +60,27 @@ class EliasFano(NamedTuple):
         zeros = np.stack([np.maximum(buckets - 1, 0), buckets])
         starts, ends = self._select(0, zeros) - zeros
         starts[buckets == 0] = 0
-        undecided = np.flatnonzero(starts < ends)
-        low, high, wanted = starts[undecided], ends[undecided], wanted[undecided]
-        while len(undecided):
-            middle = (low + high) >> 1
-            below = self._low_at(middle) < wanted
-            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
-            starts[undecided] = low
-            going = np.flatnonzero(low < high)
-            undecided, low, high, wanted = undecided[going], low[going], high[going], wanted[going]
+        for first in range(0, len(values), _SEARCHES_AT_ONCE):
+            some = slice(first, first + _SEARCHES_AT_ONCE)
+            starts[some] = self._bisect(starts[some], ends[some], wanted[some])
         return np.where(values >> self.width > last_bucket, self.length, starts)
 
+    def _bisect(self, starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The first position in each range whose low bits reach the wanted ones, or else its end.
+
+        Ranges are taken longest first, so that those which need a step of some size lie together.
+        """
+        steps = np.frexp(ends - starts)[1].astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        below, last, wanted = starts[order] - 1, ends[order] - 1, wanted[order]
+        for power in reversed(range(steps.max())):
+            count = np.count_nonzero(steps > power)
+            probes = np.minimum(below[:count] + (1 << power), last[:count])
+            below[:count] += (probes - below[:count]) * (self._low_at(probes) < wanted[:count])
+        found = np.empty_like(below)
+        found[order] = below + 1
+        return found
+
     def _low_at(self, positions: np.ndarray) -> np.ndarray:
         from_each_byte = np.ndarray(len(self.low) - 7, dtype="<i8", buffer=self.low, strides=(1,))
         bits = positions * self.width

@@ -12,8 +12,9 @@ of shards has no effect on any score.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,20 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.cluster import Batches, map_batches, settle
 from orderloom.llm.ngram_trie import PROBABILITIES, Smoothed, Trie, quantised, smoothed
-from orderloom.llm.parcels import PARCELS, addressed, delivered, sort_keys, summed
+from orderloom.llm.parcels import PARCELS, Route, delivered, merged, sort_keys, summed
 from orderloom.llm.vocabulary import EncodedCorpus, Frequencies, encode_corpus, read_blocks
 from orderloom.session import shuffle_partitions
 from orderloom.storage import files
 
-SHARD_TOKENS = 1_500_000
+SHARD_TOKENS = 800_000
 # A context is busy if it has more than this part of an average shard's tokens. Few can be: at most
 # so many per shard.
 _BUSY_PER_SHARD = 8
-_ROWS_AT_ONCE = 400_000
+_ROWS_AT_ONCE = 300_000
 # Logarithms are added as whole multiples of this, so that the order of adding cannot change a score.
 _LOG_UNIT = 2**-20
-_ANSWERS = "shard long, parcel binary, rows array<long>, units array<long>"
+# Partial scores return in parcels for this many neighbouring documents, addressed to negative shards.
+_DOCUMENTS_PER_RETURN = 2**13
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,7 @@ class Layout:
     folder: str
     shards: int
     frequencies: Frequencies
+    route: Route
     busy_pairs: ContextTable = ContextTable.of([])
     busy_spare: ContextTable = ContextTable.of([])
 
@@ -85,8 +88,7 @@ class Layout:
         return f"{self.folder}/shard-{shard:07}.trie"
 
     def word_slices(self, last: np.ndarray) -> np.ndarray:
-        commonest = np.arange(min(self.shards * _BUSY_PER_SHARD, self.frequencies.words) + 1)
-        return np.append(self._slices(self.frequencies.count(commonest)), 1).take(last, mode="clip")
+        return self._slices_by_id.take(last, mode="clip")
 
     def bigram_shard(self, last: np.ndarray, word: np.ndarray) -> np.ndarray:
         return self._shard(last, word)
@@ -94,6 +96,11 @@ class Layout:
     def trigram_shard(self, last: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         return self._shard(last, before + word % self._slices(self.busy_pairs.get(last, before, 0)))
 
+    @cached_property
+    def _slices_by_id(self) -> np.ndarray:
+        commonest = np.arange(min(self.shards * _BUSY_PER_SHARD, self.frequencies.words) + 1)
+        return np.append(self._slices(self.frequencies.count(commonest)), 1)
+
     def _slices(self, counts: np.ndarray) -> np.ndarray:
         return np.maximum(-(-counts // self.busy_above), 1)
 
@@ -119,17 +126,18 @@ def train_language_model(
     system.mkdirs(location)
     frequencies = Frequencies.of(corpus.vocabulary)
     shards = max(shuffle_partitions(spark), -(-frequencies.tokens // shard_tokens))
-    layout = Layout(system.makeQualified(location).toUri().toASCIIString(), shards, frequencies)
+    layout = Layout(system.makeQualified(location).toUri().toASCIIString(), shards, frequencies, Route.to(shards))
 
     schema = "last long, before long, amount long"
-    pairs = map_batches(corpus.blocks, partial(_pairs_of_busy_words, shared=spark.sparkContext.broadcast(layout)), schema)
+    shared = spark.sparkContext.broadcast(layout)
+    pairs = map_batches(corpus.blocks, partial(_pairs_of_busy_words, shared=shared), schema)
     pairs = pairs.groupBy("last", "before").agg(F.sum("amount").alias("uses")).where(f"uses > {layout.busy_above}")
     layout = replace(layout, busy_pairs=ContextTable.of(pairs.collect()))
 
     shared = spark.sparkContext.broadcast(layout)
-    parcels = map_batches(corpus.blocks, partial(_count_ngrams, shared=shared), PARCELS)
+    parcels = layout.route.arrived(map_batches(corpus.blocks, partial(_count_ngrams, shared=shared), PARCELS))
     # Every shard gets a file, even one to which no n-gram is sent.
-    parcels = parcels.unionByName(spark.range(shards, numPartitions=1).selectExpr("id AS shard", "binary(NULL) AS parcel"))
+    parcels = parcels.union(spark.range(shards, numPartitions=1).selectExpr("id", "binary(NULL)"))
     sorted_parcels = parcels.repartition("shard").sortWithinPartitions("shard")
     variety = settle(map_batches(sorted_parcels, partial(_build_tries, shared=shared, discounts=discounts), schema))
     return LanguageModel(corpus.vocabulary, _with_busy_spare(layout, variety, discounts))
@@ -143,17 +151,18 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     A null or empty text is the end token alone. Null ids pass through, equal texts get equal scores,
     and an empty corpus gives no rows.
     """
-    shared = corpus.blocks.sparkSession.sparkContext.broadcast(model.layout)
+    route = Route.to(max(model.layout.shards, corpus.blocks.count()))
+    shared = corpus.blocks.sparkSession.sparkContext.broadcast(replace(model.layout, route=route))
 
-    def at_shards(parcels: DataFrame, answer) -> DataFrame:
+    def at_shards(parcels: DataFrame, answer: Callable[..., Batches]) -> DataFrame:
         # Any task can open any trie, so Spark is free to split a shard that is asked too much.
-        spread = parcels.select("shard", "parcel").hint("rebalance", "shard").sortWithinPartitions("shard")
-        return settle(map_batches(spread, partial(answer, shared=shared), _ANSWERS))
+        spread = route.arrived(parcels).hint("rebalance", "shard").sortWithinPartitions("shard")
+        return settle(map_batches(spread, partial(answer, shared=shared), PARCELS))
 
     first = at_shards(map_batches(corpus.blocks, partial(_ask, shared=shared), PARCELS), _answer_trigrams)
-    second = at_shards(first.where("parcel IS NOT NULL"), _answer_bigrams)
-    sums = first.unionByName(second).selectExpr("inline(arrays_zip(rows, units)) AS (row, units)")
-    scores = sums.groupBy("row").agg((F.sum("units") * -_LOG_UNIT).alias("score"))
+    second = at_shards(first.where("shard >= 0"), _answer_bigrams)
+    returned = route.arrived(first.where("shard < 0").union(second)).repartition("shard").sortWithinPartitions("shard")
+    scores = map_batches(returned, _add_scores, "row long, score double")
     schema = "row long, doc_id long, learnt boolean, n_tokens long, n_known long, unigram_score double"
     return map_batches(corpus.blocks, partial(_describe, shared=shared), schema).join(scores, "row").drop("row")
 
@@ -163,7 +172,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return score_corpus(encode_corpus(docs, F.lit(False), model.vocabulary), model).drop("learnt")
 
 
-def _learnt_trigrams(batches: Batches):
+def _learnt_trigrams(batches: Batches) -> Iterator[np.ndarray]:
     return (block.trigrams().compress(np.repeat(block.learnt, block.lengths), axis=1) for block in read_blocks(batches))
 
 
@@ -179,10 +188,12 @@ def _count_ngrams(batches: Batches, shared: Broadcast) -> Batches:
     """Parcels of (last, before, word, count). A shard infers bigrams from trigrams, except those of busy words."""
     layout = shared.value
     for before, last, word in _learnt_trigrams(batches):
-        yield addressed(summed(np.array([layout.trigram_shard(last, before, word), last, before, word, np.ones_like(word)])))
+        shards = layout.trigram_shard(last, before, word)
+        yield layout.route.send(summed(np.array([shards, last, before, word, np.ones_like(word)])))
         busy = layout.word_slices(last) > 1
         last, word = last[busy], word[busy]
-        yield addressed(summed(np.array([layout.bigram_shard(last, word), last, 0 * word, word, np.ones_like(word)])))
+        shards = layout.bigram_shard(last, word)
+        yield layout.route.send(summed(np.array([shards, last, 0 * word, word, np.ones_like(word)])))
 
 
 def _build_tries(batches: Batches, shared: Broadcast, discounts: Discounts) -> Batches:
@@ -190,10 +201,11 @@ def _build_tries(batches: Batches, shared: Broadcast, discounts: Discounts) -> B
     layout = shared.value
 
     def variety(ngrams: Smoothed, before: np.ndarray, busy: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"last": ngrams.contexts[0][busy], "before": before[busy], "amount": ngrams.variety[busy]})
+        columns = {"last": ngrams.contexts[0], "before": before, "amount": ngrams.variety}
+        return pa.record_batch({name: column[busy] for name, column in columns.items()})
 
     for shard, portions in delivered(batches, SHARD_TOKENS):
-        counts = reduce(lambda so_far, more: summed(np.hstack([so_far, more])), portions, np.empty((4, 0), np.int64))
+        counts = merged(portions, columns=4)
         last, before, _, _ = counts
         pairs = summed(counts[[0, 2, 3]].compress((before == 0) | (layout.word_slices(last) == 1), axis=1))
         bigrams = smoothed(pairs, discounts.bigram, layout.frequencies.count)
@@ -231,12 +243,13 @@ def _describe(batches: Batches, shared: Broadcast) -> Batches:
 def _ask(batches: Batches, shared: Broadcast) -> Batches:
     for block in read_blocks(batches):
         before, last, word = block.trigrams()
-        yield _sent(shared.value.trigram_shard(last, before, word), last, word, np.repeat(block.rows, block.lengths), before)
+        rows = np.repeat(block.rows, block.lengths)
+        yield _sent(shared.value, shared.value.trigram_shard(last, before, word), last, word, rows, before)
 
 
-def _sent(shards: np.ndarray, last: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
+def _sent(layout: Layout, shards: np.ndarray, last: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(sort_keys(shards, last))
-    return addressed(np.array([column[order] for column in (shards, last, *others)]))
+    return layout.route.send(np.array([column[order] for column in (shards, last, *others)]))
 
 
 def _answer_trigrams(batches: Batches, shared: Broadcast) -> Batches:
@@ -249,9 +262,7 @@ def _answer_trigrams(batches: Batches, shared: Broadcast) -> Batches:
             spare = np.where(before > 0, layout.busy_spare.get(last, before, spare), spare)
             tokens, homes = np.array([last, word, rows, own, spare]), layout.bigram_shard(last, word)
             yield _finished(tokens.compress(homes == shard, axis=1), trie, layout)
-            onward = _sent(homes[homes != shard], *tokens.compress(homes != shard, axis=1))
-            nothing = pa.nulls(len(onward), pa.list_(pa.int64()))
-            yield onward.append_column("rows", nothing).append_column("units", nothing)
+            yield _sent(layout, homes[homes != shard], *tokens.compress(homes != shard, axis=1))
 
 
 def _answer_bigrams(batches: Batches, shared: Broadcast) -> Batches:
@@ -261,10 +272,17 @@ def _answer_bigrams(batches: Batches, shared: Broadcast) -> Batches:
 
 
 def _finished(tokens: np.ndarray, trie: Trie, layout: Layout) -> pa.RecordBatch:
-    """One row with the negated logarithms of these tokens' probabilities, added up by document."""
+    """Parcels with the negated logarithms of these tokens' probabilities, added up by document."""
     last, word, rows, trigram_own, trigram_spare = tokens
     own, spare = trie.bigram(trie.roots(last), word)
-    bigram = PROBABILITIES[own] + PROBABILITIES[layout.busy_spare.get(last, 0, spare)] * layout.frequencies.probability(word)
+    spare = layout.busy_spare.get(last, 0, spare)
+    bigram = PROBABILITIES[own] + PROBABILITIES[spare] * layout.frequencies.probability(word)
     units = np.rint(-np.log10(PROBABILITIES[trigram_own] + PROBABILITIES[trigram_spare] * bigram) / _LOG_UNIT)
-    rows, units = (pa.array([column]) for column in summed(np.array([rows, units.astype(np.int64)])))
-    return pa.record_batch({"shard": pa.nulls(1, pa.int64()), "parcel": pa.nulls(1, pa.binary()), "rows": rows, "units": units})
+    rows, units = summed(np.array([rows, units.astype(np.int64)]))
+    return layout.route.send(np.array([-1 - rows // _DOCUMENTS_PER_RETURN, rows, units]))
+
+
+def _add_scores(batches: Batches) -> Batches:
+    for _, portions in delivered(batches, _ROWS_AT_ONCE):
+        rows, units = merged(portions, columns=2)
+        yield pa.record_batch({"row": rows, "score": -units * _LOG_UNIT})

@@ -55,7 +55,8 @@ def smoothed(counts: np.ndarray, discount: float, known_totals: Callable[..., np
     # An n-gram that the discount leaves nothing needs no node.
     left = np.flatnonzero(counts[-1] > discount)
     own = (counts[-1, left] - discount) / totals[parents[left]]
-    return Smoothed(contexts, variety, quantised(discount * variety / totals), parents[left], counts[-2, left], quantised(own))
+    spare = quantised(discount * variety / totals)
+    return Smoothed(contexts, variety, spare, parents[left], counts[-2, left], quantised(own))
 
 
 class Trie(NamedTuple):
@@ -87,7 +88,8 @@ class Trie(NamedTuple):
         source = pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
         with source:
             levels = pa.ipc.open_file(source).get_batch(0).columns
-        return cls(*(Level.from_arrays([np.frombuffer(part.as_buffer(), np.uint8) for part in level]) for level in levels))
+        views = ([np.frombuffer(part.as_buffer(), np.uint8) for part in level] for level in levels)
+        return cls(*map(Level.from_arrays, views))
 
     def save(self, uri: str) -> None:
         """Write the file whole or not at all. A task that is run again writes the same bytes."""

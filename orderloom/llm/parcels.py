@@ -5,17 +5,25 @@ Shuffling an n-gram as a row of its own costs ten times its content. In a parcel
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
-from orderloom.llm.cluster import Batches, run_bounds
+from orderloom.llm.cluster import Batches, map_batches, run_bounds
 
 PARCELS = "shard long, parcel binary"
+# The most parcels that one table is cut into; more would be too small to be worth packing.
+FAN_OUT = 512
+_ROWS_PER_RELAY = 500_000
+
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -24,7 +32,7 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     bases = table.min(axis=1)
     table -= bases[:, None]
     widths = [(int(largest).bit_length() + 7) // 8 for largest in table.max(axis=1)]
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    stream = _COMPRESSOR.compressobj()
     parts = [np.array([*table.shape, *bases, *widths], dtype="<i8").tobytes()]
     for column, width in zip(table.view(np.uint8), widths):
         for byte in range(width):
@@ -34,15 +42,15 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
 
 def unpack(parcel: bytes) -> np.ndarray:
     """The columns that were packed, as an array of (column, row)."""
-    count, length = np.frombuffer(parcel, dtype="<i8", count=2)
-    bases, widths = np.frombuffer(parcel, dtype="<i8", count=2 * count, offset=16).reshape(2, -1)
-    content = zstandard.ZstdDecompressor().decompressobj().decompress(parcel[16 + 16 * count :])
+    columns, length = np.frombuffer(parcel, dtype="<i8", count=2)
+    bases, widths = np.frombuffer(parcel, dtype="<i8", count=2 * columns, offset=16).reshape(2, -1)
+    content = _DECOMPRESSOR.decompressobj().decompress(parcel[16 + 16 * columns :])
     planes = iter(np.frombuffer(content, dtype=np.uint8).reshape(-1, length))
-    table = np.zeros((count, length), dtype="<i8")
+    table = np.zeros((columns, length), dtype="<i8")
     for column, width in zip(table.view(np.uint8), widths):
         for byte in range(width):
             column[byte::8] = next(planes)
-    return table + bases[:, None]
+    return np.add(table, bases[:, None], out=table)
 
 
 def sort_keys(*columns: np.ndarray) -> np.ndarray:
@@ -64,7 +72,25 @@ def summed(table: np.ndarray) -> np.ndarray:
     return np.vstack([table[:-1].take(order[starts], axis=1), np.add.reduceat(table[-1][order], starts)])
 
 
-def addressed(table: np.ndarray) -> pa.RecordBatch:
+def merged(portions: Iterable[np.ndarray], columns: int) -> np.ndarray:
+    """`summed` over all portions, holding only one of them and the distinct rows so far."""
+    return reduce(lambda so_far, more: summed(np.hstack([so_far, more])), portions, np.empty((columns, 0), np.int64))
+
+
+def in_portions(tables: Iterable[np.ndarray], rows_at_once: int) -> Iterator[np.ndarray]:
+    """Join small tables until they have that many rows."""
+    waiting, rows = [], 0
+    for table in tables:
+        waiting.append(table)
+        rows += table.shape[1]
+        if rows >= rows_at_once:
+            portion, waiting, rows = np.hstack(waiting), [], 0
+            yield portion
+    if waiting:
+        yield np.hstack(waiting)
+
+
+def _addressed(table: np.ndarray) -> pa.RecordBatch:
     """One parcel for each shard, of rows that are sorted by the shard in their first column."""
     bounds = run_bounds(table[0])
     parcels = [pack(table[1:, start:end]) for start, end in pairwise(bounds)]
@@ -73,17 +99,38 @@ def addressed(table: np.ndarray) -> pa.RecordBatch:
 
 def delivered(batches: Batches, rows_at_once: int) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
     """For each shard of parcels that are sorted by shard: its rows, in portions of bounded size. A null has none."""
-
-    def portions(parcels: Iterator[tuple[int, pa.Scalar]]) -> Iterator[np.ndarray]:
-        waiting, rows = [], 0
-        for parcel in filter(None, (value.as_py() for _, value in parcels)):
-            waiting.append(unpack(parcel))
-            rows += waiting[-1].shape[1]
-            if rows >= rows_at_once:
-                portion, waiting, rows = np.hstack(waiting), [], 0
-                yield portion
-        if waiting:
-            yield np.hstack(waiting)
-
     labelled = (pair for batch in batches for pair in zip(batch["shard"].to_pylist(), batch["parcel"]))
-    return ((shard, portions(parcels)) for shard, parcels in groupby(labelled, itemgetter(0)))
+    for shard, parcels in groupby(labelled, itemgetter(0)):
+        yield shard, in_portions((unpack(parcel.as_py()) for _, parcel in parcels if parcel.is_valid), rows_at_once)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to any of many shards. Beyond `FAN_OUT` of them, rows first travel to groups of shards."""
+
+    fan_out: int
+    relays: int
+
+    @classmethod
+    def to(cls, shards: int) -> Route:
+        return cls(FAN_OUT, next(relays for relays in count() if FAN_OUT ** (relays + 1) >= shards))
+
+    def send(self, table: np.ndarray, relay: int = 0) -> pa.RecordBatch:
+        """Parcels of rows that are sorted by the shard in their first column. An address has its shard's sign."""
+        if relay == self.relays:
+            return _addressed(table)
+        groups = table[0] % (2**31 - 1) * 48_271 % (2**31 - 1) % self.fan_out ** (relay + 1)
+        groups = np.where(table[0] < 0, -1 - groups, groups)
+        return _addressed(np.vstack([groups, table]).take(np.argsort(groups, kind="stable"), axis=1))
+
+    def arrived(self, sent: DataFrame) -> DataFrame:
+        """The same rows in parcels that are addressed to their own shards."""
+        for relay in range(1, self.relays + 1):
+            gathered = sent.hint("rebalance", "shard").sortWithinPartitions("shard")
+            sent = map_batches(gathered, partial(self._pass_on, relay), PARCELS)
+        return sent
+
+    def _pass_on(self, relay: int, batches: Batches) -> Batches:
+        for _, portions in delivered(batches, _ROWS_PER_RELAY):
+            for table in portions:
+                yield self.send(table.take(np.argsort(table[0], kind="stable"), axis=1), relay)

@@ -1,31 +1,34 @@
 """Texts as word ids, by a vocabulary that stays a table however large it grows.
 
 A-Z are lower-cased, words end at ASCII white space, and each text ends with one end token. Ids
-count from 1 in order of falling frequency; 0 is any word that training never saw.
+count from 1 in order of falling frequency; 0 is any word that training never saw. Words are told
+apart by a 63-bit hash, so among a billion different ones two are confused with a chance of 5%.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.cluster import Batches, bounded, map_batches, settle, settle_alone, split_words
-from orderloom.llm.parcels import pack, unpack
+from orderloom.llm.parcels import PARCELS, Route, delivered, in_portions, merged, pack, unpack
 from orderloom.operators.numbering import number_in_order
+from orderloom.session import shuffle_partitions
 from orderloom.storage.scratch import scratch_folder
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
-_BLOCK_TEXT_BYTES = 6 * 2**20
-# A block's own number for a word and the word's id travel as one number, the id above this many bits.
-_PLACE_BITS = 26
+_BLOCK_TEXT_BYTES = 4 * 2**20
+_WORDS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class Frequencies:
 
 @dataclass(frozen=True)
 class EncodedCorpus:
-    """`blocks` holds a few megabytes of documents per row; `vocabulary` has `word`, `uses` and `id`."""
+    """`blocks` holds a few megabytes of documents per row; `vocabulary` has `word_hash`, `uses` and `id`."""
 
     blocks: DataFrame
     vocabulary: DataFrame
@@ -96,16 +99,11 @@ def encode_corpus(docs: DataFrame, learn_from: Column, vocabulary: DataFrame | N
 
     def with_ids() -> DataFrame:
         nonlocal vocabulary
-        schema = (
-            "doc_ids array<long>, learnt array<boolean>, lengths array<long>, tokens binary,"
-            " words array<string>, uses array<long>"
-        )
+        schema = "doc_ids array<long>, learnt array<boolean>, lengths array<long>, tokens binary, words binary"
         blocks = settle(_numbered(map_batches(texts, _cut_blocks, f"{schema}, earlier_rows long")))
         if vocabulary is None:
             vocabulary = settle(_counted(blocks), vocabulary_folder)
-        known = blocks.selectExpr("first_row", "posexplode(words) AS (place, word)").join(vocabulary, "word")
-        ids = known.groupBy("first_row").agg(F.expr(f"collect_list(shiftleft(id, {_PLACE_BITS}) | place) AS ids"))
-        return blocks.drop("words", "uses").join(settle(ids), "first_row", "left")
+        return blocks.drop("words").join(_ids_by_block(blocks, vocabulary), "first_row")
 
     return EncodedCorpus(settle_alone(spark, with_ids), vocabulary)
 
@@ -115,9 +113,9 @@ def read_blocks(batches: Batches) -> Iterator[Block]:
         for row in range(len(batch)):
             (places,) = unpack(batch["tokens"][row].as_py())
             ids = np.zeros(places.max() + 1, dtype=np.int64)
-            if batch["ids"][row].is_valid:
-                known = batch["ids"][row].values.to_numpy()
-                ids[known & (1 << _PLACE_BITS) - 1] = known >> _PLACE_BITS
+            for parcel in batch["ids"][row].as_py():
+                asked, found = unpack(parcel)
+                ids[asked] = found
             learnt, lengths = (batch[name][row].values.to_numpy(zero_copy_only=False) for name in ("learnt", "lengths"))
             rows = batch["first_row"][row].as_py() + np.arange(len(lengths))
             yield Block(rows, batch["doc_ids"][row].values, learnt, lengths, ids[places])
@@ -127,18 +125,18 @@ def _cut_blocks(batches: Batches) -> Batches:
     earlier_rows = 0
     for batch in bounded(batches, "text", _BLOCK_TEXT_BYTES):
         words, places, bounds = split_words(pc.ascii_lower(batch["text"]))
-        words = pa.concat_arrays([pa.array([END], words.type), words])
+        spellings = [END.encode(), *words.cast(pa.binary()).to_pylist()]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), dtype=np.uint64) >> 1
         places, lengths = np.insert(places + 1, bounds[1:], 0), np.diff(bounds) + 1
         learnt = np.repeat(batch["learnt"].to_numpy(zero_copy_only=False), lengths)
-        uses = np.bincount(places[learnt], minlength=len(words))
+        uses = np.bincount(places[learnt], minlength=len(hashes))
         yield pa.record_batch(
             {
                 "doc_ids": _one_list(batch["doc_id"]),
                 "learnt": _one_list(batch["learnt"]),
                 "lengths": _one_list(pa.array(lengths)),
                 "tokens": [pack([places])],
-                "words": _one_list(words),
-                "uses": _one_list(pa.array(uses)),
+                "words": [pack([hashes.view(np.int64), uses])],
                 "earlier_rows": [earlier_rows],
             }
         )
@@ -155,6 +153,62 @@ def _numbered(blocks: DataFrame) -> DataFrame:
 
 
 def _counted(blocks: DataFrame) -> DataFrame:
-    seen = blocks.selectExpr("inline(arrays_zip(words, uses)) AS (word, uses)").where("uses > 0")
-    counted = settle(seen.groupBy("word").agg(F.expr("-sum(uses) AS rarity")))
-    return number_in_order(counted, ["rarity", "word"], "id").selectExpr("word", "-rarity AS uses", "id")
+    sent = _sent_by_hash(blocks.select("words"), _uses)
+    counted = map_batches(sent.repartition("shard").sortWithinPartitions("shard"), _add_up, "word_hash long, uses long")
+    ranked = settle(counted).selectExpr("*", "-uses AS rarity")
+    return number_in_order(ranked, ["rarity", "word_hash"], "id").drop("rarity")
+
+
+def _ids_by_block(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Join the blocks' words to the vocabulary. Shard 2k holds entries, and shard 2k + 1 the questions to them."""
+    entries = _sent_by_hash(vocabulary.select("word_hash", "id"), _entries)
+    questions = _sent_by_hash(blocks.select("first_row", "words"), _questions)
+    both = entries.selectExpr("2 * shard AS shard", "parcel").union(questions.selectExpr("2 * shard + 1", "parcel"))
+    met, back = both.repartition(F.expr("shard DIV 2")).sortWithinPartitions("shard"), Route.to(blocks.count())
+    answers = back.arrived(map_batches(met, partial(_answer, back), PARCELS))
+    return answers.groupBy(F.col("shard").alias("first_row")).agg(F.collect_list("parcel").alias("ids"))
+
+
+def _sent_by_hash(rows: DataFrame, tables_of: Callable[[Batches], Iterator[np.ndarray]]) -> DataFrame:
+    """Parcels of the tables that a function makes of the rows, for one shard per shuffle partition."""
+    shards = shuffle_partitions(rows.sparkSession)
+    route = Route.to(shards)
+
+    def send(batches: Batches) -> Batches:
+        for table in tables_of(batches):
+            homes = (table[0] % shards).astype(np.min_scalar_type(shards))
+            yield route.send(np.vstack([homes, table]).take(np.argsort(homes, kind="stable"), axis=1))
+
+    return route.arrived(map_batches(rows, send, PARCELS))
+
+
+def _uses(batches: Batches) -> Iterator[np.ndarray]:
+    tables = (unpack(words.as_py()) for batch in batches for words in batch["words"])
+    return (table.compress(table[1] > 0, axis=1) for table in tables)
+
+
+def _add_up(batches: Batches) -> Batches:
+    for _, portions in delivered(batches, _WORDS_AT_ONCE):
+        yield pa.record_batch(list(merged(portions, columns=2)), names=["word_hash", "uses"])
+
+
+def _entries(batches: Batches) -> Iterator[np.ndarray]:
+    return in_portions((np.array([column.to_numpy() for column in batch.columns]) for batch in batches), _WORDS_AT_ONCE)
+
+
+def _questions(batches: Batches) -> Iterator[np.ndarray]:
+    for first_row, words in (row for batch in batches for row in zip(*batch.columns)):
+        hashes, _ = unpack(words.as_py())
+        yield np.array([hashes, np.full(len(hashes), first_row.as_py()), np.arange(len(hashes))])
+
+
+def _answer(route: Route, batches: Batches) -> Batches:
+    # No hash is negative, so this entry only gives every search something to end on.
+    entries = nothing = np.array([[-1], [0]])
+    for part, portions in delivered(batches, _WORDS_AT_ONCE):
+        if part % 2 == 0:
+            entries = merged([nothing, *portions], columns=2)
+            continue
+        for hashes, first_rows, places in portions:
+            nearest, ids = entries.take(np.searchsorted(entries[0], hashes, side="right") - 1, axis=1)
+            yield route.send(np.array([first_rows, places, np.where(nearest == hashes, ids, 0)]))

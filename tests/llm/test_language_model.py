@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from orderloom.llm import parcels
 from orderloom.llm.elias_fano import EliasFano, Level
 from orderloom.llm.language_model import Discounts, score_corpus, score_documents, train_language_model
 from orderloom.llm.ngram_trie import PROBABILITIES, quantised
@@ -106,11 +107,12 @@ def test_the_models_probabilities_add_up_to_one(context):
     assert total == pytest.approx(1, abs=0.03)
 
 
-@pytest.mark.parametrize("discounts, shard_tokens", [(Discounts(), 10**6), (Discounts(0.5, 0.75), 1500)])
-def test_scores_equal_the_plain_models_however_it_is_sharded(spark, tmp_path, discounts, shard_tokens):
+@pytest.mark.parametrize("discounts, tokens, fan_out", [(Discounts(), 10**6, 512), (Discounts(0.5, 0.75), 1500, 6)])
+def test_scores_equal_the_plain_models_however_it_is_sharded(spark, tmp_path, monkeypatch, discounts, tokens, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     rows = [*enumerate(skewed_texts(1)), *ODD_ROWS]
     corpus = encode_corpus(documents(spark, rows).repartition(3), F.expr("doc_id % 7 <> 2"))
-    model = train_language_model(corpus, str(tmp_path / "the model"), discounts, shard_tokens)
+    model = train_language_model(corpus, str(tmp_path / "the model"), discounts, tokens)
     learnt = [text for doc_id, text in rows if doc_id is not None and math.fmod(doc_id, 7) != 2]
     plain = PlainModel(learnt, discounts, to_one_byte)
     assert_scores(score_corpus(corpus, model), plain, [text for _, text in rows])
