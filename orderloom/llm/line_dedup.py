@@ -34,7 +34,7 @@ _TOKENS_PER_EXTRA = 96
 # A line is sketched by the smallest hashes of its neighbouring rare tokens, which near copies mostly
 # share. Lines form a crowd if this many have one of these hashes in common.
 _SKETCH_SIZE = 5
-_CROWD_SIZE = 8
+_CROWD_SIZE = 32
 
 
 @dataclass(frozen=True)
@@ -147,7 +147,7 @@ def _token_sets(texts: DataFrame, matching: LineMatching) -> DataFrame:
     # A lambda cannot hold a subquery, but it can use one through a column that is dropped again.
     lines = _lines(texts).withColumn("rarity", _rarity_table(texts, pages)).selectExpr("line", f"{ranked} AS ranked")
     lines = computed_once(lines, tokens=f"if(size(ranked) >= {matching.min_tokens}, sort_array(ranked), array())")
-    neighbours = "transform(slice(tokens, 2, int(size(tokens) * 2 DIV 3)), (token, i) -> hash(tokens[i], token))"
+    neighbours = "transform(slice(tokens, 2, int(size(tokens) DIV 2)), (token, i) -> hash(tokens[i], token))"
     described = lines.selectExpr(
         "line",
         "size(tokens) AS size",
@@ -199,7 +199,7 @@ def _crowd_candidates(sets: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _prefix_candidates(standing: DataFrame, gone: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ids of all pairs of sets that pass the filters, unless their later line is gone already."""
+    """The ids of all pairs of sets that pass the filters, unless a line that is gone lies in the later document."""
     part, whole = matching.ratio
     extra = _extra("least(one.size, other.size)", matching)
     # If at most `extra` shared tokens come before this one, the overlap cannot be larger than this.
@@ -207,16 +207,16 @@ def _prefix_candidates(standing: DataFrame, gone: DataFrame, matching: LineMatch
     positional = f"{whole + part}L * ({reach}) >= {part}L * (one.size + other.size)"
 
     def postings(sets: DataFrame) -> DataFrame:
-        return sets.selectExpr("set_id", "line", "size", "low", "high", "posexplode(prefix) AS (place, token)")
+        return sets.selectExpr("set_id", "line.id_key", "size", "low", "high", "posexplode(prefix) AS (place, token)")
 
-    def meetings(ones: DataFrame, others: DataFrame, order: str) -> DataFrame:
-        filters = all_of(["one.token = other.token", order, _may_match(matching), positional])
-        met = ones.alias("one").join(others.alias("other"), F.expr(filters))
+    def meetings(earlier: DataFrame, once: str = "true") -> DataFrame:
+        in_order = "one.id_key <= other.id_key"
+        filters = all_of(["one.token = other.token", in_order, once, _may_match(matching), positional])
+        met = postings(earlier).alias("one").join(postings(standing).alias("other"), F.expr(filters))
         return met.selectExpr("one.set_id AS one_id", "other.set_id AS other_id", f"{extra} AS extra")
 
-    among_standing = meetings(postings(standing), postings(standing), "one.set_id < other.set_id")
-    near_crowds = sieved(postings(standing), Lookup(postings(gone), ["token"]))
-    met = among_standing.union(meetings(postings(gone), near_crowds, "one.line < other.line"))
+    # Both joins use the same columns of the standing sets, so these are shuffled once for all three sides.
+    met = meetings(standing, "(one.id_key < other.id_key OR one.set_id < other.set_id)").union(meetings(gone))
     return met.groupBy("one_id", "other_id", "extra").count().where("count > extra").select("one_id", "other_id")
 
 
