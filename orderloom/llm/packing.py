@@ -26,7 +26,7 @@ from orderloom.llm.tokenizing import encoder_for
 from orderloom.session import number_table
 
 ID_BYTES = 4
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 # The multiplier of Fibonacci hashing: 2**32 divided by the golden ratio.
 _GOLDEN_RATIO = np.uint32(2654435769)
 # monotonically_increasing_id() holds the number of a row's partition above this many bits.

@@ -30,7 +30,7 @@ class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens.
 
     Where the tokenizer drops white space, a text's ids are those of its words in a row. Each
-    distinct word is then encoded once, and a bounded number of recent ones are remembered.
+    distinct word is then encoded once, and remembered until there are too many.
     """
 
     def __init__(self, definition: str) -> None:
@@ -53,17 +53,18 @@ class Encoder:
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         among_wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known, idle = np.flatnonzero(among_wanted >= 0), np.flatnonzero(among_wanted < 0)
+        known = np.flatnonzero(among_wanted >= 0)
         places = np.full(len(words), -1)
         places[among_wanted[known]] = known
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        all_ids = pa.concat_arrays([self._word_ids, _encoded(self._encode_words, words.take(new))])
-
-        idle = idle[: max(_REMEMBERED_WORDS - len(words), 0)]
-        self._words = pa.concat_arrays([words, self._words.take(idle)])
-        self._word_ids = all_ids.take(np.concatenate([places, idle]))
-        return self._word_ids[: len(words)]
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, _encoded(self._encode_words, words.take(new))])
+        ids = self._word_ids.take(places)
+        if len(self._words) > _REMEMBERED_WORDS:
+            # The frequent words are among those that were seen first.
+            self._words, self._word_ids = (each[: _REMEMBERED_WORDS * 3 // 4] for each in (self._words, self._word_ids))
+        return ids
 
     def _in_full(self, texts: Sequence[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
