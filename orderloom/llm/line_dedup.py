@@ -41,13 +41,13 @@ _CROWD_SIZE = 32
 class LineMatching:
     """Two lines match if the Jaccard similarity of their sets of lower-cased words reaches `threshold`.
 
-    Lines of fewer than `min_tokens` different words are equal by chance too often; they match nothing.
+    Lines of fewer than `min_tokens` different words match nothing; by default these are only the blank ones.
     Rarity is counted over all words in `rarity_cells` hashed counters. That bounds the table that
     executors receive, at one byte per cell, and affects only speed: any fixed order finds all matches.
     """
 
     threshold: float = 0.8
-    min_tokens: int = 3
+    min_tokens: int = 1
     rarity_cells: int = 2**22
 
     def __post_init__(self) -> None:
@@ -207,6 +207,8 @@ def _prefix_candidates(standing: DataFrame, gone: DataFrame, matching: LineMatch
     positional = f"{whole + part}L * ({reach}) >= {part}L * (one.size + other.size)"
 
     def postings(sets: DataFrame) -> DataFrame:
+        # A set too small to match one with a token more matches only its equals, and those are folded already.
+        sets = sets.where(f"{whole}L * size >= {part}L * (size + 1)")
         return sets.selectExpr("set_id", "line.id_key", "size", "low", "high", "posexplode(prefix) AS (place, token)")
 
     def meetings(earlier: DataFrame, once: str = "true") -> DataFrame:

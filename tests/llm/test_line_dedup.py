@@ -59,10 +59,16 @@ def test_a_removed_line_still_removes_later_ones_and_odd_rows_pass(spark):
     docs = documents(spark, [*chain, *ODD_ROWS])
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept, "doc_id text", (1, "a b c d"), (2, "\nok"), (None, prose(1, 9)), (4, "ok"), *ODD_ROWS)
+    assert_rows(kept, "doc_id text", (1, "a b c d"), (2, "\nok"), (None, prose(1, 9)), *ODD_ROWS)
     assert_runs_no_python(kept)
 
 
+def test_short_lines_go_too_so_that_a_copy_leaves_no_stub(spark):
+    text = f"Read more\n{prose(1, 30)}\n\nThanks\n{'ha ' * 50}"
+    docs = documents(spark, [(1, text), (2, text), (3, "MORE read\n\nRead\nread\nRead more now")])
+    assert_rows(drop_repeated_lines(docs), "doc_id text", (1, text), (3, "\nRead\nRead more now"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
