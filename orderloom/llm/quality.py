@@ -1,10 +1,12 @@
 """Quality rules: counts of length and repetition, and how far a text's histograms lie from a language's.
 
-Only built-in SQL functions are used. Each text is measured in one pass, and no text is shuffled for it.
+Only built-in SQL functions are used. Each text is measured in one pass, and no text is shuffled for it
+unless the languages are too many for their references to be broadcast.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.rows import any_of, exprs, listed
 from orderloom.llm.cluster import settle
 from orderloom.llm.documents import DOCUMENT_KEY, computed_once, let, window_hashes, words_of, wrapped
-from orderloom.operators.joins import join_few
+from orderloom.operators.joins import READING_TASK, Lookup, join_few, look_up
 from orderloom.session import number_table
 
 # Letters without case count as lower case; symbols are whatever fits no other class.
@@ -27,10 +29,12 @@ _PUNCTUATION = r"\.,;:!?\x27\x22()\p{Pd}\p{Pi}\p{Pf}¡¿。、，"
 _BREAKS_AND_TABS = r"\x09-\x0D"
 _COUNTED_SYMBOLS = "#*$%&|<>"
 
-# A text counts as widely copied, and a language as present, from this share of the rows. At most
+# A text counts as widely copied, and a language as notable, from this share of the rows. At most
 # a thousand of either can exist, which bounds what is collected and sent to the executors.
 NOTABLE_SHARE = 0.001
 
+_REFERENCE = "struct<language:string,class_shares:array<double>,words:array<string>,shares:array<double>,rare:boolean>"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -49,20 +53,24 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """Shares of the `CHARACTER_CLASSES`, and of the commonest lower-cased words among all words."""
+    """Shares of the `CHARACTER_CLASSES`, and of the commonest lower-cased words among all words.
+
+    A `rare` language's reference serves only the texts labelled with it; the others serve every text.
+    """
 
     language: str | None
     class_shares: Sequence[float]
     word_shares: Mapping[str, float]
+    rare: bool = False
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[LanguageReference]:
     """Learn a reference for each value of `lang` from all its documents, null being a value too.
 
-    A language needs `min_documents` different texts and `NOTABLE_SHARE` of all. Junk has little
-    pull: class shares are medians over documents, and a widely copied text counts only once.
+    A language needs `min_documents` different texts, and is `rare` below `NOTABLE_SHARE` of all. Junk has
+    little pull: class shares are medians over documents, and a widely copied text counts only once.
     """
-    return _fitted(docs, rules)[0]
+    return _collected(_fitted(docs, rules)[0])
 
 
 def assess_quality(
@@ -79,7 +87,9 @@ def assess_quality(
     - `char_distance`, `word_distance`: Jensen-Shannon distances to it, from 0 to 1, less what chance
       alone gives a text of this length. Each is null below its guard, and without any reference.
 
-    Unless `references` are given, `fit_references` learns them from these very documents.
+    Unless `references` are given, they are learnt from these very documents, as by `fit_references`.
+    A text whose `lang` has no reference is never rejected for its word distance. Given references
+    also serve a table without that column, and both distances then count for every text.
 
     A null text is an empty one: its counts are zero and it fails. Of equally near references the
     first is taken. Repeated rows get equal results, and an empty table gives no rows.
@@ -96,26 +106,57 @@ def keep_quality(
     return join_few(rows, rejected, DOCUMENT_KEY).where("kept IS NULL").select("original.*")
 
 
-def _fitted(docs: DataFrame, rules: QualityRules) -> tuple[list[LanguageReference], DataFrame]:
-    """The references, and the documents as `_measured` for them."""
-    texts = _weighted(wrapped(docs).withColumn("lang", F.col("original.lang").cast("string")))
-    sizes = texts.where("weight = 1 AND text <> ''").groupBy("lang").count()
-    largest = sizes.orderBy(F.desc("count"), "lang").limit(round(1 / NOTABLE_SHARE)).collect()
-    needed = max(rules.min_documents, NOTABLE_SHARE * sum(size for _, size in largest))
-    languages = [language for language, size in largest if size >= needed]
-    places = (F.when(F.col("lang").eqNullSafe(language), place) for place, language in enumerate(languages))
-    texts = texts.withColumn("place", F.coalesce(*places, F.lit(-1)))
+def _labelled(docs: DataFrame, language: Column) -> DataFrame:
+    """The documents with their `lang`, and a `lang_key` for it that is never null."""
+    texts = wrapped(docs).withColumn("lang", language.cast("string")).drop("original")
+    return texts.withColumn("lang_key", F.xxhash64("lang"))
+
+
+def _by_language(texts: DataFrame, table: DataFrame) -> DataFrame:
+    return look_up(texts, Lookup(table, ["lang_key"], "left"), spread_by=[*DOCUMENT_KEY, READING_TASK])
+
 
-    word_shares = _commonest_words(texts.where("place >= 0"), len(languages), rules.common_words)
-    measured = settle(_measured(texts, (word for shares in word_shares for word in shares), rules))
+def _fitted(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, DataFrame]:
+    """A table of each language's `reference`, and the documents as `_measured` for them."""
+    texts = _weighted(_labelled(docs, F.col("original.lang")))
+    sizes = settle(texts.where("weight = 1 AND text <> ''").groupBy("lang_key", "lang").count())
+    rare = F.col("count") < sizes.selectExpr("sum(count)").scalar() * NOTABLE_SHARE
+    languages = sizes.where(F.col("count") >= rules.min_documents).withColumn("rare", rare)
+    languages = languages.join(_commonest_words(texts, rules.common_words), "lang_key", "left")
+    languages = settle(languages.withColumns({name: F.coalesce(name, F.array()) for name in ("words", "shares")}))
+
+    common = (word for (words,) in languages.where("NOT rare").select("words").collect() for word in words)
+    measured = settle(_measured(texts, common, languages, rules))
     shares = (f"round(classes[{place}] / n_chars, 3)" for place in range(len(CHARACTER_CLASSES)))
-    medians = F.array(*exprs(*(f"percentile({share}, 0.5)" for share in shares)))
-    typical = measured.where("place >= 0 AND weight = 1 AND n_chars > 0").groupBy("place").agg(medians)
-    references = [
-        LanguageReference(languages[place], [share / (sum(shares) or 1) for share in shares], word_shares[place])
-        for place, shares in sorted(typical.collect())
+    medians = F.array(*exprs(*(f"percentile({share}, 0.5)" for share in shares))).alias("medians")
+    typical = measured.where("weight = 1 AND n_chars > 0").groupBy("lang_key").agg(medians)
+    total = "aggregate(medians, 0D, (so_far, more) -> so_far + more)"
+    class_shares = f"transform(medians, share -> coalesce(try_divide(share, {total}), 0D))"
+    reference = f"CAST(struct(lang, {class_shares}, words, shares, rare) AS {_REFERENCE}) AS reference"
+    return settle(languages.join(typical, "lang_key").selectExpr("lang_key", "count", reference)), measured
+
+
+def _collected(table: DataFrame) -> list[LanguageReference]:
+    """The references of a fitted table, the largest language first."""
+    rows = sorted(table.collect(), key=lambda row: (-row["count"], row.reference.language or "", row.lang_key))
+    return [
+        LanguageReference(language, class_shares, dict(zip(words, shares)), rare)
+        for language, class_shares, words, shares, rare in (row.reference for row in rows)
     ]
-    return references, measured
+
+
+def _as_array(references: Iterable[LanguageReference]) -> Column:
+    described = [
+        {
+            "language": reference.language,
+            "class_shares": list(map(float, reference.class_shares)),
+            "words": list(reference.word_shares),
+            "shares": list(map(float, reference.word_shares.values())),
+            "rare": reference.rare,
+        }
+        for reference in references
+    ]
+    return F.from_json(F.lit(json.dumps(described)), f"array<{_REFERENCE}>")
 
 
 def _weighted(texts: DataFrame) -> DataFrame:
@@ -129,19 +170,21 @@ def _weighted(texts: DataFrame) -> DataFrame:
     return weighted.selectExpr("* EXCEPT (text_hash, copies)", "1 / coalesce(copies, 1) AS weight")
 
 
-def _commonest_words(texts: DataFrame, languages: int, count: int) -> list[dict[str, float]]:
-    running = texts.selectExpr("place", "weight", f"explode({words_of('lower(text)')}) AS word")
-    counted = running.groupBy("place", "word").agg(F.expr("round(sum(weight), 3) AS uses"))
+def _commonest_words(texts: DataFrame, count: int) -> DataFrame:
+    """Each language's leading `words`, and their `shares` among all its words."""
+    running = texts.selectExpr("lang_key", "weight", f"explode({words_of('lower(text)')}) AS word")
+    counted = running.groupBy("lang_key", "word").agg(F.expr("round(sum(weight), 3) AS uses"))
     # Each task passes on only its own leading words, so no language's vocabulary meets in one window.
-    rank = "row_number() OVER (PARTITION BY place ORDER BY uses DESC, word)"
+    rank = "row_number() OVER (PARTITION BY lang_key ORDER BY uses DESC, word)"
     leading = counted.selectExpr("*", f"{rank} AS rank").where(f"rank <= {count}")
-    totals = counted.groupBy("place").agg(*exprs("string(NULL) AS word", "sum(uses) AS uses", "0 AS rank"))
-    rows = sorted(leading.unionByName(totals).collect(), key=lambda row: row.rank)
-    total = {row.place: row.uses for row in rows if row.word is None}
-    shares: list[dict[str, float]] = [{} for _ in range(languages)]
-    for row in rows[len(total) :]:
-        shares[row.place][row.word] = row.uses / total[row.place]
-    return shares
+    totals = counted.groupBy("lang_key").agg(*exprs("string(NULL) AS word", "sum(uses) AS uses", "0 AS rank"))
+    gathered = exprs(
+        "sort_array(collect_list(struct(rank, word, uses)) FILTER (WHERE rank > 0)) AS ranked",
+        "max(uses) FILTER (WHERE rank = 0) AS total",
+    )
+    ranked = leading.unionByName(totals).groupBy("lang_key").agg(*gathered)
+    shares = "transform(ranked, one -> try_divide(one.uses, total)) AS shares"
+    return ranked.selectExpr("lang_key", "ranked.word AS words", shares)
 
 
 def _character_counts() -> str:
@@ -189,17 +232,18 @@ def _repeated_words(width: int) -> str:
 
 
 def _common_counts(common: Iterable[str]) -> str:
-    """SQL for a map from each common word among `words` to its number of uses."""
+    """SQL for a map from each of `words` that is common, or among `own_spellings`, to its number of uses."""
     spellings = sorted({spelling for word in common for spelling in (word, word.capitalize(), word.upper())})
     literals = listed(["''", *(f"string(X'{spelling.encode().hex()}')" for spelling in spellings)])
+    wanted = f"word IN ({literals}) OR array_contains(own_spellings, word)"
     return let(
         "map_from_entries(transform(ends, (last, i) -> (found[last], last - coalesce(get(ends, i - 1), -1))))",
-        found=f"sort_array(transform(filter(words, word -> word IN ({literals})), word -> lower(word)))",
+        found=f"sort_array(transform(filter(words, word -> {wanted}), word -> lower(word)))",
         ends="filter(transform(found, (word, i) -> if(word <=> get(found, i + 1), -1, i)), last -> last >= 0)",
     )
 
 
-def _distance(counts: Column, total: Column, shares: Sequence[float], guard: int) -> Column:
+def _distance(counts: Column, total: Column, shares: Column, guard: int) -> Column:
     """Jensen-Shannon distance of counts from shares, corrected for the divergence that sampling alone causes."""
 
     def term(count: Column, expected: Column) -> Column:
@@ -207,26 +251,28 @@ def _distance(counts: Column, total: Column, shares: Sequence[float], guard: int
         mean = (seen + expected) / 2
         return sum(F.when(side > 0, side * F.log2(side / mean)).otherwise(0.0) for side in (seen, expected)) / 2
 
-    terms = F.zip_with(counts, F.lit([float(share) for share in shares]), term)
+    terms = F.zip_with(counts, shares, term)
     divergence = F.aggregate(terms, F.lit(0.0), lambda so_far, more: so_far + more)
-    by_chance = (len(shares) - 1) / (8 * math.log(2)) / total
+    by_chance = (F.size(shares) - 1) / (8 * math.log(2)) / total
     return F.when(total >= max(guard, 1), F.sqrt(F.greatest(divergence - by_chance, F.lit(0.0))))
 
 
-def _distances(reference: LanguageReference, rules: QualityRules) -> Column:
-    words = F.lit(list(reference.word_shares)).cast("array<string>")
-    counts = F.transform(words, lambda word: F.coalesce(F.try_element_at("common_counts", word), F.lit(0)))
+def _distances(reference: Column, rules: QualityRules) -> Column:
+    counts = F.transform(reference.words, lambda word: F.coalesce(F.try_element_at("common_counts", word), F.lit(0)))
     rest = F.col("n_words") - F.aggregate(counts, F.lit(0), lambda so_far, more: so_far + more)
-    word_shares = [*reference.word_shares.values(), max(0.0, 1 - sum(reference.word_shares.values()))]
+    rest_share = 1 - F.aggregate(reference.shares, F.lit(0.0), lambda so_far, more: so_far + more)
+    word_shares = F.array_append(reference.shares, F.greatest(rest_share, F.lit(0.0)))
     return F.struct(
-        F.lit(reference.language).cast("string").alias("language"),
+        reference.language.alias("language"),
         _distance(F.col("classes"), F.col("n_chars"), reference.class_shares, rules.char_guard).alias("char_distance"),
         _distance(F.array_append(counts, rest), F.col("n_words"), word_shares, rules.word_guard).alias("word_distance"),
     )
 
 
-def _measured(texts: DataFrame, common: Iterable[str], rules: QualityRules) -> DataFrame:
-    """Replace each text by its counts."""
+def _measured(texts: DataFrame, common: Iterable[str], languages: DataFrame, rules: QualityRules) -> DataFrame:
+    """Replace each text by its counts. Besides the `common` words, a rare language's texts count its own."""
+    spellings = "flatten(transform(words, word -> array(word, initcap(word), upper(word)))) AS own_spellings"
+    texts = _by_language(texts, languages.where("rare").selectExpr("lang_key", spellings))
     by_word = [
         "bigint(size(words)) AS n_words",
         f"{_repeated_words(rules.repeat_window)} AS n_repeat_words",
@@ -238,17 +284,26 @@ def _measured(texts: DataFrame, common: Iterable[str], rules: QualityRules) -> D
         by_character=_character_counts(),
         by_word=let(f"struct({listed(by_word)})", words=words_of("text")),
         n_dup_lines=let("bigint(size(lines) - size(array_distinct(lines)))", lines=lines),
-    ).select(*texts.drop("text", "original").columns, "by_character.*", "by_word.*", "n_dup_lines")
+    ).select(*texts.drop("text", "lang", "own_spellings").columns, "by_character.*", "by_word.*", "n_dup_lines")
 
 
 def _assessed(docs: DataFrame, references: Sequence[LanguageReference] | None, rules: QualityRules) -> DataFrame:
+    has_labels = "lang" in map(str.lower, docs.columns)
     if references is None:
-        references, texts = _fitted(docs, rules)
+        table, texts = _fitted(docs, rules)
+        notable = _collected(table.where("NOT reference.rare"))
     else:
-        texts = _measured(wrapped(docs), (word for reference in references for word in reference.word_shares), rules)
-    fits = F.array(*(_distances(reference, rules) for reference in references))
-    fit_type = "struct<language:string,char_distance:double,word_distance:double>"
-    texts = computed_once(texts, fits=fits.cast(f"array<{fit_type}>"))
+        notable = [reference for reference in references if not reference.rare]
+        # One row for each language, so that the join multiplies no text. Its rare reference wins.
+        by_language = {reference.language: reference for reference in sorted(references, key=lambda one: one.rare)}
+        table = docs.sparkSession.range(1).select(F.explode(_as_array(by_language.values())).alias("reference"))
+        table = table.withColumn("lang_key", F.xxhash64("reference.language"))
+        texts = _labelled(docs, F.col("original.lang") if has_labels else F.lit(None))
+        common = (word for reference in notable for word in reference.word_shares)
+        texts = _measured(texts, common, table.select("lang_key", "reference.*"), rules)
+    candidates = F.concat(_as_array(notable), F.expr("filter(array(reference), own -> own.rare)"))
+    fits = F.transform(candidates, lambda reference: _distances(reference, rules))
+    texts = computed_once(_by_language(texts, table.select("lang_key", "reference")), fits=fits)
     # How much of its allowance the worse of the two distances uses up.
     strain = f"greatest(fit.char_distance / {rules.max_char_distance}D, fit.word_distance / {rules.max_word_distance}D)"
     texts = computed_once(texts, strains=f"transform(fits, fit -> {strain})")
@@ -256,6 +311,8 @@ def _assessed(docs: DataFrame, references: Sequence[LanguageReference] | None, r
     texts = computed_once(
         texts, base_failed=failed, nearest="get(fits, int(array_position(strains, array_min(strains))) - 1)"
     )
+    by_characters = f"array_min(fits.char_distance) / {rules.max_char_distance}D"
+    deciding = f"if({has_labels} AND reference IS NULL, {by_characters}, array_min(strains))"
     return texts.selectExpr(
         *DOCUMENT_KEY,
         "doc_id",
@@ -265,6 +322,6 @@ def _assessed(docs: DataFrame, references: Sequence[LanguageReference] | None, r
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        "NOT base_failed AND coalesce(array_min(strains) <= 1, true) AS kept",
+        f"NOT base_failed AND coalesce({deciding} <= 1, true) AS kept",
         "nearest.*",
     )

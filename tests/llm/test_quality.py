@@ -60,6 +60,31 @@ def test_junk_goes_even_where_its_copies_are_a_third_of_the_corpus(spark):
     assert_rows(kept, "doc_id words", *((number, "extra") for number in range(42)))
 
 
+def foreign(seed: int, ending: str) -> str:
+    """Prose in a made-up language, whose short words have an ending of their own."""
+    return " ".join(word + ending if len(word) < 5 else word for word in words(prose(seed, 200)))
+
+
+def test_a_language_below_a_thousandth_of_the_corpus_is_judged_by_its_own_reference(spark):
+    usual = [(number, prose(number, 30), "en") for number in range(100, 14_100)]
+    rare = [(number, foreign(number, "ü"), "xx") for number in range(11)]
+    junk = (11, " ".join(word for word in words(prose(11, 400)) if len(word) > 5), "xx")
+    docs = documents(spark, [*usual, *rare, junk])
+    references = fit_references(docs)
+    assert [reference.language for reference in references] == ["en", "xx"]
+    for given in (None, references):
+        kept = assess_quality(docs, given).where("doc_id < 100 AND kept")
+        assert_rows(kept, "doc_id language", *((number, "xx") for number in range(11)))
+        assert_runs_no_python(kept)
+
+
+def test_a_language_without_a_reference_is_judged_by_its_characters_but_not_its_words(spark, as_if_large):
+    usual = [(number, prose(number, 200), "en") for number in range(20)]
+    docs = documents(spark, [*usual, (20, foreign(20, "ü"), "xx"), (21, foreign(21, "ü").upper(), "xx")])
+    assert_rows(keep_quality(docs), "doc_id", *((number,) for number in range(21)))
+    assert_rows(keep_quality(docs.drop("lang"), fit_references(docs)), "doc_id", *((number,) for number in range(20)))
+
+
 def test_an_empty_table_has_no_references_and_no_rows(spark):
     docs = documents(spark, [])
     assert fit_references(docs) == [] and assess_quality(docs, []).isEmpty()
