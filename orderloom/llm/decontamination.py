@@ -2,7 +2,8 @@
 
 Texts become templates, in which those values are typed placeholders. Windows of the templates are
 hash-joined, and each alignment that they suggest is checked token by token: the exchange has to be
-consistent. Only built-in SQL functions are used.
+consistent. An item without a usable window is looked for as a whole, literally. Only built-in SQL
+functions are used.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ MAX_BROADCAST_WINDOWS = 2_000_000
 class LeakRules:
     """An item has leaked if consistent windows in one alignment cover `min_tokens` of its tokens, or all of them.
 
-    A window with fewer than `min_literals` ordinary words, such as a row of figures, is no evidence.
+    A window with fewer than `min_literals` ordinary words, such as a row of figures, is no evidence. Where
+    an item's other windows cover fewer tokens than that, all that they cover is enough.
     """
 
     window: int = 8
@@ -59,7 +61,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     was found only with other values in its slots. A name is any capitalised word; copies in lower
     case or in capitals are found too. Punctuation and spacing never matter.
 
-    Null and empty texts are clean, and items shorter than a window match nothing. An item with a
+    An item that is shorter than a window, or has too few ordinary words in each, is found wherever
+    all its own tokens stand in a row, in any case, however few they are.
+
+    Null and empty texts are clean, and items without any token match nothing. An item with a
     null id contaminates without being listed. Repeated items count once, repeated documents get equal
     results, and other columns are ignored. An empty benchmark leaves every document clean.
     """
@@ -104,8 +109,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     texts = wrapped(docs).select(*DOCUMENT_KEY, "text")
 
     def build() -> DataFrame:
-        forms = settle(_item_forms(benchmark))
-        checked = _checked(settle(_alignments(texts, forms, rules)), texts, forms, rules)
+        forms = settle(_item_forms(benchmark, rules))
+        checked = _checked(settle(_alignments(texts, forms, rules)), texts, forms.drop("usable"), rules)
+        windowless = forms.where("size(usable) = 0 AND size(tokens) > 0")
+        if not windowless.isEmpty():
+            copies = _whole_copies(texts, windowless, rules)
+            checked = checked.select(*copies.columns).union(copies)
         per_item = (
             checked.selectExpr(*DOCUMENT_KEY, "covered", "exchanged", "explode_outer(item_ids) AS item_id")
             .groupBy(*DOCUMENT_KEY, "item_id")
@@ -122,31 +131,58 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     return settle_alone(docs.sparkSession, build)
 
 
-def _item_forms(benchmark: DataFrame) -> DataFrame:
-    """Each distinct item as written, in lower case, in capitals, and with its first letter in either case."""
+def _item_forms(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each distinct item as written, in lower case, in capitals, and with its first letter in either case.
+
+    `usable` lists where the windows with enough ordinary words start.
+    """
     recased = (f"{case}(text), {case}(left(text, 1)) || substr(text, 2)" for case in ("lower", "upper"))
     forms = listed(["text", *recased])
     items = benchmark.selectExpr("item_id", "string(text) AS text").where("text <> ''")
     spelt = items.selectExpr("item_id", f"explode(array({forms})) AS text")
     distinct = spelt.groupBy("text").agg(F.collect_set("item_id").alias("item_ids"))
-    return with_template(distinct).selectExpr("xxhash64(text) AS form", "item_ids", "tokens", "template")
+    literals = f"size(filter(slice(template, start + 1, {rules.window}), token -> NOT startswith(token, '<')))"
+    is_usable = f"start + {rules.window} <= size(template) AND {literals} >= {rules.min_literals}"
+    usable = f"filter(transform(template, (token, i) -> i), start -> {is_usable}) AS usable"
+    return with_template(distinct).selectExpr("xxhash64(text) AS form", "item_ids", "tokens", "template", usable)
+
+
+def _hits(hashed: DataFrame, index: DataFrame) -> DataFrame:
+    """Join each of the documents' `windows`, with its `start`, to the index rows with that `hash`."""
+    probes = hashed.selectExpr(*DOCUMENT_KEY, "posexplode_outer(windows) AS (start, hash)")
+    if index.count() <= MAX_BROADCAST_WINDOWS:
+        return probes.join(F.broadcast(index), "hash")
+    return look_up(probes, Lookup(index, ["hash"]), spread_by=[*DOCUMENT_KEY, "start", READING_TASK])
+
+
+def _whole_copies(texts: DataFrame, forms: DataFrame, rules: LeakRules) -> DataFrame:
+    """The documents that hold all of a form's tokens in a row. Its opening, of at most a window, is hash-joined."""
+    lowered = "transform({}, token -> lower(token))".format
+    spelt = lowered(f"regexp_extract_all(text, r'{_TOKEN}', 0)")
+    forms = forms.selectExpr("form", "item_ids", f"{lowered('tokens')} AS spelt", "size(tokens) AS covered")
+    own_width = f"least(covered, {rules.window})"
+    widths = sorted(width for (width,) in forms.selectExpr(own_width).distinct().collect())
+    runs = f"array({listed(window_hashes('spelt', width) for width in widths)})"
+    opening = f"{runs}[int(array_position(array({listed(map(str, widths))}), {own_width})) - 1][0]"
+    index = settle(forms.selectExpr(f"{opening} AS hash", "form", "covered"))
+
+    hits = _hits(computed_once(texts, spelt=spelt).selectExpr(*DOCUMENT_KEY, f"explode({runs}) AS windows"), index)
+    places = settle(hits.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_set(struct(form, start, covered)) AS places")))
+    suspects = computed_once(sieved(texts, Lookup(places, DOCUMENT_KEY)).join(places, DOCUMENT_KEY), spelt=spelt)
+    passage = "struct(one.form, slice(spelt, one.start + 1, one.covered) AS found)"
+    passages = suspects.selectExpr(*DOCUMENT_KEY, f"inline(array_distinct(transform(places, one -> {passage})))")
+    pairs = look_up(settle(passages), Lookup(forms, ["form"]), spread_by=[*DOCUMENT_KEY, READING_TASK])
+    return pairs.where("found = spelt").selectExpr(*DOCUMENT_KEY, "item_ids", "covered", "false AS exchanged")
 
 
 def _alignments(texts: DataFrame, forms: DataFrame, rules: LeakRules) -> DataFrame:
     """Per document, the item forms and shifts under which its equal windows would cover enough."""
-    hashes = f"posexplode({window_hashes('template', rules.window)})"
-    windows = forms.selectExpr("form", "template", f"{hashes} AS (item_start, hash)")
-    literals = f"size(filter(slice(template, item_start + 1, {rules.window}), token -> NOT startswith(token, '<')))"
-    index = windows.where(f"{literals} >= {rules.min_literals}")
-    needed = f"least(size(template), {rules.min_tokens}) AS needed"
-    index = settle(index.selectExpr("hash", "form", "item_start", needed))
-
-    probes = with_template(texts).selectExpr(*DOCUMENT_KEY, f"{window_hashes('template', rules.window)} AS windows")
-    probes = probes.selectExpr(*DOCUMENT_KEY, "posexplode_outer(windows) AS (start, hash)")
-    if index.count() <= MAX_BROADCAST_WINDOWS:
-        hits = probes.join(F.broadcast(index), "hash")
-    else:
-        hits = look_up(probes, Lookup(index, ["hash"]), spread_by=[*DOCUMENT_KEY, "start", READING_TASK])
+    hashes = window_hashes("template", rules.window)
+    forms = computed_once(forms, needed=f"least(size({_covered('usable', rules)}), {rules.min_tokens})")
+    windows = forms.selectExpr("form", "usable", "needed", f"posexplode({hashes}) AS (item_start, hash)")
+    index = settle(windows.where("array_contains(usable, item_start)").select("hash", "form", "item_start", "needed"))
+
+    hits = _hits(with_template(texts).selectExpr(*DOCUMENT_KEY, f"{hashes} AS windows"), index)
     aligned = hits.groupBy(*DOCUMENT_KEY, "form", "needed", F.expr("start - item_start AS shift")).agg(
         F.expr("sort_array(collect_set(item_start)) AS starts")
     )

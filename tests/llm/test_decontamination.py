@@ -48,7 +48,25 @@ def test_consistent_exchanges_are_found_and_inconsistent_ones_are_not(spark, mon
         "doc_id contaminated items reparameterised",
         *[(doc_id, True, "1", doc_id == 2) for doc_id in (1, 1, 2, 3, 4)],
         (5, True, "1,2", False),
-        *[(doc_id, False, "", False) for doc_id in (6, 7, 8, *(row[0] for row in ODD_ROWS))],
+        (903, True, "5", False),
+        *[(doc_id, False, "", False) for doc_id in (6, 7, 8, *(row[0] for row in ODD_ROWS if row[0] != 903))],
+    )
+    assert " the of and " in dict(ODD_ROWS)[903]
+
+
+def test_short_items_and_those_made_mostly_of_figures_are_found(spark):
+    mean = "What is the mean of 12, 15, 18, 21, 24, 27, 30 and 33?"
+    series, short = "Continue: 2, 3, 5, 7, 11, 13, 17, 19, 23", "Who painted the Blue Heron?"
+    planted = [mean, series, short.upper(), "Quux", mean.replace("15", "16")]
+    planted += [series.replace("23", "29"), short.replace("Blue", "Grey"), "What is the mean of 12, 15, 18?"]
+    rows = [(doc_id, f"{prose(doc_id)} {text}") for doc_id, text in enumerate(planted)]
+    found = find_leaks(documents(spark, rows), benchmark(spark, enumerate([mean, series, short, "quux", "?!"])))
+    assert_rows(
+        found.selectExpr("*", "array_join(item_ids, ',') AS items"),
+        "doc_id contaminated items reparameterised",
+        *[(doc_id, True, str(doc_id), False) for doc_id in range(4)],
+        (4, True, "0", True),
+        *[(doc_id, False, "", False) for doc_id in (5, 6, 7)],
     )
 
 
