@@ -45,7 +45,7 @@ class Discounts:
     """What is taken off each count, in (0, 1]. At 1, an n-gram seen once only adds to its context's `spare`."""
 
     bigram: float = 0.9
-    trigram: float = 1.0
+    trigram: float = 0.9
 
 
 @dataclass(frozen=True)

@@ -121,6 +121,14 @@ def test_scores_equal_the_plain_models_however_it_is_sharded(spark, tmp_path, mo
     assert_scores(score_documents(documents(spark, enumerate(unseen)), model), plain, unseen)
 
 
+def test_a_trigram_seen_once_scores_above_an_unseen_one(spark, tmp_path):
+    # The held-out text has words and pairs as frequent as the first text's, and differs only in its trigram.
+    corpus = encode_corpus(documents(spark, enumerate(["a b c", "d b e", "a b e"])), F.expr("doc_id < 2"))
+    scored = score_corpus(corpus, train_language_model(corpus, str(tmp_path)))
+    scores = dict(rows_of(scored, "doc_id", "score").keys())
+    assert scores[0] == scores[1] > scores[2]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "two words")]])
 def test_a_model_that_has_learnt_nothing_is_certain_of_the_unknown(spark, tmp_path, rows):
     corpus = encode_corpus(documents(spark, rows), F.lit(False))
