@@ -47,18 +47,47 @@ def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = (), co
     The last two read the key columns of `rows` once more. Set `compute_once` if the rows come from
     shuffles or from a stream's state: should they be needed twice, they are then written first.
     """
-    large = [index for index, lookup in enumerate(lookups) if not is_small(lookup.table)]
-    if not large:
+    if all(is_small(lookup.table) for lookup in lookups):
         return reduce(join, lookups, rows)
     if compute_once:
         rows = materialize(rows)
-    if is_small(rows):
+    return look_up_parts(rows, [rows], lookups, spread_by)[0]
+
+
+def look_up_parts(
+    rows: DataFrame, parts: Sequence[DataFrame], lookups: Sequence[Lookup], spread_by: Sequence[str]
+) -> list[DataFrame]:
+    """`look_up` for several parts of the rows. They share one probe, and with it the shuffles of the lookups."""
+    large = [index for index, lookup in enumerate(lookups) if not is_small(lookup.table)]
+    if not large or is_small(rows):
         cut = [_cut_to(lookup, rows) if index in large else lookup for index, lookup in enumerate(lookups)]
-        return reduce(join, cut, rows)
+        return [reduce(join, cut, part) for part in parts]
     shards = dict(zip(large, hot_keys(rows, *(lookups[index].on for index in large))))
     for index, lookup in enumerate(lookups):
-        rows = salted_join(rows, lookup, shards.get(index, {}), spread_by)
-    return rows
+        parts = [salted_join(part, lookup, shards.get(index, {}), spread_by) for part in parts]
+    return list(parts)
+
+
+def small_ones_last(lookups: Sequence[Lookup]) -> list[Lookup]:
+    """Independent lookups in an order in which no shuffle carries the columns that a broadcast can add afterwards."""
+    return sorted(lookups, key=lambda lookup: is_small(lookup.table))
+
+
+def as_one(rows: DataFrame, first: Lookup, second: Lookup) -> list[Lookup]:
+    """Two large inner or left lookups as one by both keys, which saves many rows a shuffle. Others stay two.
+
+    It pays where the keys mostly go together, so that the rows hold few distinct pairs of them.
+    """
+    if any(map(is_small, (rows, first.table, second.table))):
+        return [first, second]
+    on = [*first.on, *second.on]
+    pairs = look_up(rows.select(*on).distinct(), first, second, spread_by=on, compute_once=True)
+    return [Lookup(pairs, on, null_safe=on)]
+
+
+def repeated_values(rows: DataFrame, column: str) -> Lookup:
+    """The values that stand in a column more than once. Nothing else of the rows is shuffled."""
+    return Lookup(materialize(rows.groupBy(column).count().where("count > 1").select(column)), [column])
 
 
 def sieved(rows: DataFrame, *lookups: Lookup, besides: str = "false") -> DataFrame:
@@ -73,13 +102,26 @@ def sieved(rows: DataFrame, *lookups: Lookup, besides: str = "false") -> DataFra
     return marked.where(any_of([passes, besides])).select(*rows.columns)
 
 
-def join_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join in which few rows have a partner. The rows are read twice, but only those few are shuffled."""
+def with_sieve_mark(rows: DataFrame, name: str, *lookups: Lookup) -> DataFrame:
+    """Add a flag that is true for the rows that have a key in any of the lookups, and for a few more."""
+    marked, passes = _with_sieves(rows, lookups)
+    return marked.selectExpr(*rows.columns, f"{passes} IS TRUE AS {name}")
+
+
+def split_by_sieve(rows: DataFrame, lookup: Lookup) -> list[DataFrame]:
+    """The rows that may have a key in the lookup, and those that certainly have none. No row is shuffled."""
+    marked, passes = _with_sieves(rows, [lookup])
+    return [marked.where(f"{passes} IS {outcome}").select(*rows.columns) for outcome in ("TRUE", "NOT TRUE")]
+
+
+def join_few(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: Literal["left", "left_anti"] = "left"
+) -> DataFrame:
+    """A join in which few rows have a partner. The rows are read twice, but only those few are shuffled."""
     if is_small(rows) or is_small(table):
-        return rows.join(table, list(on), "left")
-    marked, passes = _with_sieves(rows, [Lookup(table, on)])
-    likely, others = (marked.where(f"{passes} IS {outcome}").select(*rows.columns) for outcome in ("TRUE", "NOT TRUE"))
-    return likely.join(table, list(on), "left").unionByName(others, allowMissingColumns=True)
+        return rows.join(table, list(on), how)
+    likely, others = split_by_sieve(rows, Lookup(table, on))
+    return likely.join(table, list(on), how).unionByName(others, allowMissingColumns=True)
 
 
 def matching(rows: DataFrame, selective: Lookup, *further: Lookup, spread_by: Sequence[str]) -> DataFrame:
@@ -135,9 +177,8 @@ def _with_sieves(rows: DataFrame, lookups: Sequence[Lookup]) -> tuple[DataFrame,
     for place, lookup in enumerate(lookups):
         _check_key_types(rows, lookup)
         word, bit = f"pmod(shiftright({key_hash(lookup.on)}, 6), {SIEVE_WORDS})", f"int({key_hash(lookup.on)} & 63)"
-        bitmap = lookup.table.groupBy(F.expr(f"{word} AS _word_{place}")).agg(
-            F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits_{place}")
-        )
+        bits = lookup.table.selectExpr(f"{word} AS _word_{place}", f"shiftleft(1L, {bit}) AS _bit")
+        bitmap = bits.groupBy(f"_word_{place}").agg(F.expr(f"bit_or(_bit) AS _bits_{place}"))
         marked = marked.join(F.broadcast(bitmap), F.expr(f"{word} = _word_{place}"), "left")
         passes.append(f"getbit(_bits_{place}, {bit}) = 1")
     return marked, any_of(passes)

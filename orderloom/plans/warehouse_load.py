@@ -83,7 +83,8 @@ class WarehouseLoad:
         run_together(draft.spark, [partial(merge, dimension) for dimension in DIMENSIONS])
 
     def _merge_facts(self, draft: Draft) -> None:
-        stored, incoming = self._stored(draft, F_ORDER), build_facts(draft.read(STAGING), key_ids(draft))
+        stored = self._stored(draft, F_ORDER)
+        incoming = build_facts(draft.read(STAGING), key_ids(draft), all_stored=True)
         merged = merge_facts(stored, incoming, self.batch_time, largest_id("order_id", stored))
         write_merged(draft, merged, into_own_facts=True)
 

@@ -7,14 +7,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from orderloom import schemas
 from orderloom.functions.rows import any_null, named, null_names, row_fingerprint
-from orderloom.operators.joins import READING_TASK, Lookup, look_up, sieved, union_all, union_labelled
+from orderloom.operators.joins import (
+    READING_TASK,
+    Lookup,
+    look_up,
+    look_up_parts,
+    repeated_values,
+    sieved,
+    small_ones_last,
+    split_by_sieve,
+    union_all,
+    union_labelled,
+)
+from orderloom.operators.skew import is_small, key_hash
 from orderloom.schemas import STAGING, Table
+from orderloom.session import run_together
 from orderloom.sources.tables import Tables
 
 
@@ -51,6 +65,8 @@ EXT = Source("ext", schemas.EXT_ORDERS, (SourceLookup(schemas.EXT_CUSTOMERS, ("c
 SOURCES = (SRC1, SRC2, SRC3, EXT)
 SOURCE_TABLES = tuple(table for source in SOURCES for table in source.tables)
 STAGING_COLUMNS = tuple(STAGING.columns)
+# The staging columns that every source's orders have before any join.
+_ORDER_OUTLINE = tuple(name for name in STAGING_COLUMNS if all(name in source.orders.columns for source in SOURCES))
 
 # A staged order that lacks one of these cannot be matched to the dimensions or to a stored fact.
 REQUIRED_FOR_FACT = (
@@ -78,14 +94,31 @@ def conform(tables: Tables, source: Source, columns: Sequence[str] = STAGING_COL
 def delivered_rows(tables: Tables, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
     """All sources' rows with the name of their `source`, repeats included.
 
-    For jobs to which repeats make no difference: they save the shuffle of all 19 columns.
+    For jobs to which repeats make no difference: they save the search for them.
     """
     return union_labelled("source", {source.name: conform(tables, source, columns) for source in SOURCES})
 
 
 def staged_rows(tables: Tables) -> DataFrame:
-    """The distinct rows of all sources together, values unchanged."""
-    return union_all([conform(tables, source) for source in SOURCES]).distinct()
+    """The distinct rows of all sources together, values unchanged.
+
+    Lookups hold no repeats, so equal rows can only come from orders that agree in `_ORDER_OUTLINE`.
+    Those are found by its hash, and only they are shuffled to be compared in all their values.
+    """
+    orders = {source: tables.read(source.orders) for source in SOURCES}
+    if all(map(is_small, orders.values())):
+        return union_all([conform(tables, source) for source in SOURCES]).distinct()
+    hashed = {source: rows.selectExpr("*", f"{key_hash(_ORDER_OUTLINE)} AS outline") for source, rows in orders.items()}
+    repeated = repeated_values(union_all([rows.select("outline") for rows in hashed.values()]), "outline")
+
+    def joined(source: Source) -> list[DataFrame]:
+        lookups = _lookups(tables, source, STAGING_COLUMNS)
+        parts = look_up_parts(orders[source], split_by_sieve(hashed[source], repeated), lookups, BY_ORDER_AND_TASK)
+        return [part.selectExpr(*STAGING_COLUMNS) for part in parts]
+
+    by_source = run_together(tables.spark, [partial(joined, source) for source in SOURCES])
+    suspects, singles = map(union_all, zip(*by_source))
+    return singles.union(suspects.distinct())
 
 
 def rejected_rows(tables: Tables) -> DataFrame:
@@ -116,7 +149,8 @@ def with_reject_reasons(staged: DataFrame) -> DataFrame:
 
 
 def _lookups(tables: Tables, source: Source, columns: Sequence[str]) -> list[Lookup]:
-    return [
+    lookups = [
         Lookup(tables.read(table).select([name for name in table.columns if name in (*on, *columns)]).distinct(), on)
         for table, on in source.lookups
     ]
+    return small_ones_last(lookups)

@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import instant, placed_in
 from orderloom.functions.rows import exprs, names_where
 from orderloom.functions.status import CLEAN_STATUS, HAS_OLD_SPELLING
-from orderloom.operators.joins import READING_TASK, JoinType, Lookup, look_up, union_all
+from orderloom.operators.joins import (
+    READING_TASK,
+    JoinType,
+    Lookup,
+    as_one,
+    look_up,
+    union_all,
+)
 from orderloom.operators.numbering import numbered_parts, with_new_ids
-from orderloom.operators.skew import reusable
+from orderloom.operators.skew import is_small, reusable
 from orderloom.schemas import (
     ACTION,
     BIGINT,
@@ -32,6 +39,7 @@ from orderloom.sources.tables import Tables
 from orderloom.storage.scratch import materialize
 from orderloom.storage.store import Aside, Draft, Snapshot, months_in
 from orderloom.warehouse.dimensions import CRAFTSMAN, CUSTOMER, DIMENSIONS, PRODUCT, Dimension, surviving_ids
+from orderloom.warehouse.key_codes import by_code, code_column, code_of, ids_by_code
 
 # Each source numbers its own orders, so an order is recognised by these columns instead of its id.
 FACT_KEY = ("product_id", "craftsman_id", "customer_id", "order_created_date")
@@ -61,12 +69,13 @@ def key_ids(warehouse: Tables) -> KeyIds:
     return {each: surviving_ids(warehouse.read(each.table), each) for each in (PRODUCT, CUSTOMER, CRAFTSMAN)}
 
 
-def build_facts(staged: DataFrame, ids: KeyIds, compute_once: bool = False) -> DataFrame:
+def build_facts(staged: DataFrame, ids: KeyIds, compute_once: bool = False, all_stored: bool = False) -> DataFrame:
     """One incoming fact for each dated staged order whose craftsman, product and customer are stored.
 
-    Set `compute_once` unless `staged` is a stored table.
+    Set `compute_once` unless `staged` is a stored table. Set `all_stored` if the dimensions have just
+    been merged from these very orders, which saves a pass over their keys.
     """
-    resolved = _resolve(staged.where("order_created_date IS NOT NULL"), ids, "inner", compute_once)
+    resolved = _resolve(staged.where("order_created_date IS NOT NULL"), ids, "inner", compute_once, all_stored)
     return resolved.selectExpr(*INCOMING_FACTS.columns)
 
 
@@ -151,14 +160,26 @@ def with_dimensions(facts: DataFrame, warehouse: Tables) -> DataFrame:
     return look_up(facts, *lookups, spread_by=["order_id"])
 
 
-def _resolve(staged: DataFrame, ids: KeyIds, how: JoinType, compute_once: bool) -> DataFrame:
-    """Leave the sources' own ids behind and add the warehouse's."""
+def _resolve(staged: DataFrame, ids: KeyIds, how: JoinType, compute_once: bool, all_stored: bool = False) -> DataFrame:
+    """Leave the sources' own ids behind and add the warehouse's. Many orders are joined by their `key_codes`."""
     orders = staged.selectExpr(
         "order_id AS source_order_id", *NATURAL_FACT_KEY, "order_completion_date", f"{CLEAN_STATUS} AS order_status"
     )
-    lookups = {dimension: dimension.by_key(table, how) for dimension, table in ids.items()}
-    lookups[PRODUCT] = replace(lookups[PRODUCT], then=_without_known_descriptions)
-    return look_up(orders, *lookups.values(), spread_by=["source_order_id", READING_TASK], compute_once=compute_once)
+    codes = {}
+    if not is_small(orders):
+        orders, compute_once = materialize(orders) if compute_once else orders, False
+        codes = ids_by_code(ids, None if all_stored else orders)
+        orders = orders.selectExpr("*", *map(code_of, codes))
+    product, customer, craftsman = (
+        by_code(each, codes[each], how) if each in codes else each.by_key(ids[each], how)
+        for each in (PRODUCT, CUSTOMER, CRAFTSMAN)
+    )
+    lookups = [replace(product, then=_without_known_descriptions), customer, craftsman]
+    if len(codes) == len(ids):
+        if how == "inner":
+            lookups = [*as_one(orders, product, craftsman), customer]
+    found = look_up(orders, *lookups, spread_by=["source_order_id", READING_TASK], compute_once=compute_once)
+    return found.drop(*map(code_column, ids))
 
 
 def _without_known_descriptions(orders: DataFrame) -> DataFrame:
