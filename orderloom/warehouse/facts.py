@@ -18,6 +18,7 @@ from orderloom.operators.joins import (
     Lookup,
     as_one,
     look_up,
+    small_ones_last,
     union_all,
 )
 from orderloom.operators.numbering import numbered_parts, with_new_ids
@@ -153,11 +154,11 @@ def clean_statuses(facts: DataFrame) -> DataFrame:
 
 def with_dimensions(facts: DataFrame, warehouse: Tables) -> DataFrame:
     """Add the columns of each fact's craftsman, customer and product, null where it has none. The widest come last."""
-    lookups = [
+    customer, craftsman, product = (
         Lookup(warehouse.read(dimension.table).drop("load_dttm"), [dimension.id], "left")
-        for dimension in (CRAFTSMAN, CUSTOMER, PRODUCT)
-    ]
-    return look_up(facts, *lookups, spread_by=["order_id"])
+        for dimension in (CUSTOMER, CRAFTSMAN, PRODUCT)
+    )
+    return look_up(facts, *small_ones_last([customer, *as_one(facts, craftsman, product)]), spread_by=["order_id"])
 
 
 def _resolve(staged: DataFrame, ids: KeyIds, how: JoinType, compute_once: bool, all_stored: bool = False) -> DataFrame:

@@ -88,3 +88,19 @@ def test_keys_that_share_a_code_are_told_apart_by_their_values(spark, as_if_larg
     tables = open_tables(spark, with_plain_dimensions(tmp_path, src1_orders_wide=orders, d_product=products))
     built = facts.build_facts(tables.read(SRC1_ORDERS), facts.key_ids(tables))
     assert_rows(built, "source_order_id product_id", (1, 1), (3, 2))
+
+
+def test_facts_meet_three_dimensions_in_two_shuffles(spark, as_if_large, tmp_path):
+    stored = numbered({}, {"product_id": 9}, {"craftsman_id": 9}, {"customer_id": 9})
+    tables = open_tables(spark, with_plain_dimensions(tmp_path, f_order=stored))
+    described = facts.with_dimensions(tables.read(F_ORDER), tables)
+    of_facts = [columns for columns in shuffles_of(described) if "order_id" in columns]
+    assert len(of_facts) == 2 and not any(columns & {"craftsman_name", "product_name"} for columns in of_facts)
+    assert_rows(
+        described,
+        "order_id product_name craftsman_name customer_name",
+        (1, "Mug", "Pia Potter", "Bo Buyer"),
+        (2, None, "Pia Potter", "Bo Buyer"),
+        (3, "Mug", None, "Bo Buyer"),
+        (4, "Mug", "Pia Potter", None),
+    )
