@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.storage import files
 
+# Names and descriptions repeat far apart, which Snappy, the default, does not notice.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -53,5 +56,5 @@ def materialize(frame: DataFrame, folder: str | None = None, **parquet_options:
     """Compute a frame once and read it back: its lineage is cut and its real size is known."""
     spark = frame.sparkSession
     folder = folder or scratch_folder(spark)
-    frame.write.options(**parquet_options).parquet(folder)
+    frame.write.options(**PARQUET_OPTIONS | parquet_options).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

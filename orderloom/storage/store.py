@@ -30,7 +30,7 @@ from orderloom.operators.joins import Lookup, join
 from orderloom.schemas import TEXT, Table
 from orderloom.session import empty_frame
 from orderloom.storage import catalog, files
-from orderloom.storage.scratch import new_folder
+from orderloom.storage.scratch import PARQUET_OPTIONS, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -208,7 +208,7 @@ class Draft(Snapshot):
             declared = declared.selectExpr("*", f"{period} AS period")
             declared = declared if gathered else declared.hint("rebalance", "period")
             declared = declared.sortWithinPartitions(*levels, *table.sort_by)
-        declared.write.parquet(f"{self.root}/{folder}", partitionBy=levels)
+        declared.write.options(**PARQUET_OPTIONS).parquet(f"{self.root}/{folder}", partitionBy=levels)
         parts = [folder]
         for level in levels:
             below = ((part, name) for part in parts for name in files.list_names(self.spark, f"{self.root}/{part}"))

@@ -104,3 +104,9 @@ def test_facts_meet_three_dimensions_in_two_shuffles(spark, as_if_large, tmp_pat
         (3, "Mug", None, "Bo Buyer"),
         (4, "Mug", "Pia Potter", None),
     )
+
+
+def test_a_first_load_writes_its_tables_with_zstandard(spark, tmp_path):
+    plans.warehouse_first_load(spark, write_tables(tmp_path / "in", src1_orders_wide=[{}]), str(tmp_path / "out"))
+    files = [pq.read_metadata(path) for path in (tmp_path / "out").rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
