@@ -22,14 +22,16 @@ def count_anew(draft: Draft, orders: DataFrame) -> DataFrame:
     return draft.read(CRAFTSMAN_COUNTS)
 
 
-def recount(draft: Draft, orders: DataFrame, their_months: RowFilter) -> None:
+def recount(draft: Draft, orders: DataFrame, their_months: RowFilter, wanted: RowFilter | None = None) -> None:
     """Correct the counts of some customer months, given all their orders.
 
     Only the differences are appended, so readers just add up, and counting again adds nothing.
+    If `orders` or `their_months` cover further months, `wanted` picks the differences that count.
     """
     stored = draft.read_or_empty(CRAFTSMAN_COUNTS, their_months)
     taken_back = stored.withColumn("order_count", -stored.order_count)
-    draft.append(CRAFTSMAN_COUNTS, _summed(one_count_each(orders).unionByName(taken_back), "month"))
+    differences = _summed(one_count_each(orders).unionByName(taken_back), "month")
+    draft.append(CRAFTSMAN_COUNTS, wanted(differences) if wanted else differences)
 
 
 def favourite_craftsmen(counts: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ months, comes from stored counts; where it changes, the other months keep their
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from orderloom.functions.dates import ORDER_MONTH, period_of
@@ -16,7 +18,7 @@ from orderloom.mart.favourites import count_anew, favourite_craftsmen, recount
 from orderloom.mart.orders import product_lookup, with_products
 from orderloom.mart.report import FIGURES, month_figures, reported
 from orderloom.mart.writing import RowChanges, write_changes
-from orderloom.operators.joins import Lookup, matching
+from orderloom.operators.joins import Lookup, join, look_up, sieved
 from orderloom.operators.skew import reusable
 from orderloom.schemas import CRAFTSMAN_COUNTS, MART
 from orderloom.storage.store import Draft
@@ -35,14 +37,16 @@ def refresh_months(
     priced = [] if products is None else [product_lookup(products)]
     is_touched = Lookup(touched.select(*_MONTH), _MONTH, "left_semi", null_safe=["month"])
     dated = facts.selectExpr("*", f"{ORDER_MONTH} AS month")
-    orders = reusable(matching(dated, is_touched, *priced, spread_by=["order_id"]))
-    recount(draft, orders, lambda counts: matching(counts, is_touched, spread_by=["craftsman_id"]))
+    # A sieve passes whole months, so the few untouched ones can be dropped once they are aggregated.
+    orders = reusable(look_up(sieved(dated, is_touched), *priced, spread_by=["order_id"], compute_once=True))
+    only_touched = partial(join, lookup=is_touched)
+    recount(draft, orders, lambda counts: sieved(counts, is_touched), only_touched)
 
-    theirs = of_customers(touched)
-    favourites = favourite_craftsmen(draft.read(CRAFTSMAN_COUNTS, of_customers(touched, exactly=False)))
-    profiles = theirs(customers).join(favourites, "customer_id")
-    stored = stored_months(draft, theirs).select(*ROW_OUTLINE)
-    return write_changes(draft, as_changes(_old_and_new(stored, month_figures(orders), profiles)))
+    likely = of_customers(touched, exactly=False)
+    known = likely(customers).join(favourite_craftsmen(draft.read(CRAFTSMAN_COUNTS, likely)), "customer_id")
+    profiles = touched.select("customer_id").distinct().join(known, "customer_id", "left")
+    stored = stored_months(draft, likely).select(*ROW_OUTLINE)
+    return write_changes(draft, as_changes(_old_and_new(stored, only_touched(month_figures(orders)), profiles)))
 
 
 def ensure_counts(draft: Draft, facts: DataFrame, products: DataFrame | None = None) -> None:
@@ -52,7 +56,7 @@ def ensure_counts(draft: Draft, facts: DataFrame, products: DataFrame | None = N
 
 
 def _old_and_new(stored: DataFrame, recomputed: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The months that were recomputed, show another top craftsman than their profile, or have none.
+    """The profiled customers' months that were recomputed, show another top craftsman, or whose profile is empty.
 
     Undated orders form a month too. Its `period` is empty text, so that it can be joined on.
     """
@@ -69,7 +73,7 @@ def _old_and_new(stored: DataFrame, recomputed: DataFrame, profiles: DataFrame)
         f"coalesce({period_of('month')}, '') AS period",
         f"struct(month, {listed(FIGURES)}, typed_orders) AS figures",
     )
-    months = known.join(fresh, key, "full").join(profiles, "customer_id", "left")
+    months = known.join(fresh, key, "full").join(profiles, "customer_id")
     is_stale = "top_craftsman_id IS NULL OR old.top_craftsman_id <> top_craftsman_id"
     affected = months.where(f"figures IS NOT NULL OR {is_stale}")
     current = affected.selectExpr("id", "old", *profiles.columns, "inline(array(coalesce(figures, stored_figures)))")

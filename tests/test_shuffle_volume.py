@@ -110,3 +110,22 @@ def test_a_first_load_writes_its_tables_with_zstandard(spark, tmp_path):
     plans.warehouse_first_load(spark, write_tables(tmp_path / "in", src1_orders_wide=[{}]), str(tmp_path / "out"))
     files = [pq.read_metadata(path) for path in (tmp_path / "out").rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_refresh_shuffles_no_order_and_spares_what_a_sieve_lets_by(spark, shuffles, store, tmp_path, monkeypatch):
+    orders = [{}, {"order_created_date": date(2024, 2, 1)}, {"customer_id": 2}]
+    customers = [{}, {"customer_id": 2}]
+    before, after = (
+        order_tables(spark, with_plain_dimensions(tmp_path / name, f_order=numbered(*rows), d_customer=customers))
+        for name, rows in {"before": orders, "after": orders * 2}.items()
+    )
+    build_mart(before, store)
+    monkeypatch.setattr(joins, "key_hash", lambda key: "0L")
+    draft, touched = store.draft(), spark.sql("SELECT 1L AS customer_id, DATE '2024-03-01' AS month")
+    priced = materialize(after.priced())
+    shuffles.clear()
+    refresh_months(draft, touched, priced, after.customers)
+    assert shuffles and not any("order_id" in columns for columns in shuffles)
+    months = (1, "2024-03", 2), (1, "2024-02", 1), (2, "2024-03", 1)
+    assert_rows(draft.read(MART), "customer_id report_period count_order", *months)
+    assert draft.read(CRAFTSMAN_COUNTS).groupBy().sum("order_count").first()[0] == 4
