@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import instant, placed_in
-from orderloom.functions.rows import exprs, names_where
+from orderloom.functions.rows import any_null, any_of, exprs, names_where
 from orderloom.functions.status import CLEAN_STATUS, HAS_OLD_SPELLING
 from orderloom.operators.joins import (
     READING_TASK,
@@ -20,6 +20,7 @@ from orderloom.operators.joins import (
     look_up,
     small_ones_last,
     union_all,
+    with_sieve_mark,
 )
 from orderloom.operators.numbering import numbered_parts, with_new_ids
 from orderloom.operators.skew import is_small, reusable
@@ -177,11 +178,21 @@ def _resolve(staged: DataFrame, ids: KeyIds, how: JoinType, compute_once: bool,
     )
     lookups = [replace(product, then=_without_known_descriptions), customer, craftsman]
     if len(codes) == len(ids):
-        if how == "inner":
+        if how == "left":
+            orders = _without_known_keys(orders, codes)
+        else:
             lookups = [*as_one(orders, product, craftsman), customer]
     found = look_up(orders, *lookups, spread_by=["source_order_id", READING_TASK], compute_once=compute_once)
     return found.drop(*map(code_column, ids))
 
 
+def _without_known_keys(orders: DataFrame, codes: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Only an order that may be held back takes its natural keys along."""
+    unknown = (Lookup(table.where(f"{each.id} IS NULL"), [code_column(each)]) for each, table in codes.items())
+    doubtful = any_of(["may_be_unknown", any_null(["order_created_date", *map(code_column, codes)])])
+    keys = {column: F.expr(f"if({doubtful}, {column}, NULL)") for column in NATURAL_KEYS}
+    return with_sieve_mark(orders, "may_be_unknown", *unknown).withColumns(keys).drop("may_be_unknown")
+
+
 def _without_known_descriptions(orders: DataFrame) -> DataFrame:
     return orders.withColumn("product_description", F.expr("if(product_id IS NULL, product_description, NULL)"))

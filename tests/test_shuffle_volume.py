@@ -129,3 +129,16 @@ def test_a_refresh_shuffles_no_order_and_spares_what_a_sieve_lets_by(spark, shuf
     months = (1, "2024-03", 2), (1, "2024-02", 1), (2, "2024-03", 1)
     assert_rows(draft.read(MART), "customer_id report_period count_order", *months)
     assert draft.read(CRAFTSMAN_COUNTS).groupBy().sum("order_count").first()[0] == 4
+
+
+def test_only_orders_that_are_held_back_keep_their_keys(spark, as_if_large, tmp_path):
+    orders = numbered({}, {"product_name": "Jug"}, {"craftsman_email": None}, {"order_created_date": None})
+    tables = open_tables(spark, with_plain_dimensions(tmp_path, src1_orders_wide=orders))
+    assert_rows(
+        facts.build_or_hold_back(tables.read(SRC1_ORDERS), facts.key_ids(tables)),
+        "source_order_id unresolved customer_id customer_name product_description",
+        (1, "", 1, None, None),
+        (2, "product", 1, "Bo Buyer", "Blue glaze"),
+        (3, "craftsman", 1, "Bo Buyer", None),
+        (4, "order_created_date", 1, "Bo Buyer", None),
+    )
