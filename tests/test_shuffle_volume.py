@@ -142,3 +142,15 @@ def test_only_orders_that_are_held_back_keep_their_keys(spark, as_if_large, tmp_
         (3, "craftsman", 1, "Bo Buyer", None),
         (4, "order_created_date", 1, "Bo Buyer", None),
     )
+
+
+def test_a_load_from_a_catalog_resolves_orders_without_texts(spark, shuffles, store, tmp_path):
+    tables = open_tables(spark, with_plain_dimensions(tmp_path / "in", src1_orders_wide=[{}]))
+    names = {}
+    spark.sql("CREATE SCHEMA IF NOT EXISTS narrow")
+    for table in (*SOURCE_TABLES, *WAREHOUSE_TABLES):
+        names[table.name] = f"narrow.{table.name}"
+        spark.sql(f"CREATE OR REPLACE VIEW narrow.{table.name} AS SELECT * FROM parquet.`{tables.path(table)}`")
+    catalog_load(spark, names, store, BATCH_TIME).run()
+    assert_rows(spark.table(names[F_ORDER.name]), "order_id product_id craftsman_id customer_id", (1, 1, 1, 1))
+    assert_orders_carry_no_keys(shuffles)
