@@ -17,6 +17,7 @@ from orderloom.operators.joins import (
     JoinType,
     Lookup,
     as_one,
+    join_few,
     look_up,
     small_ones_last,
     union_all,
@@ -126,7 +127,8 @@ def changed_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime,
 def merge_facts(stored: DataFrame, incoming: DataFrame, batch_time: datetime, last_id: Column) -> DataFrame:
     """The fact table after taking the incoming facts, with an `action` on each row. Nothing is deleted."""
     changed = changed_facts(stored, incoming, batch_time, last_id)
-    kept = clean_statuses(stored).join(changed.where("action = 'updated'"), "order_id", "left_anti")
+    updated = changed.where("action = 'updated'").select("order_id")
+    kept = join_few(clean_statuses(stored), updated, ["order_id"], "left_anti")
     return kept.selectExpr(*F_ORDER.columns, "'kept' AS action").unionByName(changed)
 
 

@@ -154,3 +154,19 @@ def test_a_load_from_a_catalog_resolves_orders_without_texts(spark, shuffles, st
     catalog_load(spark, names, store, BATCH_TIME).run()
     assert_rows(spark.table(names[F_ORDER.name]), "order_id product_id craftsman_id customer_id", (1, 1, 1, 1))
     assert_orders_carry_no_keys(shuffles)
+
+
+def test_only_updated_facts_are_shuffled_to_find_the_kept_ones(spark, as_if_large, tmp_path, monkeypatch):
+    stored = numbered({"order_status": "created"}, *[{"customer_id": 9}] * 5)
+    folder = with_plain_dimensions(tmp_path, src1_orders_wide=[{}], f_order=stored)
+    joined, frames = [], type(spark.range(0))
+    join = frames.join
+
+    def counting(rows, other, on=None, how=None):
+        if how == "left_anti":
+            joined.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(frames, "join", counting)
+    assert_rows(warehouse.fact_merge(spark, folder), "action", ("updated",), *[("kept",)] * 5)
+    assert joined == [1]
