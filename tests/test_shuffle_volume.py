@@ -170,3 +170,10 @@ def test_only_updated_facts_are_shuffled_to_find_the_kept_ones(spark, as_if_larg
     monkeypatch.setattr(frames, "join", counting)
     assert_rows(warehouse.fact_merge(spark, folder), "action", ("updated",), *[("kept",)] * 5)
     assert joined == [1]
+
+
+def test_status_transitions_are_found_without_shuffling_keys(spark, shuffles, tmp_path):
+    folder = with_plain_dimensions(tmp_path, src1_orders_wide=[{}], f_order=[{"order_status": "created"}])
+    moves = quality.fact_status_transitions(spark, folder)
+    assert_rows(moves, "old_status new_status order_count", ("created", "done", 1))
+    assert_orders_carry_no_keys(shuffles)
