@@ -177,3 +177,9 @@ def test_status_transitions_are_found_without_shuffling_keys(spark, shuffles, tm
     moves = quality.fact_status_transitions(spark, folder)
     assert_rows(moves, "old_status new_status order_count", ("created", "done", 1))
     assert_orders_carry_no_keys(shuffles)
+
+
+def test_surplus_facts_are_found_without_shuffling_keys(spark, shuffles, tmp_path):
+    folder = with_plain_dimensions(tmp_path, src1_orders_wide=[{}, {}], f_order=numbered({}, {}, {}))
+    assert_rows(quality.dq_surplus_facts(spark, folder), "source_orders surplus_facts", (1, 2))
+    assert_orders_carry_no_keys(shuffles)
