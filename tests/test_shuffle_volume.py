@@ -183,3 +183,10 @@ def test_surplus_facts_are_found_without_shuffling_keys(spark, shuffles, tmp_pat
     folder = with_plain_dimensions(tmp_path, src1_orders_wide=[{}, {}], f_order=numbered({}, {}, {}))
     assert_rows(quality.dq_surplus_facts(spark, folder), "source_orders surplus_facts", (1, 2))
     assert_orders_carry_no_keys(shuffles)
+
+
+def test_staging_compares_only_orders_that_look_alike_in_any_source(spark, compared, tmp_path):
+    own = [*numbered(*[{}] * 8), {"order_id": 2, "customer_address": None}]
+    folder = write_tables(tmp_path, src1_orders_wide=own, ext_products_orders=[{}], ext_customers=[{}, {}])
+    assert_rows(sources.sources_unify(spark, folder), "order_id", *((order["order_id"],) for order in own))
+    assert compared == [4]
