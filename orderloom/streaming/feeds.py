@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructType
 
 from orderloom.functions.rows import row_digest
-from orderloom.operators.joins import Lookup, sieved
-from orderloom.operators.skew import reusable
+from orderloom.operators.joins import Lookup, join_few, repeated_values, sieved, split_by_sieve
+from orderloom.operators.skew import is_small, key_hash, reusable
 from orderloom.schemas import DATE, declare, optional, required
 from orderloom.storage.scratch import materialize
 from orderloom.storage.store import Draft, months_in
@@ -32,8 +32,17 @@ def first_arrivals(draft: Draft, name: str, batch: DataFrame) -> DataFrame:
     if _DAY in batch.columns:
         seen = declare(seen.name, *seen.schema, optional(_DAY, DATE), month_from=_DAY)
         months = months_in(seen, batch)
-    rows = reusable(batch.distinct().selectExpr("*", f"{row_digest(batch.columns)} AS _digest"))
+    rows = reusable(_distinct(batch).selectExpr("*", f"{row_digest(batch.columns)} AS _digest"))
     earlier = sieved(draft.read_or_empty(seen, months=months), Lookup(rows, ["_digest"]))
-    new = materialize(rows.join(earlier, "_digest", "left_anti"))
+    new = materialize(join_few(rows, reusable(earlier.select("_digest")), ["_digest"], "left_anti"))
     draft.append(seen, new)
     return new.select(*batch.columns)
+
+
+def _distinct(batch: DataFrame) -> DataFrame:
+    """Of a large batch, only the rows whose hash repeats are shuffled and compared."""
+    if is_small(batch):
+        return batch.distinct()
+    hashed = batch.selectExpr("*", f"{key_hash(batch.columns)} AS _hash")
+    suspects, singles = split_by_sieve(hashed, repeated_values(hashed, "_hash"))
+    return singles.union(suspects.distinct()).drop("_hash")

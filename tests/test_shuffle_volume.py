@@ -190,3 +190,13 @@ def test_staging_compares_only_orders_that_look_alike_in_any_source(spark, compa
     folder = write_tables(tmp_path, src1_orders_wide=own, ext_products_orders=[{}], ext_customers=[{}, {}])
     assert_rows(sources.sources_unify(spark, folder), "order_id", *((order["order_id"],) for order in own))
     assert compared == [4]
+
+
+def test_a_large_batch_compares_only_rows_that_look_alike(spark, compared, store, tmp_path):
+    # Hashing passes over nulls, so the last two rows differ but hash alike.
+    alike = [{"customer_name": "x", "customer_address": None}, {"customer_name": None, "customer_address": "x"}]
+    folder = write_tables(tmp_path / "in", src1_orders_wide=[*numbered(*[{}] * 6), {}, *alike])
+    draft, batch = store.draft(), open_tables(spark, folder).read(SRC1_ORDERS)
+    assert_rows(first_arrivals(draft, "orders", batch.where("order_id < 3")), "order_id", (1,), (1,), (1,), (2,))
+    assert_rows(first_arrivals(draft, "orders", batch), "order_id", (3,), (4,), (5,), (6,))
+    assert compared == [4, 4]
