@@ -200,3 +200,10 @@ def test_a_large_batch_compares_only_rows_that_look_alike(spark, compared, store
     assert_rows(first_arrivals(draft, "orders", batch.where("order_id < 3")), "order_id", (1,), (1,), (1,), (2,))
     assert_rows(first_arrivals(draft, "orders", batch), "order_id", (3,), (4,), (5,), (6,))
     assert compared == [4, 4]
+
+
+def test_conflicts_are_counted_without_comparing_all_orders(spark, compared, tmp_path):
+    orders = numbered({}, {}, {"customer_address": "3 New Street"})
+    conflicts = quality.dq_dim_conflicts(spark, write_tables(tmp_path, src1_orders_wide=[*orders, orders[0]]))
+    assert_rows(conflicts, "dimension variant_count row_count", ("customer", 2, 3))
+    assert compared == [2]
