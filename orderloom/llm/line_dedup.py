@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rows import all_of, exprs, listed
 from orderloom.llm.cluster import settle, settle_alone
-from orderloom.llm.documents import DOCUMENT_KEY, computed_once, words_of, wrapped
+from orderloom.llm.documents import DOCUMENT_KEY, computed_once, wrapped
 from orderloom.operators.joins import Lookup, join_few, look_up, sieved
 
 # A ranked token is its hash, with the logarithm of its frequency in place of the highest byte.
@@ -111,55 +111,73 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.selectExpr(f"struct({listed(DOCUMENT_KEY)}, line_no) AS line", "spelling")
 
 
-def _tokens(text: str) -> str:
-    return words_of(f"lower({text})")
+def _pieces(line: str) -> str:
+    """A line's lower-cased words, with empty pieces where white space repeats. Cheaper than a regular expression."""
+    text = f"lower({line})"
+    for blank in "\t\v\f\r":
+        text = f"replace({text}, chr({ord(blank)}), ' ')"
+    return f"split({text}, ' ')"
 
 
 def _rarity_table(texts: DataFrame, pages: int) -> Column:
-    """A scalar: pages of one byte per cell, which grows with the logarithm of the cell's word count."""
-    words = texts.selectExpr(f"explode({_tokens('text')}) AS word")
-    counts = words.groupBy(F.expr(f"int({_cell('xxhash64(word)', pages)}) AS cell")).count()
+    """A scalar: one byte per cell, which grows with the logarithm of the cell's word count."""
+    words = _lines(texts).selectExpr(f"explode_outer({_pieces('spelling')}) AS word")
+    counts = words.groupBy(F.expr(f"{_cell('xxhash64(word)', pages)} AS cell")).count()
     level = f"least(127, 1 + {_LEVELS_PER_DOUBLING} * log2(count))"
-    entry = f"struct(cell % {_CELLS_PER_PAGE} AS slot, tinyint({level}) AS level)"
     filled = counts.groupBy(F.expr(f"cell DIV {_CELLS_PER_PAGE} AS id")).agg(
-        F.expr(f"sort_array(collect_list({entry})) AS entries")
+        F.expr(f"sort_array(collect_list(shiftleft(cell % {_CELLS_PER_PAGE}, 8) | int({level}))) AS entries")
     )
     # No word ever looks at an empty cell, so each entry may simply fill the gap before it.
-    gap = "entry.slot - coalesce(get(entries, i - 1).slot, -1)"
-    levels = f"flatten(transform(entries, (entry, i) -> array_repeat(entry.level, {gap})))"
+    gap = "shiftright(entry, 8) - coalesce(shiftright(get(entries, i - 1), 8), -1)"
+    levels = f"flatten(transform(entries, (entry, i) -> array_repeat(tinyint(entry & 127), {gap})))"
     paged = texts.sparkSession.range(pages).join(filled.selectExpr("id", f"{levels} AS levels"), "id", "left")
-    return settle(paged).selectExpr("sort_array(collect_list(struct(id, levels))).levels").scalar()
+    padded = f"slice(concat(coalesce(levels, array()), array_repeat(0Y, {_CELLS_PER_PAGE})), 1, {_CELLS_PER_PAGE})"
+    whole = settle(paged.selectExpr("id", f"{padded} AS levels"))
+    return whole.selectExpr("flatten(sort_array(collect_list(struct(id, levels))).levels)").scalar()
 
 
-def _cell(token_hash: str, pages: int) -> str:
-    return f"pmod({token_hash}, {pages * _CELLS_PER_PAGE})"
+def _cell(word_hash: str, pages: int) -> str:
+    return f"pmod(hash({word_hash}), {pages * _CELLS_PER_PAGE})"
 
 
 def _token_sets(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The first `line` with each token set, with the set's `size`, `prefix`, `sketch` and bitmap.
 
     Lines too short to match stand for themselves, with size 0. Ids hold only once this is written.
+    Spark interprets lambdas and all that feeds them. So each array below is a column of its own, and free
+    of nulls, which lets generated code sort it as plain numbers.
     """
     pages = -(-matching.rarity_cells // _CELLS_PER_PAGE)
-    level = f"rarity[int({_cell('hash', pages)} DIV {_CELLS_PER_PAGE})][int(hash & {_CELLS_PER_PAGE - 1})]"
-    rank = f"shiftleft(bigint({level}), {_HASH_BITS}) | shiftrightunsigned(hash, {64 - _HASH_BITS})"
-    ranked = f"transform(array_distinct(transform({_tokens('spelling')}, word -> xxhash64(word))), hash -> {rank})"
+    hashes = f"array_remove(array_distinct(transform({_pieces('spelling')}, word -> xxhash64(word))), xxhash64(''))"
+    # The zero marks where the negative hashes end. They flip bits in one half of the bitmap, the others in the other.
+    ordered = _lines(texts).selectExpr("line", f"sort_array(concat({hashes}, array(0L))) AS hashes")
+    zero, can_match = "int(array_position(hashes, 0L))", f"size(hashes) > {matching.min_tokens}"
+    halves = ordered.selectExpr(
+        "line",
+        f"slice(hashes, 1, if({can_match}, {zero} - 1, 0)) AS below",
+        f"slice(hashes, {zero} + 1, if({can_match}, size(hashes), 0)) AS above",
+    ).selectExpr("*", "concat(below, above) AS words")
+    level = f"coalesce(rarity[{_cell('word', pages)}], 0Y)"
+    rank = f"shiftleft(bigint({level}), {_HASH_BITS}) | shiftrightunsigned(word, {64 - _HASH_BITS})"
     # A lambda cannot hold a subquery, but it can use one through a column that is dropped again.
-    lines = _lines(texts).withColumn("rarity", _rarity_table(texts, pages)).selectExpr("line", f"{ranked} AS ranked")
-    lines = computed_once(lines, tokens=f"if(size(ranked) >= {matching.min_tokens}, sort_array(ranked), array())")
+    lines = halves.withColumn("rarity", _rarity_table(texts, pages)).selectExpr(
+        "line",
+        f"sort_array(transform(words, word -> {rank})) AS tokens",
+        "aggregate(below, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word))) AS low",
+        "aggregate(above, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word))) AS high",
+    )
     neighbours = "transform(slice(tokens, 2, int(size(tokens) DIV 2)), (token, i) -> hash(tokens[i], token))"
     described = lines.selectExpr(
         "line",
         "size(tokens) AS size",
         "if(size(tokens) > 0, xxhash64(tokens), xxhash64(line)) AS digest",
-        # Each token flips one of 128 bits. `flips` holds both halves folded together, and `high` one.
-        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) AS flips",
-        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(shiftright(token, 6) & 1, int(token & 63))) AS high",
+        "low",
+        "high",
         f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', matching)}), token -> hash(token)) AS prefix",
         f"slice(sort_array({neighbours}), 1, {_SKETCH_SIZE}) AS sketch",
     )
     first = F.expr("min(struct(line, prefix, sketch)) AS first")
-    firsts = described.groupBy("digest", "size", F.expr("flips ^ high AS low"), "high").agg(first)
+    firsts = described.groupBy("digest", "size", "low", "high").agg(first)
     return firsts.selectExpr("monotonically_increasing_id() AS set_id", "first.*", "size", "low", "high")
 
 
@@ -242,8 +260,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     spellings = (Lookup(spelt.toDF(side, f"{side}_spelling"), [side]) for side in ("earlier", "later"))
     compared = computed_once(
         look_up(pairs, *spellings, spread_by=["earlier", "later"]),
-        one=f"array_distinct({_tokens('earlier_spelling')})",
-        other=f"array_distinct({_tokens('later_spelling')})",
+        one=f"array_except({_pieces('earlier_spelling')}, array(''))",
+        other=f"array_except({_pieces('later_spelling')}, array(''))",
     )
     similar = f"{whole + part}L * size(array_intersect(one, other)) >= {part}L * (size(one) + size(other))"
     return compared.where(similar).select("set_id").distinct()

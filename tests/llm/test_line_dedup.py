@@ -76,3 +76,13 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_a_threshold_outside_its_range_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         LineMatching(threshold=0)
+
+
+def test_words_end_at_ascii_white_space_and_are_cut_without_a_regular_expression(spark, monkeypatch, capsys):
+    frames = type(spark.range(0))
+    write = frames.write.fget
+    monkeypatch.setattr(frames, "write", property(lambda frame: frame.explain() or write(frame)))
+    rows = [(1, "a b é d e\n \t"), (2, " E\td\vÉ\fb  a\r\n \t\na b é d e")]
+    assert_rows(dedup_lines(documents(spark, rows)), "doc_id text n_removed", *by_brute_force(rows, LineMatching()))
+    plans = capsys.readouterr().out
+    assert "split(" in plans and "regexp_extract_all" not in plans
