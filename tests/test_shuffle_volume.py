@@ -202,6 +202,13 @@ def test_a_large_batch_compares_only_rows_that_look_alike(spark, compared, store
     assert compared == [4, 4]
 
 
+def test_a_catch_up_shuffles_orders_only_to_join_them_once(spark, shuffles, tmp_path):
+    folder = with_plain_dimensions(tmp_path, f_order=numbered({}, {"load_dttm": BATCH_TIME}))
+    batches = plans.mart_batch_replay(spark, folder)
+    assert_rows(batches, "batch inserted_rows changed_rows", ("2024-Q1", 1, 0), ("2025-Q1", 0, 1))
+    assert sum("order_id" in columns for columns in shuffles) == 2
+
+
 def test_conflicts_are_counted_without_comparing_all_orders(spark, compared, tmp_path):
     orders = numbered({}, {}, {"customer_address": "3 New Street"})
     conflicts = quality.dq_dim_conflicts(spark, write_tables(tmp_path, src1_orders_wide=[*orders, orders[0]]))
