@@ -34,6 +34,8 @@ class Lookup:
     null_safe: Collection[str] = ()
     # Applied to the joined rows, for instance to drop what later joins need not carry.
     then: Callable[[DataFrame], DataFrame] | None = None
+    # Equal rows of the table count once. They are dropped in the join's own shuffle, not in one before it.
+    distinct: bool = False
 
 
 def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = (), compute_once: bool = False) -> DataFrame:
@@ -131,12 +133,13 @@ def matching(rows: DataFrame, selective: Lookup, *further: Lookup, spread_by: Se
 
 def join(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """The plain join, for keys that cannot be hot."""
+    table = lookup.table.repartition(*lookup.on).distinct() if lookup.distinct else lookup.table
     if lookup.null_safe:
         renamed = {column: f"_lookup_{column}" for column in lookup.on}
         equal = all_of(f"{own} {'<=>' if own in lookup.null_safe else '='} {other}" for own, other in renamed.items())
-        joined = rows.join(lookup.table.withColumnsRenamed(renamed), F.expr(equal), lookup.how).drop(*renamed.values())
+        joined = rows.join(table.withColumnsRenamed(renamed), F.expr(equal), lookup.how).drop(*renamed.values())
     else:
-        joined = rows.join(lookup.table, list(lookup.on), lookup.how)
+        joined = rows.join(table, list(lookup.on), lookup.how)
     return lookup.then(joined) if lookup.then else joined
 
 
@@ -152,13 +155,18 @@ def salted_join(rows: DataFrame, lookup: Lookup, shards: Mapping[int, int], spre
     # At most two rows per shuffle partition; see `hot_keys`.
     hot = F.broadcast(number_table(rows.sparkSession, ["_key_hash", "_shards"], shards.items()))
     count = "coalesce(_shards, 1)"
+    table = lookup.table
+    if lookup.distinct:
+        # A hot key's repeats would be copied to each of its shards.
+        is_hot = f"{key_hash(lookup.on)} IN ({listed(f'{value}L' for value in shards)})"
+        table = table.where(f"NOT {is_hot}").union(table.where(is_hot).distinct())
 
     def with_shard(side: DataFrame, shard: str) -> DataFrame:
         marked = side.join(hot, F.expr(f"{key_hash(lookup.on)} = _key_hash"), "left")
         return marked.selectExpr(*side.columns, f"{shard} AS _shard")
 
     dealt = with_shard(rows, f"pmod(xxhash64({listed(spread_by or [READING_TASK])}), {count})")
-    copied = with_shard(lookup.table, f"explode(sequence(0L, {count} - 1))")
+    copied = with_shard(table, f"explode(sequence(0L, {count} - 1))")
     return join(dealt, replace(lookup, table=copied, on=[*lookup.on, "_shard"])).drop("_shard")
 
 
@@ -185,7 +193,7 @@ def _with_sieves(rows: DataFrame, lookups: Sequence[Lookup]) -> tuple[DataFrame,
 
 
 def _cut_to(lookup: Lookup, rows: DataFrame) -> Lookup:
-    wanted = replace(lookup, table=rows.select(*lookup.on), how="left_semi", then=None)
+    wanted = replace(lookup, table=rows.select(*lookup.on), how="left_semi", then=None, distinct=False)
     return replace(lookup, table=join(lookup.table, wanted))
 
 

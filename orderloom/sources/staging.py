@@ -149,8 +149,8 @@ def with_reject_reasons(staged: DataFrame) -> DataFrame:
 
 
 def _lookups(tables: Tables, source: Source, columns: Sequence[str]) -> list[Lookup]:
-    lookups = [
-        Lookup(tables.read(table).select([name for name in table.columns if name in (*on, *columns)]).distinct(), on)
-        for table, on in source.lookups
-    ]
-    return small_ones_last(lookups)
+    def cut_down(table: Table, on: Sequence[str]) -> Lookup:
+        wanted = [name for name in table.columns if name in (*on, *columns)]
+        return Lookup(tables.read(table).select(wanted), on, distinct=True)
+
+    return small_ones_last([cut_down(table, on) for table, on in source.lookups])

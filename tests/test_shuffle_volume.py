@@ -21,7 +21,7 @@ from orderloom.plans.warehouse_load import WAREHOUSE_TABLES, WarehouseLoad, cata
 from orderloom.quality import queries as quality
 from orderloom.schemas import CRAFTSMAN_COUNTS, F_ORDER, MART, SRC1_ORDERS
 from orderloom.sources import queries as sources
-from orderloom.sources.staging import SOURCE_TABLES
+from orderloom.sources.staging import EXT, SOURCE_TABLES, conform
 from orderloom.sources.tables import open_tables
 from orderloom.storage.scratch import materialize
 from orderloom.streaming.feeds import first_arrivals
@@ -214,3 +214,14 @@ def test_conflicts_are_counted_without_comparing_all_orders(spark, compared, tmp
     conflicts = quality.dq_dim_conflicts(spark, write_tables(tmp_path, src1_orders_wide=[*orders, orders[0]]))
     assert_rows(conflicts, "dimension variant_count row_count", ("customer", 2, 3))
     assert compared == [2]
+
+
+def test_a_salted_lookup_loses_its_repeats_in_the_shuffle_of_its_join(spark, as_if_large, tmp_path, capsys):
+    customers = [{}, {}, {"customer_id": 2, "customer_name": "Cy"}, {"customer_id": 2, "customer_name": "Cy"}]
+    orders = numbered(*[{}] * 40, {"customer_id": 2})
+    folder = write_tables(tmp_path, ext_products_orders=orders, ext_customers=customers)
+    joined = conform(open_tables(spark, folder), EXT)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"HashAggregate.*\n.*Exchange hashpartitioning\(customer_id#\w+, _shard#", plan)
+    assert_rows(joined, "customer_name", *[("Bo Buyer",)] * 40, ("Cy",))
