@@ -13,6 +13,7 @@ from orderloom.sources.tables import check_types, open_tables, read_tables
 from orderloom.storage.store import publish_table
 from orderloom.warehouse.dimensions import DIMENSIONS
 from orderloom.warehouse.facts import NATURAL_FACT_KEY, NATURAL_KEYS, build_facts, key_ids, pair_facts
+from orderloom.warehouse.key_codes import with_codes
 
 
 def new_source_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -185,7 +186,7 @@ def fact_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     One row per old and new status. They are equal where only the completion date would change.
     """
     tables = open_tables(spark, folder)
-    incoming = build_facts(staged_rows(tables), key_ids(tables), compute_once=True)
+    incoming = build_facts(staged_rows(tables, with_codes), key_ids(tables), compute_once=True, sources=tables)
     return accounting.status_transitions(pair_facts(tables.read(F_ORDER), incoming))
 
 

@@ -5,9 +5,9 @@ To add a source, declare its tables in `schemas` and add one entry to `SOURCES`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -80,6 +80,19 @@ REQUIRED_FOR_FACT = (
 )
 IS_REJECTED = any_null(REQUIRED_FOR_FACT)
 
+# Shortens, row by row, the craftsman, product or customer that rows have from the given table. Ids stay as they are.
+Shortening = Callable[[DataFrame, Table], DataFrame]
+
+
+def unshortened(rows: DataFrame, table: Table) -> DataFrame:
+    return rows
+
+
+def exported_values(tables: Tables, columns: Sequence[str]) -> DataFrame:
+    """These columns of every source table that has them all: whatever can reach staging, found without a join."""
+    holders = [table for table in SOURCE_TABLES if set(columns) <= set(table.columns)]
+    return union_all([tables.read(table).select(*columns) for table in holders])
+
 
 def conform(tables: Tables, source: Source, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
     """One source's orders in the staging columns, or some of them. An order without its lookup row is dropped.
@@ -99,26 +112,32 @@ def delivered_rows(tables: Tables, columns: Sequence[str] = STAGING_COLUMNS) ->
     return union_labelled("source", {source.name: conform(tables, source, columns) for source in SOURCES})
 
 
-def staged_rows(tables: Tables) -> DataFrame:
+def staged_rows(tables: Tables, shorten: Shortening = unshortened) -> DataFrame:
     """The distinct rows of all sources together, values unchanged.
 
     Lookups hold no repeats, so equal rows can only come from orders that agree in `_ORDER_OUTLINE`.
     Those are found by its hash, and only they are shuffled to be compared in all their values.
+
+    A job that needs less than the texts can `shorten` the distinct rows. Orders that are not compared
+    are then shortened before their joins, so that no shuffle carries their texts.
     """
     orders = {source: tables.read(source.orders) for source in SOURCES}
     if all(map(is_small, orders.values())):
-        return union_all([conform(tables, source) for source in SOURCES]).distinct()
+        return shorten(union_all([conform(tables, source) for source in SOURCES]).distinct(), STAGING)
     hashed = {source: rows.selectExpr("*", f"{key_hash(_ORDER_OUTLINE)} AS outline") for source, rows in orders.items()}
     repeated = repeated_values(union_all([rows.select("outline") for rows in hashed.values()]), "outline")
 
     def joined(source: Source) -> list[DataFrame]:
         lookups = _lookups(tables, source, STAGING_COLUMNS)
-        parts = look_up_parts(orders[source], split_by_sieve(hashed[source], repeated), lookups, BY_ORDER_AND_TASK)
-        return [part.selectExpr(*STAGING_COLUMNS) for part in parts]
+        suspects, singles = split_by_sieve(hashed[source], repeated)
+        parts = [suspects, shorten(singles, source.orders)]
+        suspects, singles = look_up_parts(orders[source], parts, lookups, BY_ORDER_AND_TASK)
+        return [suspects.select(*STAGING_COLUMNS), reduce(shorten, source.tables[1:], singles)]
 
     by_source = run_together(tables.spark, [partial(joined, source) for source in SOURCES])
-    suspects, singles = map(union_all, zip(*by_source))
-    return singles.union(suspects.distinct())
+    suspects, singles = zip(*by_source)
+    compared = shorten(union_all(suspects).distinct(), STAGING)
+    return union_all([*(part.select(*compared.columns) for part in singles), compared])
 
 
 def rejected_rows(tables: Tables) -> DataFrame:

@@ -88,6 +88,11 @@ CUSTOMER = Dimension(
 DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 
 
+def dimensions_in(table: Table) -> list[Dimension]:
+    """The dimensions whose values a table holds, and not just their ids."""
+    return [dimension for dimension in DIMENSIONS if set(dimension.key) <= set(table.columns)]
+
+
 def load_dimension(
     draft: Draft, orders: DataFrame, stored: DataFrame, dimension: Dimension, batch_time: datetime, last_id: Column
 ) -> None:

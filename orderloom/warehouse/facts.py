@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from orderloom.schemas import (
     optional,
     required,
 )
+from orderloom.sources.staging import exported_values
 from orderloom.sources.tables import Tables
 from orderloom.storage.scratch import materialize
 from orderloom.storage.store import Aside, Draft, Snapshot, months_in
@@ -72,14 +74,17 @@ def key_ids(warehouse: Tables) -> KeyIds:
     return {each: surviving_ids(warehouse.read(each.table), each) for each in (PRODUCT, CUSTOMER, CRAFTSMAN)}
 
 
-def build_facts(staged: DataFrame, ids: KeyIds, compute_once: bool = False, all_stored: bool = False) -> DataFrame:
+def build_facts(
+    staged: DataFrame, ids: KeyIds, compute_once: bool = False, all_stored: bool = False, sources: Tables | None = None
+) -> DataFrame:
     """One incoming fact for each dated staged order whose craftsman, product and customer are stored.
 
     Set `compute_once` unless `staged` is a stored table. Set `all_stored` if the dimensions have just
-    been merged from these very orders, which saves a pass over their keys.
+    been merged from these very orders, which saves a pass over their keys. If they were staged `with_codes`,
+    pass their `sources`: the keys are then checked there, and many orders are staged without their texts.
     """
-    resolved = _resolve(staged.where("order_created_date IS NOT NULL"), ids, "inner", compute_once, all_stored)
-    return resolved.selectExpr(*INCOMING_FACTS.columns)
+    dated = staged.where("order_created_date IS NOT NULL")
+    return _resolve(dated, ids, "inner", compute_once, all_stored, sources).selectExpr(*INCOMING_FACTS.columns)
 
 
 def build_or_hold_back(staged: DataFrame, ids: KeyIds, compute_once: bool = False) -> DataFrame:
@@ -164,16 +169,28 @@ def with_dimensions(facts: DataFrame, warehouse: Tables) -> DataFrame:
     return look_up(facts, *small_ones_last([customer, *as_one(facts, craftsman, product)]), spread_by=["order_id"])
 
 
-def _resolve(staged: DataFrame, ids: KeyIds, how: JoinType, compute_once: bool, all_stored: bool = False) -> DataFrame:
+def _resolve(
+    staged: DataFrame,
+    ids: KeyIds,
+    how: JoinType,
+    compute_once: bool,
+    all_stored: bool = False,
+    sources: Tables | None = None,
+) -> DataFrame:
     """Leave the sources' own ids behind and add the warehouse's. Many orders are joined by their `key_codes`."""
-    orders = staged.selectExpr(
-        "order_id AS source_order_id", *NATURAL_FACT_KEY, "order_completion_date", f"{CLEAN_STATUS} AS order_status"
-    )
-    codes = {}
-    if not is_small(orders):
+    details = ["order_id AS source_order_id", "order_completion_date", f"{CLEAN_STATUS} AS order_status"]
+    orders = staged.selectExpr(*details, *NATURAL_FACT_KEY)
+    if is_small(orders):
+        codes = {}
+    elif sources is None:
         orders, compute_once = materialize(orders) if compute_once else orders, False
-        codes = ids_by_code(ids, None if all_stored else orders)
+        codes = ids_by_code(ids, None if all_stored else orders.select)
         orders = orders.selectExpr("*", *map(code_of, codes))
+    else:
+        codes = ids_by_code(ids, partial(exported_values, sources))
+        keys = () if len(codes) == len(ids) else NATURAL_KEYS
+        orders = staged.selectExpr(*details, *keys, "order_created_date", *map(code_column, codes))
+        orders, compute_once = materialize(orders) if compute_once else orders, False
     product, customer, craftsman = (
         by_code(each, codes[each], how) if each in codes else each.by_key(ids[each], how)
         for each in (PRODUCT, CUSTOMER, CRAFTSMAN)

@@ -5,16 +5,17 @@ A code is a hash. It is used only after the keys themselves have shown that no t
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderloom.operators.joins import JoinType, Lookup
 from orderloom.operators.skew import key_hash
+from orderloom.schemas import Table
 from orderloom.session import run_together
 from orderloom.storage.scratch import materialize
-from orderloom.warehouse.dimensions import Dimension, surviving_ids
+from orderloom.warehouse.dimensions import Dimension, dimensions_in, surviving_ids
 
 
 def code_column(dimension: Dimension) -> str:
@@ -26,15 +27,23 @@ def code_of(dimension: Dimension) -> str:
     return f"if({dimension.has_key}, {key_hash(dimension.key)}, NULL) AS {code_column(dimension)}"
 
 
-def ids_by_code(ids: Mapping[Dimension, DataFrame], orders: DataFrame | None) -> dict[Dimension, DataFrame]:
-    """Per dimension, the code of each key in `ids` or `orders`, with its id or else null.
+def with_codes(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the code of each natural key that the rows have from this table."""
+    return rows.selectExpr("*", *map(code_of, dimensions_in(table)))
 
-    A dimension in which two keys share a code is left out. `orders` may be None if `ids` holds all their usable keys.
+
+def ids_by_code(
+    ids: Mapping[Dimension, DataFrame], offered: Callable[[Sequence[str]], DataFrame] | None
+) -> dict[Dimension, DataFrame]:
+    """Per dimension, the code of each key that is in `ids` or offered, with its id or else null.
+
+    A dimension in which two keys share a code is left out. `offered` gives all values that orders
+    may have in some columns. It can be None if `ids` holds all their usable keys.
     """
 
     def coded(dimension: Dimension, keys: DataFrame) -> DataFrame | None:
-        if orders is not None:
-            keys = surviving_ids(keys.unionByName(orders.select(*dimension.key), allowMissingColumns=True), dimension)
+        if offered is not None:
+            keys = surviving_ids(keys.unionByName(offered(list(dimension.key)), allowMissingColumns=True), dimension)
         codes = materialize(keys.selectExpr(code_of(dimension), dimension.id))
         return codes if codes.groupBy(code_column(dimension)).count().where("count > 1").isEmpty() else None
 

@@ -225,3 +225,20 @@ def test_a_salted_lookup_loses_its_repeats_in_the_shuffle_of_its_join(spark, as_
     plan = capsys.readouterr().out
     assert re.search(r"HashAggregate.*\n.*Exchange hashpartitioning\(customer_id#\w+, _shard#", plan)
     assert_rows(joined, "customer_name", *[("Bo Buyer",)] * 40, ("Cy",))
+
+
+@pytest.fixture
+def written(spark, as_if_large, monkeypatch) -> list[set[str]]:
+    """The columns of every frame that is written during the test."""
+    seen, frames = [], type(spark.range(0))
+    write = frames.write.fget
+    monkeypatch.setattr(frames, "write", property(lambda frame: seen.append(set(frame.columns)) or write(frame)))
+    return seen
+
+
+def test_status_transitions_stage_their_orders_without_texts(spark, written, tmp_path):
+    orders, stored = numbered({}, {"product_name": "Jug"}), [{"order_status": "created"}]
+    folder = with_plain_dimensions(tmp_path, ext_products_orders=orders, ext_customers=[{}], f_order=stored)
+    moves = quality.fact_status_transitions(spark, folder)
+    assert_rows(moves, "old_status new_status order_count", ("created", "done", 1))
+    assert_orders_carry_no_keys(written)
