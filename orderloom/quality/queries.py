@@ -214,7 +214,8 @@ def dq_surplus_facts(spark: SparkSession, folder: str) -> DataFrame:
     One row per fact key. The usual cause is a dimension row that was stored twice and got a copy of each order.
     """
     tables = open_tables(spark, folder)
-    return reconciliation.surplus_facts(build_facts(staged_rows(tables), key_ids(tables), compute_once=True), tables)
+    incoming = build_facts(staged_rows(tables, with_codes), key_ids(tables), compute_once=True, sources=tables)
+    return reconciliation.surplus_facts(incoming, tables)
 
 
 def source_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -242,3 +242,17 @@ def test_status_transitions_stage_their_orders_without_texts(spark, written, tmp
     moves = quality.fact_status_transitions(spark, folder)
     assert_rows(moves, "old_status new_status order_count", ("created", "done", 1))
     assert_orders_carry_no_keys(written)
+
+
+def test_surplus_facts_stage_their_orders_without_texts(spark, written, tmp_path):
+    customers, stored = [{}, {"customer_address": "3 New Street"}], numbered({}, {}, {})
+    folder = with_plain_dimensions(tmp_path, ext_products_orders=[{}], ext_customers=customers, f_order=stored)
+    assert_rows(quality.dq_surplus_facts(spark, folder), "source_orders surplus_facts", (2, 1))
+    assert_orders_carry_no_keys(written)
+
+
+def test_surplus_facts_tell_apart_keys_that_share_a_code(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_codes, "key_hash", lambda key: "7L")
+    orders = numbered({}, {"customer_name": "Unknown"})
+    folder = with_plain_dimensions(tmp_path, src1_orders_wide=orders, f_order=numbered({}, {}, {}))
+    assert_rows(quality.dq_surplus_facts(spark, folder), "source_orders surplus_facts", (1, 2))
