@@ -256,3 +256,10 @@ def test_surplus_facts_tell_apart_keys_that_share_a_code(spark, as_if_large, tmp
     orders = numbered({}, {"customer_name": "Unknown"})
     folder = with_plain_dimensions(tmp_path, src1_orders_wide=orders, f_order=numbered({}, {}, {}))
     assert_rows(quality.dq_surplus_facts(spark, folder), "source_orders surplus_facts", (1, 2))
+
+
+def test_staging_keeps_every_version_of_a_lookup_row_but_no_repeat(spark, as_if_large):
+    rows = spark.range(60).selectExpr("id", "if(id < 58, 1L, id) AS key")
+    table = spark.sql("SELECT * FROM VALUES (1L, 'a'), (1L, NULL), (58L, 'b'), (58L, 'B'), (NULL, 'c') AS t(key, name)")
+    joined = joins.look_up(rows, joins.Lookup(table.union(table), ["key"], distinct=True), spread_by=["id"])
+    assert_rows(joined.groupBy("name").count(), "name count", ("a", 58), (None, 58), ("b", 1), ("B", 1))
