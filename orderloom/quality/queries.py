@@ -114,7 +114,8 @@ def dq_dim_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     One row per dimension and key, with its number of variants and of staged rows. Most are people who moved, or
     products that changed their type.
     """
-    return staging_checks.dimension_conflicts(staged_rows(open_tables(spark, folder)))
+    tables = open_tables(spark, folder)
+    return staging_checks.dimension_conflicts(staged_rows(tables, staging_checks.only_disputed(tables)))
 
 
 def dq_fact_conflicts(spark: SparkSession, folder: str) -> DataFrame:

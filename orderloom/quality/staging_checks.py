@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderloom.functions.rows import exprs, names_where
+from orderloom.functions.rows import any_of, exprs, named, names_where, row_fingerprint
 from orderloom.functions.status import CLEAN_STATUS
-from orderloom.operators.joins import READING_TASK, Lookup, matching
-from orderloom.operators.skew import key_hash, reusable
-from orderloom.sources.staging import IS_REJECTED, SOURCES, narrowed
+from orderloom.operators.joins import READING_TASK, Lookup, matching, with_sieve_mark
+from orderloom.operators.skew import is_small, key_hash, reusable
+from orderloom.schemas import Table
+from orderloom.session import run_together
+from orderloom.sources.staging import IS_REJECTED, SOURCES, Shortening, exported_values, narrowed, unshortened
+from orderloom.sources.tables import Tables
 from orderloom.storage.scratch import materialize
+from orderloom.warehouse.dimensions import DIMENSIONS, Dimension, dimensions_in
 from orderloom.warehouse.entities import ENTITY_KEY, variants
 from orderloom.warehouse.facts import NATURAL_FACT_KEY
+from orderloom.warehouse.key_codes import code_column, code_of
 
 IN_SOURCES = [f"in_{source.name}" for source in SOURCES]
 # Aggregates: which sources have a row in the group.
@@ -38,6 +46,34 @@ def order_id_collisions(delivered: DataFrame) -> DataFrame:
     )
 
 
+def only_disputed(tables: Tables) -> Shortening:
+    """For `dimension_conflicts`: blanks craftsmen, products and customers on whose attributes all source tables agree.
+
+    These are most, and none can be in conflict. The others are found by hashes, so no text is shuffled for it.
+    """
+    if all(is_small(tables.read(source.orders)) for source in SOURCES):
+        return unshortened
+
+    def disputed_codes(dimension: Dimension) -> Lookup:
+        prints = row_fingerprint(dimension.attributes, "attributes")
+        values = exported_values(tables, [*dimension.key, *dimension.attributes]).where(dimension.has_key)
+        codes = values.selectExpr(code_of(dimension), *named(prints)).groupBy(code_column(dimension))
+        differ = any_of(f"min({name}) < max({name})" for name in prints)
+        found = codes.agg(F.expr(f"{differ} AS differ")).where("differ").drop("differ")
+        return Lookup(materialize(found), found.columns)
+
+    disputed = dict(zip(DIMENSIONS, run_together(tables.spark, [partial(disputed_codes, each) for each in DIMENSIONS])))
+
+    def blanked(rows: DataFrame, table: Table) -> DataFrame:
+        for dimension in dimensions_in(table):
+            marked = with_sieve_mark(rows.selectExpr("*", code_of(dimension)), "disputed", disputed[dimension])
+            values = {name: F.expr(f"if(disputed, {name}, NULL)") for name in (*dimension.key, *dimension.attributes)}
+            rows = marked.withColumns(values).select(*rows.columns)
+        return rows
+
+    return blanked
+
+
 def dimension_conflicts(staged: DataFrame) -> DataFrame:
     """Natural keys that come with more than one combination of attributes."""
     keys = variants(staged, "count(*) AS row_count").groupBy("dimension", *ENTITY_KEY)

@@ -263,3 +263,15 @@ def test_staging_keeps_every_version_of_a_lookup_row_but_no_repeat(spark, as_if_
     table = spark.sql("SELECT * FROM VALUES (1L, 'a'), (1L, NULL), (58L, 'b'), (58L, 'B'), (NULL, 'c') AS t(key, name)")
     joined = joins.look_up(rows, joins.Lookup(table.union(table), ["key"], distinct=True), spread_by=["id"])
     assert_rows(joined.groupBy("name").count(), "name count", ("a", 58), (None, 58), ("b", 1), ("B", 1))
+
+
+def test_only_disputed_keys_reach_the_count_of_conflicts(spark, as_if_large, tmp_path, monkeypatch):
+    counted, count = [], quality.staging_checks.dimension_conflicts
+    monkeypatch.setattr(quality.staging_checks, "dimension_conflicts", lambda rows: counted.append(rows) or count(rows))
+    # Di's second address has no order, so it is no conflict.
+    customers = [{"customer_address": None}, {"customer_id": 7, "customer_name": "Di", "customer_address": ""}]
+    own = numbered({}, {"customer_name": "Cy"}, {"customer_name": "Di"})
+    external = {"ext_products_orders": [{"order_id": 9}], "ext_customers": customers}
+    folder = write_tables(tmp_path, src1_orders_wide=own, **external)
+    assert_rows(quality.dq_dim_conflicts(spark, folder), "name variant_count row_count", ("Bo Buyer", 2, 2))
+    assert_rows(counted[0], "customer_name product_name", *[("Bo Buyer", None)] * 2, ("Di", None), (None, None))
