@@ -19,13 +19,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.rows import all_of, exprs, listed
+from orderloom.functions.rows import all_of, any_of, exprs, listed
 from orderloom.llm.cluster import settle, settle_alone
 from orderloom.llm.documents import DOCUMENT_KEY, computed_once, wrapped
 from orderloom.operators.joins import Lookup, join_few, look_up, sieved
+from orderloom.storage.scratch import materialize, scratch_folder, scratch_scope
 
-# A ranked token is its hash, with the logarithm of its frequency in place of the highest byte.
-_HASH_BITS = 56
+# A ranked token is its short hash, below the logarithm of its frequency. Words that share a short
+# hash still count as two in a line, so they can add a candidate but never hide one.
+_HASH_BITS = 32
 _LEVELS_PER_DOUBLING = 2
 _CELLS_PER_PAGE = 4096
 # The bitmap says little about long lines. For every so many tokens their prefix is one longer,
@@ -35,6 +37,8 @@ _TOKENS_PER_EXTRA = 96
 # share. Lines form a crowd if this many have one of these hashes in common.
 _SKETCH_SIZE = 5
 _CROWD_SIZE = 32
+# Hashes hardly compress, and trying it takes longer than writing them.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -94,17 +98,26 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _kept_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """For each document that loses a line, the numbers of those that stay."""
-    sets = settle(_token_sets(texts, matching))
+    sets, lengths = _sets_and_lengths(texts, matching)
     crowded = settle(_verified(_crowd_candidates(sets, matching), texts, matching))
     standing, gone = (sets.join(crowded, "set_id", how) for how in ("left_anti", "left_semi"))
     matched = _verified(_with_lines(_prefix_candidates(standing, settle(gone), matching), sets), texts, matching)
     survivors = sets.join(settle(matched.union(crowded)), "set_id", "left_anti").select("line.*")
-    lengths = texts.selectExpr(*DOCUMENT_KEY, r"size(split(text, '\n')) AS n_lines")
     by_document = survivors.unionByName(lengths, allowMissingColumns=True).groupBy(*DOCUMENT_KEY)
     numbers = by_document.agg(*exprs("sort_array(collect_list(line_no)) AS kept", "max(n_lines) AS n_lines"))
     return numbers.where("size(kept) < n_lines").drop("n_lines")
 
 
+def _sets_and_lengths(texts: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
+    """The `_token_sets` and each document's `n_lines`. Texts are cut into words once, which are then freed."""
+    spark = texts.sparkSession
+    sets_folder, lengths_folder = scratch_folder(spark), scratch_folder(spark)
+    with scratch_scope(spark):
+        lines = materialize(_hashed_lines(texts, matching), **_PLAIN_PARQUET)
+        lengths = lines.select("line.*").groupBy(*DOCUMENT_KEY).agg(F.expr("max(line_no) + 1 AS n_lines"))
+        return settle(_token_sets(lines, matching), sets_folder), settle(lengths, lengths_folder)
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     """Each `line`'s place in the corpus, and its `spelling`."""
     lines = texts.selectExpr(*DOCUMENT_KEY, r"posexplode(split(text, '\n')) AS (line_no, spelling)")
@@ -113,16 +126,42 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _pieces(line: str) -> str:
     """A line's lower-cased words, with empty pieces where white space repeats. Cheaper than a regular expression."""
-    text = f"lower({line})"
-    for blank in "\t\v\f\r":
-        text = f"replace({text}, chr({ord(blank)}), ' ')"
-    return f"split({text}, ' ')"
+    blanks, spaced = [f"chr({ord(blank)})" for blank in "\t\v\f\r"], line
+    for blank in blanks:
+        spaced = f"replace({spaced}, {blank}, ' ')"
+    has_blanks = any_of(f"contains({line}, {blank})" for blank in blanks)
+    return f"split(lower(if({has_blanks}, {spaced}, {line})), ' ')"
+
 
+def _hashed_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each `line` with a short hash for each of its different `words`, and their `digest` and bitmap.
 
-def _rarity_table(texts: DataFrame, pages: int) -> Column:
-    """A scalar: one byte per cell, which grows with the logarithm of the cell's word count."""
-    words = _lines(texts).selectExpr(f"explode_outer({_pieces('spelling')}) AS word")
-    counts = words.groupBy(F.expr(f"{_cell('xxhash64(word)', pages)} AS cell")).count()
+    Lines too short to match stand for themselves, without words. Spark interprets lambdas and all that
+    feeds them. So each array is a column of its own, and free of nulls, which lets generated code sort it
+    as plain numbers.
+    """
+    hashes = f"array_remove(array_distinct(transform({_pieces('spelling')}, word -> xxhash64(word))), xxhash64(''))"
+    # The zero marks where the negative hashes end. They flip bits in one half of the bitmap, the others in the other.
+    ordered = _lines(texts).selectExpr("line", f"sort_array(concat({hashes}, array(0L))) AS hashes")
+    zero, can_match = "int(array_position(hashes, 0L))", f"size(hashes) > {matching.min_tokens}"
+    halves = ordered.selectExpr("*", "transform(hashes, word -> hash(word)) AS short").selectExpr(
+        "line",
+        f"if({can_match}, xxhash64(hashes), xxhash64(line)) AS digest",
+        f"slice(short, 1, if({can_match}, {zero} - 1, 0)) AS below",
+        f"slice(short, {zero} + 1, if({can_match}, size(hashes), 0)) AS above",
+    )
+    return halves.selectExpr(
+        "line",
+        "digest",
+        "aggregate(below, 0L, (bits, word) -> bits ^ shiftleft(1L, word)) AS low",
+        "aggregate(above, 0L, (bits, word) -> bits ^ shiftleft(1L, word)) AS high",
+        "concat(below, above) AS words",
+    )
+
+
+def _rarity_table(lines: DataFrame, pages: int) -> Column:
+    """A scalar: one byte per cell, which grows with the logarithm of the number of lines that hold its words."""
+    counts = lines.selectExpr("explode(words) AS word").groupBy(F.expr(f"{_cell('word', pages)} AS cell")).count()
     level = f"least(127, 1 + {_LEVELS_PER_DOUBLING} * log2(count))"
     filled = counts.groupBy(F.expr(f"cell DIV {_CELLS_PER_PAGE} AS id")).agg(
         F.expr(f"sort_array(collect_list(shiftleft(cell % {_CELLS_PER_PAGE}, 8) | int({level}))) AS entries")
@@ -130,49 +169,31 @@ def _rarity_table(texts: DataFrame, pages: int) -> Column:
     # No word ever looks at an empty cell, so each entry may simply fill the gap before it.
     gap = "shiftright(entry, 8) - coalesce(shiftright(get(entries, i - 1), 8), -1)"
     levels = f"flatten(transform(entries, (entry, i) -> array_repeat(tinyint(entry & 127), {gap})))"
-    paged = texts.sparkSession.range(pages).join(filled.selectExpr("id", f"{levels} AS levels"), "id", "left")
+    paged = lines.sparkSession.range(pages).join(filled.selectExpr("id", f"{levels} AS levels"), "id", "left")
     padded = f"slice(concat(coalesce(levels, array()), array_repeat(0Y, {_CELLS_PER_PAGE})), 1, {_CELLS_PER_PAGE})"
     whole = settle(paged.selectExpr("id", f"{padded} AS levels"))
     return whole.selectExpr("flatten(sort_array(collect_list(struct(id, levels))).levels)").scalar()
 
 
 def _cell(word_hash: str, pages: int) -> str:
-    return f"pmod(hash({word_hash}), {pages * _CELLS_PER_PAGE})"
+    return f"pmod({word_hash}, {pages * _CELLS_PER_PAGE})"
 
 
-def _token_sets(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The first `line` with each token set, with the set's `size`, `prefix`, `sketch` and bitmap.
+def _token_sets(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The first of the `_hashed_lines` with each token set, with the set's `size`, `prefix`, `sketch` and bitmap.
 
-    Lines too short to match stand for themselves, with size 0. Ids hold only once this is written.
-    Spark interprets lambdas and all that feeds them. So each array below is a column of its own, and free
-    of nulls, which lets generated code sort it as plain numbers.
+    Ids hold only once this is written.
     """
     pages = -(-matching.rarity_cells // _CELLS_PER_PAGE)
-    hashes = f"array_remove(array_distinct(transform({_pieces('spelling')}, word -> xxhash64(word))), xxhash64(''))"
-    # The zero marks where the negative hashes end. They flip bits in one half of the bitmap, the others in the other.
-    ordered = _lines(texts).selectExpr("line", f"sort_array(concat({hashes}, array(0L))) AS hashes")
-    zero, can_match = "int(array_position(hashes, 0L))", f"size(hashes) > {matching.min_tokens}"
-    halves = ordered.selectExpr(
-        "line",
-        f"slice(hashes, 1, if({can_match}, {zero} - 1, 0)) AS below",
-        f"slice(hashes, {zero} + 1, if({can_match}, size(hashes), 0)) AS above",
-    ).selectExpr("*", "concat(below, above) AS words")
-    level = f"coalesce(rarity[{_cell('word', pages)}], 0Y)"
-    rank = f"shiftleft(bigint({level}), {_HASH_BITS}) | shiftrightunsigned(word, {64 - _HASH_BITS})"
+    rank = f"shiftleft(bigint(coalesce(rarity[{_cell('word', pages)}], 0Y)), {_HASH_BITS}) + word"
     # A lambda cannot hold a subquery, but it can use one through a column that is dropped again.
-    lines = halves.withColumn("rarity", _rarity_table(texts, pages)).selectExpr(
-        "line",
-        f"sort_array(transform(words, word -> {rank})) AS tokens",
-        "aggregate(below, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word))) AS low",
-        "aggregate(above, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word))) AS high",
+    ranked = lines.withColumn("rarity", _rarity_table(lines, pages)).selectExpr(
+        "* EXCEPT (rarity, words)", f"sort_array(transform(words, word -> coalesce({rank}, 0L))) AS tokens"
     )
     neighbours = "transform(slice(tokens, 2, int(size(tokens) DIV 2)), (token, i) -> hash(tokens[i], token))"
-    described = lines.selectExpr(
-        "line",
+    described = ranked.selectExpr(
+        "* EXCEPT (tokens)",
         "size(tokens) AS size",
-        "if(size(tokens) > 0, xxhash64(tokens), xxhash64(line)) AS digest",
-        "low",
-        "high",
         f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', matching)}), token -> hash(token)) AS prefix",
         f"slice(sort_array({neighbours}), 1, {_SKETCH_SIZE}) AS sketch",
     )
@@ -229,14 +250,16 @@ def _prefix_candidates(standing: DataFrame, gone: DataFrame, matching: LineMatch
         sets = sets.where(f"{whole}L * size >= {part}L * (size + 1)")
         return sets.selectExpr("set_id", "line.id_key", "size", "low", "high", "posexplode(prefix) AS (place, token)")
 
-    def meetings(earlier: DataFrame, once: str = "true") -> DataFrame:
+    def meetings(earlier: DataFrame, later: DataFrame, once: str = "true") -> DataFrame:
         in_order = "one.id_key <= other.id_key"
         filters = all_of(["one.token = other.token", in_order, once, _may_match(matching), positional])
-        met = postings(earlier).alias("one").join(postings(standing).alias("other"), F.expr(filters))
+        met = earlier.alias("one").join(later.alias("other"), F.expr(filters))
         return met.selectExpr("one.set_id AS one_id", "other.set_id AS other_id", f"{extra} AS extra")
 
-    # Both joins use the same columns of the standing sets, so these are shuffled once for all three sides.
-    met = meetings(standing, "(one.id_key < other.id_key OR one.set_id < other.set_id)").union(meetings(gone))
+    standing, gone = postings(standing), postings(gone)
+    # The standing sets are shuffled once for both sides. Few share a token with those that are gone.
+    met = meetings(standing, standing, "(one.id_key < other.id_key OR one.set_id < other.set_id)")
+    met = met.union(meetings(gone, sieved(standing, Lookup(gone, ["token"]))))
     return met.groupBy("one_id", "other_id", "extra").count().where("count > extra").select("one_id", "other_id")
 
 

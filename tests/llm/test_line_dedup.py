@@ -6,6 +6,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.llm.line_dedup import LineMatching, dedup_lines, drop_repeated_lines
 from tests.comparing import assert_rows
@@ -86,3 +87,27 @@ def test_words_end_at_ascii_white_space_and_are_cut_without_a_regular_expression
     assert_rows(dedup_lines(documents(spark, rows)), "doc_id text n_removed", *by_brute_force(rows, LineMatching()))
     plans = capsys.readouterr().out
     assert "split(" in plans and "regexp_extract_all" not in plans
+
+
+def test_ranking_words_does_not_cut_the_texts_again(spark, monkeypatch, capsys):
+    plans, frames = [], type(spark.range(0))
+    write = frames.write.fget
+
+    def noted(frame):
+        frame.explain()
+        plans.append(capsys.readouterr().out)
+        return write(frame)
+
+    monkeypatch.setattr(frames, "write", property(noted))
+    cleaned = dedup_lines(documents(spark, [(1, "a b c d"), (2, "x\na b c d e\n")]))
+    assert_rows(cleaned, "doc_id text", (1, "a b c d"), (2, "x\n"))
+    ranking = [plan for plan in plans if "log2(" in plan.lower() or "monotonically_increasing_id" in plan]
+    assert len(ranking) == 2 and not any("split(" in plan for plan in ranking)
+
+
+def test_words_that_share_a_short_hash_stay_different(spark):
+    numbered = spark.range(300_000).selectExpr("concat('w', id) AS word")
+    alike = numbered.groupBy(F.hash(F.xxhash64("word"))).agg(F.collect_list("word").alias("words"))
+    one, other = alike.where("size(words) = 2").first().words
+    rows = list(enumerate([one, other, f"a b c {one}", f"a b c {other}", f"{one} {other} x y", f"{one} {other} x y z"]))
+    assert_rows(dedup_lines(documents(spark, rows)), "doc_id text n_removed", *by_brute_force(rows, LineMatching()))
