@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import product
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rows import all_of, any_of, listed
-from orderloom.operators.skew import hot_keys, is_small, key_hash
+from orderloom.operators.skew import hot_keys, is_small, key_hash, popular_keys
 from orderloom.session import number_table
 from orderloom.storage.scratch import materialize
 
@@ -70,6 +71,22 @@ def look_up_parts(
     return list(parts)
 
 
+def look_up_wide(
+    rows: DataFrame, parts: Sequence[DataFrame], lookups: Sequence[Lookup], spread_by: Sequence[str]
+) -> list[DataFrame]:
+    """`look_up_parts` for independent lookups, and rows that cost more to shuffle than to read again.
+
+    Of a lookup that is too large to broadcast, the rows most asked for are broadcast all the same. Whatever
+    refers to them is joined where it is read, and only the long tail is shuffled.
+    """
+    pieces = []
+    for chosen in product(*(_by_popularity(rows, lookup) for lookup in lookups)):
+        filters = [picking for picking, _ in chosen if picking]
+        picked, *picked_parts = (reduce(join, filters, frame) for frame in (rows, *parts))
+        pieces.append(look_up_parts(picked, picked_parts, small_ones_last([half for _, half in chosen]), spread_by))
+    return [union_all(of_part) for of_part in zip(*pieces)]
+
+
 def small_ones_last(lookups: Sequence[Lookup]) -> list[Lookup]:
     """Independent lookups in an order in which no shuffle carries the columns that a broadcast can add afterwards."""
     return sorted(lookups, key=lambda lookup: is_small(lookup.table))
@@ -192,6 +209,29 @@ def _with_sieves(rows: DataFrame, lookups: Sequence[Lookup]) -> tuple[DataFrame,
     return marked, any_of(passes)
 
 
+def _by_popularity(rows: DataFrame, lookup: Lookup) -> list[tuple[Lookup | None, Lookup]]:
+    """A lookup's popular rows and its others, each after the join that picks the rows it serves. Or else the whole."""
+    popular = None if is_small(lookup.table) or is_small(rows) else _popular_rows(rows, lookup)
+    if popular is None:
+        return [(None, lookup)]
+    is_popular = Lookup(popular.select(*lookup.on), lookup.on, "left_semi", lookup.null_safe)
+    is_other = replace(is_popular, how="left_anti")
+    return [
+        (is_popular, replace(lookup, table=popular, distinct=False)),
+        (is_other, replace(lookup, table=join(lookup.table, is_other))),
+    ]
+
+
+def _popular_rows(rows: DataFrame, lookup: Lookup) -> DataFrame | None:
+    """They are written, so that Spark judges their broadcast by their real size."""
+    for keys in popular_keys(rows, lookup.on, lookup.table):
+        theirs = join(lookup.table, Lookup(F.broadcast(keys), lookup.on, "left_semi", lookup.null_safe))
+        popular = materialize(theirs.distinct() if lookup.distinct else theirs)
+        if is_small(popular):
+            return popular
+    return None
+
+
 def _cut_to(lookup: Lookup, rows: DataFrame) -> Lookup:
     wanted = replace(lookup, table=rows.select(*lookup.on), how="left_semi", then=None, distinct=False)
     return replace(lookup, table=join(lookup.table, wanted))

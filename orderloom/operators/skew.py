@@ -6,7 +6,9 @@ Everything here only steers the physical plan; no result depends on it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,13 @@ MIN_PROBE_HITS = 10
 HOT_KEYS_PER_PARTITION = 2
 # Shards are hashed to partitions, so several meet in one. They have to be small for that to even out.
 SHARDS_PER_PARTITION = 32
+# A lookup's popular rows are meant to fill this much of a broadcast, or less if they prove longer than average.
+POPULAR_FILLS = (0.85, 0.5, 0.25)
+# Setting popular keys apart costs another scan, so they have to account for this share of the rows.
+MIN_POPULAR_SHARE = 0.2
+# There is no hope of that for a lookup the size of so many broadcasts, or of unknown size.
+MOST_BROADCASTS_PER_LOOKUP = 1000
+_ID_BYTES = 8
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -34,9 +43,13 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether all that the frame reads, or else its estimated size, is within Spark's broadcast threshold."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(frame)
     return input_bytes(frame) <= limit or frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
@@ -68,3 +81,21 @@ def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
     for row in hot.where(f"partitions * {HOT_KEYS_PER_PARTITION} >= 1").collect():
         shards[row.place][row.value] = math.ceil(row.partitions * SHARDS_PER_PARTITION)
     return shards
+
+
+def popular_keys(rows: DataFrame, key: Sequence[str], lookup: DataFrame) -> Iterator[DataFrame]:
+    """The most frequent keys of the rows, whose rows of the lookup should fit one broadcast. Then ever fewer of them.
+
+    None are offered once they account for too few rows. Only the number of keys with each frequency is collected.
+    """
+    size, limit = input_bytes(lookup), broadcast_limit(lookup)
+    if size > MOST_BROADCASTS_PER_LOOKUP * limit:
+        return
+    counts = materialize(rows.groupBy(*key).agg(F.expr("count(*) AS _uses")))
+    levels = sorted(counts.groupBy("_uses").count().collect(), reverse=True)
+    row_bytes = max(size / max(lookup.count(), 1), _ID_BYTES * len(key))
+    for fill in POPULAR_FILLS:
+        fitting = levels[: bisect_right(list(accumulate(keys for _, keys in levels)), fill * limit / row_bytes)]
+        if sum(map(math.prod, fitting)) <= MIN_POPULAR_SHARE * sum(map(math.prod, levels)):
+            return
+        yield counts.where(f"_uses >= {fitting[-1]['_uses']}").select(*key)

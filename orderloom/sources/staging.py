@@ -18,7 +18,7 @@ from orderloom.operators.joins import (
     READING_TASK,
     Lookup,
     look_up,
-    look_up_parts,
+    look_up_wide,
     repeated_values,
     sieved,
     small_ones_last,
@@ -117,6 +117,7 @@ def staged_rows(tables: Tables, shorten: Shortening = unshortened) -> DataFrame:
 
     Lookups hold no repeats, so equal rows can only come from orders that agree in `_ORDER_OUTLINE`.
     Those are found by its hash, and only they are shuffled to be compared in all their values.
+    Orders for a source's most popular listings, craftsmen and customers aren't shuffled to meet them either.
 
     A job that needs less than the texts can `shorten` the distinct rows. Orders that are not compared
     are then shortened before their joins, so that no shuffle carries their texts.
@@ -131,7 +132,7 @@ def staged_rows(tables: Tables, shorten: Shortening = unshortened) -> DataFrame:
         lookups = _lookups(tables, source, STAGING_COLUMNS)
         suspects, singles = split_by_sieve(hashed[source], repeated)
         parts = [suspects, shorten(singles, source.orders)]
-        suspects, singles = look_up_parts(orders[source], parts, lookups, BY_ORDER_AND_TASK)
+        suspects, singles = look_up_wide(orders[source], parts, lookups, BY_ORDER_AND_TASK)
         return [suspects.select(*STAGING_COLUMNS), reduce(shorten, source.tables[1:], singles)]
 
     by_source = run_together(tables.spark, [partial(joined, source) for source in SOURCES])

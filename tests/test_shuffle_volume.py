@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+import random
 import re
+from collections.abc import Iterable, Iterator
 from contextlib import redirect_stdout
 from datetime import date
 
@@ -19,15 +21,17 @@ from orderloom.plans import queries as plans
 from orderloom.plans.mart_update import build_mart
 from orderloom.plans.warehouse_load import WAREHOUSE_TABLES, WarehouseLoad, catalog_load
 from orderloom.quality import queries as quality
-from orderloom.schemas import CRAFTSMAN_COUNTS, F_ORDER, MART, SRC1_ORDERS
+from orderloom.schemas import CRAFTSMAN_COUNTS, EXT_CUSTOMERS, F_ORDER, MART, SRC1_ORDERS
+from orderloom.session import temporary_settings
 from orderloom.sources import queries as sources
 from orderloom.sources.staging import EXT, SOURCE_TABLES, conform
 from orderloom.sources.tables import open_tables
+from orderloom.statements import statement
 from orderloom.storage.scratch import materialize
 from orderloom.streaming.feeds import first_arrivals
 from orderloom.warehouse import facts, key_codes
 from orderloom.warehouse import queries as warehouse
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.marketplace import numbered, write_tables
 
 
@@ -275,3 +279,46 @@ def test_only_disputed_keys_reach_the_count_of_conflicts(spark, as_if_large, tmp
     folder = write_tables(tmp_path, src1_orders_wide=own, **external)
     assert_rows(quality.dq_dim_conflicts(spark, folder), "name variant_count row_count", ("Bo Buyer", 2, 2))
     assert_rows(counted[0], "customer_name product_name", *[("Bo Buyer", None)] * 2, ("Di", None), (None, None))
+
+
+@pytest.fixture
+def shuffled_to_join(spark, monkeypatch) -> Iterator[list[int]]:
+    """How many rows meet each lookup that is too large for a broadcast of 16 kB."""
+    counts, salted_join = [], joins.salted_join
+
+    def counting(rows: DataFrame, lookup: joins.Lookup, *salts) -> DataFrame:
+        if not joins.is_small(lookup.table):
+            counts.append(rows.count())
+        return salted_join(rows, lookup, *salts)
+
+    monkeypatch.setattr(joins, "salted_join", counting)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        yield counts
+
+
+def people(role: str, ids: Iterable[int]) -> list[dict]:
+    """Their addresses don't compress."""
+    chance = random.Random(1)
+    return [{f"{role}_id": each, f"{role}_address": chance.randbytes(200).hex()} for each in ids]
+
+
+def test_staging_shuffles_only_the_orders_of_unpopular_lookup_rows(spark, shuffled_to_join, tmp_path):
+    craftsmen, customers = (people(role, [1, 1, 2, *range(2, 200)]) * 2 for role in ("craftsman", "customer"))
+    rare = [*range(2, 200), 999, None]
+    orders = numbered(
+        *[{}] * 6000,
+        *({"craftsman_id": each} for each in rare),
+        *({"customer_id": each} for each in rare),
+        *({"craftsman_id": each, "customer_id": each} for each in rare),
+    )
+    lookups = {"src3_craftsmen": craftsmen, "src3_customers": customers}
+    folder = write_tables(tmp_path, src3_orders=orders + orders[::50], **lookups)
+    assert_matches_sql(sources.sources_unify(spark, folder), statement("sources_unify"), folder)
+    assert 0 < sum(shuffled_to_join) < 5 * len(rare)
+
+
+def test_a_popular_id_with_too_many_versions_for_a_broadcast_is_shuffled(spark, shuffled_to_join, tmp_path):
+    tables = open_tables(spark, write_tables(tmp_path, ext_customers=people("customer", [1] * 200)))
+    rows = spark.range(5000).selectExpr("id", "1L AS customer_id")
+    (joined,) = joins.look_up_wide(rows, [rows], [joins.Lookup(tables.read(EXT_CUSTOMERS), ["customer_id"])], ["id"])
+    assert (joined.count(), shuffled_to_join) == (5000 * 200, [5000])
