@@ -8,6 +8,7 @@ months, comes from stored counts; where it changes, the other months keep their
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,19 @@ from orderloom.mart.writing import RowChanges, write_changes
 from orderloom.operators.joins import Lookup, join, look_up, sieved
 from orderloom.operators.skew import reusable
 from orderloom.schemas import CRAFTSMAN_COUNTS, MART
+from orderloom.session import run_together
 from orderloom.storage.store import Draft
 
 _MONTH = ["customer_id", "month"]
 
 
+class Recomputed(NamedTuple):
+    """The touched customers with their details and top craftsman, and the `month_figures` of their touched months."""
+
+    profiles: DataFrame
+    figures: DataFrame
+
+
 def refresh_months(
     draft: Draft, touched: DataFrame, facts: DataFrame, customers: DataFrame, products: DataFrame | None = None
 ) -> RowChanges:
@@ -34,19 +43,36 @@ def refresh_months(
     The rows of a touched customer who isn't among `customers` are removed. `touched` is read several
     times. Leave `products` out if the facts already have their columns.
     """
-    priced = [] if products is None else [product_lookup(products)]
+    return revise_mart(draft, recompute_months(draft, touched, facts, customers, products))
+
+
+def recompute_months(
+    draft: Draft, touched: DataFrame, facts: DataFrame, customers: DataFrame, products: DataFrame | None = None
+) -> Recomputed:
+    """The first half of `refresh_months`. It corrects the stored counts, and neither reads nor writes the mart."""
     is_touched = Lookup(touched.select(*_MONTH), _MONTH, "left_semi", null_safe=["month"])
-    dated = facts.selectExpr("*", f"{ORDER_MONTH} AS month")
     # A sieve passes whole months, so the few untouched ones can be dropped once they are aggregated.
-    orders = reusable(look_up(sieved(dated, is_touched), *priced, spread_by=["order_id"], compute_once=True))
+    orders = sieved(facts.selectExpr("*", f"{ORDER_MONTH} AS month"), is_touched)
+    if products is not None:
+        orders = reusable(look_up(orders, product_lookup(products), spread_by=["order_id"], compute_once=True))
     only_touched = partial(join, lookup=is_touched)
-    recount(draft, orders, lambda counts: sieved(counts, is_touched), only_touched)
 
-    likely = of_customers(touched, exactly=False)
-    known = likely(customers).join(favourite_craftsmen(draft.read(CRAFTSMAN_COUNTS, likely)), "customer_id")
-    profiles = touched.select("customer_id").distinct().join(known, "customer_id", "left")
-    stored = stored_months(draft, likely).select(*ROW_OUTLINE)
-    return write_changes(draft, as_changes(_old_and_new(stored, only_touched(month_figures(orders)), profiles)))
+    def recounted_profiles() -> DataFrame:
+        recount(draft, orders, lambda counts: sieved(counts, is_touched), only_touched)
+        likely = of_customers(touched, exactly=False)
+        known = likely(customers).join(favourite_craftsmen(draft.read(CRAFTSMAN_COUNTS, likely)), "customer_id")
+        return reusable(touched.select("customer_id").distinct().join(known, "customer_id", "left"))
+
+    def figures() -> DataFrame:
+        return reusable(only_touched(month_figures(orders)))
+
+    return Recomputed(*run_together(draft.spark, [recounted_profiles, figures]))
+
+
+def revise_mart(draft: Draft, recomputed: Recomputed) -> RowChanges:
+    """The second half of `refresh_months`: write the months that are recomputed or show another top craftsman."""
+    stored = stored_months(draft, of_customers(recomputed.profiles, exactly=False)).select(*ROW_OUTLINE)
+    return write_changes(draft, as_changes(_old_and_new(stored, recomputed.figures, recomputed.profiles)))
 
 
 def ensure_counts(draft: Draft, facts: DataFrame, products: DataFrame | None = None) -> None:
@@ -61,13 +87,8 @@ def _old_and_new(stored: DataFrame, recomputed: DataFrame, profiles: DataFrame)
     Undated orders form a month too. Its `period` is empty text, so that it can be joined on.
     """
     key = ["customer_id", "period"]
-    known = stored.selectExpr(
-        "customer_id",
-        "coalesce(report_period, '') AS period",
-        "id",
-        f"{row_values(stored)} AS old",
-        f"struct(date(report_period) AS month, {listed(FIGURES)}, 1L AS typed_orders) AS stored_figures",
-    )
+    period = "coalesce(report_period, '') AS period"
+    known = stored.selectExpr("customer_id", period, "id", f"{row_values(stored)} AS old")
     fresh = recomputed.selectExpr(
         "customer_id",
         f"coalesce({period_of('month')}, '') AS period",
@@ -76,6 +97,7 @@ def _old_and_new(stored: DataFrame, recomputed: DataFrame, profiles: DataFrame)
     months = known.join(fresh, key, "full").join(profiles, "customer_id")
     is_stale = "top_craftsman_id IS NULL OR old.top_craftsman_id <> top_craftsman_id"
     affected = months.where(f"figures IS NOT NULL OR {is_stale}")
-    current = affected.selectExpr("id", "old", *profiles.columns, "inline(array(coalesce(figures, stored_figures)))")
+    kept = f"struct(date(old.report_period) AS month, {listed(f'old.{name}' for name in FIGURES)}, 1L AS typed_orders)"
+    current = affected.selectExpr("id", "old", *profiles.columns, f"inline(array(coalesce(figures, {kept})))")
     rows = reported(current, "id", "old")
     return rows.selectExpr("id", "old", f"if(top_craftsman_id IS NULL, NULL, {row_values(rows)}) AS new")

@@ -49,13 +49,14 @@ def customer_months(orders: DataFrame, customers: DataFrame, favourites: DataFra
     """
     if favourites is None:
         favourites = favourite_craftsmen(one_count_each(orders))
+    figures = month_figures(orders, "max(greatest(load_dttm, product_load_dttm)) AS orders_loaded")
     # Every customer has a favourite. As an outer join, it drops out of plans that don't use the column.
-    described = month_figures(orders).join(favourites, "customer_id", "left").join(customers, "customer_id")
+    described = figures.join(favourites, "customer_id", "left").join(customers, "customer_id")
     return reported(described, "greatest(orders_loaded, load_dttm) AS latest_load")
 
 
-def month_figures(orders: DataFrame) -> DataFrame:
-    """The `FIGURES` of each `customer_id` and `month`."""
+def month_figures(orders: DataFrame, *further: str) -> DataFrame:
+    """The `FIGURES` of each `customer_id` and `month`, and any `further` aggregates."""
     figures = exprs(
         f"CAST(sum(product_price) AS {AMOUNT.simpleString()}) AS total_spent",
         "count(*) AS count_order",
@@ -64,7 +65,7 @@ def month_figures(orders: DataFrame) -> DataFrame:
         f"{TOP_CATEGORY} AS top_product_category",
         *STATUS_COUNTS,
         "count(product_type) AS typed_orders",
-        "max(greatest(load_dttm, product_load_dttm)) AS orders_loaded",
+        *further,
     )
     return orders.groupBy(*exprs("customer_id", f"{ORDER_MONTH} AS month")).agg(*figures)
 

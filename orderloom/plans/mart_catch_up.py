@@ -6,8 +6,10 @@ The warehouse is joined only once, however many quarters there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -16,11 +18,12 @@ from orderloom.functions.dates import ORDER_MONTH, from_micros, instant, utc_dat
 from orderloom.functions.money import total_or_zero
 from orderloom.functions.rows import exprs
 from orderloom.mart.load_log import current_watermark, log_watermark
-from orderloom.mart.orders import READY_TIME, OrderTables
-from orderloom.mart.refresh import ensure_counts, refresh_months
+from orderloom.mart.orders import LOAD_TIMES, READY_TIME, OrderTables
+from orderloom.mart.refresh import Recomputed, ensure_counts, recompute_months, revise_mart
 from orderloom.mart.writing import RowChanges
 from orderloom.schemas import (
     BIGINT,
+    CRAFTSMAN_COUNTS,
     CUSTOMER_DETAILS,
     INSTANT,
     LOAD_LOG,
@@ -33,7 +36,7 @@ from orderloom.schemas import (
 )
 from orderloom.session import empty_frame, run_together
 from orderloom.storage.scratch import materialize, scratch_scope
-from orderloom.storage.store import Store
+from orderloom.storage.store import Draft, Store
 
 BATCHES = declare(
     "mart_catch_up_batches",
@@ -54,16 +57,13 @@ def catch_up(tables: OrderTables, store: Store) -> DataFrame:
     mart_rows, spent = start.read_or_empty(MART).selectExpr("count(*)", total_or_zero("total_spent")).first()
     report = []
     with scratch_scope(store.spark):
-        orders = materialize(tables.joined().drop(*(column.name for column in CUSTOMER_DETAILS)))
-        is_pending = f"{READY_TIME} > {instant(current_watermark(start))}" if LOAD_LOG in start else "true"
+        orders = materialize(_timed_orders(tables))
+        is_pending = f"ready > unix_micros({instant(current_watermark(start))})" if LOAD_LOG in start else "true"
         touched = materialize(_touched_by_batch(orders.where(is_pending)))
-        for batch in _batches(touched):
-            watermark = from_micros(batch.watermark)
-            months = touched.where(f"batch = '{batch.batch}'")
-            written = _apply_batch(store, orders, tables.customers, months, watermark)
+        for batch, written in _apply_batches(store, orders, tables.customers, touched):
             mart_rows += written.inserted_rows - written.removed_rows
             spent += written.spent_change
-            totals = {"mart_rows": mart_rows, "total_spent": spent, "watermark": watermark}
+            totals = {"mart_rows": mart_rows, "total_spent": spent, "watermark": from_micros(batch.watermark)}
             report.append(batch.asDict() | written._asdict() | totals)
     if not report:
         return empty_frame(store.spark, BATCHES.schema)
@@ -72,11 +72,18 @@ def catch_up(tables: OrderTables, store: Store) -> DataFrame:
     return draft.publish().read(BATCHES)
 
 
+def _timed_orders(tables: OrderTables) -> DataFrame:
+    """What every quarter reads of the orders. When one is `ready` is a plain number, which Parquet can filter by."""
+    orders = tables.joined().selectExpr("*", f"unix_micros({READY_TIME}) AS ready")
+    return orders.drop("product_id", *LOAD_TIMES, *(column.name for column in CUSTOMER_DETAILS))
+
+
 def _touched_by_batch(pending: DataFrame) -> DataFrame:
-    day = utc_date(READY_TIME)
-    batch = f"concat(year({day}), '-Q', quarter({day})) AS batch"
-    groups = pending.groupBy(*exprs(batch, "customer_id", f"{ORDER_MONTH} AS month"))
-    return groups.agg(*exprs("count(*) AS orders", f"max({READY_TIME}) AS latest_load"))
+    """Each batch's rows lie together, so that its readers skip the others."""
+    quarter = f"trunc({utc_date('timestamp_micros(ready)')}, 'quarter') AS start"
+    groups = pending.groupBy(*exprs(quarter, "customer_id", f"{ORDER_MONTH} AS month"))
+    touched = groups.agg(*exprs("count(*) AS orders", "max(ready) AS latest_load")).sortWithinPartitions("start")
+    return touched.selectExpr("concat(year(start), '-Q', quarter(start)) AS batch", "* EXCEPT (start)")
 
 
 def _batches(touched: DataFrame) -> list[Row]:
@@ -84,21 +91,39 @@ def _batches(touched: DataFrame) -> list[Row]:
     totals = exprs(
         "sum(orders) AS delta_orders",
         "count(DISTINCT customer_id) AS touched_customers",
-        "unix_micros(max(latest_load)) AS watermark",
+        "max(latest_load) AS watermark",
     )
     return sorted(touched.groupBy("batch").agg(*totals).collect(), key=lambda batch: batch.watermark)
 
 
-def _apply_batch(
-    store: Store, orders: DataFrame, customers: DataFrame, touched: DataFrame, watermark: datetime
-) -> RowChanges:
-    """Recompute the touched months from the orders that are ready by the watermark, and publish them with it."""
-    draft = store.draft()
+def _apply_batches(
+    store: Store, orders: DataFrame, customers: DataFrame, touched: DataFrame
+) -> Iterator[tuple[Row, RowChanges]]:
+    """Publish the quarters in turn. While one is written, the next is recomputed in a draft that nobody sees."""
+    ahead = store.draft()
+
+    def recompute(batch: Row | None) -> Recomputed | None:
+        if batch is None:
+            return None
+        ready = orders.where(f"ready <= {batch.watermark}L")
+        ensure_counts(ahead, ready)
+        return recompute_months(ahead, touched.where(f"batch = '{batch.batch}'"), ready, customers)
+
+    batches = [*_batches(touched), None]
+    recomputed = recompute(batches[0])
+    for batch, following in pairwise(batches):
+        draft = store.draft()
+        draft.tables[CRAFTSMAN_COUNTS.name] = ahead.tables[CRAFTSMAN_COUNTS.name]
+        publish = partial(_publish_batch, draft, recomputed, from_micros(batch.watermark))
+        written, recomputed = run_together(store.spark, [publish, partial(recompute, following)])
+        yield batch, written
+
+
+def _publish_batch(draft: Draft, recomputed: Recomputed, watermark: datetime) -> RowChanges:
+    """Write a quarter's months, and publish them with its watermark."""
     draft.drop(TOUCHED_MONTHS)
-    ready = orders.where(f"{READY_TIME} <= {instant(watermark)}")
-    with scratch_scope(store.spark):
-        ensure_counts(draft, ready)
-        write_rows = partial(refresh_months, draft, touched, ready, customers)
-        written, _ = run_together(store.spark, [write_rows, partial(log_watermark, draft, watermark)])
+    with scratch_scope(draft.spark):
+        write_rows = partial(revise_mart, draft, recomputed)
+        written, _ = run_together(draft.spark, [write_rows, partial(log_watermark, draft, watermark)])
     draft.publish()
     return written

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date, timedelta
 from decimal import Decimal
+from threading import Semaphore
 
 import pytest
 
@@ -233,6 +234,29 @@ def test_an_interrupted_catch_up_goes_on_after_its_last_published_quarter(spark,
     )
 
 
+def test_a_catch_up_recomputes_the_next_quarter_early_but_publishes_nothing_of_it(spark, store, monkeypatch):
+    recompute, revise, finished = mart_catch_up.recompute_months, mart_catch_up.revise_mart, Semaphore(0)
+
+    def recompute_and_tell(*arguments):
+        recomputed = recompute(*arguments)
+        finished.release()
+        return recomputed
+
+    def revise_after_both(draft, recomputed):
+        assert draft.version > 1 or finished.acquire(timeout=300) and finished.acquire(timeout=300)
+        return revise(draft, recomputed)
+
+    monkeypatch.setattr(mart_catch_up, "recompute_months", recompute_and_tell)
+    monkeypatch.setattr(mart_catch_up, "revise_mart", revise_after_both)
+    moving = APRIL | {"craftsman_id": 2, "load_dttm": utc(2024, 4, 2)}
+    mart_catch_up.catch_up(warehouse(spark, {}, moving, moving), store)
+    first, second = store.snapshot(1), store.snapshot(2)
+    assert_rows(first.read(MART), "report_period top_craftsman_id", ("2024-03", 1))
+    assert_rows(first.read(CRAFTSMAN_COUNTS), "craftsman_id order_count", (1, 1))
+    assert_rows(second.read(MART), "report_period top_craftsman_id", ("2024-03", 2), ("2024-04", 2))
+    assert_rows(second.read(CRAFTSMAN_COUNTS), "craftsman_id order_count", (1, 1), (2, 2))
+
+
 def test_few_changes_in_large_dimensions_are_all_found(spark, store, tmp_path):
     """The dimensions are too large to broadcast, but their changed ids are not."""
     customers = [{"customer_id": number} | (LATER if number == 1 else {}) for number in range(20_000)]

@@ -240,6 +240,12 @@ def written(spark, as_if_large, monkeypatch) -> list[set[str]]:
     return seen
 
 
+def test_a_catch_up_writes_its_orders_once_however_many_quarters_it_has(spark, written, tmp_path):
+    folder = with_plain_dimensions(tmp_path, f_order=numbered({}, {"load_dttm": BATCH_TIME}))
+    assert_rows(plans.mart_batch_replay(spark, folder), "batch delta_orders", ("2024-Q1", 1), ("2025-Q1", 1))
+    assert sum("order_id" in columns for columns in written) == 1
+
+
 def test_status_transitions_stage_their_orders_without_texts(spark, written, tmp_path):
     orders, stored = numbered({}, {"product_name": "Jug"}), [{"order_status": "created"}]
     folder = with_plain_dimensions(tmp_path, ext_products_orders=orders, ext_customers=[{}], f_order=stored)
