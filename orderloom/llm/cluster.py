@@ -28,10 +28,10 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 _KEEP_FREED_MEMORY = {-4: 0, -1: 256 * 2**20}
 
 
-def settle(frame: DataFrame, folder: str | None = None) -> DataFrame:
+def settle(frame: DataFrame, folder: str | None = None, **parquet_options: str) -> DataFrame:
     """Write a frame to the shared folder, read it back, and free the shuffle files that led to it."""
     with temporary_settings(frame.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(frame, folder, compression="zstd")
+        return materialize(frame, folder, **parquet_options)
 
 
 def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 This is an exact set-similarity join (Xiao, Wang, Lin and Yu 2008) in built-in SQL functions:
 
 1. Tokens are ordered by rarity, and lines with equal token sets are folded into their first.
-2. Sets that share a token of their prefixes are candidates, if they pass the length and positional
+2. Sets of like size that share a token of their prefixes are candidates, if they pass the length and positional
    filters and a bitmap bound (Sandes, Teodoro and Melo 2020). None of these loses a match.
 3. Candidates are verified on the words themselves, and the later line of each match goes.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +24,33 @@ from orderloom.functions.rows import all_of, any_of, exprs, listed
 from orderloom.llm.cluster import settle, settle_alone
 from orderloom.llm.documents import DOCUMENT_KEY, computed_once, wrapped
 from orderloom.operators.joins import Lookup, join_few, look_up, sieved
+from orderloom.session import temporary_settings
 from orderloom.storage.scratch import materialize, scratch_folder, scratch_scope
 
 # A ranked token is its short hash, below the logarithm of its frequency. Words that share a short
 # hash still count as two in a line, so they can add a candidate but never hide one.
-_HASH_BITS = 32
+_HASH_BITS = 26
+_LEVEL_BITS = 32 - _HASH_BITS
+_LOWEST_LEVEL = -(2 ** (_LEVEL_BITS - 1))
 _LEVELS_PER_DOUBLING = 2
 _CELLS_PER_PAGE = 4096
+_LARGEST_SIZE = 2**31 - 1
 # The bitmap says little about long lines. For every so many tokens their prefix is one longer,
 # and a pair has to share one token more.
 _TOKENS_PER_EXTRA = 96
-# A line is sketched by the smallest hashes of its neighbouring rare tokens, which near copies mostly
-# share. Lines form a crowd if this many have one of these hashes in common.
+# A line is sketched by a few pairs of neighbouring tokens at the end of its prefix, past the very rare words
+# in which near copies tend to differ. Lines form a crowd if this many have one of these pairs in common.
 _SKETCH_SIZE = 5
 _CROWD_SIZE = 32
 # Hashes hardly compress, and trying it takes longer than writing them.
-_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+_PLAIN_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+# A task counts far more different hashes than the 65,536 that Spark's quick hash table holds by default.
+_ROOM_FOR_HASHES = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 @dataclass(frozen=True)
@@ -46,8 +58,8 @@ class LineMatching:
     """Two lines match if the Jaccard similarity of their sets of lower-cased words reaches `threshold`.
 
     Lines of fewer than `min_tokens` different words match nothing; by default these are only the blank ones.
-    Rarity is counted over all words in `rarity_cells` hashed counters. That bounds the table that
-    executors receive, at one byte per cell, and affects only speed: any fixed order finds all matches.
+    Rarity is counted over all words in `rarity_cells` hashed counters, rounded up to a power of two. That bounds
+    the table that executors receive, at one byte per cell, and affects only speed: any fixed order finds all matches.
     """
 
     threshold: float = 0.8
@@ -115,7 +127,7 @@ def _sets_and_lengths(texts: DataFrame, matching: LineMatching) -> tuple[DataFra
     with scratch_scope(spark):
         lines = materialize(_hashed_lines(texts, matching), **_PLAIN_PARQUET)
         lengths = lines.select("line.*").groupBy(*DOCUMENT_KEY).agg(F.expr("max(line_no) + 1 AS n_lines"))
-        return settle(_token_sets(lines, matching), sets_folder), settle(lengths, lengths_folder)
+        return settle(_token_sets(lines, matching), sets_folder, **_PLAIN_PARQUET), settle(lengths, lengths_folder)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -161,47 +173,55 @@ def _hashed_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _rarity_table(lines: DataFrame, pages: int) -> Column:
     """A scalar: one byte per cell, which grows with the logarithm of the number of lines that hold its words."""
-    counts = lines.selectExpr("explode(words) AS word").groupBy(F.expr(f"{_cell('word', pages)} AS cell")).count()
-    level = f"least(127, 1 + {_LEVELS_PER_DOUBLING} * log2(count))"
+    cell = F.expr(f"word & {pages * _CELLS_PER_PAGE - 1} AS cell")
+    counts = lines.selectExpr("explode(words) AS word").groupBy(cell).count()
+    level = f"least({2**_LEVEL_BITS - 1}, {_LEVELS_PER_DOUBLING} * log2(count))"
     filled = counts.groupBy(F.expr(f"cell DIV {_CELLS_PER_PAGE} AS id")).agg(
         F.expr(f"sort_array(collect_list(shiftleft(cell % {_CELLS_PER_PAGE}, 8) | int({level}))) AS entries")
     )
     # No word ever looks at an empty cell, so each entry may simply fill the gap before it.
     gap = "shiftright(entry, 8) - coalesce(shiftright(get(entries, i - 1), 8), -1)"
-    levels = f"flatten(transform(entries, (entry, i) -> array_repeat(tinyint(entry & 127), {gap})))"
+    signed = f"tinyint((entry & 127) + {_LOWEST_LEVEL})"
+    levels = f"flatten(transform(entries, (entry, i) -> array_repeat({signed}, {gap})))"
     paged = lines.sparkSession.range(pages).join(filled.selectExpr("id", f"{levels} AS levels"), "id", "left")
     padded = f"slice(concat(coalesce(levels, array()), array_repeat(0Y, {_CELLS_PER_PAGE})), 1, {_CELLS_PER_PAGE})"
-    whole = settle(paged.selectExpr("id", f"{padded} AS levels"))
+    with temporary_settings(lines.sparkSession, _ROOM_FOR_HASHES):
+        whole = settle(paged.selectExpr("id", f"{padded} AS levels"))
     return whole.selectExpr("flatten(sort_array(collect_list(struct(id, levels))).levels)").scalar()
 
 
-def _cell(word_hash: str, pages: int) -> str:
-    return f"pmod({word_hash}, {pages * _CELLS_PER_PAGE})"
-
-
 def _token_sets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The first of the `_hashed_lines` with each token set, with the set's `size`, `prefix`, `sketch` and bitmap.
 
     Ids hold only once this is written.
     """
-    pages = -(-matching.rarity_cells // _CELLS_PER_PAGE)
-    rank = f"shiftleft(bigint(coalesce(rarity[{_cell('word', pages)}], 0Y)), {_HASH_BITS}) + word"
+    pages = 2 ** ((matching.rarity_cells - 1) // _CELLS_PER_PAGE).bit_length()
+    # The word's low bits are its cell. With all others set, they count from the table's end.
+    level = f"element_at(rarity, word | {-pages * _CELLS_PER_PAGE})"
+    rank = f"shiftleft({level}, {_HASH_BITS}) | shiftrightunsigned(word, {_LEVEL_BITS})"
     # A lambda cannot hold a subquery, but it can use one through a column that is dropped again.
     ranked = lines.withColumn("rarity", _rarity_table(lines, pages)).selectExpr(
-        "* EXCEPT (rarity, words)", f"sort_array(transform(words, word -> coalesce({rank}, 0L))) AS tokens"
+        "* EXCEPT (rarity, words)", f"sort_array(transform(words, word -> coalesce({rank}, 0))) AS tokens"
     )
-    neighbours = "transform(slice(tokens, 2, int(size(tokens) DIV 2)), (token, i) -> hash(tokens[i], token))"
     described = ranked.selectExpr(
         "* EXCEPT (tokens)",
         "size(tokens) AS size",
-        f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', matching)}), token -> hash(token)) AS prefix",
-        f"slice(sort_array({neighbours}), 1, {_SKETCH_SIZE}) AS sketch",
+        f"slice(tokens, 1, {_prefix_length('size(tokens)', matching)}) AS prefix",
+        f"{_sketch('tokens', matching)} AS sketch",
     )
     first = F.expr("min(struct(line, prefix, sketch)) AS first")
     firsts = described.groupBy("digest", "size", "low", "high").agg(first)
     return firsts.selectExpr("monotonically_increasing_id() AS set_id", "first.*", "size", "low", "high")
 
 
+def _sketch(tokens: str, matching: LineMatching) -> str:
+    """Hashes of neighbouring tokens, all from the rarer half. They are picked by place, which takes no lambda."""
+    half = f"int(size({tokens}) DIV 2)"
+    start = f"greatest(0, least({_prefix_length(f'size({tokens})', matching)} - 1, {half} - {_SKETCH_SIZE}))"
+    neighbours = pairwise(f"get({tokens}, {start} + {step})" for step in range(_SKETCH_SIZE + 1))
+    return f"slice(array({listed(f'hash({one}, {other})' for one, other in neighbours)}), 1, {half})"
+
+
 def _extra(size: str, matching: LineMatching) -> str:
     part, whole = matching.ratio
     return f"({size} * {part}L DIV {whole * _TOKENS_PER_EXTRA})"
@@ -227,7 +247,8 @@ def _may_match(matching: LineMatching) -> str:
 def _crowd_candidates(sets: DataFrame, matching: LineMatching) -> DataFrame:
     """Each `later` member of a crowd, paired with its earliest."""
     members = sets.selectExpr("line", "set_id", "size", "low", "high", "explode(sketch) AS crowd")
-    crowds = settle(members.groupBy("crowd").count().where(f"count >= {_CROWD_SIZE}"))
+    with temporary_settings(sets.sparkSession, _ROOM_FOR_HASHES):
+        crowds = settle(members.groupBy("crowd").count().where(f"count >= {_CROWD_SIZE}"))
     members = settle(sieved(members, Lookup(crowds, ["crowd"])))
     described = "struct(line, set_id, size, low, high)"
     earliest = members.groupBy("crowd").agg(F.expr(f"min({described}) AS other"))
@@ -237,29 +258,46 @@ def _crowd_candidates(sets: DataFrame, matching: LineMatching) -> DataFrame:
     return hopeful.selectExpr("other.line AS earlier", "one.line AS later", "one.set_id").distinct()
 
 
+def _postings(sets: DataFrame, matching: LineMatching) -> DataFrame:
+    """A row for each prefix token that can lead to a match, with the size of the `largest_partner` that it allows.
+
+    Its `key` holds the token, and below it the smallest size of a class of sizes, so that sets of very different
+    sizes never meet. A set stands in its own class, and also in the next if a partner may be that large.
+    """
+    part, whole = matching.ratio
+    bits = max(1, ((whole - 1) // part).bit_length())
+    own_class = f"shiftleft(1L, int((length(bin(size)) - 1) DIV {bits}) * {bits})"
+    # If at most `_extra` shared tokens come before this one, the overlap cannot be larger than this.
+    reach = f"size - place + {_extra('size', matching)}"
+    positional, length = f"{whole + part}L * ({reach}) DIV {part} - size", f"{whole}L * size DIV {part}"
+    # A set too small to match one with a token more matches only its equals, and those are folded already.
+    classed = sets.where(f"{whole}L * size >= {part}L * (size + 1)").selectExpr(
+        "*", f"explode(array({own_class}, shiftleft({own_class}, {bits}))) AS smallest"
+    )
+    placed = classed.selectExpr("*", "posexplode(prefix) AS (place, token)")
+    placed = placed.selectExpr("*", f"least({positional}, {length}, {_LARGEST_SIZE}) AS largest_partner")
+    # A word of the lowest level was counted once, so no other line has it.
+    is_shared = f"shiftright(token, {_HASH_BITS}) > {_LOWEST_LEVEL}"
+    hopeful = placed.where(f"{is_shared} AND smallest <= greatest(size, largest_partner)")
+    key = "shiftleft(bigint(token), 32) | smallest AS key"
+    return hopeful.selectExpr(key, "set_id", "line.id_key", "size", "largest_partner", "low", "high")
+
+
 def _prefix_candidates(standing: DataFrame, gone: DataFrame, matching: LineMatching) -> DataFrame:
     """The ids of all pairs of sets that pass the filters, unless a line that is gone lies in the later document."""
-    part, whole = matching.ratio
     extra = _extra("least(one.size, other.size)", matching)
-    # If at most `extra` shared tokens come before this one, the overlap cannot be larger than this.
-    reach = f"least(one.size - one.place, other.size - other.place) + {extra}"
-    positional = f"{whole + part}L * ({reach}) >= {part}L * (one.size + other.size)"
-
-    def postings(sets: DataFrame) -> DataFrame:
-        # A set too small to match one with a token more matches only its equals, and those are folded already.
-        sets = sets.where(f"{whole}L * size >= {part}L * (size + 1)")
-        return sets.selectExpr("set_id", "line.id_key", "size", "low", "high", "posexplode(prefix) AS (place, token)")
-
-    def meetings(earlier: DataFrame, later: DataFrame, once: str = "true") -> DataFrame:
-        in_order = "one.id_key <= other.id_key"
-        filters = all_of(["one.token = other.token", in_order, once, _may_match(matching), positional])
+    sizes_fit = "one.size <= other.largest_partner AND other.size <= one.largest_partner"
+    in_class_of_larger = f"greatest(one.size, other.size) >= (one.key & {_LARGEST_SIZE})"
+
+    def meetings(earlier: DataFrame, later: DataFrame, in_order: str) -> DataFrame:
+        filters = all_of(["one.key = other.key", in_order, sizes_fit, _may_match(matching), in_class_of_larger])
         met = earlier.alias("one").join(later.alias("other"), F.expr(filters))
         return met.selectExpr("one.set_id AS one_id", "other.set_id AS other_id", f"{extra} AS extra")
 
-    standing, gone = postings(standing), postings(gone)
+    standing, gone = _postings(standing, matching), _postings(gone, matching)
     # The standing sets are shuffled once for both sides. Few share a token with those that are gone.
-    met = meetings(standing, standing, "(one.id_key < other.id_key OR one.set_id < other.set_id)")
-    met = met.union(meetings(gone, sieved(standing, Lookup(gone, ["token"]))))
+    met = meetings(standing, standing, "one.set_id < other.set_id")
+    met = met.union(meetings(gone, sieved(standing, Lookup(gone, ["key"])), "one.id_key <= other.id_key"))
     return met.groupBy("one_id", "other_id", "extra").count().where("count > extra").select("one_id", "other_id")
 
 
@@ -278,13 +316,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     """The `set_id` of each pair whose lines' words really match. Only the lines concerned are shuffled."""
     part, whole = matching.ratio
     pairs = settle(pairs)
-    needed = Lookup(pairs.selectExpr("explode(array(earlier, later)) AS line"), ["line"])
-    spelt = settle(sieved(_lines(texts), needed).distinct())
-    spellings = (Lookup(spelt.toDF(side, f"{side}_spelling"), [side]) for side in ("earlier", "later"))
+    needed = pairs.selectExpr("explode(array(earlier, later)) AS line")
+    concerned = sieved(texts, Lookup(needed.select("line.id_key"), ["id_key"]))
+    lines = sieved(_lines(concerned), Lookup(needed, ["line"])).distinct()
+    spelt = settle(lines.selectExpr("*", f"{_word_count('spelling')} AS size"))
+    spellings = (Lookup(spelt.toDF(side, f"{side}_spelling", f"{side}_size"), [side]) for side in ("earlier", "later"))
     compared = computed_once(
-        look_up(pairs, *spellings, spread_by=["earlier", "later"]),
-        one=f"array_except({_pieces('earlier_spelling')}, array(''))",
-        other=f"array_except({_pieces('later_spelling')}, array(''))",
+        look_up(pairs, *spellings, spread_by=["earlier", "later"]), both="concat(earlier_spelling, ' ', later_spelling)"
     )
-    similar = f"{whole + part}L * size(array_intersect(one, other)) >= {part}L * (size(one) + size(other))"
+    similar = f"{whole + part}L * {_word_count('both')} <= {whole}L * (earlier_size + later_size)"
     return compared.where(similar).select("set_id").distinct()
+
+
+def _word_count(line: str) -> str:
+    """How many different words a line has."""
+    return f"size(array_except({_pieces(line)}, array('')))"

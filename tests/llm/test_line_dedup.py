@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.llm import line_dedup
 from orderloom.llm.line_dedup import LineMatching, dedup_lines, drop_repeated_lines
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS, assert_runs_no_python, documents, prose, words
@@ -111,3 +112,23 @@ def test_words_that_share_a_short_hash_stay_different(spark):
     one, other = alike.where("size(words) = 2").first().words
     rows = list(enumerate([one, other, f"a b c {one}", f"a b c {other}", f"{one} {other} x y", f"{one} {other} x y z"]))
     assert_rows(dedup_lines(documents(spark, rows)), "doc_id text n_removed", *by_brute_force(rows, LineMatching()))
+
+
+def test_lines_of_very_different_lengths_are_not_brought_together(spark):
+    sets = spark.sql("SELECT * FROM VALUES (1L, 10), (2L, 30), (3L, 33), (4L, 90) AS sets(set_id, size)").selectExpr(
+        "*", "struct(set_id AS id_key) AS line", "array(7) AS prefix", "0L AS low", "0L AS high"
+    )
+    together = line_dedup._postings(sets, LineMatching()).groupBy("key").agg(F.min("size"), F.max("size"))
+    assert_rows(together, "min(size) max(size)", (10, 10), (30, 30), (30, 33), (90, 90))
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.3])
+def test_pairs_on_the_threshold_are_found_at_every_length(spark, threshold):
+    matching, texts = LineMatching(threshold), []
+    part, whole = matching.ratio
+    for size in range(1, 140):
+        for surplus in (0, 1):
+            longer = [f"w{size}.{surplus}.{place}" for place in range(size * whole // part + surplus)]
+            texts += sorted([" ".join(longer[:size]), " ".join(longer)], reverse=size % 2 == 0)
+    rows = list(enumerate(texts))
+    assert_rows(dedup_lines(documents(spark, rows), matching), "doc_id text n_removed", *by_brute_force(rows, matching))
